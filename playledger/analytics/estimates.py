@@ -1,6 +1,6 @@
 """Sketches and samples, for tables where exact answers cost more than they are worth."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import dated_plays
@@ -8,6 +8,7 @@ from playledger.functions.timestamps import day_of, month_of
 from playledger.operators.aggregates import top_per_group
 from playledger.operators.joins import lookup_code
 from playledger.plans import billing
+from playledger.sources.scratch import materialize
 
 # A sketch with 2^k slots has a relative standard error of about 2^(-k/2): 0.8% and 0.4%.
 DAILY_SKETCH_BITS = 14
@@ -83,7 +84,7 @@ def channel_overlap(sessions: DataFrame, channels: DataFrame) -> DataFrame:
     Only the sketches are paired, one per row of the code table; players never are.
     """
     known = lookup_code(sessions.where(F.isnotnull("user_id")), channels, "channel_code", "left_semi")
-    sketches = (
+    sketches = materialize(
         known.groupBy("channel_code")
         .agg(F.theta_sketch_agg("user_id", FINE_SKETCH_BITS).alias("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("channel_code")))
@@ -104,9 +105,9 @@ def sample_sessions(sessions: DataFrame, size: int, seed: int) -> DataFrame:
 
     The ids with the smallest seeded hashes are drawn, so the sample depends on nothing but the ids.
     """
-    ids = sessions.where(F.isnotnull("play_session_id")).select("channel_group", "play_session_id").distinct()
+    ids = materialize(sessions.select("channel_group", "play_session_id").where(F.isnotnull("play_session_id")).distinct())
     strata = ids.groupBy("channel_group").agg(F.count("*").alias("stratum_size"))
-    lots: list[Column] = [F.xxhash64(F.lit(seed), "play_session_id"), F.col("play_session_id")]
+    lots = [F.xxhash64(F.lit(seed), "play_session_id"), F.col("play_session_id")]
     return (
         top_per_group(ids, ["channel_group"], lots, size)
         .drop("place")

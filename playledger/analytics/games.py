@@ -18,7 +18,9 @@ from playledger.sources.catalog import FINISHED
 def outcome_cube(sessions: DataFrame) -> DataFrame:
     """Sessions, players, duration and score by month, channel group and status, with all subtotals.
 
-    The cube is taken over one row per player and cell, not over sessions.
+    Sessions are first reduced to one row per player and cell. With a player's rows in one task,
+    the player is counted in all eight groupings there, where ``cube`` would shuffle every player
+    eight times.
     """
     cell = ("month", "channel_group", "status_code")
     per_player = (
@@ -32,16 +34,18 @@ def outcome_cube(sessions: DataFrame) -> DataFrame:
             F.count("total_score").alias("scored"),
         )
     )
-    measures = {
-        "session_count": F.sum("sessions"),
-        "players": F.count_distinct("user_id"),
-        "mean_duration": F.try_divide(F.sum("seconds"), F.sum("timed")),
-        "mean_score": F.try_divide(F.sum("points").cast("double"), F.sum("scored")),
-    }
+    level = F.col("grouping_level")
+    kept = (F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in zip(cell, (4, 2, 1)))
     return (
-        per_player.cube(*cell)
-        .agg(F.grouping_id().cast("int").alias("grouping_level"), *(each.alias(name) for name, each in measures.items()))
-        .select("grouping_level", *cell, *measures)
+        per_player.repartition("user_id")
+        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .groupBy(level, *kept)
+        .agg(
+            F.sum("sessions").alias("session_count"),
+            F.count_distinct("user_id").alias("players"),
+            F.try_divide(F.sum("seconds"), F.sum("timed")).alias("mean_duration"),
+            F.try_divide(F.sum("points").cast("double"), F.sum("scored")).alias("mean_score"),
+        )
     )
 
 

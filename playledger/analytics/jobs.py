@@ -42,6 +42,12 @@ def recurring_revenue_movements(spark: SparkSession, source_dir: str, year: int
     return revenue.recurring_revenue_movements(sources[SUBSCRIPTIONS], terms_of(sources), Year(year))
 
 
+def unpriced_subscriptions(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Show the subscriptions that the year's revenue silently counts as zero, and why."""
+    sources = Sources.at(spark, source_dir)
+    return revenue.unpriced_subscriptions(sources[SUBSCRIPTIONS], terms_of(sources), Year(year))
+
+
 def expiring_payment_methods(
     spark: SparkSession, source_dir: str, as_of: date = date(2025, 1, 1), horizon: date = date(2025, 4, 1)
 ) -> DataFrame:

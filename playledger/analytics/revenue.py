@@ -145,6 +145,27 @@ def recurring_revenue_movements(subscriptions: DataFrame, terms: DataFrame, year
     )
 
 
+def unpriced_subscriptions(subscriptions: DataFrame, terms: DataFrame, year: Year) -> DataFrame:
+    """Count, by plan and cause, the subscriptions that add nothing to the year because of a data fault."""
+    start, end, is_one_time = F.col("start_date"), F.col("end_date"), F.col("billing_type") == ONE_TIME
+    starts_in_year = year.contains(start)
+    runs_in_year = (billing.overlap_days(year) > 0) | starts_in_year
+    should_earn = F.when(is_one_time, F.coalesce(starts_in_year, runs_in_year)).otherwise(runs_in_year)
+    cause = (
+        F.when(F.isnull("plan_id"), "no plan")
+        .when(F.isnull("billing_type"), "unknown plan")
+        .when(F.isnull("cost_amount"), "unreadable price")
+        .when(is_one_time & start.isNull(), "one-time payment without a start")
+        .when(~is_one_time & (start > end), "ends before it starts")
+    )
+    return (
+        billing.with_terms(subscriptions, terms)
+        .where(should_earn & cause.isNotNull())
+        .groupBy("plan_id", cause.alias("cause"))
+        .agg(F.count("*").alias("subscriptions"), F.count_distinct("user_registration_id").alias("registrations"))
+    )
+
+
 def expiring_payment_methods(
     subscriptions: DataFrame, terms: DataFrame, payments: DataFrame, as_of: date, horizon: date
 ) -> DataFrame:

@@ -144,16 +144,14 @@ def sessions_by_billing_type(
     subscriptions and a player who has very many of both stays cheap.
     """
     start, end = _closed_bounds()
-    owned = materialize(
-        billing.with_owner(billing.with_terms(subscriptions, terms, "inner"), registrations).select(
-            "user_id", start.alias("start"), end.alias("end"), "plan_id", "billing_type"
-        )
+    owned = (
+        billing.with_owner(billing.with_terms(subscriptions, terms, "inner"), registrations)
+        .withColumns({"start": start, "end": end})
+        .withColumn("priority", F.struct("start", "plan_id", "billing_type"))
     )
-    hot_owners = hot_keys(owned, ["user_id"])
-    ranked = owned.withColumn("priority", F.struct("start", "plan_id", "billing_type"))
-    changes = top_priority_changes(ranked, "user_id", hot=hot_owners).select("user_id", "at", "priority.billing_type")
+    changes = materialize(top_priority_changes(owned, "user_id").select("user_id", "at", "priority.billing_type"))
     plays = sessions.select("user_id", F.col("start_datetime").alias("at"), "channel_group", "duration_seconds")
-    hot = either_hot(hot_owners, hot_keys(sessions, ["user_id"]))
+    hot = either_hot(hot_keys(changes, ["user_id"]), hot_keys(sessions, ["user_id"]))
     return (
         join_as_of(plays.where(F.isnotnull("at")), changes, "user_id", "at", hot=hot)
         .fillna(FREE, "billing_type")

@@ -20,6 +20,11 @@ def resolve_extract_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.resolve_headers(_read(spark, source_dir))
 
 
+def extract_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each file's good and bad records by reason, to tell which files to ask for again."""
+    return records.file_report(_parse(spark, source_dir))
+
+
 def detect_temporal_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the columns that are parsed as times because of their names, and the values this loses."""
     return tables.temporal_columns(records.good_records(_parse(spark, source_dir)))

@@ -6,12 +6,11 @@ handled in a single scan.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.csv_lines import split_line, unescape
 from playledger.functions.text import normalize_name_value, null_if_missing
-from playledger.operators.columns import compute_once
 from playledger.operators.joins import join_lookup
 from playledger.sources.catalog import SOURCE_SPECS, SourceSpec
 
@@ -30,11 +29,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.size(F.array_distinct(names)) < F.size(names), "two columns with one name"
     )
     layouts = _with_names(records.select("header_line").distinct()).withColumn("reason", header_fault)
-    split = join_lookup(records, layouts, ["header_line"]).withColumn("fields", split_line(F.col("record_line")))
+    split = join_lookup(records, layouts, ["header_line"]).withColumn("fields", _split_once("record_line"))
     record_fault = F.when(fields.isNull(), "broken quoting in record").when(
         F.size(fields) > F.size(names), "more fields than header"
     )
-    return compute_once(split, ["fields"]).withColumn("reason", F.coalesce("reason", record_fault))
+    return split.withColumn("reason", F.coalesce("reason", record_fault))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -47,6 +46,14 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*RECORD_COLUMNS, "reason")
 
 
+def file_report(parsed: DataFrame) -> DataFrame:
+    """For each file, its records by ``outcome``: ``good``, or the reason why they cannot be used."""
+    counts = parsed.groupBy("file_name", F.coalesce("reason", F.lit("good")).alias("outcome")).agg(
+        F.count("*").alias("records"), F.min("record_id").alias("first_record_id")
+    )
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("file_name")))
+
+
 def has_column(name: str) -> Column:
     """Whether a parsed record's header has this name."""
     return F.array_contains("names", name)
@@ -100,8 +107,13 @@ def resolve_headers(records: DataFrame) -> DataFrame:
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
-    names = F.transform(split_line(F.col("header_line")), lambda field: normalize_name_value(unescape(field)))
-    return compute_once(headers.withColumn("names", names), ["names"])
+    names = F.transform("names", lambda field: normalize_name_value(unescape(field)))
+    return headers.withColumn("names", _split_once("header_line")).withColumn("names", names)
+
+
+def _split_once(line: str) -> Column:
+    """Exploding a single element keeps filters on the fields from splitting the line again."""
+    return F.explode(F.array(split_line(F.col(line))))
 
 
 def _position_of(candidates: Iterable[str]) -> Column:

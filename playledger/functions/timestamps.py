@@ -10,7 +10,7 @@ Spark's ``to_timestamp``, ``date_trunc`` and ``timestamp_diff`` pass through the
 which applies offsets and moves times in a daylight-saving gap. The functions here never do.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def instant(value: str | date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def interval(length: timedelta) -> Column:
+    """A constant length of time."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def month_number(name: Column) -> Column:
     """1 to 12 for an English three-letter month in any case, otherwise 0."""
     return F.find_in_set(F.lower(name), F.lit(MONTH_NAMES))
@@ -140,6 +145,11 @@ def hour_of(time: Column | str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def day_range(time: Column | str, days: int) -> Column:
+    """Numbers ranges of so many calendar days consecutively."""
+    return F.floor(F.unix_date(day_of(time)) / days)
+
+
 def month_index(time: Column | str) -> Column:
     """Numbers the months consecutively, so that differences are calendar months."""
     day = day_of(time)

@@ -1,6 +1,6 @@
 """Stored session tables that take batches in any order and any number of times."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timestamps import day_of
@@ -8,7 +8,7 @@ from playledger.operators.aggregates import greatest_by_key
 from playledger.plans.star import with_duration
 from playledger.sources.catalog import RECEIVED_AT, SESSIONS
 from playledger.sources.scratch import materialize
-from playledger.sources.stored_table import Batch, StoredTable, day_ranges, id_ranges
+from playledger.sources.stored_table import Batch, Layout, StoredTable
 
 # Of several reports of one session, the one that is greatest in these columns counts.
 REPORT_ORDER = (RECEIVED_AT, "end_datetime", "total_score", "status_code", "channel_code", "start_datetime", "user_id")
@@ -17,12 +17,12 @@ REPORT_ORDER = (RECEIVED_AT, "end_datetime", "total_score", "status_code", "chan
 class SessionFact:
     """The latest report of every session, and apart from them the reports that have no id."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None):
-        partition = id_ranges(SESSIONS.key) if partition is None else partition
+    def __init__(self, spark: SparkSession, folder: str):
+        layout = Layout.of(spark, folder)
         report = f"{SESSIONS.schema}, duration_seconds double, {RECEIVED_AT} timestamp_ntz"
-        self.sessions = StoredTable(spark, f"{folder}/sessions", report, partition)
+        self.sessions = StoredTable(spark, f"{folder}/sessions", report, layout.by_id(SESSIONS.key))
         self.unidentified = StoredTable(
-            spark, f"{folder}/unidentified", f"{report}, copies bigint", day_ranges(RECEIVED_AT, days=365)
+            spark, f"{folder}/unidentified", f"{report}, copies bigint", layout.by_day(RECEIVED_AT)
         )
 
     def merge(self, reports: DataFrame) -> None:
@@ -48,8 +48,8 @@ class DailySummary:
     reads those, not the earlier sessions, and only for the days that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 90):
-        partition = day_ranges("day", days_per_partition)
+    def __init__(self, spark: SparkSession, folder: str):
+        partition = Layout.of(spark, folder).by_day("day")
         counts = "day date, channel_group string, session_count bigint"
         self._player_days = StoredTable(spark, f"{folder}/player_days", f"{counts}, user_id bigint", partition)
         self._summary = StoredTable(spark, f"{folder}/summary", f"{counts}, players bigint", partition)

@@ -4,7 +4,7 @@ There are no labels to learn from, so the score is a weighted sum of four signal
 of which a person can check against the player's games:
 
 - ``steady_length``: games last as long as the one before, to within a tenth.
-- ``steady_pause``: the short pauses before and after a game are equally long, to within a tenth.
+- ``steady_rhythm``: within a sitting, games start at equal intervals, to within a tenth.
 - ``fast_scoring``: points per second are far above those of the typical player.
 - ``night_play``: the small hours get their full share of the games.
 
@@ -22,10 +22,10 @@ from playledger.operators.timeline import Timeline, last_before, next_value, sum
 from playledger.sources.catalog import RECEIVED_AT
 from playledger.sources.scratch import materialize
 
-WEIGHTS = {"steady_length": 0.4, "steady_pause": 0.2, "fast_scoring": 0.3, "night_play": 0.1}
+WEIGHTS = {"steady_length": 0.4, "steady_rhythm": 0.2, "fast_scoring": 0.3, "night_play": 0.1}
 
 _TOLERANCE = 0.1
-_SHORT_PAUSE_SECONDS = 1800
+_SITTING_SECONDS = 1800
 _NIGHT_HOURS = (1, 2, 3, 4, 5)
 # A pace of this many times the typical one counts as 1.
 _FULL_PACE_RATIO = 10.0
@@ -44,7 +44,7 @@ def rank_players(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
         "user_id",
         "games",
         (F.col("same_lengths") / games).alias("steady_length"),
-        (F.col("same_pauses") / (F.col("short_pauses") + _BENEFIT_OF_DOUBT)).alias("steady_pause"),
+        (F.col("same_intervals") / (F.col("mid_sitting") + _BENEFIT_OF_DOUBT)).alias("steady_rhythm"),
         (_clip(pace) * F.col("games") / games).alias("fast_scoring"),
         _clip(F.col("night_games") / games * 24 / len(_NIGHT_HOURS)).alias("night_play"),
     ).withColumn("automation_score", sum(F.col(name) * weight for name, weight in WEIGHTS.items()))
@@ -65,18 +65,18 @@ def _habits(sessions: DataFrame) -> DataFrame:
     )
     hot = hot_keys(sessions, ["user_id"])
     timeline = Timeline.of(games, ["user_id"], ["start_datetime"], hot=hot, piece=hour_index(start))
-    before, after = F.col("pause_before"), F.col("pause_after")
-    are_short = before.between(0, _SHORT_PAUSE_SECONDS) & after.between(0, _SHORT_PAUSE_SECONDS)
+    before, after = F.col("since_last"), F.col("until_next")
+    is_mid_sitting = (before <= _SITTING_SECONDS) & (after <= _SITTING_SECONDS)
     return (
-        timeline.measure(last_end=last_before(end), last_seconds=last_before(seconds), next_start=next_value(start))
-        .rows.withColumn("pause_before", duration_seconds(F.col("last_end"), start))
-        .withColumn("pause_after", duration_seconds(end, F.col("next_start")))
+        timeline.measure(last_start=last_before(start), last_seconds=last_before(seconds), next_start=next_value(start))
+        .rows.withColumn("since_last", duration_seconds(F.col("last_start"), start))
+        .withColumn("until_next", duration_seconds(start, F.col("next_start")))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("games"),
             F.count_if(_alike(seconds, F.col("last_seconds"))).alias("same_lengths"),
-            F.count_if(are_short).alias("short_pauses"),
-            F.count_if(are_short & _alike(before, after)).alias("same_pauses"),
+            F.count_if(is_mid_sitting).alias("mid_sitting"),
+            F.count_if(is_mid_sitting & _alike(before, after)).alias("same_intervals"),
             F.count_if(F.hour(start).isin(*_NIGHT_HOURS)).alias("night_games"),
             F.avg(F.log(F.col("score") / seconds)).alias("log_pace"),
         )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.analytics.common import active_on, dated_plays, play_seconds
+from playledger.analytics.common import active_on, dated_plays
 from playledger.analytics.players import first_subscriptions
 from playledger.functions.keywords import MOBILE_APP, ONLINE
 from playledger.functions.periods import add_months, fill_open_interval
@@ -80,15 +80,13 @@ def _is_reported(cutoff: date) -> Column:
 def _play_features(sessions: DataFrame, cutoff: date, **more: Column) -> DataFrame:
     """How much, how recently and how well each player had played before the cutoff."""
     now, reported = instant(cutoff), _is_reported(cutoff)
-    is_over = reported & (F.col("end_datetime") < now)
     age = F.col("age")
     features = {
         "f_sessions": F.log1p(F.count(age)),
         **{f"f_sessions_{days}_days": F.log1p(F.count_if(age < days)) for days in (7, 30, 90)},
         "f_days_since_last": F.log1p(F.min(age)),
         "f_days_since_first": F.log1p(F.max(age)),
-        "f_share_finished": F.avg(F.when(is_over, (F.col("status_code") == FINISHED).cast("int"))),
-        "f_game_length": F.avg(F.when(is_over, F.log1p(play_seconds()))),
+        "f_share_finished": F.avg(F.when(reported, (F.col("status_code") == FINISHED).cast("int"))),
         **more,
     }
     return (

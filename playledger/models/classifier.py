@@ -6,6 +6,8 @@ predict, a boolean outcome column and feature columns whose names begin with ``f
 are categories, numeric ones are used as they are, and nulls are left out.
 """
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -21,6 +23,8 @@ FEATURE_PREFIX = "f_"
 _HASH_SLOTS = 1 << 14
 _ROC_STEPS = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def feature_names(cases: DataFrame) -> list[str]:
     return [name for name in cases.columns if name.startswith(FEATURE_PREFIX)]
@@ -50,11 +54,6 @@ def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
     return model.transform(cases).select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def load(out_dir: str) -> PipelineModel:
-    """The model that :func:`backtest` saved, ready for :func:`predict`."""
-    return PipelineModel.load(f"{out_dir}/model")
-
-
 def area_under_roc(scored: DataFrame, outcome: str) -> DataFrame:
     """One row of ``positives, negatives, area_under_roc``, from a fixed-size histogram of the scores."""
     positives, negatives = F.col("positives"), F.col("negatives")
@@ -70,10 +69,16 @@ def area_under_roc(scored: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def backtest(earlier: DataFrame, later: DataFrame, outcome: str, out_dir: str) -> DataFrame:
-    """Learn from the earlier cases and score the later ones. Writes ``model``, ``scores`` and ``metrics``."""
-    model = fit(earlier, outcome)
-    model.write().overwrite().save(f"{out_dir}/model")
-    scored = save(predict(model, later), f"{out_dir}/scores")
-    save(area_under_roc(scored, outcome), f"{out_dir}/metrics")
+def train(cases: DataFrame, outcome: str, model_dir: str) -> PipelineModel:
+    """Fit a model and save it, so that ``PipelineModel.load`` can score with it later."""
+    model = fit(cases, outcome)
+    model.write().overwrite().save(model_dir)
+    return model
+
+
+def evaluate(model: PipelineModel, cases: DataFrame, outcome: str, out_dir: str) -> DataFrame:
+    """Score the cases into ``scores``, and judge the scores against known outcomes in ``metrics``."""
+    scored = save(predict(model, cases), f"{out_dir}/scores")
+    metrics = save(area_under_roc(scored, outcome), f"{out_dir}/metrics")
+    _log.info("Predicting %s: %s", outcome, metrics.first().asDict())
     return scored

@@ -1,15 +1,14 @@
-"""Forecast daily sessions as a recent level times a factor for the day of the week."""
+"""Forecast daily sessions as a smoothed weekly level times each weekday's share of the week."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.timestamps import day_of
-from playledger.operators.aggregates import sum_or_zero
 
-LEVEL_WEEKS = 4
-WEEKDAY_WEEKS = 26
+HISTORY_WEEKS = 26
+SMOOTHING_FACTORS = [0.2, 0.3, 0.4, 0.6, 0.8, 1.0]
 
 
 def daily_counts(sessions: DataFrame, cutoff: date) -> DataFrame:
@@ -19,38 +18,44 @@ def daily_counts(sessions: DataFrame, cutoff: date) -> DataFrame:
 
 
 def fit(counts: DataFrame) -> DataFrame:
-    """For each channel group with a history: its ``weekly_level``, and each weekday's share of a week.
+    """For each channel group with a history: ``weekday_shares``, ``smoothing`` and ``weekly_level``.
 
-    The level is the median of the last four weeks, so one outage or promotion does not move it.
-    The shares come from half a year, with one session added to each day to steady small groups.
+    A week's level leaves out its best and its worst day, so one outage or promotion does not move
+    it. Levels are smoothed exponentially, by the factor that best predicted the group's own past.
     """
-    offset, sessions = F.col("offset"), F.col("sessions")
-    weeks_back = -F.floor(offset / 7)
-    weeks = F.sort_array(F.array(*(sum_or_zero(F.when(weeks_back == n, sessions)) for n in range(1, LEVEL_WEEKS + 1))))
-    recent = F.when(weeks_back <= WEEKDAY_WEEKS, sessions)
-    shares = ((sum_or_zero(F.when(F.pmod(offset, 7) == day, recent)) + 1) / (sum_or_zero(recent) + 7) for day in range(7))
-    return counts.where(offset < 0).groupBy("channel_group").agg(
-        ((weeks[(LEVEL_WEEKS - 1) // 2] + weeks[LEVEL_WEEKS // 2]) / 2).alias("weekly_level"),
-        F.array(*shares).alias("weekday_shares"),
+    group = Window.partitionBy("channel_group")
+    weekday = Window.partitionBy("channel_group", "weekday")
+    # One session is added to each weekday to steady small groups.
+    share = (F.sum("sessions").over(weekday) + 1) / (F.sum("sessions").over(group) + 7)
+    middle_days = F.slice(F.sort_array(F.collect_list(F.col("sessions") / F.col("share"))), 2, 5)
+    groups = counts.where(F.col("offset") < 0).select("channel_group").distinct()
+    histories = (
+        _every_day(groups, counts, -7 * HISTORY_WEEKS, -1)
+        .withColumn("share", share)
+        .groupBy("channel_group", F.floor(F.col("offset") / 7).alias("week"))
+        .agg(
+            (F.aggregate(middle_days, F.lit(0.0), lambda total, day: total + day) / 5).alias("level"),
+            _in_order("share", by="weekday").alias("weekday_shares"),
+        )
+        .groupBy("channel_group", "weekday_shares")
+        .agg(_in_order("level", by="week").alias("levels"))
     )
+    best = F.array_min(F.transform(F.lit(SMOOTHING_FACTORS), lambda factor: _smooth(F.col("levels"), factor)))
+    return histories.withColumn("best", best).select("channel_group", "weekday_shares", "best.smoothing", "best.weekly_level")
 
 
 def predict(model: DataFrame, counts: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """Each day's ``forecast`` beside its ``actual`` count and the count of the ``last_week`` before the cutoff."""
-    offset = F.col("offset")
-    weekday = F.pmod(offset, 7)
-    same_weekday = Window.partitionBy("channel_group", weekday).orderBy(offset)
+    """Each day's ``forecast`` beside its ``actual`` count and that of the ``last_week`` before the cutoff."""
+    same_weekday = Window.partitionBy("channel_group", "weekday").orderBy("offset")
     return (
-        model.withColumn("offset", F.explode(F.sequence(F.lit(-7), F.lit(days - 1))))
-        .join(counts, ["channel_group", "offset"], "left")
-        .fillna(0, "sessions")
+        _every_day(model, counts, -7, days - 1)
         .withColumn("last_week", F.first("sessions").over(same_weekday))
-        .where(offset >= 0)
+        .where(F.col("offset") >= 0)
         .select(
             "channel_group",
-            F.date_add(F.lit(cutoff), offset).alias("day"),
+            F.date_add(F.lit(cutoff), "offset").alias("day"),
             F.col("sessions").alias("actual"),
-            (F.col("weekly_level") * F.get("weekday_shares", weekday)).alias("forecast"),
+            (F.col("weekly_level") * F.get("weekday_shares", "weekday")).alias("forecast"),
             "last_week",
         )
     )
@@ -61,3 +66,29 @@ def errors(predictions: DataFrame) -> DataFrame:
     return predictions.rollup("channel_group").agg(
         *(F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "last_week"))
     )
+
+
+def _every_day(groups: DataFrame, counts: DataFrame, first: int, last: int) -> DataFrame:
+    return (
+        groups.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .join(counts, ["channel_group", "offset"], "left")
+        .fillna(0, "sessions")
+        .withColumn("weekday", F.pmod("offset", F.lit(7)))
+    )
+
+
+def _in_order(value: str, by: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(by, value)))[value]
+
+
+def _smooth(levels: Column, factor: Column) -> Column:
+    """The error of predicting each week from those before it, and the level after the last one."""
+
+    def state(error: Column, level: Column) -> Column:
+        return F.struct(error.alias("error"), factor.alias("smoothing"), level.alias("weekly_level"))
+
+    def step(so_far: Column, level: Column) -> Column:
+        miss = level - so_far["weekly_level"]
+        return state(so_far["error"] + F.abs(miss), so_far["weekly_level"] + factor * miss)
+
+    return F.aggregate(levels, state(F.lit(0.0), levels[0]), step)

@@ -1,10 +1,17 @@
-"""Jobs that fit a model, save it under ``<out_dir>/model`` and report its quality under ``metrics``."""
+"""Jobs that fit a model, save it as ``<out_dir>/model`` and report its quality in ``<out_dir>/metrics``.
 
+Given the ``model_dir`` of an earlier run, a job scores with that model and does not train.
+"""
+
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.periods import add_months
 from playledger.functions.timestamps import instant
 from playledger.models import automation, cases, classifier, forecast, segments
 from playledger.plans.billing import terms_of
@@ -13,53 +20,46 @@ from playledger.plans.star import with_duration
 from playledger.sources.catalog import PROFILES, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS, Sources
 from playledger.sources.scratch import materialize, output_dir, save
 
-TRAIN_CUTOFF = date(2024, 7, 1)
-TEST_CUTOFF = date(2024, 10, 1)
+CUTOFF = date(2024, 10, 1)
 
 
 def churn_model(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str | None = None,
-    train_cutoff: date = TRAIN_CUTOFF,
-    cutoff: date = TEST_CUTOFF,
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Predict which subscribing accounts will have no running subscription a quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
-    tables = (sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS], with_duration(sources[SESSIONS]))
-    earlier, later = (cases.churn_cases(*tables, day) for day in (train_cutoff, cutoff))
-    return classifier.backtest(earlier, later, "churned", output_dir(spark, out_dir))
+    tables = (sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS], sources[SESSIONS])
+    earlier = partial(cases.churn_cases, *tables, add_months(cutoff, -cases.HORIZON_MONTHS))
+    return _predict(earlier, cases.churn_cases(*tables, cutoff), "churned", out_dir, model_dir)
 
 
 def conversion_model(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str | None = None,
-    train_cutoff: date = TRAIN_CUTOFF,
-    cutoff: date = TEST_CUTOFF,
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Predict which free players will start their first subscription in the quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
     tables = (sessions_of(sources), sources[REGISTRATIONS], sources[SUBSCRIPTIONS])
-    earlier, later = (cases.conversion_cases(*tables, day) for day in (train_cutoff, cutoff))
-    return classifier.backtest(earlier, later, "converted", output_dir(spark, out_dir))
+    earlier = partial(cases.conversion_cases, *tables, add_months(cutoff, -cases.HORIZON_MONTHS))
+    return _predict(earlier, cases.conversion_cases(*tables, cutoff), "converted", out_dir, model_dir)
 
 
 def session_outcome_model(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = TEST_CUTOFF
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Predict from duration, score and channel whether a game was finished, for games from the cutoff on."""
     sessions = cases.outcome_cases(with_duration(Sources.at(spark, source_dir)[SESSIONS]))
     is_earlier = F.col("start_datetime") < instant(cutoff)
-    earlier, later = sessions.where(is_earlier), sessions.where(~is_earlier)
-    return classifier.backtest(earlier, later, "finished", output_dir(spark, out_dir))
+    return _predict(lambda: sessions.where(is_earlier), sessions.where(~is_earlier), "finished", out_dir, model_dir)
 
 
-def player_segments(spark: SparkSession, source_dir: str, out_dir: str | None = None, count: int = 4) -> DataFrame:
+def player_segments(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, count: int = 4, model_dir: str | None = None
+) -> DataFrame:
     """Cluster players into segments by how often, how long and where they play."""
     players = materialize(segments.player_features(sessions_of(Sources.at(spark, source_dir))))
-    model = save(segments.fit(players, count), f"{output_dir(spark, out_dir)}/model")
-    return segments.assign(players, model)
+    if model_dir:
+        return segments.assign(players, spark.read.parquet(model_dir))
+    return segments.assign(players, save(segments.fit(players, count), f"{output_dir(spark, out_dir)}/model"))
 
 
 def forecast_daily_sessions(
@@ -77,3 +77,11 @@ def detect_automated_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank players by how much their timing, game length and scoring pace look like a script."""
     sources = Sources.at(spark, source_dir)
     return automation.rank_players(sources[SESSIONS], sources[PROFILES])
+
+
+def _predict(
+    earlier: Callable[[], DataFrame], later: DataFrame, outcome: str, out_dir: str | None, model_dir: str | None
+) -> DataFrame:
+    out_dir = output_dir(later.sparkSession, out_dir)
+    model = PipelineModel.load(model_dir) if model_dir else classifier.train(earlier(), outcome, f"{out_dir}/model")
+    return classifier.evaluate(model, later, outcome, out_dir)

@@ -27,22 +27,19 @@ def player_features(sessions: DataFrame) -> DataFrame:
 
 def fit(players: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Run k-means on standardized features. Returns a row per segment with its centre and the scaling."""
-    spark = players.sparkSession
+    scales = (F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in FEATURES)
     scaling = players.agg(
-        F.count("*").alias("players"),
-        F.array(*map(F.avg, FEATURES)).alias("mean"),
-        F.array(*(F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0) for name in FEATURES)).alias(
-            "scale"
-        ),
+        F.array(*map(F.avg, FEATURES)).alias("mean"), F.array(*map(F.zeroifnull, scales)).alias("scale")
     ).first()
-    centres = []
-    if scaling.players:
-        points = materialize(players.groupBy(*FEATURES).agg(F.count("*").alias("weight")))
-        vectors = points.withColumn("features", array_to_vector(F.array(*_standardized(scaling))))
+    distinct = materialize(players.groupBy(*FEATURES).agg(F.count("*").alias("weight")))
+    points = distinct.select(array_to_vector(F.array(*_standardized(scaling))).alias("features"), "weight")
+    centres = [row.features.toArray() for row in points.take(segments + 1)]
+    if len(centres) > segments:  # Otherwise every distinct point is a centre.
         kmeans = KMeans(k=segments, weightCol="weight", seed=seed, initSteps=segments, maxIter=100, tol=2e-3)
-        centres = kmeans.fit(vectors).clusterCenters()
-    rows = [(number, centre, scaling.mean, scaling.scale) for number, centre in enumerate(sorted(c.tolist() for c in centres))]
-    return spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1)
+        centres = kmeans.fit(points).clusterCenters()
+    ordered = sorted(centre.tolist() for centre in centres)
+    rows = [(number, centre, scaling.mean, scaling.scale) for number, centre in enumerate(ordered)]
+    return players.sparkSession.createDataFrame(rows, MODEL_SCHEMA).coalesce(1)
 
 
 def assign(players: DataFrame, model: DataFrame) -> DataFrame:

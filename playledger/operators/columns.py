@@ -62,6 +62,9 @@ def compute_once(table: DataFrame, names: Sequence[str]) -> DataFrame:
     every mention. For parsed times that makes a scan five times slower. An unpivot with a single
     alternative changes no row but gives the columns a new identity that filters cannot pass.
     Filters on other columns still reach the scan, and unused columns are still pruned.
+
+    If the result occurs twice in one plan, no filter passes the second occurrence and the two share
+    no shuffle. Store an expensive intermediate instead of using it twice.
     """
     if not names:
         return table

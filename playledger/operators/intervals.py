@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import ALWAYS, FOREVER, exact_seconds, hour_index, instant
+from playledger.functions.timestamps import ALWAYS, FOREVER, exact_seconds, hour_index, instant, interval
 from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_skewed
+from playledger.operators.skew import hot_keys
 from playledger.operators.timeline import Timeline, last_before, max_before, sum_before
+from playledger.sources.scratch import materialize
 
 # 2^32 microseconds are about an hour.
 _PIECE_BITS = 32
@@ -22,7 +24,7 @@ def number_spans(
     An interval continues a span if it starts at most ``gap`` after the latest end so far. Bounds
     must not be null, and a key must have each start only once.
     """
-    opens = F.coalesce(F.col(start) - F.col("_reach") > F.make_dt_interval(secs=F.lit(gap.total_seconds())), F.lit(True))
+    opens = F.coalesce(F.col(start) - F.col("_reach") > interval(gap), F.lit(True))
     return (
         Timeline.of(intervals, [key], [start], hot=hot, piece=hour_index(start))
         .measure(_reach=max_before(end))
@@ -48,7 +50,7 @@ def join_as_of(events: DataFrame, changes: DataFrame, key: str, at: str, *, hot:
     return matched.where("_is_event").select(*events.columns, "_last.*")
 
 
-def top_priority_changes(intervals: DataFrame, key: str, *, hot: Column | None) -> DataFrame:
+def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
     """The greatest priority among a key's running intervals, at each instant where it may change.
 
     Takes ``key, start, end, priority`` without nulls, where an interval runs from its start up to
@@ -60,25 +62,29 @@ def top_priority_changes(intervals: DataFrame, key: str, *, hot: Column | None)
     is therefore a running maximum, forwards in even blocks and backwards in odd ones. Each instant
     is looked up in one block for every block size that its key uses, 59 at the very most.
     """
-    placed = (
+    first, last = _microsecond("start"), _microsecond("end") - 1
+    placed = materialize(
         intervals.where(F.col("start") < F.col("end"))
-        .withColumns({"first": _microsecond("start"), "last": _microsecond("end") - 1})
-        .withColumn("own_level", F.length(F.bin(F.col("first").bitwiseXOR(F.col("last")))) - 1)
+        .groupBy(key, "start", "end")
+        .agg(F.max("priority").alias("priority"))
+        .withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
     )
-    levels = placed.select(key, F.col("own_level").alias("level")).distinct()
+    marks = placed.select(key, "level", F.explode(F.array(first, last)).alias("microsecond"), "priority")
+    instants = placed.select(key, F.explode(F.array("start", "end")).alias("at")).where(F.col("at") < instant(FOREVER))
+    instants = instants.distinct().withColumn("microsecond", _microsecond("at"))
+    probes = join_skewed(instants, placed.select(key, "level").distinct(), [key])
     points = (
-        join_skewed(placed, levels, [key])
-        .select(key, "level", F.inline(_points_of_interval()))
-        .where(F.col("at").isNotNull() | F.col("priority").isNotNull())
-        .groupBy(key, "level", "microsecond")
-        .agg(F.max("at").alias("at"), F.max("priority").alias("priority"))
-        .withColumn("block", F.expr("shiftright(microsecond, level)"))
+        union_all([marks, probes])
+        .withColumn("block", F.call_function("shiftright", F.col("microsecond"), F.col("level")))
         .withColumn("position", F.col("microsecond") * F.when(F.col("block") % 2 == 0, 1).otherwise(-1))
+        .groupBy(key, "position", "level", "block")
+        .agg(F.max("at").alias("at"), F.max("priority").alias("priority"))
     )
-    blocks = Timeline.of(points, [key, "level", "block"], ["position"], hot=hot, piece=F.shiftright("position", _PIECE_BITS))
+    piece = F.shiftright("position", _PIECE_BITS)
     return (
-        blocks.measure(best_before=max_before("priority"))
-        .rows.where(F.col("at").isNotNull())
+        Timeline.of(points, [key, "level", "block"], ["position"], hot=hot_keys(placed, [key]), piece=piece)
+        .measure(best_before=max_before("priority"))
+        .rows.where(F.isnotnull("at"))
         .groupBy(key, "at")
         .agg(F.max(F.greatest("priority", "best_before")).alias("priority"))
     )
@@ -86,15 +92,3 @@ def top_priority_changes(intervals: DataFrame, key: str, *, hot: Column | None)
 
 def _microsecond(time: str) -> Column:
     return (exact_seconds(instant(ALWAYS), F.col(time)) * 1_000_000).cast("bigint")
-
-
-def _points_of_interval() -> Column:
-    """An interval asks at its start and its end, and on its own level marks its first and last instant."""
-    mark = F.when(F.col("level") == F.col("own_level"), F.col("priority"))
-    points = (
-        (F.col("first"), F.col("start"), mark),
-        (F.col("last"), F.lit(None), mark),
-        (F.col("last") + 1, F.when(F.col("end") < instant(FOREVER), F.col("end")), F.lit(None)),
-    )
-    names = ("microsecond", "at", "priority")
-    return F.array(*(F.struct(*(value.alias(name) for value, name in zip(point, names))) for point in points))

@@ -10,12 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import fits_broadcast, hot_keys, shuffle_partitions, source_bytes
+from playledger.operators.skew import fits_broadcast, hot_keys, is_small_lookup, shuffle_partitions
 from playledger.sources.scratch import materialize
 
-# A lookup table is broadcast up to this size on disk.
-LOOKUP_BYTES = 8 << 20
-
 
 def join_skewed(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
@@ -73,9 +70,9 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A lookup that is derived from large inputs is written out first, which reveals its real size.
     If it is large after all, the join falls back to :func:`join_skewed`.
     """
-    if source_bytes(lookup) > LOOKUP_BYTES:
+    if not is_small_lookup(lookup):
         lookup = materialize(lookup)
-    if source_bytes(lookup) > LOOKUP_BYTES:
+    if not is_small_lookup(lookup):
         return join_skewed(fact, lookup, keys, how)
     return _join(fact, F.broadcast(lookup), keys, how, null_safe=False)
 
@@ -92,7 +89,7 @@ def lookup_code(fact: DataFrame, codes: DataFrame, key: str, how: str = "left",
 
 def unique_by_key(table: DataFrame, key: str) -> DataFrame:
     """One row per non-null key. Evaluating the result raises if a key has rows that differ."""
-    if source_bytes(table) <= LOOKUP_BYTES:
+    if is_small_lookup(table):
         table = table.coalesce(1)  # Saves a small table the shuffle.
     row = F.struct(*table.columns)
     extremes = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("low"), F.max(row).alias("high"))

@@ -25,9 +25,14 @@ def union_keys(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return stack_keys(tables, key).distinct()
 
 
+def except_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not ``known``; nulls equal each other."""
+    return _without_parent(_tag_sides(rows, known, rows.columns)).select(*rows.columns)
+
+
 def except_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct non-null keys of ``child`` that ``parent`` lacks."""
-    return _without_parent(_tag_sides(child, parent, key)).select(key)
+    return except_rows(stack_keys([child], key), parent)
 
 
 def missing_keys(links: Mapping[str | int, tuple[DataFrame, DataFrame, str]]) -> DataFrame:
@@ -37,7 +42,7 @@ def missing_keys(links: Mapping[str | int, tuple[DataFrame, DataFrame, str]]) ->
     """
     tagged = []
     for name, (child, parent, key) in links.items():
-        sides = _tag_sides(child, parent, key)
+        sides = _tag_sides(child, parent, [key]).where(F.isnotnull(key))
         # Keys of one type share a column, so ids are not turned into text until they are reported.
         slot = f"key_{sides.schema[key].dataType.typeName()}"
         tagged.append(sides.withColumnRenamed(key, slot).withColumn("link", F.lit(name)))
@@ -58,9 +63,8 @@ def append_stub_members(dimension: DataFrame, facts: Sequence[DataFrame], key: s
     return union_all([members, stubs])
 
 
-def _tag_sides(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    sides = child.select(key, F.lit(False).alias("is_parent")).union(parent.select(key, F.lit(True)))
-    return sides.where(F.col(key).isNotNull())
+def _tag_sides(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return child.select(*columns, F.lit(False).alias("is_parent")).union(parent.select(*columns, F.lit(True)))
 
 
 def _without_parent(sides: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger import settings
+
 MAX_HOT_KEYS = 1024
 
-_SAMPLE_BYTES = 16 << 20
-_MIN_SAMPLE_HITS = 20
+_SAMPLE_BYTES = 8 << 20
+_MIN_ROW_BYTES = 8
 # Spark reports a size near 2^63 for inputs that it cannot measure.
 _UNKNOWN_SIZE = 1 << 62
 
@@ -29,6 +31,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return source_bytes(table) <= limit
 
 
+def is_small_lookup(table: DataFrame) -> bool:
+    """Whether the inputs of a table are within the size up to which lookup tables are broadcast."""
+    return source_bytes(table) <= settings.LOOKUP_BYTES.of(table.sparkSession)
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """The number of tasks that the table's session gives a shuffle."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -38,18 +45,20 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the keys that would overload a shuffle task, or None if there are none.
 
     Runs one job that reads only the key columns and counts a sample of them. Pass the table before
-    any costly filter. At most :data:`MAX_HOT_KEYS` hashes are collected. A table that is small
-    enough to broadcast cannot overload anything and is not read.
+    any costly filter. At most :data:`MAX_HOT_KEYS` hashes are collected. A table whose files are
+    too small to hold a hot key is not read.
     """
-    if table.isStreaming or fits_broadcast(table):
+    if table.isStreaming:
+        return None
+    size, hot_rows = source_bytes(table), settings.HOT_KEY_ROWS.of(table.sparkSession)
+    if size < hot_rows * _MIN_ROW_BYTES:
         return None
-    size = source_bytes(table)
     fraction = _SAMPLE_BYTES / size if _SAMPLE_BYTES < size < _UNKNOWN_SIZE else 1.0
     key_hash = F.xxhash64(*keys)
     counts = table.select(key_hash.alias("key")).sample(fraction, seed=1).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     total = heaviest.pop(None, 0)
-    limit = max(_MIN_SAMPLE_HITS, total / max(200, 2 * shuffle_partitions(table)))
+    limit = max(hot_rows * fraction, total / max(200, 2 * shuffle_partitions(table)))
     hot = [key for key, rows in heaviest.items() if rows >= limit]
     return key_hash.isin(hot) if hot else None
 

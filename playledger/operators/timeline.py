@@ -3,7 +3,7 @@
 A window partitioned by key sends all rows of that key to a single task. A :class:`Timeline` cuts
 the rows of hot keys into consecutive *pieces*, such as hours, and runs the window on each piece.
 A second window runs over one summary row per piece and carries its result into the neighbouring
-pieces. The outcome is exactly that of the single window.
+pieces. The outcome is exactly that of the single window, which all other keys still use.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.operators.columns import compute_once
+from playledger.sources.scratch import materialize
 
 _PIECE = "_piece"
 
@@ -84,50 +84,51 @@ def sum_of_key(value: Column | str) -> Measure:
 class Timeline:
     """Rows with non-null ``keys``, in ascending ``order`` within each key."""
 
-    _table: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    _ordinary: DataFrame
+    _hot: DataFrame | None = None
 
     @classmethod
     def of(
         cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot: Column | None, piece: Column
     ) -> "Timeline":
-        """Cut the keys that are ``hot`` into pieces.
+        """Cut the keys that are ``hot`` into pieces. Their rows are read repeatedly, so they are stored.
 
         ``piece`` must be non-null and never decrease along ``order``, and it must have few enough
         values for one task to take a row for each. ``hot`` comes from ``skew.hot_keys``.
         """
-        if hot is not None:
-            # Keeps the filter for hot rows above any shuffle, so that both windows share that shuffle.
-            table = compute_once(table.withColumn(_PIECE, F.when(hot, piece)), [_PIECE])
-        return cls(table, keys, order)
+        if hot is None:
+            return cls(keys, order, table)
+        return cls(keys, order, table.where(~hot), materialize(table.where(hot).withColumn(_PIECE, piece)))
 
     @property
     def rows(self) -> DataFrame:
-        return self._table.drop(_PIECE)
+        return self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_PIECE))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter rows or add columns between two calls of :meth:`measure`, at no further shuffle."""
-        return replace(self, _table=step(self._table))
+        return replace(self, _ordinary=step(self._ordinary), _hot=None if self._hot is None else step(self._hot))
 
     def measure(self, **measures: Measure) -> "Timeline":
         """Add one column for each measure."""
-        is_cut = _PIECE in self._table.columns
-        groups = [*self.keys, _PIECE] if is_cut else list(self.keys)
-        inside = Window.partitionBy(*groups).orderBy(*self.order)
-        table = self._table.withColumns({name: each.look(each.value, inside) for name, each in measures.items()})
-        if is_cut:
-            combined = {name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()}
-            table = table.join(self._carried(measures), groups, "left").withColumns(combined).drop("_carried")
-        return replace(self, _table=table)
+        ordinary = self._look(self._ordinary, self.keys, measures)
+        if self._hot is None:
+            return replace(self, _ordinary=ordinary)
+        pieces = [*self.keys, _PIECE]
+        combined = {name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()}
+        hot = self._look(self._hot, pieces, measures).join(self._carried(measures), pieces, "left")
+        return replace(self, _ordinary=ordinary, _hot=hot.withColumns(combined).drop("_carried"))
+
+    def _look(self, table: DataFrame, groups: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*self.order)
+        return table.withColumns({name: each.look(each.value, window) for name, each in measures.items()})
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """For each piece of a hot key, what its rows must know about the other pieces."""
         sort_key = F.struct(*self.order)
-        summaries = (
-            self._table.where(F.col(_PIECE).isNotNull())
-            .groupBy(*self.keys, _PIECE)
-            .agg(*(each.summarize(each.value, sort_key).alias(name) for name, each in measures.items()))
+        summaries = self._hot.groupBy(*self.keys, _PIECE).agg(
+            *(each.summarize(each.value, sort_key).alias(name) for name, each in measures.items())
         )
         across = Window.partitionBy(*self.keys).orderBy(_PIECE)
         carried = F.struct(*(each.look(name, across).alias(name) for name, each in measures.items()))

@@ -2,13 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": False,
+    # Noting the Python line of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    # One build generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+}
+
 
 def build_session(name: str = "playledger", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """The jobs give the same results in any session; this one is merely quick to plan with.
 
     Sizing and ``spark.checkpoint.dir`` are left to ``spark-submit`` and the cluster's defaults.
     """
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.ui.enabled": False, "spark.python.sql.dataFrameDebugging.enabled": False, **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

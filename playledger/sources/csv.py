@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.text import column
+from playledger.sources.files import Location
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -16,20 +17,30 @@ WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 2_000_000,
+    "maxRecordsPerFile": 1_000_000,
 }
 
-# The types that can be inferred, narrowest first. Leading zeros mark text, such as card numbers.
-_TYPE_PATTERNS = {
-    "bigint": r"^(?:0|-?[1-9]\d*)\z",
-    "double": r"^-?(?:0|[1-9]\d{0,14})(?:\.\d+(?:E-?\d+)?)?\z",
-    "timestamp_ntz": r"^\d\d\d\d-\d\d-\d\d(?: [\d:.]+)?\z",
-}
+# A file above this size is worth a parallel check for whether it can be read by several tasks.
+SPLIT_BYTES = 256 << 20
+
+# A line that ends inside a quoted field.
+_CONTINUED_LINE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
+
+# The types that can be inferred, narrowest first, each with the bit that stands for it.
+_INTEGER, _REAL, _TIME = 1, 2, 4
+_TYPES = {"bigint": _INTEGER, "double": _REAL, "timestamp_ntz": _TIME}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file, or a folder of files with equal headers. Without a schema all columns are text."""
-    return spark.read.csv(path, schema=schema, **READ_OPTIONS)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Read a file, or a folder of files with equal headers. Without a schema all columns are text.
+
+    Spark cannot split a file in which values may hold line breaks. So large files are first
+    searched for such values, and are split if they have none.
+    """
+    options = {**READ_OPTIONS, "multiLine": not _can_split(spark, path, split_bytes)}
+    return spark.read.csv(path, schema=schema, **options)
 
 
 def write_csv(table: DataFrame, path: str, time_format: str = TIME_FORMAT) -> None:
@@ -40,17 +51,30 @@ def write_csv(table: DataFrame, path: str, time_format: str = TIME_FORMAT) -> No
 def infer_types(text: DataFrame) -> DataFrame:
     """Cast each text column to the narrowest type that fits all its values. Takes one scan.
 
-    Spark's ``inferSchema`` would read times in the session time zone and drop leading zeros.
+    Spark's ``inferSchema`` would read times in the session time zone and drop the leading zeros of
+    card numbers. A column without any value stays text.
     """
-    fits = {
-        (name, data_type): F.bool_and(column(name).rlike(pattern) & _survives_cast(name, data_type))
-        for name in text.columns
-        for data_type, pattern in _TYPE_PATTERNS.items()
-    }
-    verdicts = dict(zip(fits, text.agg(*fits.values()).first()))
-    found = {name: next((each for each in _TYPE_PATTERNS if verdicts[name, each]), "string") for name in text.columns}
-    return text.withColumns({name: column(name).cast(data_type) for name, data_type in found.items()})
-
-
-def _survives_cast(name: str, data_type: str) -> Column:
-    return column(name).isNull() | column(name).try_cast(data_type).isNotNull()
+    fits = text.agg(*(F.bit_and(_possible_types(column(name))) for name in text.columns)).first()
+    found = (next((name for name, bit in _TYPES.items() if (bits or 0) & bit), "string") for bits in fits)
+    return text.withColumns({name: column(name).cast(data_type) for name, data_type in zip(text.columns, found)})
+
+
+def _possible_types(value: Column) -> Column:
+    def if_readable(data_type: str) -> Column:
+        return F.when(value.try_cast(data_type).isNotNull(), _TYPES[data_type]).otherwise(0)
+
+    return (
+        F.when((value.substr(5, 1) == "-") & (value.substr(8, 1) == "-"), if_readable("timestamp_ntz"))
+        .when(value.rlike(r"^-?(?:0|[1-9]\d{0,14})\z"), _INTEGER | _REAL)
+        .when(value.rlike(r"^-?(?:0|[1-9]\d{0,14})\.\d+(?:E-?\d+)?\z"), _REAL)
+        .when(value.rlike(r"^-?[1-9]\d*\z"), if_readable("bigint"))
+        .when(value.isNotNull(), 0)
+    )
+
+
+def _can_split(spark: SparkSession, path: str, split_bytes: int) -> bool:
+    if Location(spark, path).size() <= split_bytes:
+        return False
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes).isEmpty():
+        return False
+    return spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_CONTINUED_LINE)).isEmpty()

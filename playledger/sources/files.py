@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -48,9 +51,15 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
-    def temporary_folder(self, prefix: str) -> "Location":
-        """Make a new folder inside this one, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/playledger-{uuid.uuid4().hex}")
+        self.create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -22,10 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.functions.timestamps import day_of
+from playledger import settings
+from playledger.functions.timestamps import day_range, interval
+from playledger.operators.keys import except_rows
+from playledger.operators.skew import fits_broadcast
 from playledger.sources.files import Location
 
 _PARTITION = "part"
+_FEW_PARTITIONS = 16
 _MAX_FOLDERS = 64
 
 
@@ -37,34 +41,49 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+class Layout:
+    """How the stored tables of one job are partitioned."""
 
-    def includes(self, batch: Batch) -> bool:
-        return self.batches.get(batch.writer, -1) >= batch.number
+    days: int
+    ids: int
+    id_partitions: int
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Layout":
+        """The layout noted in a job's folder. A new folder gets the session's settings, for good."""
+        note = Location(spark, f"{folder}/layout.json")
+        if not note.exists():
+            chosen = (settings.PARTITION_DAYS, settings.PARTITION_IDS, settings.MAX_ID_PARTITIONS)
+            note.create_text(json.dumps(asdict(cls(*(setting.of(spark) for setting in chosen)))))
+        return cls(**json.loads(note.read_text()))
 
-def id_ranges(key: str, width: int = 1 << 22, partitions: int = 256) -> Column:
-    """Partition by ranges of an id, wrapping around.
+    def by_id(self, key: str) -> Column:
+        """Partition by ranges of an id, wrapping around.
 
-    Ids that are handed out in sequence land in few partitions per batch, so a merge leaves most of
-    the table alone. Scattered ids still give no more than ``partitions`` partitions.
-    """
-    return F.pmod(F.floor(F.col(key) / width), F.lit(partitions))
+        Ids that are handed out in sequence land in few partitions per batch, so a merge leaves most
+        of the table alone. Scattered ids still give a bounded number of partitions.
+        """
+        return F.pmod(F.floor(F.col(key) / self.ids), F.lit(self.id_partitions))
 
+    def by_day(self, time: Column | str) -> Column:
+        """Partition by ranges of calendar days."""
+        return day_range(time, self.days)
 
-def day_ranges(time: Column | str, days: int) -> Column:
-    """Partition by ranges of calendar days. Choose fewer days the more rows a day brings."""
-    return F.floor(F.unix_date(day_of(time)) / days)
+    def days_near(self, rows: DataFrame, time: Column, reach: timedelta) -> list[int]:
+        """The :meth:`by_day` partitions that hold any instant within ``reach`` of the time of a row."""
+        margin = interval(reach)
+        bounds = rows.select(self.by_day(time - margin), self.by_day(time + margin)).distinct().collect()
+        return sorted({part for first, last in bounds for part in range(first, last + 1)})
 
 
-def nearby_day_ranges(rows: DataFrame, time: Column, reach: timedelta, days: int) -> list[int]:
-    """The :func:`day_ranges` that hold any instant within ``reach`` of the time of a row."""
-    margin = F.make_dt_interval(secs=F.lit(reach.total_seconds()))
-    bounds = rows.select(day_ranges(time - margin, days), day_ranges(time + margin, days)).distinct().collect()
-    return sorted({part for first, last in bounds for part in range(first, last + 1)})
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
 class StoredTable:
@@ -75,6 +94,7 @@ class StoredTable:
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = partition
+        self._last_seen = _Commit()
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. Later changes do not affect the result."""
@@ -82,57 +102,61 @@ class StoredTable:
 
     def read_after(self, batch: Batch) -> DataFrame:
         """The rows as they stood right after a batch was committed."""
-        for name in self._commit_names():
-            if (commit := self._commit(name)).includes(batch):
+        for version in range(1, self._latest().version + 1):
+            if (commit := self._commit(version)).includes(batch):
                 return self._rows_of(commit, None)
         raise LookupError(f"{batch} is not part of {self._root.uri}")
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct ones among these rows that the table does not hold yet."""
-        return rows.select(*self._schema.names).subtract(self.read(self.partitions_of(rows)))
-
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which these rows fall."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct ones among these rows that the table does not hold yet."""
+        rows, held = rows.select(*self._schema.names), self.read(self.partitions_of(rows))
+        if fits_broadcast(rows):  # A small batch spares the table the shuffle.
+            row_hash = F.xxhash64(*rows.columns)
+            held = held.join(F.broadcast(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
+        return except_rows(rows, held)
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether a batch has been committed."""
-        return batch is not None and self._latest().includes(batch)
+        return self._latest().includes(batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A partition that appends have spread over many folders is rewritten as one."""
         self.replace((), rows, batch)
         scattered = [int(part) for part, names in self._latest().folders.items() if len(names) > _MAX_FOLDERS]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, self.read(scattered).hint("rebalance"))
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Rewrite the partitions that ``rows`` touch as ``reduce(stored rows and new rows)``."""
-        if not self.includes(batch):
-            touched = self.partitions_of(rows)
+        if not self.includes(batch) and (touched := self.partitions_of(rows)):
             self.replace(touched, reduce(self.read(touched).unionByName(rows)), batch)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, batch: Batch | None = None) -> None:
         """Drop some partitions and add rows, in one step."""
-        if self.includes(batch):
+        before, dropped = self._latest(), set(map(str, partitions))
+        if before.includes(batch):
             return
-        before = self._latest()
         name = uuid.uuid4().hex
-        target = self._root / "data" / name
-        placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.uri)
+        target = self._root / f"data/{name}"
+        placed = rows.to(self._schema.toNullable()).withColumn(_PARTITION, self._partition)
+        if len(dropped | before.folders.keys()) > _FEW_PARTITIONS:
+            # Else each task would write a file per partition. Large partitions are still split.
+            placed = placed.hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(target.uri)
 
-        dropped = set(map(str, partitions))
         folders = {part: names for part, names in before.folders.items() if part not in dropped}
         for part in _partitions_in(target):
             folders[part] = [*folders.get(part, ()), name]
         batches = {**before.batches, batch.writer: batch.number} if batch else before.batches
         commit = _Commit(before.version + 1, folders, batches)
-        (self._root / f"commits/{commit.version:012}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
 
     def unused_paths(self) -> list[str]:
-        """Folders of older versions and stopped changes, which a retention job may remove."""
+        """Folders of older versions and stopped changes, for a retention job to remove between runs."""
         folders, data = self._latest().folders, self._root / "data"
         return [
             self._data_path(name, part)
@@ -149,15 +173,23 @@ class StoredTable:
         paths = [self._data_path(folder, part) for part in wanted for folder in commit.folders.get(part, ())]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in (self._root / "commits").names() if name.endswith(".json")]
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"commits/{version:012}.json"
 
-    def _commit(self, name: str) -> _Commit:
-        return _Commit(**json.loads((self._root / f"commits/{name}").read_text()))
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _latest(self) -> _Commit:
-        names = self._commit_names()
-        return self._commit(names[-1]) if names else _Commit()
+        """Versions have no gaps, so the last is found in doubling steps without listing them all."""
+        version, step = self._last_seen.version, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._last_seen.version:
+            self._last_seen = self._commit(version)
+        return self._last_seen
 
 
 def _partitions_in(folder: Location) -> list[str]:

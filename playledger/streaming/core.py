@@ -9,26 +9,37 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playledger.sources import csv
 from playledger.sources.catalog import PROFILES, RECEIVED_AT, SESSIONS, SourceSpec
+from playledger.sources.files import Location
+from playledger.sources.scratch import materialize, scratch_scope
 from playledger.sources.stored_table import Batch
 
 
-def read_stream(
-    spark: SparkSession, folder: str, spec: SourceSpec, file_format: str = "csv", files_per_batch: int = 1000
-) -> DataFrame:
-    """The typed rows of the files that appear in a folder or below it.
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which the files of each source appear under ``<folder>/<source name>``.
 
     CSV files must have the source's columns, in order and under their proper names; another header
     stops the stream. Parquet files hold ids and the arrival time typed, and the rest as text.
     """
-    names = (*spec.columns, RECEIVED_AT) if spec in (SESSIONS, PROFILES) else spec.columns
-    types = dict.fromkeys(names, "string")
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    if file_format == "csv":
-        options |= csv.READ_OPTIONS
-    else:
-        types |= {name: spec.kind_of(name).data_type for name in names if name.endswith("_id") or name == RECEIVED_AT}
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    return spec.parse(spark.readStream.load(folder, format=file_format, schema=schema, **options))
+
+    folder: str
+    file_format: str = "csv"
+    files_per_batch: int = 1000
+
+    def read(self, spark: SparkSession, spec: SourceSpec) -> DataFrame:
+        """The stream of a source's typed rows."""
+        names = (*spec.columns, RECEIVED_AT) if spec in (SESSIONS, PROFILES) else spec.columns
+        types = dict.fromkeys(names, "string")
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        if self.file_format == "csv":
+            options |= csv.READ_OPTIONS
+        else:
+            typed = (name for name in names if name.endswith("_id") or name == RECEIVED_AT)
+            types |= {name: spec.kind_of(name).data_type for name in typed}
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        watched = Location(spark, f"{self.folder}/{spec.name}")
+        watched.create_folder()  # A stream may start before its first file arrives.
+        return spec.parse(spark.readStream.load(watched.uri, format=self.file_format, schema=schema, **options))
 
 
 @dataclass(frozen=True)
@@ -63,11 +74,8 @@ def for_each_batch(
     """Pass each micro-batch through ``condense`` and on to ``store``, which may read it many times."""
 
     def handle(rows: DataFrame, number: int) -> None:
-        condensed = condense(rows).persist()
-        try:
-            store(condensed, Batch("stream", number))
-        finally:
-            condensed.unpersist()
+        with scratch_scope():
+            store(materialize(condense(rows)), Batch("stream", number))
 
     return checkpointed(stream, out_dir).foreachBatch(handle)
 

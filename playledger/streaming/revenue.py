@@ -1,28 +1,26 @@
 """The stream over subscriptions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import MONEY_TOTAL
 from playledger.functions.periods import Year
 from playledger.operators.aggregates import union_all
 from playledger.plans import billing
-from playledger.sources.stored_table import Batch, StoredTable, id_ranges
+from playledger.sources.stored_table import Batch, Layout, StoredTable
 from playledger.streaming.core import StreamJob, add_up, for_each_batch
 
 _PLAN = ("plan_id", "billing_type")
 _REGISTRATION = "user_registration_id"
 
 
-def revenue_by_plan(
-    subscriptions: DataFrame, terms: DataFrame, out_dir: str, year: Year, partition: Column | None = None
-) -> StreamJob:
+def revenue_by_plan(subscriptions: DataFrame, terms: DataFrame, out_dir: str, year: Year) -> StreamJob:
     """Keep the subscriptions, distinct registrations and the year's revenue of each known plan.
 
     A second table remembers who has held which plan, so that each holder is counted once.
     """
     spark = subscriptions.sparkSession
-    partition = id_ranges(_REGISTRATION) if partition is None else partition
+    partition = Layout.of(spark, out_dir).by_id(_REGISTRATION)
     holders = StoredTable(spark, f"{out_dir}/holders", f"plan_id bigint, {_REGISTRATION} bigint", partition)
     schema = f"plan_id bigint, billing_type string, subscriptions bigint, unique_users bigint, accrual {MONEY_TOTAL}"
     totals = StoredTable(spark, f"{out_dir}/totals", schema, F.lit(0))

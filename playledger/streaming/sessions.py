@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import dated_plays
@@ -15,7 +15,7 @@ from playledger.plans.channels import with_channel_group
 from playledger.plans.star import with_duration
 from playledger.quality.screening import FAULTS, with_faults
 from playledger.sources.catalog import FINISHED, RECEIVED_AT, SESSIONS
-from playledger.sources.stored_table import Batch, StoredTable, day_ranges, id_ranges, nearby_day_ranges
+from playledger.sources.stored_table import Batch, Layout, StoredTable
 from playledger.streaming.core import StreamJob, add_up, checkpointed, for_each_batch
 
 # The monitor's counters, in the order of the faults that they count.
@@ -53,7 +53,7 @@ def sessions_by_channel(sessions: DataFrame, channels: DataFrame, out_dir: str)
         (has_id & F.col("status_code").eqNullSafe(FINISHED)).cast("bigint").alias("finished"),
     )
     totals = partial(add_up, keys=["hour_start", "channel_group"], measures=["session_count", "finished"])
-    table = StoredTable(sessions.sparkSession, f"{out_dir}/counts", tallies.schema, day_ranges("hour_start", 365))
+    table = StoredTable(sessions.sparkSession, f"{out_dir}/counts", tallies.schema, F.year(day_of("hour_start")))
     writer = for_each_batch(tallies, out_dir, lambda rows, batch: table.merge(rows, totals, batch), condense=totals)
     return StreamJob(writer, table.read)
 
@@ -71,23 +71,21 @@ def dq_monitor(sessions: DataFrame, channels: DataFrame, statuses: DataFrame, ou
         return summed.withColumn("status", status_of(F.greatest(*FAULT_COUNTERS)))
 
     schema = totals(tallies).schema
-    table = StoredTable(sessions.sparkSession, f"{out_dir}/report", schema, day_ranges("received_day", 365))
+    table = StoredTable(sessions.sparkSession, f"{out_dir}/report", schema, F.year("received_day"))
     writer = for_each_batch(tallies, out_dir, lambda rows, batch: table.merge(rows, totals, batch), condense=totals)
     return StreamJob(writer, table.read)
 
 
-def dedupe_sessions(sessions: DataFrame, out_dir: str, partition: Column | None = None) -> StreamJob:
+def dedupe_sessions(sessions: DataFrame, out_dir: str) -> StreamJob:
     """Append each distinct report with an id once, however much later a copy of it arrives."""
-    partition = id_ranges(SESSIONS.key) if partition is None else partition
+    partition = Layout.of(sessions.sparkSession, out_dir).by_id(SESSIONS.key)
     table = StoredTable(sessions.sparkSession, f"{out_dir}/reports", SESSIONS.schema, partition)
     reports = sessions.where(F.isnotnull(SESSIONS.key)).select(*SESSIONS.columns)
     writer = for_each_batch(reports, out_dir, lambda rows, batch: table.append(table.unseen(rows), batch))
     return StreamJob(writer, table.read)
 
 
-def play_visits(
-    sessions: DataFrame, out_dir: str, gap: timedelta = timedelta(minutes=30), days_per_partition: int = 90
-) -> StreamJob:
+def play_visits(sessions: DataFrame, out_dir: str, gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Group each player's games into visits, which end after ``gap`` without a new start.
 
     A new game is a visit of its own, merged with the stored visits near it in time. Visits that
@@ -101,12 +99,13 @@ def play_visits(
         F.lit(1).cast("bigint").alias("sessions"),
         F.col("total_score").alias("best_score"),
     )
-    first, last = (day_ranges(time, days_per_partition) for time in ("first_start", "last_start"))
+    layout = Layout.of(sessions.sparkSession, out_dir)
+    first, last = layout.by_day("first_start"), layout.by_day("last_start")
     partition = F.when(first == last, first).otherwise(_SPANNING)
     table = StoredTable(sessions.sparkSession, f"{out_dir}/visits", games.schema, partition)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        touched = [_SPANNING, *nearby_day_ranges(rows, F.col("first_start"), gap, days_per_partition)]
+        touched = [_SPANNING, *layout.days_near(rows, F.col("first_start"), gap)]
         table.replace(touched, merge_visits(table.read(touched).unionByName(rows), gap), batch)
 
     return StreamJob(for_each_batch(games, out_dir, store), table.read)

@@ -2,27 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import dated_plays
+from playledger.functions.timestamps import day_range, interval
 from playledger.incremental.users import sightings
 from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_many
+from playledger.operators.keys import except_rows
 from playledger.sources.catalog import PROFILE_ATTRIBUTES, PROFILES, RECEIVED_AT
-from playledger.sources.stored_table import Batch, StoredTable, day_ranges, id_ranges, nearby_day_ranges
+from playledger.sources.scratch import materialize
+from playledger.sources.stored_table import Batch, Layout, StoredTable
 from playledger.streaming.core import StreamJob, for_each_batch
 
 _DELIVERY = ("user_id", "profile_received_at")
 _PLAY = ("user_id", "play_session_id", "start_datetime")
 
 
-def upsert_dim_user(
-    profiles: DataFrame, sessions: DataFrame, out_dir: str, partition: Column | None = None
-) -> StreamJob:
+def upsert_dim_user(profiles: DataFrame, sessions: DataFrame, out_dir: str) -> StreamJob:
     """Keep one row per user: a stub from the first mention on, and the latest profile once there is one."""
     seen = sightings(profiles, sessions)
-    partition = id_ranges("user_id") if partition is None else partition
+    partition = Layout.of(profiles.sparkSession, out_dir).by_id("user_id")
     table = StoredTable(profiles.sparkSession, f"{out_dir}/users", seen.schema, partition)
 
     def per_user(rows: DataFrame) -> DataFrame:
@@ -40,9 +41,7 @@ def upsert_dim_user(
     return StreamJob(writer, read)
 
 
-def plays_after_profile(
-    profiles: DataFrame, sessions: DataFrame, out_dir: str, days: int = 7, days_per_partition: int = 90
-) -> StreamJob:
+def plays_after_profile(profiles: DataFrame, sessions: DataFrame, out_dir: str, days: int = 7) -> StreamJob:
     """Append a row for each game that starts within ``days`` of a delivery of its player's profile.
 
     Both sides are remembered in tables. A batch emits the pairs of which at least one half is new.
@@ -51,9 +50,10 @@ def plays_after_profile(
         profiles.where(F.isnotnull("user_id")).select("user_id", F.col(RECEIVED_AT).alias("profile_received_at")),
         dated_plays(sessions).select(*_PLAY),
     ])
+    layout = Layout.of(profiles.sparkSession, out_dir)
 
     def stored(name: str, columns: tuple[str, ...]) -> StoredTable:
-        schema, partition = both.select(*columns).schema, day_ranges(columns[-1], days_per_partition)
+        schema, partition = both.select(*columns).schema, layout.by_day(columns[-1])
         return StoredTable(profiles.sparkSession, f"{out_dir}/{name}", schema, partition)
 
     deliveries, plays = stored("deliveries", _DELIVERY), stored("plays", _PLAY)
@@ -61,10 +61,10 @@ def plays_after_profile(
 
     def store(rows: DataFrame, batch: Batch) -> None:
         time = F.coalesce("start_datetime", "profile_received_at")
-        nearby = nearby_day_ranges(rows, time, timedelta(days=days), days_per_partition)
+        nearby = layout.days_near(rows, time, timedelta(days=days))
         new_plays = rows.where(F.isnotnull("start_datetime")).select(*_PLAY)
         old_deliveries = deliveries.read(nearby)
-        new_deliveries = rows.select(*_DELIVERY).dropna().subtract(old_deliveries)
+        new_deliveries = materialize(except_rows(rows.select(*_DELIVERY).dropna(), old_deliveries))
         # Matches are committed first: a batch that is run again must not find itself remembered.
         matches.append(_new_matches(plays.read(nearby), new_plays, old_deliveries, new_deliveries, days), batch)
         plays.append(new_plays, batch)
@@ -81,10 +81,10 @@ def _new_matches(
     plays = union_all([
         old_plays.withColumn("new_play", F.lit(False)),
         new_plays.withColumn("new_play", F.lit(True)),
-    ]).withColumn("slot", day_ranges(start, days))
+    ]).withColumn("slot", day_range(start, days))
     deliveries = union_all([
         old_deliveries.withColumn("new_play", F.lit(True)),
         new_deliveries.withColumn("new_play", F.explode(F.lit([False, True]))),
-    ]).withColumn("slot", F.explode(F.array(day_ranges(received, days), day_ranges(received, days) + 1)))
+    ]).withColumn("slot", F.explode(F.array(day_range(received, days), day_range(received, days) + 1)))
     pairs = join_many(plays, deliveries, ["user_id", "slot", "new_play"])
-    return pairs.where((start >= received) & (start < received + F.make_dt_interval(F.lit(days))))
+    return pairs.where((start >= received) & (start < received + interval(timedelta(days=days))))
