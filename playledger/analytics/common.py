@@ -35,3 +35,8 @@ def per_channel_group(aggregate: Callable[[Column], Column]) -> Column:
         F.struct(aggregate(F.col("channel_group") == group).alias("value"), F.lit(group).alias("channel_group"))
         for group in CHANNEL_GROUPS
     ))
+
+
+def bit(position: Column) -> Column:
+    """A 64-bit mask in which only this bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

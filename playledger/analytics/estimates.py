@@ -18,6 +18,8 @@ FINE_SKETCH_BITS = 16
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_TASKS_PER_MERGE = 1000
+
 
 def daily_player_sketches(sessions: DataFrame) -> DataFrame:
     """For each day and channel group, the sessions and a sketch of its players of at most 16 KB."""
@@ -40,11 +42,16 @@ def active_players(sketches: DataFrame) -> DataFrame:
 
 def plan_adoption(subscriptions: DataFrame, terms: DataFrame) -> DataFrame:
     """Estimate the registrations that started each billing type in each year."""
-    sketch = F.hll_sketch_agg("user_registration_id", FINE_SKETCH_BITS)
+    started = billing.with_terms(subscriptions.where(F.isnotnull("start_date")), terms, "inner")
     return (
-        billing.with_terms(subscriptions.where(F.isnotnull("start_date")), terms, "inner")
-        .groupBy(F.year(day_of("start_date")).alias("start_year"), "billing_type")
-        .agg(F.count("*").alias("subscriptions"), F.hll_sketch_estimate(sketch).alias("unique_users"))
+        _in_merge_groups(started)
+        .groupBy(F.year(day_of("start_date")).alias("start_year"), "billing_type", "merge_group")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("user_registration_id", FINE_SKETCH_BITS).alias("sketch"))
+        .groupBy("start_year", "billing_type")
+        .agg(
+            F.sum("rows").alias("subscriptions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_users"),
+        )
     )
 
 
@@ -85,8 +92,11 @@ def channel_overlap(sessions: DataFrame, channels: DataFrame) -> DataFrame:
     """
     known = lookup_code(sessions.where(F.isnotnull("user_id")), channels, "channel_code", "left_semi")
     sketches = materialize(
-        known.groupBy("channel_code")
+        _in_merge_groups(known)
+        .groupBy("channel_code", "merge_group")
         .agg(F.theta_sketch_agg("user_id", FINE_SKETCH_BITS).alias("sketch"))
+        .groupBy("channel_code")
+        .agg(F.theta_union_agg("sketch", FINE_SKETCH_BITS).alias("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("channel_code")))
     )
     earlier_numbers = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
@@ -105,7 +115,8 @@ def sample_sessions(sessions: DataFrame, size: int, seed: int) -> DataFrame:
 
     The ids with the smallest seeded hashes are drawn, so the sample depends on nothing but the ids.
     """
-    ids = materialize(sessions.select("channel_group", "play_session_id").where(F.isnotnull("play_session_id")).distinct())
+    identified = sessions.where(F.isnotnull("play_session_id"))
+    ids = materialize(identified.select("channel_group", "play_session_id").distinct())
     strata = ids.groupBy("channel_group").agg(F.count("*").alias("stratum_size"))
     lots = [F.xxhash64(F.lit(seed), "play_session_id"), F.col("play_session_id")]
     return (
@@ -114,3 +125,8 @@ def sample_sessions(sessions: DataFrame, size: int, seed: int) -> DataFrame:
         .join(strata, "channel_group")
         .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
     )
+
+
+def _in_merge_groups(table: DataFrame) -> DataFrame:
+    """Every task emits a sketch per group. Merging them in two steps keeps one task from reading them all."""
+    return table.withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.analytics.common import dated_plays, play_seconds
+from playledger.analytics.common import bit, dated_plays, play_seconds
 from playledger.functions.timestamps import day_of, exact_seconds, hour_index, month_of
-from playledger.operators.aggregates import top_per_group
+from playledger.operators.aggregates import named, sum_or_zero, top_per_group
 from playledger.operators.joins import join_lookup
 from playledger.operators.quantiles import exact_quantiles
 from playledger.operators.skew import hot_keys
@@ -18,31 +18,32 @@ from playledger.sources.catalog import FINISHED
 def outcome_cube(sessions: DataFrame) -> DataFrame:
     """Sessions, players, duration and score by month, channel group and status, with all subtotals.
 
-    Sessions are first reduced to one row per player and cell. With a player's rows in one task,
-    the player is counted in all eight groupings there, where ``cube`` would shuffle every player
-    eight times.
+    Players are carried as bits, 64 neighbouring ids to a row. Such rows combine exactly with OR, so
+    the eight groupings are computed from them and not from eight copies of every session.
     """
     cell = ("month", "channel_group", "status_code")
-    per_player = (
-        sessions.withColumns({"month": month_of("start_datetime"), "seconds": play_seconds()})
-        .groupBy("user_id", *cell)
-        .agg(
-            F.count("play_session_id").alias("sessions"),
-            F.sum("seconds").alias("seconds"),
-            F.count("seconds").alias("timed"),
-            F.sum(F.col("total_score").cast("decimal(19,0)")).alias("points"),
-            F.count("total_score").alias("scored"),
-        )
+    sums = {
+        "sessions": F.count("play_session_id"),
+        "seconds": F.sum(play_seconds()),
+        "timed": F.count(play_seconds()),
+        "points": F.sum(F.col("total_score").cast("decimal(19,0)")),
+        "scored": F.count("total_score"),
+    }
+    finest = (
+        sessions.withColumns({"month": month_of("start_datetime"), "block": F.shiftright("user_id", 6)})
+        .groupBy("block", *cell)
+        .agg(F.bit_or(bit(F.col("user_id").bitwiseAND(63))).alias("players"), *named(sums))
     )
     level = F.col("grouping_level")
-    kept = (F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in zip(cell, (4, 2, 1)))
+    kept = (F.when(level.bitwiseAND(flag) == 0, F.col(name)).alias(name) for name, flag in zip(cell, (4, 2, 1)))
     return (
-        per_player.repartition("user_id")
-        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .groupBy(level, *kept)
+        finest.withColumn("grouping_level", F.explode(F.lit(list(range(8)))))
+        .groupBy("block", level, *kept)
+        .agg(F.bit_or("players").alias("players"), *(F.sum(name).alias(name) for name in sums))
+        .groupBy(level, *cell)
         .agg(
             F.sum("sessions").alias("session_count"),
-            F.count_distinct("user_id").alias("players"),
+            sum_or_zero(F.bit_count("players")).alias("players"),
             F.try_divide(F.sum("seconds"), F.sum("timed")).alias("mean_duration"),
             F.try_divide(F.sum("points").cast("double"), F.sum("scored")).alias("mean_score"),
         )
@@ -77,22 +78,23 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
         .withColumn("hour", hour_index("at"))
     )
     so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    highest_first = F.struct((-F.col("rise")).alias("fall"), "at")
+    started, running = F.col("started"), F.col("running")
+    peak_at_a_start = (
+        F.sum(started).alias("started"),
+        F.max(F.when(started > 0, running)).alias("peak"),
+        F.min_by("at", F.when(started > 0, F.struct(-running, "at"))).alias("peak_at"),
+    )
     hours = (
-        instants.withColumn("rise", F.sum("change").over(so_far))
+        instants.withColumn("running", F.sum("change").over(so_far))
         .groupBy("hour")
-        .agg(
-            F.sum("started").alias("started"),
-            F.sum("change").alias("change"),
-            F.min(F.when(F.col("started") > 0, highest_first)).alias("top"),
-        )
+        .agg(F.sum("change").alias("change"), *peak_at_a_start)
     )
-    carried = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    carried_over = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return (
-        hours.select("started", "top.at", (carried - F.col("top.fall")).alias("rise"))
-        .where(F.col("started") > 0)
+        hours.withColumns({"running": carried_over + F.col("peak"), "at": F.col("peak_at")})
+        .where(started > 0)
         .groupBy(day_of("at").alias("day"))
-        .agg(F.sum("started").alias("started"), F.max("rise").alias("peak"), F.min(highest_first)["at"].alias("peak_at"))
+        .agg(*peak_at_a_start)
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.analytics import engagement, estimates, games, players, revenue, subscriptions
+from playledger.analytics import engagement, estimates, games, plan_mix, players, revenue, subscriptions
 from playledger.functions.periods import DEFAULT_YEAR, Year
 from playledger.operators.aggregates import union_labelled
 from playledger.plans.billing import terms_of
@@ -53,7 +53,9 @@ def expiring_payment_methods(
 ) -> DataFrame:
     """Find expired and soon-expiring payment methods, and the yearly revenue that depends on them."""
     sources = Sources.at(spark, source_dir)
-    return revenue.expiring_payment_methods(sources[SUBSCRIPTIONS], terms_of(sources), sources[PAYMENTS], as_of, horizon)
+    return revenue.expiring_payment_methods(
+        sources[SUBSCRIPTIONS], terms_of(sources), sources[PAYMENTS], as_of, horizon
+    )
 
 
 def daily_active_subscriptions(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -88,7 +90,7 @@ def sessions_by_billing_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plan_mix_projection(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Project how accounts will spread over plans in the twelve months after the year."""
-    return subscriptions.plan_mix_projection(Sources.at(spark, source_dir)[SUBSCRIPTIONS], Year(year))
+    return plan_mix.project(Sources.at(spark, source_dir)[SUBSCRIPTIONS], Year(year))
 
 
 def rolling_active_players(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def player_summary(
 def first_subscriptions(subscriptions: DataFrame, registrations: DataFrame) -> DataFrame:
     """``user_id, subscribed_at`` for each owner of a subscription that has a start."""
     starts = subscriptions.groupBy("user_registration_id").agg(F.min("start_date").alias("start")).dropna()
-    return billing.with_owner(starts, registrations).groupBy("user_id").agg(F.min("start").alias("subscribed_at"))
+    owned = starts.join(billing.owners(registrations), "user_registration_id")
+    return owned.groupBy("user_id").agg(F.min("start").alias("subscribed_at"))
 
 
 def conversion_funnel(sessions: DataFrame, registrations: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def linked_accounts(
     as linking all pairs would, with one edge per holder.
     """
     payment = "payment_detail_id"
-    payers = billing.with_owner(subscriptions.select("user_registration_id", payment).distinct(), registrations)
+    used = subscriptions.select("user_registration_id", payment)
+    payers = materialize(billing.with_owner(used, registrations).select("user_id", payment).distinct())
     cards = _tokens(payments, payment, "payment_method_value")
     # Likewise a payment id gives one token to all its payers, and all its tokens to one payer.
     holdings = union_all([

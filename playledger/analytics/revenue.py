@@ -87,7 +87,7 @@ def accrual_by_owner(subscriptions: DataFrame, terms: DataFrame, registrations:
         .groupBy("user_registration_id")
         .agg(F.sum(billing.accrual(year)).alias("accrual"))
     )
-    owned = billing.with_owner(per_registration, registrations, "left")
+    owned = per_registration.join(billing.owners(registrations), "user_registration_id", "left")
     return owned.groupBy("user_id").agg(F.sum("accrual").alias("accrual"))
 
 

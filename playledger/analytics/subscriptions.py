@@ -5,20 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.analytics.common import active_on, play_seconds
+from playledger.analytics.common import bit, play_seconds
 from playledger.functions.keywords import BILLING_TYPES
+from playledger.functions.numbers import clip
 from playledger.functions.periods import Year, fill_open_interval
 from playledger.functions.timestamps import ALWAYS, FOREVER, day_of, hour_index, instant, month_of, whole_days
 from playledger.operators.aggregates import grid, sum_or_zero, union_all
 from playledger.operators.intervals import join_as_of, number_spans, top_priority_changes
-from playledger.operators.joins import join_lookup
 from playledger.operators.skew import either_hot, hot_keys
 from playledger.operators.timeline import Timeline, last_before
 from playledger.plans import billing
 from playledger.sources.scratch import materialize
 
 FREE = "Free"
-NO_PLAN = "none"
 
 _REGISTRATION = "user_registration_id"
 _DAYS_PER_MASK = 32
@@ -33,11 +32,10 @@ def daily_active_subscriptions(subscriptions: DataFrame, terms: DataFrame, year:
 
     def midnights_before(time: Column) -> Column:
         last_day = day_of(time - F.expr("INTERVAL 1 MICROSECOND"))
-        return F.least(F.greatest(F.datediff(last_day, F.lit(year.first_day)) + 1, F.lit(0)), F.lit(year.days))
+        return clip(F.datediff(last_day, F.lit(year.first_day)) + 1, 0, year.days)
 
     def bits_below(day: str) -> Column:
-        bits = F.least(F.greatest(F.col(day) - F.col("offset"), F.lit(0)), F.lit(_DAYS_PER_MASK))
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
+        return bit(clip(F.col(day) - F.col("offset"), 0, _DAYS_PER_MASK)) - 1
 
     start, end = _closed_bounds()
     first, stop = F.col("first"), F.col("stop")
@@ -164,48 +162,5 @@ def sessions_by_billing_type(
     )
 
 
-def plan_mix_projection(subscriptions: DataFrame, year: Year, months_ahead: int = 12) -> DataFrame:
-    """Expected registrations per plan after the year, as a Markov chain of its month-to-month moves."""
-    steps = materialize(_monthly_steps(subscriptions, year))
-    is_move = F.isnotnull("next_state")
-    states = steps.groupBy("state").agg(
-        sum_or_zero(F.when(is_move, F.col("steps"))).alias("moves"),
-        sum_or_zero(F.when(~is_move, F.col("steps"))).cast("double").alias("registrations"),
-    )
-
-    def edges(source: DataFrame, target: str, chance: Column, months: int) -> DataFrame:
-        return source.select("state", F.col(target).alias("target"), chance.alias("chance"), F.lit(months).alias("months"))
-
-    chain = materialize(union_all([
-        edges(steps.where(is_move).join(states, "state"), "next_state", F.col("steps") / F.col("moves"), 1),
-        edges(states, "state", (F.col("moves") == 0).cast("double"), 1),  # Without moves, members stay.
-        edges(states, "state", F.lit(1.0), 0),  # Carries the months that are already projected along.
-    ]))
-    mix = states.select(F.lit(0).alias("months_ahead"), "state", "registrations")
-    for month in range(months_ahead):
-        mix = (
-            join_lookup(mix, chain, ["state"], "inner")
-            .where((F.col("months") == 0) | (F.col("months_ahead") == month))
-            .groupBy((F.col("months_ahead") + F.col("months")).alias("months_ahead"), F.col("target").alias("state"))
-            .agg(F.sum(F.col("registrations") * F.col("chance")).alias("registrations"))
-        )
-    return mix.where(F.col("months_ahead") > 0)
-
-
-def _monthly_steps(subscriptions: DataFrame, year: Year) -> DataFrame:
-    """Count ``state, next_state`` over month starts. The final states have a null ``next_state``."""
-    has_plan = F.isnotnull("plan_id")
-    held = (F.max(F.when(has_plan & active_on(day), F.struct("start_date", "plan_id"))) for day in year.month_starts)
-    states = F.array(*(F.coalesce(newest["plan_id"].cast("string"), F.lit(NO_PLAN)) for newest in held))
-    return (
-        subscriptions.where(F.isnotnull(_REGISTRATION))
-        .groupBy(_REGISTRATION)
-        .agg(states.alias("states"))
-        .select("states", F.posexplode("states").alias("month", "state"))
-        .groupBy("state", F.get("states", F.col("month") + 1).alias("next_state"))
-        .agg(F.count("*").alias("steps"))
-    )
-
-
 def _closed_bounds() -> tuple[Column, Column]:
     return fill_open_interval(F.col("start_date"), F.col("end_date"))

@@ -4,7 +4,7 @@ Each distinct header is parsed once and joined back to its records, so any numbe
 handled in a single scan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from playledger.sources.catalog import SOURCE_SPECS, SourceSpec
 
 RECORD_COLUMNS = ("record_id", "file_name", "source_name", "header_line", "record_line")
 
+_LAYOUT = ("source_name", "header_line")
+
 
 def from_sources(records: DataFrame, specs: Iterable[SourceSpec]) -> DataFrame:
     """The records of files that are meant as one of these sources."""
@@ -23,13 +25,18 @@ def from_sources(records: DataFrame, specs: Iterable[SourceSpec]) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the header's ``names``, the record's ``fields`` and, for a bad record, the ``reason``."""
+    """Add the header's ``names``, the record's ``fields`` and, for a bad record, the ``reason``.
+
+    ``positions`` tells for each column of the record's source where the header has it.
+    """
     names, fields = F.col("names"), F.col("fields")
     header_fault = F.when(names.isNull(), "broken quoting in header").when(
         F.size(F.array_distinct(names)) < F.size(names), "two columns with one name"
     )
-    layouts = _with_names(records.select("header_line").distinct()).withColumn("reason", header_fault)
-    split = join_lookup(records, layouts, ["header_line"]).withColumn("fields", _split_once("record_line"))
+    positions = _per_source(lambda spec: F.array(*(_position_of(spec.names_of(name)) for name in spec.columns)))
+    headers = _with_names(records.select(*_LAYOUT).distinct())
+    layouts = headers.withColumns({"reason": header_fault, "positions": positions})
+    split = join_lookup(records, layouts, _LAYOUT).withColumn("fields", _split_once("record_line"))
     record_fault = F.when(fields.isNull(), "broken quoting in record").when(
         F.size(fields) > F.size(names), "more fields than header"
     )
@@ -54,17 +61,16 @@ def file_report(parsed: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("file_name")))
 
 
-def has_column(name: str) -> Column:
-    """Whether a parsed record's header has this name."""
-    return F.array_contains("names", name)
+def has_column(spec: SourceSpec, name: str) -> Column:
+    """Whether the header of a parsed record of this source has the column, under any of its names."""
+    return F.get("positions", spec.columns.index(name)).isNotNull()
 
 
 def as_source(good: DataFrame, spec: SourceSpec) -> DataFrame:
     """The good records of one source with its typed columns; those that a header lacks are null."""
-    positions = {name: _position_of((name, *spec.aliases.get(name, ()))) for name in spec.columns}
-    values = (unescape(F.get("fields", position - 1)).alias(name) for name, position in positions.items())
+    values = (unescape(F.get("fields", F.get("positions", i))).alias(name) for i, name in enumerate(spec.columns))
     # The struct shields the file name from being typed along with the source's columns.
-    origin = F.struct("record_id", "file_name", "names").alias("origin")
+    origin = F.struct("record_id", "file_name", "positions").alias("origin")
     return spec.parse(from_sources(good, [spec]).select(origin, *values)).select("origin.*", *spec.columns)
 
 
@@ -82,17 +88,17 @@ def cells(good: DataFrame) -> DataFrame:
 
 def resolve_headers(records: DataFrame) -> DataFrame:
     """One row per field of each distinct header: what it maps to, and whether it is kept."""
-    headers = _with_names(records.groupBy("source_name", "header_line").agg(F.count("*").alias("records")))
+    headers = _with_names(records.groupBy(*_LAYOUT).agg(F.count("*").alias("records")))
     source, name = F.col("source_name"), F.col("name")
-    proper_name = F.coalesce(*(
-        F.when((source == spec.name) & (name == F.get("names", _position_of((proper, *others)) - 1)), proper)
+    renames = (
+        F.when((source == spec.name) & (name == F.get("names", _position_of(spec.names_of(proper)))), proper)
         for spec in SOURCE_SPECS
-        for proper, others in spec.aliases.items()
-    ), name)
-    wanted = F.coalesce(*(F.when(source == spec.name, F.lit(list(spec.columns))) for spec in SOURCE_SPECS))
+        for proper in spec.aliases
+    )
+    wanted = _per_source(lambda spec: F.lit(list(spec.columns)))
     return (
         headers.select("*", F.posexplode("names").alias("index", "name"))
-        .withColumn("column_name", proper_name)
+        .withColumn("column_name", F.coalesce(*renames, name))
         .select(
             "source_name",
             "header_line",
@@ -116,6 +122,12 @@ def _split_once(line: str) -> Column:
     return F.explode(F.array(split_line(F.col(line))))
 
 
+def _per_source(value: Callable[[SourceSpec], Column]) -> Column:
+    """The value for the source that a row names; null for an unknown source."""
+    return F.coalesce(*(F.when(F.col("source_name") == spec.name, value(spec)) for spec in SOURCE_SPECS))
+
+
 def _position_of(candidates: Iterable[str]) -> Column:
-    """The position, from 1, of the first candidate that the header has; null if it has none."""
-    return F.coalesce(*(F.when(has_column(name), F.array_position("names", name)) for name in candidates)).cast("int")
+    """The position, from 0, of the first candidate that the header has; null if it has none."""
+    found = ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in candidates)
+    return F.expr(f"int(coalesce({found})) - 1")

@@ -87,15 +87,12 @@ def temporal_columns(good: DataFrame) -> DataFrame:
 
 def file_checks(good: DataFrame) -> DataFrame:
     """The warehouse's row checks for each fact file, leaving out those whose columns it lacks."""
-    verdicts = union_all(
-        as_source(good, spec).select("file_name", F.inline(_verdicts(table))) for table, spec in FACT_SOURCES.items()
-    )
-    return (
-        verdicts.where("applies")
-        .groupBy("file_name", "check")
-        .agg(F.count("*").alias("records"), F.count_if("violated").alias("violations"))
-        .withColumn("status", status_of(F.col("violations")))
+    counts = union_all(
+        as_source(good, spec).groupBy("file_name").agg(_count_violations(table).alias("checks"))
+        for table, spec in FACT_SOURCES.items()
     )
+    applied = counts.select("file_name", F.inline("checks")).where(F.col("records") > 0)
+    return applied.withColumn("status", status_of(F.col("violations")))
 
 
 def _described(good: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -104,18 +101,18 @@ def _described(good: DataFrame, spec: SourceSpec) -> DataFrame:
         "record_id",
         F.lit(spec.name).alias("source_name"),
         F.col(spec.key).alias("code"),
-        F.when(has_column(english), F.col(english)).otherwise(F.col(french)).alias("description"),
-        (has_column(english) | has_column(french)).alias("is_described"),
+        F.when(has_column(spec, english), F.col(english)).otherwise(F.col(french)).alias("description"),
+        (has_column(spec, english) | has_column(spec, french)).alias("is_described"),
     )
 
 
-def _verdicts(table: str) -> Column:
-    rules = [rule for rule in WAREHOUSE_RULES if isinstance(rule, RowRule) and rule.table == table]
-    return F.array(*(
-        F.struct(
+def _count_violations(table: str) -> Column:
+    def count(rule: RowRule) -> Column:
+        applies = reduce(and_, (has_column(FACT_SOURCES[table], name) for _, name in rule.inputs))
+        return F.struct(
             F.lit(rule.label).alias("check"),
-            reduce(and_, (has_column(name) for _, name in rule.inputs)).alias("applies"),
-            rule.violated().alias("violated"),
+            F.count_if(applies).alias("records"),
+            F.count_if(applies & rule.violated()).alias("violations"),
         )
-        for rule in rules
-    ))
+
+    return F.array(*(count(rule) for rule in WAREHOUSE_RULES if isinstance(rule, RowRule) and rule.table == table))

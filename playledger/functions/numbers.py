@@ -37,3 +37,8 @@ def parse_currency(text: Column) -> Column:
     """
     number = F.regexp_replace(text, r"[^\d.-]", "")
     return F.when(number.rlike(rf"^-?{_DECIMAL_NUMBER}\z"), number.try_cast(MONEY))
+
+
+def clip(value: Column, lowest: float, highest: float) -> Column:
+    """Limit a value to a range; null becomes the lowest value."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

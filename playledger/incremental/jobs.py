@@ -49,8 +49,6 @@ def backfill_late_sessions(
     """Store the daily summary as it stood at the cutoff, add the later arrivals and show what moved."""
     sessions = sessions_of(Sources.at(spark, source_dir))
     summary = DailySummary(spark, output_dir(spark, out_dir))
-    first_load = f"before {cutoff}"
-    summary.refresh(received_between(sessions, None, cutoff), first_load)
-    summary.refresh(received_between(sessions, cutoff, None), f"from {cutoff}")
-    previous = summary.after(first_load).select("day", "channel_group", F.col("session_count").alias("previous_count"))
-    return summary.read().join(previous, ["day", "channel_group"], "left")
+    first = summary.refresh(received_between(sessions, None, cutoff))
+    previous = first.select("day", "channel_group", F.col("session_count").alias("previous_count"))
+    return summary.refresh(sessions).join(previous, ["day", "channel_group"], "left")

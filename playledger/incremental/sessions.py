@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import day_of
+from playledger.functions.timestamps import at_microsecond, day_of, microsecond_index
 from playledger.operators.aggregates import greatest_by_key
 from playledger.plans.star import with_duration
 from playledger.sources.catalog import RECEIVED_AT, SESSIONS
@@ -13,6 +13,8 @@ from playledger.sources.stored_table import Batch, Layout, StoredTable
 # Of several reports of one session, the one that is greatest in these columns counts.
 REPORT_ORDER = (RECEIVED_AT, "end_datetime", "total_score", "status_code", "channel_code", "start_datetime", "user_id")
 
+_ARRIVALS = "arrivals"
+
 
 class SessionFact:
     """The latest report of every session, and apart from them the reports that have no id."""
@@ -29,9 +31,10 @@ class SessionFact:
         """Insert new sessions and update known ones. Merging the same reports again changes nothing."""
         reports = with_duration(reports)
         has_id = F.isnotnull(SESSIONS.key)
-        self.sessions.merge(reports.where(has_id), latest_reports)
+        self.sessions.merge(reports.where(has_id), [SESSIONS.key], latest_reports)
         self.unidentified.merge(
             reports.where(~has_id).groupBy(*reports.columns).agg(F.count("*").alias("copies")),
+            reports.columns,
             lambda rows: rows.groupBy(*reports.columns).agg(F.max("copies").alias("copies")),
         )
 
@@ -58,24 +61,30 @@ class DailySummary:
         """The summary as it stands now."""
         return self._summary.read()
 
-    def after(self, load: str) -> DataFrame:
-        """The summary as it stood after an earlier load."""
-        return self._summary.read_after(Batch(load))
-
-    def refresh(self, sessions: DataFrame, load: str) -> None:
-        """Add sessions and restate their days. A ``load`` that has been added is not added again."""
-        batch = Batch(load)
-        if self._summary.includes(batch):
-            return
-        added = materialize(
-            sessions.where(F.isnotnull("start_datetime"))
-            .groupBy(day_of("start_datetime").alias("day"), "channel_group", "user_id")
-            .agg(F.count("play_session_id").alias("session_count"))
-        )
-        self._player_days.append(added, batch)
-
-        partitions = self._summary.partitions_of(added)
-        days = F.broadcast(added.select("day").distinct())  # Readable times span under 214,000 days.
+    def refresh(self, sessions: DataFrame) -> DataFrame:
+        """Add those of the sessions that arrived after the last refresh, and restate their days.
+
+        Returns the summary as of the last arrival among them. Sessions must be handed over in order
+        of arrival, but any of them may be handed over again.
+        """
+        arrival = F.col(RECEIVED_AT)
+        batch = Batch(_ARRIVALS, sessions.agg(F.zeroifnull(microsecond_index(F.max(arrival)))).first()[0])
+        if not self._summary.includes(batch):
+            # The two marks differ only if the last refresh stopped between its two commits.
+            summarized, stored = (table.last_number(_ARRIVALS) for table in (self._summary, self._player_days))
+            added = materialize(
+                sessions.where(F.isnotnull("start_datetime") & (arrival > at_microsecond(summarized)))
+                .withColumns({"day": day_of("start_datetime"), "is_new": arrival > at_microsecond(stored)})
+                .groupBy("day", "channel_group", "user_id", "is_new")
+                .agg(F.count("play_session_id").alias("session_count"))
+            )
+            self._player_days.append(added.where("is_new"), batch)
+            self._restate(added.select("day"), batch)
+        return self._summary.read_after(batch)
+
+    def _restate(self, days: DataFrame, batch: Batch) -> None:
+        partitions = self._summary.partitions_of(days)
+        days = F.broadcast(days.distinct())  # Readable times span under 214,000 days.
         restated = (
             self._player_days.read(partitions)
             .join(days, "day", "left_semi")

@@ -14,6 +14,7 @@ Each is drawn towards 0 for players with few games, for whom it may be chance.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.numbers import clip
 from playledger.functions.timestamps import duration_seconds, hour_index
 from playledger.operators.aggregates import greatest_by_key
 from playledger.operators.joins import join_skewed
@@ -45,8 +46,8 @@ def rank_players(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
         "games",
         (F.col("same_lengths") / games).alias("steady_length"),
         (F.col("same_intervals") / (F.col("mid_sitting") + _BENEFIT_OF_DOUBT)).alias("steady_rhythm"),
-        (_clip(pace) * F.col("games") / games).alias("fast_scoring"),
-        _clip(F.col("night_games") / games * 24 / len(_NIGHT_HOURS)).alias("night_play"),
+        (clip(pace, 0, 1) * F.col("games") / games).alias("fast_scoring"),
+        clip(F.col("night_games") / games * 24 / len(_NIGHT_HOURS), 0, 1).alias("night_play"),
     ).withColumn("automation_score", sum(F.col(name) * weight for name, weight in WEIGHTS.items()))
     return (
         _with_place(materialize(scored))
@@ -89,8 +90,8 @@ def _with_place(scored: DataFrame) -> DataFrame:
     levels = levels.withColumns({"board": F.lit(0), "descending": -F.col("automation_score")})
     piece = F.floor(F.col("descending") * _RANK_PIECES)
     ranked = Timeline.of(levels, ["board"], ["descending"], hot=F.lit(True), piece=piece)
-    places = ranked.measure(ahead=sum_before("players")).rows.select("automation_score", (F.col("ahead") + 1).alias("place"))
-    return join_skewed(scored, places, ["automation_score"])
+    places = ranked.measure(ahead=sum_before("players")).rows.withColumn("place", F.col("ahead") + 1)
+    return join_skewed(scored, places.select("automation_score", "place"), ["automation_score"])
 
 
 def _addresses(profiles: DataFrame) -> DataFrame:
@@ -101,8 +102,3 @@ def _addresses(profiles: DataFrame) -> DataFrame:
 
 def _alike(first: Column, second: Column) -> Column:
     return F.abs(first - second) <= _TOLERANCE * F.greatest(first, second)
-
-
-def _clip(value: Column) -> Column:
-    """Limit a value to the range from 0 to 1; null is 0."""
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))

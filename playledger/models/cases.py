@@ -11,6 +11,7 @@ from playledger.functions.keywords import MOBILE_APP, ONLINE
 from playledger.functions.periods import add_months, fill_open_interval
 from playledger.functions.timestamps import instant, whole_days
 from playledger.models.classifier import band
+from playledger.operators.aggregates import named
 from playledger.operators.joins import join_skewed
 from playledger.plans import billing
 from playledger.sources.catalog import FINISHED, RECEIVED_AT
@@ -39,11 +40,13 @@ def churn_cases(
         .where(F.col("running") > 0)
         .withColumn("f_several_plans", F.col("running") > 1)
     )
-    owned = billing.with_owner(accounts, registrations, "left")
+    owned = accounts.join(billing.owners(registrations), "user_registration_id", "left")
     return join_skewed(owned, _play_features(sessions, cutoff), ["user_id"], "left").drop("user_id", "running")
 
 
-def conversion_cases(sessions: DataFrame, registrations: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
+def conversion_cases(
+    sessions: DataFrame, registrations: DataFrame, subscriptions: DataFrame, cutoff: date
+) -> DataFrame:
     """The players who have never subscribed; ``converted`` if they do so within a quarter."""
     shares = {
         f"f_share_{name}": F.avg(F.when(_is_reported(cutoff), (F.col("channel_group") == group).cast("int")))
@@ -94,5 +97,5 @@ def _play_features(sessions: DataFrame, cutoff: date, **more: Column) -> DataFra
         .where(F.col("start_datetime") < now)
         .withColumn("age", F.when(reported, whole_days(F.col("start_datetime"), now)))
         .groupBy("user_id")
-        .agg(*(feature.alias(name) for name, feature in features.items()))
+        .agg(*named(features))
     )

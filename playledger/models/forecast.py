@@ -41,7 +41,7 @@ def fit(counts: DataFrame) -> DataFrame:
         .agg(_in_order("level", by="week").alias("levels"))
     )
     best = F.array_min(F.transform(F.lit(SMOOTHING_FACTORS), lambda factor: _smooth(F.col("levels"), factor)))
-    return histories.withColumn("best", best).select("channel_group", "weekday_shares", "best.smoothing", "best.weekly_level")
+    return histories.withColumn("best", best).select("channel_group", "weekday_shares", "best.*").drop("error")
 
 
 def predict(model: DataFrame, counts: DataFrame, cutoff: date, days: int) -> DataFrame:

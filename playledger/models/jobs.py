@@ -24,7 +24,11 @@ CUTOFF = date(2024, 10, 1)
 
 
 def churn_model(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict which subscribing accounts will have no running subscription a quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
@@ -34,7 +38,11 @@ def churn_model(
 
 
 def conversion_model(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict which free players will start their first subscription in the quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
@@ -44,7 +52,11 @@ def conversion_model(
 
 
 def session_outcome_model(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict from duration, score and channel whether a game was finished, for games from the cutoff on."""
     sessions = cases.outcome_cases(with_duration(Sources.at(spark, source_dir)[SESSIONS]))

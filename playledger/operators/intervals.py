@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import ALWAYS, FOREVER, exact_seconds, hour_index, instant, interval
+from playledger.functions.timestamps import FOREVER, hour_index, instant, interval, microsecond_index
 from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_skewed
 from playledger.operators.skew import hot_keys
@@ -62,7 +62,7 @@ def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
     is therefore a running maximum, forwards in even blocks and backwards in odd ones. Each instant
     is looked up in one block for every block size that its key uses, 59 at the very most.
     """
-    first, last = _microsecond("start"), _microsecond("end") - 1
+    first, last = microsecond_index(F.col("start")), microsecond_index(F.col("end")) - 1
     placed = materialize(
         intervals.where(F.col("start") < F.col("end"))
         .groupBy(key, "start", "end")
@@ -71,7 +71,7 @@ def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
     )
     marks = placed.select(key, "level", F.explode(F.array(first, last)).alias("microsecond"), "priority")
     instants = placed.select(key, F.explode(F.array("start", "end")).alias("at")).where(F.col("at") < instant(FOREVER))
-    instants = instants.distinct().withColumn("microsecond", _microsecond("at"))
+    instants = instants.distinct().withColumn("microsecond", microsecond_index(F.col("at")))
     probes = join_skewed(instants, placed.select(key, "level").distinct(), [key])
     points = (
         union_all([marks, probes])
@@ -88,7 +88,3 @@ def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "at")
         .agg(F.max(F.greatest("priority", "best_before")).alias("priority"))
     )
-
-
-def _microsecond(time: str) -> Column:
-    return (exact_seconds(instant(ALWAYS), F.col(time)) * 1_000_000).cast("bigint")

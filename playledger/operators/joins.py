@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.aggregates import named
 from playledger.operators.skew import fits_broadcast, hot_keys, is_small_lookup, shuffle_partitions
 from playledger.sources.scratch import materialize
 
@@ -65,7 +66,7 @@ def join_orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame
 
 
 def join_lookup(fact: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table that is expected to be small and has one row per key, without shuffling the fact.
+    """Join a table that is expected to be small, without shuffling the fact.
 
     A lookup that is derived from large inputs is written out first, which reveals its real size.
     If it is large after all, the join falls back to :func:`join_skewed`.
@@ -83,7 +84,7 @@ def lookup_code(fact: DataFrame, codes: DataFrame, key: str, how: str = "left",
     Rows are never multiplied: copies in the code table collapse, and differing rows for one code
     fail the job.
     """
-    codes = unique_by_key(codes, key).select(key, *(value.alias(name) for name, value in values.items()))
+    codes = unique_by_key(codes, key).select(key, *named(values))
     return join_lookup(fact, codes, [key], how)
 
 

@@ -26,7 +26,8 @@ def exact_quantiles(table: DataFrame, keys: Sequence[str], value: str, fractions
         .measure(below=sum_before("rows"), total=sum_of_key("rows"))
         .rows
     )
-    return ranked.groupBy(*keys).agg(*(_interpolate(value, fraction).alias(name) for name, fraction in fractions.items()))
+    quantiles = (_interpolate(value, fraction).alias(name) for name, fraction in fractions.items())
+    return ranked.groupBy(*keys).agg(*quantiles)
 
 
 def _interpolate(value: str, fraction: Decimal) -> Column:

@@ -9,7 +9,8 @@ from playledger import settings
 
 MAX_HOT_KEYS = 1024
 
-_SAMPLE_BYTES = 8 << 20
+_MIN_SHARES = 200
+_SAMPLE_BYTES_PER_SHARE = 4096
 _MIN_ROW_BYTES = 8
 # Spark reports a size near 2^63 for inputs that it cannot measure.
 _UNKNOWN_SIZE = 1 << 62
@@ -53,12 +54,14 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     size, hot_rows = source_bytes(table), settings.HOT_KEY_ROWS.of(table.sparkSession)
     if size < hot_rows * _MIN_ROW_BYTES:
         return None
-    fraction = _SAMPLE_BYTES / size if _SAMPLE_BYTES < size < _UNKNOWN_SIZE else 1.0
+    # A key is hot if it fills half a task.
+    shares = max(_MIN_SHARES, 2 * shuffle_partitions(table))
+    sample_bytes = shares * _SAMPLE_BYTES_PER_SHARE
+    fraction = sample_bytes / size if sample_bytes < size < _UNKNOWN_SIZE else 1.0
     key_hash = F.xxhash64(*keys)
     counts = table.select(key_hash.alias("key")).sample(fraction, seed=1).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total = heaviest.pop(None, 0)
-    limit = max(hot_rows * fraction, total / max(200, 2 * shuffle_partitions(table)))
+    limit = max(hot_rows * fraction, heaviest.pop(None, 0) / shares)
     hot = [key for key, rows in heaviest.items() if rows >= limit]
     return key_hash.isin(hot) if hot else None
 

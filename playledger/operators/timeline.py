@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playledger.operators.skew import shuffle_partitions
 from playledger.sources.scratch import materialize
 
 _PIECE = "_piece"
@@ -100,7 +101,9 @@ class Timeline:
         """
         if hot is None:
             return cls(keys, order, table)
-        return cls(keys, order, table.where(~hot), materialize(table.where(hot).withColumn(_PIECE, piece)))
+        pieces = materialize(table.where(hot).withColumn(_PIECE, piece))
+        # A hot key compresses well, so adaptive execution would put its pieces back into few tasks.
+        return cls(keys, order, table.where(~hot), pieces.repartition(shuffle_partitions(table), *keys, _PIECE))
 
     @property
     def rows(self) -> DataFrame:

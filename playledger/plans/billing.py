@@ -52,9 +52,9 @@ def owners(registrations: DataFrame) -> DataFrame:
     )
 
 
-def with_owner(table: DataFrame, registrations: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``user_id`` that owns each row's registration."""
-    return join_skewed(table, owners(registrations), ["user_registration_id"], how)
+def with_owner(subscriptions: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The subscriptions that have an owner, with that owner's ``user_id``."""
+    return join_skewed(subscriptions, owners(registrations), ["user_registration_id"])
 
 
 def overlap_days(year: Year) -> Column:

@@ -4,20 +4,18 @@ Every output is replaced as a whole and nothing is read from an earlier build, s
 stopped at any point is repaired by running it again.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Iterable, Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.concurrency import concurrently
 from playledger.functions.periods import Year
 from playledger.operators.aggregates import grid, sort_by_measure_desc, union_all
 from playledger.operators.checks import run_checks
 from playledger.plans import billing, channels, star
 from playledger.plans.rules import WAREHOUSE_RULES
-from playledger.sources.catalog import SOURCE_SPECS, Sources
+from playledger.sources.catalog import Sources
 from playledger.sources.warehouse import CSV, FORMATS, Warehouse
 
 QUALITY_REPORT = "dq_results"
@@ -29,17 +27,22 @@ Tables = Mapping[str, DataFrame]
 
 
 def build(sources: Sources, warehouse: Warehouse, year: Year) -> DataFrame:
-    """Publish the star schema and the reports on it, and return the manifest of what was written."""
+    """Publish everything, and return a manifest with the rows found on reading each output back."""
     outputs = publish_all(sources, warehouse)
-    terms = billing.plan_terms(outputs["dim_plan"], outputs["dim_payment_frequency"])
-    revenue = billing.gross_revenue(outputs["fact_user_plan"], terms, year).first()["gross_revenue"]
-    return _manifest(warehouse, outputs, revenue)
+    revenue = billing.gross_revenue(outputs["fact_user_plan"], _terms(outputs), year).first()["gross_revenue"]
+    copies = {
+        (name, file_format): warehouse.read(name, file_format, table.schema).select()
+        for name, table in outputs.items()
+        for file_format in ((CSV,) if name in INSIGHTS else FORMATS)
+    }
+    return _count_copies(warehouse, copies).withColumns(
+        {"gross_revenue": F.lit(revenue), "path": F.concat_ws("/", "format", "table_name")}
+    )
 
 
 def publish_all(sources: Sources, warehouse: Warehouse) -> Tables:
     """Publish dimensions, then facts, then reports. Failed quality checks do not stop it."""
-    # Opening every source first makes a missing one fail the job before anything is replaced.
-    _concurrently(warehouse.spark, {spec.name: partial(sources.__getitem__, spec) for spec in SOURCE_SPECS})
+    sources.open_all()  # A missing source must fail the job before anything is replaced.
     dimensions = publish_tables(sources, warehouse, star.DIMENSIONS)
     facts = publish_tables(sources, warehouse, star.FACTS)
     return dimensions | facts | publish_reports(dimensions | facts, warehouse)
@@ -51,78 +54,66 @@ def publish_tables(sources: Sources, warehouse: Warehouse, names: Iterable[str])
     def publish(name: str) -> DataFrame:
         return warehouse.publish(name, star.TABLES[name](sources), sort_key=star.SORT_KEYS.get(name))
 
-    return _concurrently(warehouse.spark, {name: partial(publish, name) for name in names})
+    return concurrently(warehouse.spark, publish, names)
 
 
 def publish_reports(tables: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the quality report and both insights. Given stored tables, this parses no text again."""
-    by_channel = channels.sessions_by_channel(tables["fact_play_session"], tables["dim_channel"])
-    terms = billing.plan_terms(tables["dim_plan"], tables["dim_payment_frequency"])
-    adoption = billing.plan_adoption(tables["fact_user_plan"], terms)
-    return _concurrently(
-        warehouse.spark,
-        {
-            QUALITY_REPORT: lambda: publish_quality_report(tables, warehouse).drop("position"),
-            CHANNEL_INSIGHT: partial(publish_insight, CHANNEL_INSIGHT, by_channel, warehouse),
-            ADOPTION_INSIGHT: partial(publish_insight, ADOPTION_INSIGHT, adoption, warehouse),
-        },
-    )
+    insights = {
+        CHANNEL_INSIGHT: channels.sessions_by_channel(tables["fact_play_session"], tables["dim_channel"]),
+        ADOPTION_INSIGHT: billing.plan_adoption(tables["fact_user_plan"], _terms(tables)),
+    }
+
+    def publish(name: str) -> DataFrame:
+        if name in insights:
+            return publish_insight(name, insights[name], warehouse)
+        return publish_quality_report(tables, warehouse).drop("position")
+
+    return concurrently(warehouse.spark, publish, (QUALITY_REPORT, *insights))
 
 
 def publish_quality_report(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Run the checks, publish the results in rule order, and return them with their positions."""
-    report = _computed_now(run_checks(tables, WAREHOUSE_RULES))
+    checks = run_checks(tables, WAREHOUSE_RULES)
+    report = warehouse.spark.createDataFrame(checks.toArrow(), checks.schema)  # One row per rule.
     warehouse.publish(QUALITY_REPORT, report.coalesce(1).sortWithinPartitions("position").drop("position"))
     return report
 
 
 def publish_insight(name: str, insight: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish a table of labels and one measure as a single CSV file, largest measure first."""
+    """Publish a table of a few labels and one measure as a single CSV file, largest measure first."""
     warehouse.publish_csv(name, sort_by_measure_desc(insight.repartition(1), insight.columns[-1]))
     return warehouse.read(name, CSV, insight.schema)
 
 
 def count_keys(warehouse: Warehouse) -> DataFrame:
     """Control totals of each published copy of the star schema: rows, distinct keys and null keys."""
-    copies = {f"{file_format}/{name}": (name, file_format) for name in star.TABLES for file_format in FORMATS}
-    opened = _concurrently(warehouse.spark, {path: partial(warehouse.read, *copy) for path, copy in copies.items()})
-    keys = union_all(
-        table.select(F.lit(path).alias("path"), table[0].cast("string").alias("key"), F.lit(True).alias("row"))
-        for path, table in opened.items()
-    )
-    totals = union_all([keys, grid(warehouse.spark, {"path": copies})]).groupBy("path").agg(
-        F.count("row").alias("row_count"),
+
+    def read_keys(copy: tuple[str, str]) -> DataFrame:
+        table = warehouse.read(*copy)
+        return table.select(table[0].cast("string").alias("key"))
+
+    copies = concurrently(warehouse.spark, read_keys, ((name, each) for name in star.TABLES for each in FORMATS))
+    return _count_copies(
+        warehouse,
+        copies,
         F.count_distinct("key").alias("distinct_keys"),
         (F.count("row") - F.count("key")).alias("null_keys"),
     )
-    return _split_path(totals).drop("path")
 
 
-def _manifest(warehouse: Warehouse, outputs: Tables, revenue: float) -> DataFrame:
-    """One row per output and format, with the rows found on reading it back."""
-    copies = {
-        f"{file_format}/{name}": warehouse.read(name, file_format, table.schema)
-        for name, table in outputs.items()
-        for file_format in ((CSV,) if name in INSIGHTS else FORMATS)
-    }
-    rows = [copy.select(F.lit(path).alias("path"), F.lit(True).alias("row")) for path, copy in copies.items()]
-    counts = union_all([*rows, grid(warehouse.spark, {"path": copies})]).groupBy("path")
-    manifest = _split_path(counts.agg(F.count("row").alias("row_count")))
-    return manifest.select("table_name", "format", "row_count", F.lit(revenue).alias("gross_revenue"), "path")
+def _terms(tables: Tables) -> DataFrame:
+    return billing.plan_terms(tables["dim_plan"], tables["dim_payment_frequency"])
 
 
-def _split_path(table: DataFrame) -> DataFrame:
-    parts = F.split("path", "/")
-    return table.select(parts[1].alias("table_name"), parts[0].alias("format"), "*")
-
-
-def _computed_now(report: DataFrame) -> DataFrame:
-    """Evaluate a report of one row per rule, so that using it twice does not run the checks twice."""
-    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
-
-
-def _concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Run independent steps side by side, so that small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-        return {name: future.result() for name, future in running.items()}
+def _count_copies(warehouse: Warehouse, copies: Mapping[tuple[str, str], DataFrame], *totals: Column) -> DataFrame:
+    """``table_name, format, row_count`` and further totals of every copy, also an empty one, in one job."""
+    labelled = {"/".join(copy): table for copy, table in copies.items()}
+    rows = (table.withColumns({"copy": F.lit(label), "row": F.lit(True)}) for label, table in labelled.items())
+    name, file_format = (F.substring_index("copy", "/", side) for side in (1, -1))
+    return (
+        union_all([grid(warehouse.spark, {"copy": labelled}), *rows])
+        .groupBy("copy")
+        .agg(name.alias("table_name"), file_format.alias("format"), F.count("row").alias("row_count"), *totals)
+        .drop("copy")
+    )

@@ -47,7 +47,8 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
         counts.withColumns({"first": F.unix_date(first), "last": F.unix_date(last)})
         .withColumn("day", F.explode(F.sequence("first", "last")))
         .withColumn("day", F.date_from_unix_date("day"))
-        .select("channel_group", "day", F.when(F.col("day") == played, F.col("sessions")).otherwise(0).alias("sessions"))
+        .withColumn("sessions", F.when(F.col("day") == played, F.col("sessions")).otherwise(0))
+        .select("channel_group", "day", "sessions")
     )
 
 

@@ -20,21 +20,29 @@ def build_warehouse(
     return build.build(Sources.at(spark, source_dir), _warehouse(spark, out_dir), Year(year))
 
 
-def audit_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four acceptance tests on the warehouse in ``source_dir`` and list what they found."""
-    return audit(Warehouse(spark, source_dir), out_dir).tests
+def audit_warehouse(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the four acceptance tests on a published warehouse, and list failed checks and missing keys."""
+    return audit(Warehouse(spark, warehouse_dir), out_dir).tests
 
 
-def release_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Count the rows and keys in both copies of each published table, as a check after a rerun."""
+    return build.count_keys(Warehouse(spark, warehouse_dir))
+
+
+def release_warehouse(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, findings_dir: str | None = None
+) -> DataFrame:
     """Publish the warehouse, then run the acceptance tests on the files that were written."""
     warehouse = _warehouse(spark, out_dir)
     build.publish_all(Sources.at(spark, source_dir), warehouse)
-    return audit_warehouse(spark, warehouse.folder)
+    return audit_warehouse(spark, warehouse.folder, findings_dir)
 
 
 def dq_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the 23 null, parent-key and date-order checks and publish the report."""
-    return build.publish_quality_report(star.star_schema(Sources.at(spark, source_dir)), _warehouse(spark, out_dir))
+    tables = star.star_schema(Sources.at(spark, source_dir).open_all())
+    return build.publish_quality_report(tables, _warehouse(spark, out_dir))
 
 
 def sessions_by_channel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,9 +127,10 @@ def fact_payment_detail(spark: SparkSession, source_dir: str, out_dir: str | Non
 def publish_table_copies(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, table: str = "dim_user_registration"
 ) -> DataFrame:
-    """Publish one table and read both copies back, so that they can be compared."""
-    warehouse = _warehouse(spark, out_dir)
-    schema = _publish_table(spark, source_dir, warehouse.folder, table).schema
+    """Try out a target: publish a table twice and read both copies back, which must hold each row once."""
+    sources, warehouse = Sources.at(spark, source_dir), _warehouse(spark, out_dir)
+    build.publish_tables(sources, warehouse, [table])
+    schema = build.publish_tables(sources, warehouse, [table])[table].schema
     return union_labelled("format", {each: warehouse.read(table, each, schema) for each in FORMATS})
 
 

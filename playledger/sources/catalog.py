@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.concurrency import concurrently
 from playledger.functions.kinds import Kind
 from playledger.functions.timestamps import instant
 from playledger.operators.columns import (
@@ -26,7 +27,7 @@ RECEIVED_AT = "received_at"
 FINISHED = "FIN"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SourceSpec:
     """A source table. Its first column is the key by which other tables point to it."""
 
@@ -48,6 +49,10 @@ class SourceSpec:
         """The columns with the types that they have once parsed."""
         return ", ".join(f"{name} {self.kind_of(name).data_type}" for name in self.columns)
 
+    def names_of(self, name: str) -> tuple[str, ...]:
+        """A column's proper name and its aliases, in order of preference."""
+        return (name, *self.aliases.get(name, ()))
+
     def kind_of(self, name: str) -> Kind:
         return self.kinds.get(name) or (Kind.TIME if name == RECEIVED_AT else Kind.of(name))
 
@@ -123,23 +128,29 @@ class Sources:
     A table is opened when it is first asked for, so a job needs only the sources that it uses.
     """
 
-    def __init__(self, open_table: Callable[[SourceSpec], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[SourceSpec], DataFrame]):
+        self._spark = spark
         self._open_table = open_table
-        self._typed: dict[str, DataFrame] = {}
+        self._typed: dict[SourceSpec, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Sources":
         """The sources that lie in one folder as Parquet or headed CSV."""
-        return cls(lambda spec: read_table(spark, folder, spec.name, *spec.other_names))
+        return cls(spark, lambda spec: read_table(spark, folder, spec.name, *spec.other_names))
+
+    def open_all(self) -> "Sources":
+        """Open all nine tables now, side by side. Raises if one is missing."""
+        concurrently(self._spark, self.__getitem__, SOURCE_SPECS)
+        return self
 
     def raw(self, spec: SourceSpec) -> DataFrame:
         """A table with proper column names and its values as they were delivered."""
         return spec.rename(self._open_table(spec))
 
     def __getitem__(self, spec: SourceSpec) -> DataFrame:
-        if spec.name not in self._typed:
-            self._typed[spec.name] = spec.parse(self.raw(spec))
-        return self._typed[spec.name]
+        if spec not in self._typed:
+            self._typed[spec] = spec.parse(self.raw(spec))
+        return self._typed[spec]
 
 
 def received_between(table: DataFrame, since: date | None, until: date | None) -> DataFrame:

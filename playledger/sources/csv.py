@@ -64,7 +64,8 @@ def _possible_types(value: Column) -> Column:
         return F.when(value.try_cast(data_type).isNotNull(), _TYPES[data_type]).otherwise(0)
 
     return (
-        F.when((value.substr(5, 1) == "-") & (value.substr(8, 1) == "-"), if_readable("timestamp_ntz"))
+        F.when(value >= ":", 0)  # Begins with a letter or the like, which sorts after all digits.
+        .when((value.substr(5, 1) == "-") & (value.substr(8, 1) == "-"), if_readable("timestamp_ntz"))
         .when(value.rlike(r"^-?(?:0|[1-9]\d{0,14})\z"), _INTEGER | _REAL)
         .when(value.rlike(r"^-?(?:0|[1-9]\d{0,14})\.\d+(?:E-?\d+)?\z"), _REAL)
         .when(value.rlike(r"^-?[1-9]\d*\z"), if_readable("bigint"))

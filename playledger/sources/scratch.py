@@ -44,12 +44,12 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_dir(spark)
 
 
-def save(table: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet in place of its previous version, and return the stored copy."""
-    table.write.parquet(path, mode="overwrite")
+def save(table: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a table as Parquet, by default in place of its previous version, and return the stored copy."""
+    table.write.parquet(path, mode=mode)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and return a copy that has no lineage and whose size is known."""
-    return save(table, f"{scratch_dir(table.sparkSession)}/rows")
+    return save(table, f"{scratch_dir(table.sparkSession)}/rows", mode="error")

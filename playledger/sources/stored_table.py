@@ -13,7 +13,7 @@ write to a table.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import NamedTuple
@@ -114,10 +114,11 @@ class StoredTable:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ones among these rows that the table does not hold yet."""
         rows, held = rows.select(*self._schema.names), self.read(self.partitions_of(rows))
-        if fits_broadcast(rows):  # A small batch spares the table the shuffle.
-            row_hash = F.xxhash64(*rows.columns)
-            held = held.join(F.broadcast(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
-        return except_rows(rows, held)
+        return except_rows(rows, _split_off_unaffected(held, rows, rows.columns)[0])
+
+    def last_number(self, writer: str) -> int:
+        """The number of a writer's last committed batch, or -1."""
+        return self._latest().batches.get(writer, -1)
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether a batch has been committed."""
@@ -130,10 +131,13 @@ class StoredTable:
         if scattered:
             self.replace(scattered, self.read(scattered).hint("rebalance"))
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``reduce(stored rows and new rows)``."""
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Rewrite the partitions that ``rows`` touch. ``reduce`` turns stored and new rows into one per key."""
         if not self.includes(batch) and (touched := self.partitions_of(rows)):
-            self.replace(touched, reduce(self.read(touched).unionByName(rows)), batch)
+            affected, unaffected = _split_off_unaffected(self.read(touched), rows, keys)
+            self.replace(touched, unaffected.unionByName(reduce(affected.unionByName(rows))), batch)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, batch: Batch | None = None) -> None:
         """Drop some partitions and add rows, in one step."""
@@ -192,6 +196,18 @@ class StoredTable:
         return self._last_seen
 
 
+def _split_off_unaffected(held: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The held rows that may share a key with ``rows``, and those that surely do not.
+
+    This spares a large table the shuffle when the batch is small. Otherwise it is not worth a join.
+    """
+    if fits_broadcast(held) or not fits_broadcast(rows):
+        return held, held.limit(0)
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(rows.select(key_hash.alias("_hash")))
+    return tuple(held.join(hashes, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
+
+
 def _partitions_in(folder: Location) -> list[str]:
     prefix = f"{_PARTITION}="
     return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

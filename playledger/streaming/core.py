@@ -11,7 +11,7 @@ from playledger.sources import csv
 from playledger.sources.catalog import PROFILES, RECEIVED_AT, SESSIONS, SourceSpec
 from playledger.sources.files import Location
 from playledger.sources.scratch import materialize, scratch_scope
-from playledger.sources.stored_table import Batch
+from playledger.sources.stored_table import Batch, StoredTable
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,13 @@ def for_each_batch(
     return checkpointed(stream, out_dir).foreachBatch(handle)
 
 
+def merge_each_batch(
+    stream: DataFrame, out_dir: str, table: StoredTable, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Keep ``table`` equal to ``reduce`` of the whole stream. ``reduce`` must accept its own output."""
+    return for_each_batch(stream, out_dir, lambda rows, batch: table.merge(rows, keys, reduce, batch), condense=reduce)
+
+
 def add_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum partial counts into one row per key."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

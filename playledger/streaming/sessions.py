@@ -16,7 +16,7 @@ from playledger.plans.star import with_duration
 from playledger.quality.screening import FAULTS, with_faults
 from playledger.sources.catalog import FINISHED, RECEIVED_AT, SESSIONS
 from playledger.sources.stored_table import Batch, Layout, StoredTable
-from playledger.streaming.core import StreamJob, add_up, checkpointed, for_each_batch
+from playledger.streaming.core import StreamJob, add_up, checkpointed, for_each_batch, merge_each_batch
 
 # The monitor's counters, in the order of the faults that they count.
 FAULT_COUNTERS = (
@@ -52,10 +52,10 @@ def sessions_by_channel(sessions: DataFrame, channels: DataFrame, out_dir: str)
         has_id.cast("bigint").alias("session_count"),
         (has_id & F.col("status_code").eqNullSafe(FINISHED)).cast("bigint").alias("finished"),
     )
-    totals = partial(add_up, keys=["hour_start", "channel_group"], measures=["session_count", "finished"])
+    keys = ["hour_start", "channel_group"]
+    totals = partial(add_up, keys=keys, measures=["session_count", "finished"])
     table = StoredTable(sessions.sparkSession, f"{out_dir}/counts", tallies.schema, F.year(day_of("hour_start")))
-    writer = for_each_batch(tallies, out_dir, lambda rows, batch: table.merge(rows, totals, batch), condense=totals)
-    return StreamJob(writer, table.read)
+    return StreamJob(merge_each_batch(tallies, out_dir, table, keys, totals), table.read)
 
 
 def dq_monitor(sessions: DataFrame, channels: DataFrame, statuses: DataFrame, out_dir: str) -> StreamJob:
@@ -72,8 +72,7 @@ def dq_monitor(sessions: DataFrame, channels: DataFrame, statuses: DataFrame, ou
 
     schema = totals(tallies).schema
     table = StoredTable(sessions.sparkSession, f"{out_dir}/report", schema, F.year("received_day"))
-    writer = for_each_batch(tallies, out_dir, lambda rows, batch: table.merge(rows, totals, batch), condense=totals)
-    return StreamJob(writer, table.read)
+    return StreamJob(merge_each_batch(tallies, out_dir, table, ["received_day"], totals), table.read)
 
 
 def dedupe_sessions(sessions: DataFrame, out_dir: str) -> StreamJob:

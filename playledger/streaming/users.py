@@ -14,7 +14,7 @@ from playledger.operators.keys import except_rows
 from playledger.sources.catalog import PROFILE_ATTRIBUTES, PROFILES, RECEIVED_AT
 from playledger.sources.scratch import materialize
 from playledger.sources.stored_table import Batch, Layout, StoredTable
-from playledger.streaming.core import StreamJob, for_each_batch
+from playledger.streaming.core import StreamJob, for_each_batch, merge_each_batch
 
 _DELIVERY = ("user_id", "profile_received_at")
 _PLAY = ("user_id", "play_session_id", "start_datetime")
@@ -37,8 +37,7 @@ def upsert_dim_user(profiles: DataFrame, sessions: DataFrame, out_dir: str) -> S
             F.col(RECEIVED_AT).alias("first_seen"),
         )
 
-    writer = for_each_batch(seen, out_dir, lambda rows, batch: table.merge(rows, per_user, batch), condense=per_user)
-    return StreamJob(writer, read)
+    return StreamJob(merge_each_batch(seen, out_dir, table, ["user_id"], per_user), read)
 
 
 def plays_after_profile(profiles: DataFrame, sessions: DataFrame, out_dir: str, days: int = 7) -> StreamJob:

@@ -21,7 +21,7 @@ FREQUENCIES = [
     ("M", "Monthly", "Mensuel"),
     ("M", "Monthly", "Mensuel"),
     ("Y", "ANNUAL", None),
-    ("O", "One time", "Une fois"),
+    ("O", "One\u00a0time", "Une fois"),
     ("OM", "Once a month", ""),
     ("D", "Daily", "Quotidien"),
     ("X", "null", "Une fois"),
@@ -39,9 +39,10 @@ PLANS = [
     (10, "m", "1"),
 ]
 
-TEXTS = [None, "", "NA", "a", "A", " a ", "é", "é", "￮", "🦊", 'x,"y"', "two\nlines", "cr\r\nlf", "slash\\"]
+TEXTS = [None, "", "NA", "a", "A", " a ", "é", "e\u0301", "\uffee", "🦊", 'x,"y"', "two\nlines", "cr\r\nlf", "slash\\"]
 EMAILS = [None, "", "nobody", *(f"u{n}@mail.test" for n in range(40)), " U1@Mail.test ", "000000000001"]
 SCORES = [None, "", "x", "1.5", "7", "7.0", " 007 ", "1e2", "0", "-3", "12", "15", "900", str(MAX_ID), str(-MAX_ID - 1)]
+TIME_FORMATS = ["%Y-%m-%dT%H:%M:%S.%f-06:00", " %Y-%m-%d %H:%M:%S.%f999", "%m/%d/%Y %H:%M", "%d-%b-%Y"]
 BAD_TIMES = [None, "", "NULL", "soon", "2024-02-30", "9999-01-01T00:00:00.000-06:00", "0000-01-01", "31/12/2024"]
 # Year ends, a leap day, a clock change and the days on which jobs cut their data.
 ANCHORS = [
@@ -59,7 +60,7 @@ SHIFTS = [timedelta(seconds=s) for s in (0, 0, 0, 1e-6, -1e-6, -1, 1800, 3600, 5
 HEADERS = {
     "user_play_session": [
         "play_session_id,user_id,start_datetime,end_datetime,channel_code,status_code,total_score",
-        '"Start - Datetime", User\tID ,"Note, ""free""",End/Datetime,Updated By',
+        '"Start - Datetime",\u00a0User\tID ,"Note, ""free""",End/Datetime,Updated By',
         "userId,play_session_id",
         "user_id,User ID",
         'user_id,"open',
@@ -94,12 +95,14 @@ def awkward_tables(seed):
     def spelled(time):
         if rng.random() < 0.12:
             return pick(BAD_TIMES)
-        return time.strftime(pick(["%Y-%m-%dT%H:%M:%S.%f-06:00", " %Y-%m-%d %H:%M:%S.%f999", "%m/%d/%Y %H:%M", "%d-%b-%Y"]))
+        return time.strftime(pick(TIME_FORMATS))
 
     def session():
         start = moment()
-        codes = pick(["W", "W", "M", "K", "C", "N", "w", "?", "NA", None]), pick(["FIN", "FIN", "QUIT", "FIN ", "", None])
-        return key(150), key(40), spelled(start), spelled(start + pick(SHIFTS)), *codes, pick(SCORES), moment()
+        times = spelled(start), spelled(start + pick(SHIFTS))
+        channel = pick(["W", "W", "M", "K", "C", "N", "w", "?", "NA", None])
+        status = pick(["FIN", "FIN", "QUIT", "FIN ", "", None])
+        return key(150), key(40), *times, channel, status, pick(SCORES), moment()
 
     def subscription():
         start, end = sorted([moment(), moment()], reverse=rng.random() < 0.1)

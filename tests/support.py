@@ -44,7 +44,7 @@ def run_duckdb(folder, statement):
     with duckdb.connect() as connection:
         for name in SOURCE_COLUMNS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows(table):

@@ -1,4 +1,3 @@
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -8,11 +7,12 @@ from pyspark.sql import functions as F
 from playledger.analytics import jobs as analytics
 from playledger.functions import keywords
 from playledger.functions.periods import Year
+from playledger.operators.columns import type_columns
 from playledger.plans import billing, channels, jobs
 from tests.support import apply, rows
 
 FREQUENCY_SCHEMA = "payment_frequency_code string, english_description string, french_description string"
-SUBSCRIPTION_SCHEMA = "user_registration_id bigint, plan_id bigint, start_date timestamp_ntz, end_date timestamp_ntz"
+SUBSCRIPTION_SCHEMA = "user_registration_id bigint, plan_id bigint, start_date string, end_date string"
 MONTHLY, ANNUAL, ONCE, DAILY, NO_SUCH_PLAN = 1, 2, 3, 4, 5
 
 
@@ -27,12 +27,13 @@ def plans(spark):
 
 @pytest.fixture(scope="module")
 def frequencies(spark):
-    described = [("M", "Monthly", "Mensuel"), ("Y", "Annually", "Annuel"), ("O", "Onetime", "Une fois"), ("D", "Daily", None)]
-    return spark.createDataFrame(described, FREQUENCY_SCHEMA)
+    described = [("M", "Monthly", "Mensuel"), ("Y", "Annually", "Annuel"), ("O", "Onetime", "Une fois")]
+    return spark.createDataFrame([*described, ("D", "Daily", None)], FREQUENCY_SCHEMA)
 
 
 def test_channels_are_grouped_by_the_first_keyword_found(spark):
-    expected = {"Browser": "Online", "Web app": "Mobile App", "Kiosk": "Mobile App", "Console": "Other", None: "Unknown"}
+    expected = {"Browser": "Online", "Web app": "Mobile App", "Kiosk": "Mobile App"}
+    expected |= {"Console": "Other", None: "Unknown"}
     assert apply(spark, keywords.channel_group, expected) == expected
 
 
@@ -72,10 +73,8 @@ def test_revenue_of_single_subscriptions(spark, plans, frequencies):
         (ONCE, None, None, 365, 0),
         (NO_SUCH_PLAN, None, None, 365, 0),
     ]
-    subscriptions = spark.createDataFrame(
-        [(n, plan, *(time and datetime.fromisoformat(time) for time in (start, end))) for n, (plan, start, end, *_) in enumerate(cases)],
-        SUBSCRIPTION_SCHEMA,
-    )
+    numbered = [(n, plan, start, end) for n, (plan, start, end, *_) in enumerate(cases)]
+    subscriptions = type_columns(spark.createDataFrame(numbered, SUBSCRIPTION_SCHEMA))
     priced = billing.subscription_revenue(subscriptions, billing.plan_terms(plans, frequencies), Year(2024))
     assert rows(priced.select("user_registration_id", "overlap_days", "gross_revenue")) == [
         (n, days, pytest.approx(revenue, abs=1e-6)) for n, (*_, days, revenue) in enumerate(cases)
@@ -83,14 +82,15 @@ def test_revenue_of_single_subscriptions(spark, plans, frequencies):
 
 
 def test_each_year_has_its_own_length(spark, plans, frequencies):
-    always = spark.createDataFrame([(1, MONTHLY, None, None)], SUBSCRIPTION_SCHEMA)
+    always = type_columns(spark.createDataFrame([(1, MONTHLY, None, None)], SUBSCRIPTION_SCHEMA))
     total = billing.gross_revenue(always, billing.plan_terms(plans, frequencies), Year(2023)).first()
     assert (total.revenue_year, total.gross_revenue) == (2023, pytest.approx(120 * 364 / 365))
 
 
 def test_french_is_used_only_when_there_is_no_english_column(plans, frequencies):
     def read(table):
-        return rows(billing.plan_terms(plans, table).where(F.col("plan_id") == ONCE).select("billing_type", "periods_per_year"))
+        terms = billing.plan_terms(plans, table).where(F.col("plan_id") == ONCE)
+        return rows(terms.select("billing_type", "periods_per_year"))
 
     assert read(frequencies) == [("One-time", 0)]
     assert read(frequencies.drop("english_description")) == [("Subscription", 12)]
@@ -98,7 +98,8 @@ def test_french_is_used_only_when_there_is_no_english_column(plans, frequencies)
 
 
 def test_channels_without_descriptions_are_counted_by_code(spark):
-    sessions = spark.createDataFrame([(1, "A"), (2, "A"), (None, "B"), (3, None)], "play_session_id long, channel_code string")
+    played = [(1, "A"), (2, "A"), (None, "B"), (3, None)]
+    sessions = spark.createDataFrame(played, "play_session_id long, channel_code string")
     codes = spark.createDataFrame([("A",)], "channel_code string")
     assert rows(channels.sessions_by_channel(sessions, codes)) == [("A", 2), ("B", 0), (None, 1)]
 

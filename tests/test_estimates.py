@@ -54,7 +54,8 @@ def test_duration_quantiles(spark, folder, sessions):
         if row.duration_seconds is not None and row.duration_seconds >= 0:
             groups[row.start_datetime.date().replace(day=1), row.channel_group].append(row.duration_seconds)
     found = jobs.approx_duration_quantiles(spark, folder).collect()
-    assert {(row.month, row.channel_group): row.sessions for row in found} == {g: len(each) for g, each in groups.items()}
+    sizes = {group: len(durations) for group, durations in groups.items()}
+    assert {(row.month, row.channel_group): row.sessions for row in found} == sizes
     for row in found:
         durations = sorted(groups[row.month, row.channel_group])
         for name, fraction in estimates.QUANTILES.items():

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.incremental import jobs
-from playledger.incremental.sessions import SessionFact
+from playledger.incremental.sessions import DailySummary, SessionFact
+from playledger.plans.channels import sessions_of
 from playledger.sources import stored_table
-from playledger.sources.catalog import SESSIONS, Sources
+from playledger.sources.catalog import SESSIONS, Sources, received_between
 from playledger.sources.files import Location
 from playledger.sources.stored_table import Batch, Layout, StoredTable
 from tests.support import rows
@@ -21,13 +22,23 @@ def table(spark, tmp_path):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     table.append(spark.range(30))
     before, untouched = table.read(), sorted(table.read([0, 1]).inputFiles())
-    table.merge(spark.range(25, 35), lambda both: both.distinct())
+    table.merge(spark.range(25, 35), ["id"], lambda both: both.distinct())
     assert rows(table.read()) == rows(spark.range(35))
     assert sorted(table.read([0, 1]).inputFiles()) == untouched
     assert before.count() == 30
     assert [path.rsplit("/", 1)[1] for path in table.unused_paths()] == ["part=2"]
 
 
+def test_a_small_batch_is_merged_into_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    large = StoredTable(session, str(tmp_path), "id bigint", F.lit(0))
+    large.append(session.range(5000))
+    assert rows(large.unseen(session.range(4998, 5002))) == [(5000,), (5001,)]
+    large.merge(session.range(4998, 5002), ["id"], lambda both: both.distinct())
+    assert rows(large.read()) == rows(session.range(5002))
+
+
 def test_a_batch_counts_once_even_after_reopening(spark, table, tmp_path):
     for number in range(5):
         table.append(spark.range(1), Batch("feed", number))
@@ -44,9 +55,9 @@ def test_a_change_that_stops_before_its_commit_is_invisible(spark, table, monkey
     table.append(spark.range(5))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Location, "create_text", stop)
-        table.merge(spark.range(3, 8), lambda both: both.distinct(), Batch("feed"))
+        table.merge(spark.range(3, 8), ["id"], lambda both: both.distinct(), Batch("feed"))
     assert table.read().count() == 5
-    table.merge(spark.range(3, 8), lambda both: both.distinct(), Batch("feed"))
+    table.merge(spark.range(3, 8), ["id"], lambda both: both.distinct(), Batch("feed"))
     assert table.read().count() == 8
 
 
@@ -72,7 +83,7 @@ def test_the_session_fact_is_the_same_however_batches_are_cut_and_repeated(strai
         fact.merge(strained.createDataFrame(batch, sessions.schema))
 
     def rank(report):
-        order = ("received_at", "end_datetime", "total_score", "status_code", "channel_code", "start_datetime", "user_id")
+        order = "received_at end_datetime total_score status_code channel_code start_datetime user_id".split()
         return [(report[name] is not None, report[name]) for name in order]
 
     latest = {report.play_session_id: report for report in sorted(reports, key=rank)}
@@ -89,3 +100,16 @@ def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(strained, awkwar
     assert set(tmp_path.rglob("*")) == files
     moved = [count != previous for _, _, count, _, previous in first]
     assert any(moved) and not all(moved)
+
+
+def test_a_refresh_that_stopped_halfway_is_completed_by_a_later_one(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError
+
+    sessions = sessions_of(Sources.at(spark, awkward_dir))
+    summary = DailySummary(spark, str(tmp_path / "stepwise"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DailySummary, "_restate", stop)
+        summary.refresh(received_between(sessions, None, date(2024, 7, 1)))
+    summary.refresh(sessions)
+    assert rows(summary.read()) == rows(DailySummary(spark, str(tmp_path / "at_once")).refresh(sessions))

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows, write_sources
 
 
 def pairwise_area(scored, outcome):
-    positives, negatives = (np.array([row.probability for row in scored if row[outcome] is side]) for side in (True, False))
+    positives = np.array([row.probability for row in scored if row[outcome] is True])
+    negatives = np.array([row.probability for row in scored if row[outcome] is False])
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -27,7 +28,11 @@ def session(user, start, seconds=60, score=10):
 
 @pytest.mark.parametrize(
     "job, outcome, least",
-    [(jobs.churn_model, "churned", 0.65), (jobs.conversion_model, "converted", 0.75), (jobs.session_outcome_model, "finished", 0.8)],
+    [
+        (jobs.churn_model, "churned", 0.65),
+        (jobs.conversion_model, "converted", 0.75),
+        (jobs.session_outcome_model, "finished", 0.8),
+    ],
 )
 def test_classifiers_rank_later_cases_and_score_again_once_saved(spark, data_dir, tmp_path, job, outcome, least):
     run = partial(job, spark, str(data_dir / "sf0.01"))
@@ -120,7 +125,8 @@ def test_planted_scripts_outrank_people_and_a_shared_account(strained, tmp_path)
     folder = write_sources(tmp_path, user_play_session=games, user_profile=profiles)
     ranked = jobs.detect_automated_players(strained, folder).collect()
     assert {row.user_id for row in ranked if row.automation_score > 0.5} == scripts
-    assert all(row.place == 1 + sum(other.automation_score > row.automation_score for other in ranked) for row in ranked)
+    for row in ranked:
+        assert row.place == 1 + sum(other.automation_score > row.automation_score for other in ranked)
     assert {row.user_id: row.users_at_address for row in ranked if row.ip_address} == {101: 2, 102: 2}
     assert len(ranked) == 43
 

@@ -34,7 +34,7 @@ def test_hot_keys_include_null_and_nothing_rare(strained):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, how):
     left = strained.createDataFrame(list(enumerate(skewed_keys(1, 300, [0, 1, None]))), "n long, key long")
-    right = strained.createDataFrame([(key, f"v{key}") for key in (None, 1, 1, *range(2, 50))], "key long, value string")
+    right = strained.createDataFrame([(key, str(key)) for key in (None, 1, 1, *range(2, 50))], "key long, text string")
     joined = joins.join_skewed(left, right, ["key"], how)
     assert rows(joined) == rows(left.join(right, "key", how).select(*joined.columns))
 
@@ -61,7 +61,8 @@ def test_enriching_fans_out_and_matches_nulls(strained, hot_right):
 
 def test_shared_columns_get_suffixes(spark):
     table = spark.createDataFrame([(1, "a")], "key long, email string")
-    assert joins.join_left_suffixed(table, table, "key", ("_left", "_right")).columns == ["key", "email_left", "email_right"]
+    joined = joins.join_left_suffixed(table, table, "key", ("_left", "_right"))
+    assert joined.columns == ["key", "email_left", "email_right"]
 
 
 def test_a_lookup_that_is_too_large_is_not_broadcast(spark):
@@ -116,7 +117,8 @@ def test_top_rows_per_group(spark, size):
 @pytest.mark.parametrize("cut", [False, True])
 def test_timeline_measures_equal_a_walk_through_the_rows(spark, cut):
     rng = random.Random(5)
-    data = [(rng.choice([1, 1, 2, 3]), at, rng.choice([None, None, *range(-3, 30)])) for at in range(200) if at % 50 < 35]
+    times = [*range(35), *range(50, 85), *range(150, 200)]
+    data = [(rng.choice([1, 1, 2, 3]), at, rng.choice([None, rng.randrange(-3, 30)])) for at in times]
     table = spark.createDataFrame(data, "key long, at long, value long")
     measured = timeline.Timeline.of(
         table, ["key"], ["at"], hot=F.col("key") < 3 if cut else None, piece=F.floor(F.col("at") / 5)
@@ -141,14 +143,13 @@ def test_events_find_the_best_interval_that_is_running(strained):
     rng = random.Random(11)
     steps = [timedelta(microseconds=1), timedelta(minutes=20), timedelta(days=3), timedelta(days=4000)]
     instants = [NOON + rng.randrange(-6, 7) * rng.choice(steps) for _ in range(60)]
-    held = [(rng.choice([1, 1, 1, 2, 3]), rng.choice(instants), rng.choice(instants), priority) for priority in range(120)]
+    held = [(rng.choice([1, 1, 1, 2, 3]), *rng.choices(instants, k=2), priority) for priority in range(120)]
     events = [(key, at + n * steps[0]) for key in (1, 2, 4, None) for at in instants for n in (-1, 0)]
     changes = intervals.top_priority_changes(
         strained.createDataFrame(held, "key long, start timestamp_ntz, end timestamp_ntz, priority long"), "key"
     )
-    found = intervals.join_as_of(
-        strained.createDataFrame(events, "key long, at timestamp_ntz"), changes, "key", "at", hot=hot_keys(changes, ["key"])
-    )
+    asked = strained.createDataFrame(events, "key long, at timestamp_ntz")
+    found = intervals.join_as_of(asked, changes, "key", "at", hot=hot_keys(changes, ["key"]))
     assert rows(found) == rows([
         (key, at, max((p for k, start, end, p in held if k == key and start <= at < end), default=None))
         for key, at in events
@@ -157,7 +158,7 @@ def test_events_find_the_best_interval_that_is_running(strained):
 
 def test_quantiles_are_exact_even_for_huge_values(spark):
     rng = random.Random(13)
-    groups = {"small": [rng.randrange(-5, 20) for _ in range(102)], "huge": [2**63 - 1 - n for n in range(6)] + [-(2**63)]}
+    groups = {"small": rng.choices(range(-5, 20), k=102), "huge": [-(2**63), *range(2**63 - 6, 2**63)]}
     table = spark.createDataFrame([(name, n) for name, values in groups.items() for n in values], "name string, n long")
     found = exact_quantiles(table, ["name"], "n", {f"q{n}": Decimal(n) / 4 for n in (1, 2, 3)})
     assert rows(found) == rows([
@@ -168,7 +169,8 @@ def test_quantiles_are_exact_even_for_huge_values(spark):
 @pytest.mark.parametrize("finish_edges", [20, 1_000_000])
 def test_components_of_a_chain_a_star_and_pairs(spark, finish_edges):
     chain = random.Random(17).sample(range(1000), 150)
-    edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(1000, 1100)), (2000, 2001), (2001, 2000), (5000, 5000)]
+    edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(1000, 1100))]
+    edges += [(2000, 2001), (2001, 2000), (5000, 5000)]
     labels = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), finish_edges).collect())
     assert all(labels[a] == labels[b] for a, b in edges if a != b)
     assert sorted(Counter(labels.values()).values()) == [2, 101, 150]

@@ -39,9 +39,10 @@ def test_each_form_of_time_is_read_and_named(spark):
 
 def test_other_texts_and_impossible_times_are_null(spark):
     texts = [
-        *(None, "", "junk", "2024", "2024-03", "2024-02-30", "2023-02-29", "13/26", "00/26", "5-Foo-2024", "31/12/2024"),
+        *(None, "", "junk", "2024", "2024-03", "2024-02-30", "2023-02-29", "13/26", "00/26", "5-Foo-2024"),
         *("2024-03-05 24:00", "2024-03-05 10:11:60", "2024-03-05 10", "2024-3-5T10:11", "2024-03-05 10:11Z"),
-        *("2024-03-05\n", "\t2024-03-05", "2024-03-05T10:11:12.", "2024-03-05T10:11:12.1234567890", "２０２４-03-05"),
+        *("2024-03-05\n", "\t2024-03-05", "2024-03-05T10:11:12.", "2024-03-05T10:11:12.1234567890"),
+        *("31/12/2024", "２０２４-03-05"),
     ]
     assert set(apply(spark, timestamps.parse_timestamp, texts).values()) == {None}
 
@@ -94,7 +95,8 @@ def test_only_exact_markers_are_missing(spark):
 
 
 def test_headers_normalize_alike_as_names_and_as_values(spark):
-    expected = {"Start - Date": "start_date", "A/B__c": "a_b_c", "userId": "userid", " a.b\tÉ\n": "a.b_é", "-x": "_x"}
+    expected = {"Start - Date": "start_date", "A/B__c": "a_b_c", "userId": "userid"}
+    expected |= {"\u00a0a.b\tÉ\n": "a.b_é", "-x": "_x"}
     assert {header: normalize_name(header) for header in expected} == expected
     assert apply(spark, normalize_name_value, expected) == expected
 
@@ -121,7 +123,8 @@ def test_csv_lines_are_split_strictly(spark):
 
 def test_free_form_dates_are_recovered_from_their_spelling(spark):
     times = [datetime(2024, 9, 17, 15, 4), datetime(1999, 12, 31, 0, 30), datetime(2024, 2, 29, 12, 0)]
-    spellings = ["%b %d, %Y %H:%M", "%A, %d %B %Y at %I:%M %p", "%Y.%m.%d %H:%M:%S", "%d/%m/%Y %H:%M", "%m-%d-%y %I:%M%p"]
+    spellings = ["%b %d, %Y %H:%M", "%A, %d %B %Y at %I:%M %p", "%Y.%m.%d %H:%M:%S"]
+    spellings += ["%d/%m/%Y %H:%M", "%m-%d-%y %I:%M%p"]
     expected = {time.strftime(spelling): (time, None) for time in times for spelling in spellings}
     expected |= {
         "1st of June 2024": (datetime(2024, 6, 1), None),
@@ -132,5 +135,5 @@ def test_free_form_dates_are_recovered_from_their_spelling(spark):
     }
     expected |= dict.fromkeys(["pending", "2024-02-30", "Marching 3, 2024", "1.1.2024 25:61"], (None, None))
     readable = ["2024-01-01", "9999-01-01", "NA", None]
-    texts = spark.createDataFrame([("c", text) for text in [*expected, *readable]], "column_name string, raw_value string")
+    texts = spark.createDataFrame([("c", text) for text in [*expected, *readable]], ["column_name", "raw_value"])
     assert {row.raw_value: (row.guessed, row.alternative) for row in guess_dates(texts).collect()} == expected

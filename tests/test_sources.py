@@ -34,7 +34,7 @@ def test_a_declared_kind_beats_the_name(spark):
 
 
 def test_conforming_keeps_the_wanted_columns_that_exist_in_their_order(spark):
-    raw = spark.createDataFrame([("x", "NA", "3.0")], "`client.version` string, `Status-Code` string, ` User ID` string")
+    raw = spark.createDataFrame([("x", "NA", "3.0")], ["client.version", "Status-Code", " User ID"])
     sessions = star.with_duration(SESSIONS.conform(raw))
     assert sessions.dtypes == [("user_id", "bigint"), ("status_code", "string")]
     assert rows(sessions) == [(3, None)]
@@ -48,7 +48,8 @@ def test_the_user_dimension_keeps_the_profile_columns_that_exist(spark):
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
-    texts = [None, " x ", "a,b", '"', '""', '\\"', "\\", "a\nb", "a\r\nb", "\r", "#x", "﻿x", "é🦊", '\0",', "y" * 100_000]
+    texts = [None, " x ", "a,b", '"', '""', '\\"', "\\", "a\nb", "a\r\nb", "\r"]
+    texts += ["#x", "\ufeffx", "é🦊", '\0",', "y" * 100_000]
     table = spark.createDataFrame(
         [(text, n, datetime(2024, 3, 10, 2, 30, 0, n), text) for n, text in enumerate(texts)],
         "first string, n bigint, at timestamp_ntz, last string",
@@ -58,7 +59,7 @@ def test_csv_gives_back_every_value(spark, tmp_path):
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
-    (tmp_path / "file.csv").write_bytes('﻿a,b\r\n1,"x"\r\n2\r\n'.encode())
+    (tmp_path / "file.csv").write_bytes('\ufeffa,b\r\n1,"x"\r\n2\r\n'.encode())
     table = read_csv(spark, str(tmp_path / "file.csv"))
     assert (table.columns, rows(table)) == (["a", "b"], [("1", "x"), ("2", None)])
 
@@ -74,7 +75,7 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
 def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, odd_value, is_split):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    (tmp_path / "file.csv").write_text("n,text\n" + "".join(f"{n},{odd_value if n == 500 else 'x'}\n" for n in range(1000)))
+    (tmp_path / "file.csv").write_text("n,text\n" + "1,plain\n" * 500 + f"2,{odd_value}\n" + "3,plain\n" * 499)
     table = read_csv(session, str(tmp_path / "file.csv"), split_bytes=1000)
     assert (table.rdd.getNumPartitions() > 1, table.count()) == (is_split, 1000)
 

@@ -45,8 +45,9 @@ def replay(tmp_path, monkeypatch):
         for number in range(DELIVERIES):
             for name in ("user_play_session", "user_profile", "user_plan"):
                 shuffled = random.Random(name).sample(tables[name], len(tables[name]))
+                delivery = source_table(name, shuffled[number::DELIVERIES])
                 (tmp_path / name).mkdir(exist_ok=True)
-                pyarrow.csv.write_csv(source_table(name, shuffled[number::DELIVERIES]), tmp_path / name / f"{number}.csv")
+                pyarrow.csv.write_csv(delivery, tmp_path / name / f"{number}.csv")
             if number == DELIVERIES - 1:
                 monkeypatch.setattr(Location, "create_text", commit_and_die)
             result = until_done(lambda: define(Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up())
@@ -103,10 +104,10 @@ def test_copies_are_dropped_and_corrections_kept(strained, replay, sessions):
 
 
 def test_late_games_join_and_fuse_visits(strained, replay, sessions):
-    visits = []
+    visits, gap = [], timedelta(minutes=30)
     for row in sorted((r for r in sessions if r.user_id is not None and r.start_datetime), key=lambda r: r[1:3]):
         previous = visits[-1][-1] if visits else None
-        if previous and previous.user_id == row.user_id and row.start_datetime - previous.start_datetime <= timedelta(minutes=30):
+        if previous and previous.user_id == row.user_id and row.start_datetime - previous.start_datetime <= gap:
             visits[-1].append(row)
         else:
             visits.append([row])
@@ -146,6 +147,7 @@ def test_games_match_deliveries_whichever_comes_first(strained, replay, sessions
 
 def test_revenue_adds_up_and_holders_count_once(strained, awkward_dir, replay):
     priced = subscription_revenue(strained, awkward_dir).collect()
+    terms = billing.terms_of(Sources.at(strained, awkward_dir))
     counts = Counter(row.plan_id for row in priced)
     expected = [
         (
@@ -155,14 +157,15 @@ def test_revenue_adds_up_and_holders_count_once(strained, awkward_dir, replay):
             len({row.user_registration_id for row in priced if row.plan_id == plan} - {None}),
             sum(row.gross_revenue for row in priced if row.plan_id == plan),
         )
-        for plan, billing_type in rows(billing.terms_of(Sources.at(strained, awkward_dir)).select("plan_id", "billing_type"))
+        for plan, billing_type in rows(terms.select("plan_id", "billing_type"))
         if counts[plan]
     ]
     assert_same_rows(replay(partial(jobs.stream_revenue_by_plan, strained, awkward_dir)), expected)
 
 
 def test_a_file_with_another_header_stops_the_stream(spark, tmp_path):
+    header = ",".join([*reversed(SESSIONS.columns), "received_at"])
     (tmp_path / SESSIONS.name).mkdir()
-    (tmp_path / SESSIONS.name / "swapped.csv").write_text(",".join([*reversed(SESSIONS.columns), "received_at"]) + "\n1\n")
+    (tmp_path / SESSIONS.name / "swapped.csv").write_text(f"{header}\n1\n")
     with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
         jobs.stream_dedupe_sessions(spark, Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up()

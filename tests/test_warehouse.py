@@ -16,7 +16,8 @@ from tests.support import rows
 
 # The people, addresses and card numbers are made up for the test.
 EXTRACTS = {
-    "user.csv": 'User ID,IP Address,Social/Media Handle,email\n3,192.0.2.3,"two\nlines",""\n1,192.0.2.1,NA,a@mail.test\n',
+    "user.csv": "User ID,IP Address,Social/Media Handle,email\n"
+    '3,192.0.2.3,"two\nlines",""\n1,192.0.2.1,NA,a@mail.test\n',
     "user_registration.csv": "user_registration_id,user_id,username,email,first_name,last_name\n"
     + '10,1,ash,a@mail.test,Ash,"O\'Neil, ""Jr"""\n' * 2,
     "user_plan.csv": "user_registration_id,payment_detail_id,plan_id,start_date,end_date\n"
@@ -24,14 +25,16 @@ EXTRACTS = {
     "10,20,2.0,3/31/2024,2024-10-06\n",
     "user_payment_detail.csv": "payment_detail_id,payment_method_code,payment_method_value,payment_method_expiry\n"
     "20,CARD,000011112222,12/26\n",
-    "user_play_session.csv": "play_session_id,user_id,start_datetime,end_datetime,channel_code,status_code,total_score\n"
+    "user_play_session.csv": "play_session_id,user_id,start_datetime,end_datetime,"
+    "channel_code,status_code,total_score\n"
     "1,1,2024-03-10 01:59,2024-03-10 02:30,WEB,OK,5\n"
     "2,2,2024-03-11,,APP,OK,1e3\n"
     "3,2,2024-03-12,2024-03-12,APP,OK,\n",
     "plan.csv": "plan_id,Frequency Code,cost_amount\n1,M,$3.00\n2,O,20\n",
     "plan_payment_frequency.csv": "payment_frequency_code,english_description,french_description\n"
     "M,Monthly,Mensuel\nO,Onetime,Une fois\n",
-    "channel_code.csv": "code,english_description,french_description\nWEB,Browser,Navigateur\nAPP,Phone app,Téléphone\n",
+    "channel_code.csv": "code,english_description,french_description\n"
+    "WEB,Browser,Navigateur\nAPP,Phone app,Téléphone\n",
     "status_code.csv": "play_session_status_code,english_description,french_description\nOK,Done,Terminée\n",
 }
 
@@ -144,13 +147,15 @@ def test_a_failed_write_fails_the_job(spark, tmp_path, blocked):
 
 
 def test_the_time_format_is_chosen_per_table(spark, tmp_path):
-    Warehouse(spark, tmp_path).publish("days", spark.sql("SELECT TIMESTAMP_NTZ '2024-03-02' AS day"), time_format="yyyy-MM-dd")
+    days = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-02' AS day")
+    Warehouse(spark, tmp_path).publish("days", days, time_format="yyyy-MM-dd")
     assert csv_records(tmp_path / "csv/days") == [["2024-03-02"]]
 
 
 def test_the_catalog_profiles_every_column_even_of_an_empty_file(spark, tmp_path):
     header_only = EXTRACTS["status_code.csv"].splitlines()[0]
-    profile = {row[:2]: row[2:] for row in rows(load_source_catalog(spark, deliver(tmp_path / "raw", status_code=header_only)))}
+    raw = deliver(tmp_path / "raw", status_code=header_only)
+    profile = {row[:2]: row[2:] for row in rows(load_source_catalog(spark, raw))}
     assert len(profile) == 38
     assert profile["user_plan", "end_date"] == ("time", 2, 1, 1)
     assert profile["user_play_session", "user_id"] == ("integer", 3, 0, 2)
@@ -159,6 +164,6 @@ def test_the_catalog_profiles_every_column_even_of_an_empty_file(spark, tmp_path
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
-    saved = str(tmp_path / "result")
-    assert cli.main(["revenue_by_payment_method", deliver(tmp_path / "raw"), "--years", "2023", "2025", "--save", saved]) == 0
+    raw, saved = deliver(tmp_path / "raw"), str(tmp_path / "result")
+    assert cli.main(["revenue_by_payment_method", raw, "--years", "2023", "2025", "--save", saved]) == 0
     assert rows(spark.read.parquet(saved)) == [("CARD", 2023, 0, 0), ("CARD", 2025, 1, pytest.approx(36 * 364 / 365))]
