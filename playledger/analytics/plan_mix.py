@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.analytics.common import active_on
 from playledger.functions.periods import Year
-from playledger.operators.aggregates import union_all
+from playledger.operators.aggregates import sum_or_zero, union_all
 from playledger.operators.joins import join_lookup
 from playledger.sources.scratch import materialize
 
@@ -19,9 +19,8 @@ def project(subscriptions: DataFrame, year: Year, months_ahead: int = 12) -> Dat
     """The expected registrations in each state for each of the months after the year."""
     steps = materialize(_count_steps(subscriptions, year))
     moves = materialize(_moves(steps))
-    mix = steps.where(F.isnull("next_state")).select(
-        F.lit(0).alias("months_ahead"), "state", F.col("steps").cast("double").alias("registrations")
-    )
+    members = sum_or_zero(F.when(F.isnull("next_state"), F.col("steps"))).cast("double")
+    mix = steps.groupBy("state").agg(F.lit(0).alias("months_ahead"), members.alias("registrations"))
     ahead, months = F.col("months_ahead"), F.col("months")
     for latest in range(months_ahead):
         mix = (

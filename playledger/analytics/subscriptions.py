@@ -148,16 +148,20 @@ def sessions_by_billing_type(
         .withColumn("priority", F.struct("start", "plan_id", "billing_type"))
     )
     changes = materialize(top_priority_changes(owned, "user_id").select("user_id", "at", "priority.billing_type"))
-    plays = sessions.select("user_id", F.col("start_datetime").alias("at"), "channel_group", "duration_seconds")
+    plays = (
+        sessions.where(F.isnotnull("start_datetime"))
+        .groupBy("user_id", F.col("start_datetime").alias("at"), "channel_group")
+        .agg(F.count("*").alias("rows"), F.sum(play_seconds()).alias("seconds"), F.count(play_seconds()).alias("timed"))
+    )
     hot = either_hot(hot_keys(changes, ["user_id"]), hot_keys(sessions, ["user_id"]))
     return (
-        join_as_of(plays.where(F.isnotnull("at")), changes, "user_id", "at", hot=hot)
+        join_as_of(plays, changes, "user_id", "at", hot=hot)
         .fillna(FREE, "billing_type")
         .groupBy(month_of("at").alias("month"), "channel_group", "billing_type")
         .agg(
-            F.count("*").alias("sessions"),
+            F.sum("rows").alias("sessions"),
             F.count_distinct("user_id").alias("players"),
-            F.avg(play_seconds()).alias("mean_duration"),
+            F.try_divide(F.sum("seconds"), F.sum("timed")).alias("mean_duration"),
         )
     )
 

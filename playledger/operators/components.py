@@ -1,7 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the smallest hash, and the edges are renamed to
-those leaders. A new hash per pass shrinks any graph, even one long chain, by a constant factor on
+In each pass every node joins its neighbour of the lowest rank, and the edges are renamed to those
+leaders. The first pass ranks by id, which collapses every star around a smallest id at once. Later
+passes rank by a new hash each, which shrinks any graph, even one long chain, by a constant factor on
 average (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from playledger.operators.joins import join_skewed
 from playledger.sources.scratch import materialize
 
-# Once this few edges are left (16 MB), one task finishes faster than further passes would.
-FINISH_EDGES = 1_000_000
+# Once this few edges are left (under 1 MB), one task finishes faster than further passes would.
+FINISH_EDGES = 50_000
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -43,7 +44,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))

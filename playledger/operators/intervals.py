@@ -38,7 +38,8 @@ def join_as_of(events: DataFrame, changes: DataFrame, key: str, at: str, *, hot:
     """Add to each event the values of its key's last change at or before it, or nulls.
 
     Both tables have the columns ``key`` and a non-null ``at``; a key changes once per instant at
-    most. Events with a null key match nothing.
+    most. Events with a null key match nothing. The events of one key and instant stay together, so
+    aggregate repeated ones first.
     """
     values = [name for name in changes.columns if name not in (key, at)]
     merged = union_all([

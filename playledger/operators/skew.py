@@ -34,7 +34,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def is_small_lookup(table: DataFrame) -> bool:
     """Whether the inputs of a table are within the size up to which lookup tables are broadcast."""
-    return source_bytes(table) <= settings.LOOKUP_BYTES.of(table.sparkSession)
+    return source_bytes(table) <= settings.lookup_bytes(table.sparkSession)
 
 
 def shuffle_partitions(table: DataFrame) -> int:
@@ -51,7 +51,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if table.isStreaming:
         return None
-    size, hot_rows = source_bytes(table), settings.HOT_KEY_ROWS.of(table.sparkSession)
+    size, hot_rows = source_bytes(table), settings.hot_key_rows(table.sparkSession)
     if size < hot_rows * _MIN_ROW_BYTES:
         return None
     # A key is hot if it fills half a task.

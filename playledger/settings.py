@@ -1,26 +1,38 @@
 """The Spark settings that tune the jobs to the size of the data. None of them affects a result."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
+HOT_KEY_ROWS = "spark.playledger.hotKeyRows"
+LOOKUP_BYTES = "spark.playledger.lookupBytes"
+PARTITION_DAYS = "spark.playledger.partitionDays"
+PARTITION_IDS = "spark.playledger.partitionIds"
+MAX_ID_PARTITIONS = "spark.playledger.maxIdPartitions"
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """A key with fewer rows is never split: one task handles it faster than splitting would."""
+    return _setting(spark, HOT_KEY_ROWS, 25_000)
+
+
+def lookup_bytes(spark: SparkSession) -> int:
+    """A lookup table is broadcast up to this size on disk."""
+    return _setting(spark, LOOKUP_BYTES, 8 << 20)
+
+
+def partition_days(spark: SparkSession) -> int:
+    """Days per partition of a new stored table. Merges rewrite whole partitions, so more cores get finer ones."""
+    return _setting(spark, PARTITION_DAYS, max(1, 720 // spark.sparkContext.defaultParallelism))
 
-class Setting(NamedTuple):
-    key: str
-    default: int
 
-    def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+def partition_ids(spark: SparkSession) -> int:
+    """Consecutive ids per partition of a new stored table."""
+    return _setting(spark, PARTITION_IDS, 1 << 22)
 
 
-# A key with fewer rows than this is never split: one task handles it faster than splitting would.
-HOT_KEY_ROWS = Setting("spark.playledger.hotKeyRows", 25_000)
+def max_id_partitions(spark: SparkSession) -> int:
+    """The number of partitions after which the id ranges of a new stored table wrap around."""
+    return _setting(spark, MAX_ID_PARTITIONS, 4 * spark.sparkContext.defaultParallelism)
 
-# A lookup table is broadcast up to this size on disk.
-LOOKUP_BYTES = Setting("spark.playledger.lookupBytes", 8 << 20)
 
-# How new stored tables are partitioned. A merge rewrites whole partitions, so the more rows a day
-# brings, the fewer days and the more id partitions to choose. A table keeps the values it began with.
-PARTITION_DAYS = Setting("spark.playledger.partitionDays", 90)
-PARTITION_IDS = Setting("spark.playledger.partitionIds", 1 << 22)
-MAX_ID_PARTITIONS = Setting("spark.playledger.maxIdPartitions", 256)
+def _setting(spark: SparkSession, key: str, default: int) -> int:
+    return int(spark.conf.get(key, str(default)))

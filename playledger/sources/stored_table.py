@@ -53,8 +53,10 @@ class Layout:
         """The layout noted in a job's folder. A new folder gets the session's settings, for good."""
         note = Location(spark, f"{folder}/layout.json")
         if not note.exists():
-            chosen = (settings.PARTITION_DAYS, settings.PARTITION_IDS, settings.MAX_ID_PARTITIONS)
-            note.create_text(json.dumps(asdict(cls(*(setting.of(spark) for setting in chosen)))))
+            layout = cls(
+                settings.partition_days(spark), settings.partition_ids(spark), settings.max_id_partitions(spark)
+            )
+            note.create_text(json.dumps(asdict(layout)))
         return cls(**json.loads(note.read_text()))
 
     def by_id(self, key: str) -> Column:

@@ -33,10 +33,10 @@ def strained(spark):
     """A session that treats tiny tables as huge: nothing is broadcast and keys soon count as hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set(settings.HOT_KEY_ROWS.key, 8)
-    session.conf.set(settings.PARTITION_DAYS.key, 30)
-    session.conf.set(settings.PARTITION_IDS.key, 10)
-    session.conf.set(settings.MAX_ID_PARTITIONS.key, 4)
+    session.conf.set(settings.HOT_KEY_ROWS, 8)
+    session.conf.set(settings.PARTITION_DAYS, 30)
+    session.conf.set(settings.PARTITION_IDS, 10)
+    session.conf.set(settings.MAX_ID_PARTITIONS, 4)
     return session
 
 

@@ -68,7 +68,7 @@ def test_shared_columns_get_suffixes(spark):
 def test_a_lookup_that_is_too_large_is_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set(settings.LOOKUP_BYTES.key, 1)
+    session.conf.set(settings.LOOKUP_BYTES, 1)
     codes = session.createDataFrame([("a", "A"), ("a", "A"), (None, "?")], "code string, text string")
     fact = session.createDataFrame([("a",), ("b",), (None,)], "code string")
     found = joins.lookup_code(fact, codes, "code", text=F.col("text"))
