@@ -6,6 +6,7 @@ arguments, and those with a default are options.
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "inbox" in options:
         options["inbox"] = Inbox(options["inbox"], options.pop("format"), options.pop("files_per_batch"))
 
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("playledger").setLevel(logging.INFO)
     result = JOBS[job](build_session(f"playledger {job}"), **options)
     if isinstance(result, StreamJob):
         if every:

@@ -55,7 +55,7 @@ def classify_code_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the null and date-order checks on each delivered fact file."""
-    return tables.file_checks(records.good_records(_parse(spark, source_dir, tables.FACT_SOURCES.values())))
+    return tables.file_checks(records.good_records(_parse(spark, source_dir, tables.FACT_SOURCES)))
 
 
 def _read(spark: SparkSession, source_dir: str) -> DataFrame:

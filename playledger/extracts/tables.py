@@ -30,7 +30,7 @@ from playledger.sources.catalog import (
 
 USER_SOURCES = (PROFILES, REGISTRATIONS, SESSIONS)
 CODE_SOURCES = (CHANNELS, FREQUENCIES)
-FACT_SOURCES = {"fact_play_session": SESSIONS, "fact_user_plan": SUBSCRIPTIONS, "fact_payment_detail": PAYMENTS}
+FACT_SOURCES = (SESSIONS, SUBSCRIPTIONS, PAYMENTS)
 
 
 def sessions(good: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def temporal_columns(good: DataFrame) -> DataFrame:
 def file_checks(good: DataFrame) -> DataFrame:
     """The warehouse's row checks for each fact file, leaving out those whose columns it lacks."""
     counts = union_all(
-        as_source(good, spec).groupBy("file_name").agg(_count_violations(table).alias("checks"))
-        for table, spec in FACT_SOURCES.items()
+        as_source(good, spec).groupBy("file_name").agg(_count_violations(spec).alias("checks")) for spec in FACT_SOURCES
     )
     applied = counts.select("file_name", F.inline("checks")).where(F.col("records") > 0)
     return applied.withColumn("status", status_of(F.col("violations")))
@@ -106,13 +105,14 @@ def _described(good: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def _count_violations(table: str) -> Column:
+def _count_violations(spec: SourceSpec) -> Column:
     def count(rule: RowRule) -> Column:
-        applies = reduce(and_, (has_column(FACT_SOURCES[table], name) for _, name in rule.inputs))
+        applies = reduce(and_, (has_column(spec, name) for _, name in rule.inputs))
         return F.struct(
             F.lit(rule.label).alias("check"),
             F.count_if(applies).alias("records"),
             F.count_if(applies & rule.violated()).alias("violations"),
         )
 
-    return F.array(*(count(rule) for rule in WAREHOUSE_RULES if isinstance(rule, RowRule) and rule.table == table))
+    row_rules = (rule for rule in WAREHOUSE_RULES if isinstance(rule, RowRule))
+    return F.array(*(count(rule) for rule in row_rules if rule.table == spec.published_as))

@@ -63,15 +63,18 @@ def _is_year_first(text: Column) -> Column:
 
 
 def _strip_utc_offset(text: Column) -> Column:
+    """Forms 1 to 4 unchanged and form 8 without its offset; anything else becomes empty."""
     return F.regexp_extract(text, _YEAR_FIRST, 1)
 
 
 def _reorder_named_month(text: Column) -> Column:
+    """Form 7, year first."""
     day = F.substring_index(text, "-", 1)
     return F.concat_ws("-", text.substr(-4, 4), month_number(text.substr(-8, 3)), day)
 
 
 def _expand_month_year(text: Column) -> Column:
+    """Form 9 as the first day of its month, year first."""
     return F.concat_ws("-", full_year(text.substr(4, 2)), text.substr(1, 2), F.lit("1"))
 
 

@@ -3,6 +3,7 @@
 Given the ``model_dir`` of an earlier run, a job scores with that model and does not train.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -22,6 +23,8 @@ from playledger.sources.scratch import materialize, output_dir, save
 
 CUTOFF = date(2024, 10, 1)
 
+_log = logging.getLogger(__name__)
+
 
 def churn_model(
     spark: SparkSession,
@@ -81,7 +84,9 @@ def forecast_daily_sessions(
     out_dir = output_dir(spark, out_dir)
     counts = materialize(forecast.daily_counts(sessions_of(Sources.at(spark, source_dir)), cutoff))
     predictions = forecast.predict(save(forecast.fit(counts), f"{out_dir}/model"), counts, cutoff, days)
-    save(forecast.errors(predictions), f"{out_dir}/metrics")
+    metrics = save(forecast.errors(predictions), f"{out_dir}/metrics")
+    for group in metrics.collect():
+        _log.info("Forecasting sessions: %s", group.asDict())
     return predictions.drop("last_week")
 
 

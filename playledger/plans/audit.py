@@ -1,5 +1,6 @@
 """The acceptance tests of a published warehouse. They read only its CSV files and change nothing."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ PARENT_LINKS = {
 QUALITY_TEST = "dq_all_pass"
 INSIGHT_TEST = "sessions_by_channel_exists"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -39,6 +42,8 @@ def audit(warehouse: Warehouse, findings_dir: str | None = None) -> Audit:
     findings_dir = output_dir(warehouse.spark, findings_dir)
     failed = save(failed_checks(report), f"{findings_dir}/failed_checks")
     missing = save(orphans, f"{findings_dir}/missing_keys")
+    for check in failed.toLocalIterator():
+        _log.warning("Failed check: %s", check.asDict())
 
     is_usable = {"channel_group", "session_count"} <= set(insight.columns) and not insight.isEmpty()
     offences = union_all([

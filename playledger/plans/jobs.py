@@ -13,11 +13,9 @@ from playledger.sources.scratch import output_dir
 from playledger.sources.warehouse import FORMATS, Warehouse
 
 
-def build_warehouse(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
-) -> DataFrame:
+def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Turn the nine extracts into a star schema, a quality report, two insights and a revenue figure."""
-    return build.build(Sources.at(spark, source_dir), _warehouse(spark, out_dir), Year(year))
+    return build.build(Sources.delivered(spark, source_dir), Warehouse(spark, warehouse_dir), Year(year))
 
 
 def audit_warehouse(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +33,7 @@ def release_warehouse(
 ) -> DataFrame:
     """Publish the warehouse, then run the acceptance tests on the files that were written."""
     warehouse = _warehouse(spark, out_dir)
-    build.publish_all(Sources.at(spark, source_dir), warehouse)
+    build.publish_all(Sources.delivered(spark, source_dir), warehouse)
     return audit_warehouse(spark, warehouse.folder, findings_dir)
 
 
@@ -103,7 +101,7 @@ def dim_plan(spark: SparkSession, source_dir: str, out_dir: str | None = None) -
 def code_dimensions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the channel, status and payment-frequency dimensions, and list all their codes."""
     names = ("dim_channel", "dim_status", "dim_payment_frequency")
-    published = build.publish_tables(Sources.at(spark, source_dir), _warehouse(spark, out_dir), names)
+    published = build.publish_tables(Sources.delivered(spark, source_dir), _warehouse(spark, out_dir), names)
     return union_labelled(
         "dimension", {name: table.withColumnRenamed(table.columns[0], "code") for name, table in published.items()}
     )
@@ -128,7 +126,7 @@ def publish_table_copies(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, table: str = "dim_user_registration"
 ) -> DataFrame:
     """Try out a target: publish a table twice and read both copies back, which must hold each row once."""
-    sources, warehouse = Sources.at(spark, source_dir), _warehouse(spark, out_dir)
+    sources, warehouse = Sources.delivered(spark, source_dir), _warehouse(spark, out_dir)
     build.publish_tables(sources, warehouse, [table])
     schema = build.publish_tables(sources, warehouse, [table])[table].schema
     return union_labelled("format", {each: warehouse.read(table, each, schema) for each in FORMATS})
@@ -158,4 +156,4 @@ def _warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
 
 
 def _publish_table(spark: SparkSession, source_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    return build.publish_tables(Sources.at(spark, source_dir), _warehouse(spark, out_dir), [name])[name]
+    return build.publish_tables(Sources.delivered(spark, source_dir), _warehouse(spark, out_dir), [name])[name]

@@ -75,22 +75,17 @@ def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def reversed_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the sessions and subscriptions that end before they start."""
     sources = Sources.at(spark, source_dir)
-    return union_labelled("table_name", {
-        table: integrity.reversed_intervals(sources[spec], spec.key, start, end)
-        for table, spec, start, end in (
-            ("fact_play_session", SESSIONS, "start_datetime", "end_datetime"),
-            ("fact_user_plan", SUBSCRIPTIONS, "start_date", "end_date"),
-        )
-    })
+    bounds = {SESSIONS: ("start_datetime", "end_datetime"), SUBSCRIPTIONS: ("start_date", "end_date")}
+    found = {spec.published_as: integrity.reversed_intervals(sources[spec], spec.key, *bounds[spec]) for spec in bounds}
+    return union_labelled("table_name", found)
 
 
 def key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ids that would multiply a join, telling plain repeats from conflicting versions."""
     sources = Sources.at(spark, source_dir)
-    return union_labelled("source_name", {
-        spec.name: integrity.key_conflicts(sources[spec].drop(RECEIVED_AT), spec.key)
-        for spec in (PROFILES, REGISTRATIONS, PAYMENTS, SESSIONS)
-    })
+    keyed = (PROFILES, REGISTRATIONS, PAYMENTS, SESSIONS)
+    found = {spec.name: integrity.key_conflicts(sources[spec].drop(RECEIVED_AT), spec.key) for spec in keyed}
+    return union_labelled("source_name", found)
 
 
 def enrich_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:

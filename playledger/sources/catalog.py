@@ -19,6 +19,7 @@ from playledger.operators.columns import (
 )
 from playledger.sources.csv import read_csv
 from playledger.sources.files import Location
+from playledger.sources.warehouse import Warehouse
 
 # When a row arrived. Sessions and profiles have it; the warehouse tables leave it out.
 RECEIVED_AT = "received_at"
@@ -33,6 +34,8 @@ class SourceSpec:
 
     name: str
     columns: tuple[str, ...]
+    published_as: str
+    """The warehouse table that is built from it."""
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     """For a column, the other names under which it is delivered, in order of preference."""
     kinds: Mapping[str, Kind] = field(default_factory=dict)
@@ -72,40 +75,55 @@ class SourceSpec:
 
 PROFILE_ATTRIBUTES = ("ip_address", "social_media_handle", "email")
 
-PROFILES = SourceSpec("user_profile", ("user_id", *PROFILE_ATTRIBUTES), other_names=("user",))
+PROFILES = SourceSpec(
+    "user_profile",
+    ("user_id", *PROFILE_ATTRIBUTES),
+    published_as="dim_user",
+    other_names=("user",),
+)
 REGISTRATIONS = SourceSpec(
-    "user_registration", ("user_registration_id", "user_id", "username", "email", "first_name", "last_name")
+    "user_registration",
+    ("user_registration_id", "user_id", "username", "email", "first_name", "last_name"),
+    published_as="dim_user_registration",
 )
 SUBSCRIPTIONS = SourceSpec(
-    "user_plan", ("user_registration_id", "payment_detail_id", "plan_id", "start_date", "end_date")
+    "user_plan",
+    ("user_registration_id", "payment_detail_id", "plan_id", "start_date", "end_date"),
+    published_as="fact_user_plan",
 )
 PAYMENTS = SourceSpec(
     "user_payment_detail",
     ("payment_detail_id", "payment_method_code", "payment_method_value", "payment_method_expiry"),
+    published_as="fact_payment_detail",
 )
 SESSIONS = SourceSpec(
     "user_play_session",
     ("play_session_id", "user_id", "start_datetime", "end_datetime", "channel_code", "status_code", "total_score"),
+    published_as="fact_play_session",
 )
 PLANS = SourceSpec(
     "plan_price",
     ("plan_id", "payment_frequency_code", "cost_amount"),
+    published_as="dim_plan",
     aliases={"payment_frequency_code": ("payment_frequency", "payment_freq_code", "frequency_code")},
     other_names=("plan",),
 )
 FREQUENCIES = SourceSpec(
     "plan_payment_frequency",
     ("payment_frequency_code", *DESCRIPTION_COLUMNS),
+    published_as="dim_payment_frequency",
     aliases={"payment_frequency_code": ("frequency_code", "payment_frequency")},
 )
 CHANNELS = SourceSpec(
     "channel_code",
     ("channel_code", *DESCRIPTION_COLUMNS),
+    published_as="dim_channel",
     aliases={"channel_code": ("play_session_channel_code", "code")},
 )
 STATUSES = SourceSpec(
     "status_code",
     ("status_code", *DESCRIPTION_COLUMNS),
+    published_as="dim_status",
     aliases={"status_code": ("play_session_status_code", "code")},
 )
 
@@ -135,7 +153,26 @@ class Sources:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Sources":
-        """The sources that lie in one folder as Parquet or headed CSV."""
+        """The sources that lie in one folder as Parquet or headed CSV.
+
+        Given a published warehouse instead, its tables stand in for them. They are typed already,
+        which makes reports several times faster, but they have no arrival times.
+        """
+        warehouse = Warehouse(spark, folder)
+
+        def open_table(spec: SourceSpec) -> DataFrame:
+            try:
+                return read_table(spark, folder, spec.name, *spec.other_names)
+            except FileNotFoundError:
+                if not warehouse.has(spec.published_as):
+                    raise
+                return warehouse.read(spec.published_as)
+
+        return cls(spark, open_table)
+
+    @classmethod
+    def delivered(cls, spark: SparkSession, folder: str) -> "Sources":
+        """Like :meth:`at`, but without stand-ins, so that a build never reads the tables it replaces."""
         return cls(spark, lambda spec: read_table(spark, folder, spec.name, *spec.other_names))
 
     def open_all(self) -> "Sources":
@@ -149,7 +186,7 @@ class Sources:
 
     def __getitem__(self, spec: SourceSpec) -> DataFrame:
         if spec not in self._typed:
-            self._typed[spec] = spec.parse(self.raw(spec))
+            self._typed[spec] = spec.conform(self._open_table(spec))
         return self._typed[spec]
 
 

@@ -134,10 +134,18 @@ class StoredTable:
             self.replace(scattered, self.read(scattered).hint("rebalance"))
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        partitions: Sequence[int] | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch. ``reduce`` turns stored and new rows into one per key."""
-        if not self.includes(batch) and (touched := self.partitions_of(rows)):
+        """Replace the stored rows of each key by what ``reduce`` makes of them and the new ones.
+
+        Only ``partitions`` are read and rewritten; by default those into which the new rows fall.
+        """
+        if not self.includes(batch) and (touched := partitions or self.partitions_of(rows)):
             affected, unaffected = _split_off_unaffected(self.read(touched), rows, keys)
             self.replace(touched, unaffected.unionByName(reduce(affected.unionByName(rows))), batch)
 

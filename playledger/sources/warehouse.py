@@ -22,6 +22,9 @@ class Warehouse:
     def path(self, name: str, file_format: str) -> str:
         return f"{self.folder}/{file_format}/{name}"
 
+    def has(self, name: str, file_format: str = PARQUET) -> bool:
+        return Location(self.spark, self.path(name, file_format)).exists()
+
     def publish(
         self, name: str, table: DataFrame, *, sort_key: str | None = None, time_format: str = TIME_FORMAT
     ) -> DataFrame:
@@ -45,7 +48,7 @@ class Warehouse:
     def read(self, name: str, file_format: str = PARQUET, schema: StructType | None = None) -> DataFrame:
         """Read one copy of a table. CSV columns are text unless a schema is given."""
         path = self.path(name, file_format)
-        if not Location(self.spark, path).exists():
+        if not self.has(name, file_format):
             raise FileNotFoundError(f"Table {name} is not published as {file_format} in {self.folder}")
         if file_format == CSV:
             return read_csv(self.spark, path, schema)

@@ -105,7 +105,7 @@ def play_visits(sessions: DataFrame, out_dir: str, gap: timedelta = timedelta(mi
 
     def store(rows: DataFrame, batch: Batch) -> None:
         touched = [_SPANNING, *layout.days_near(rows, F.col("first_start"), gap)]
-        table.replace(touched, merge_visits(table.read(touched).unionByName(rows), gap), batch)
+        table.merge(rows, ["user_id"], partial(merge_visits, gap=gap), batch, touched)
 
     return StreamJob(for_each_batch(games, out_dir, store), table.read)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playledger import cli
+from playledger.analytics.jobs import player_summary
 from playledger.plans import build, jobs, star
 from playledger.plans.audit import audit
 from playledger.quality.jobs import load_source_catalog
@@ -92,6 +93,20 @@ def test_published_files_have_their_order_and_values(built):
     assert report[-1] == ["fact_play_session: start_datetime <= end_datetime", "PASS", "violations=0"]
 
 
+def test_reports_run_on_the_warehouse_but_a_build_does_not(spark, built, tmp_path):
+    published, raw = str(built[0]), deliver(tmp_path / "raw")
+    assert rows(player_summary(spark, published)) == rows(player_summary(spark, raw))
+    with pytest.raises(FileNotFoundError):
+        jobs.build_warehouse(spark, published, published)
+
+
+@pytest.mark.parametrize("job", [jobs.sessions_by_channel, jobs.describe_sessions])
+def test_a_channel_with_differing_rows_fails_the_job(spark, tmp_path, job):
+    raw = deliver(tmp_path / "raw", channel_code=EXTRACTS["channel_code.csv"] + "WEB,Browser,Fureteur\n")
+    with pytest.raises(Exception, match="Differing rows for channel_code WEB"):
+        job(spark, raw).collect()
+
+
 def test_users_are_in_order_across_many_files(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
