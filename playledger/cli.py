@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(show, truncate=False)
+        result.orderBy(*result.columns).show(show, truncate=False)
     return int(_has_failed_test(result))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.extracts.records import as_source, cells, has_column
 from playledger.functions import keywords
-from playledger.functions.kinds import TEMPORAL_NAME
+from playledger.functions.kinds import TEMPORAL_WORDS
 from playledger.functions.timestamps import parse_timestamp
 from playledger.operators.aggregates import union_all
 from playledger.operators.checks import RowRule, status_of
@@ -70,7 +70,7 @@ def classified_codes(good: DataFrame) -> DataFrame:
 
 def temporal_columns(good: DataFrame) -> DataFrame:
     """For each column that is read as a time because of its name, how its values fare."""
-    values = cells(good).where(F.col("column_name").rlike(TEMPORAL_NAME))
+    values = cells(good).where(F.col("column_name").rlike("|".join(TEMPORAL_WORDS)))
     return (
         values.withColumn("time", parse_timestamp(F.col("value")))
         .groupBy("source_name", "column_name")

@@ -9,7 +9,7 @@ from playledger.functions.text import null_if_missing
 from playledger.functions.timestamps import parse_timestamp
 
 # A name that contains one of these anywhere, even "updated_by", is read as a time.
-TEMPORAL_NAME = "date|time|expiry"
+TEMPORAL_WORDS = ("date", "time", "expiry")
 
 
 class Kind(StrEnum):
@@ -21,7 +21,7 @@ class Kind(StrEnum):
     @classmethod
     def of(cls, name: str) -> "Kind":
         """The kind of the column with this normalized name."""
-        if any(word in name for word in TEMPORAL_NAME.split("|")):
+        if any(word in name for word in TEMPORAL_WORDS):
             return cls.TIME
         if name.endswith("_id") or name == "total_score":
             return cls.INTEGER

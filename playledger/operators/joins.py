@@ -32,9 +32,13 @@ def join_skewed(
     return _join(left, right, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """Inner join of two tables that may both have hot keys."""
-    return _join_on_grid(left, right, keys, hot_keys(right, keys), null_safe)
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two tables of which either may be the small one, and both may have hot keys."""
+    if fits_broadcast(right):
+        return _join(left, F.broadcast(right), keys, "inner", null_safe=False)
+    if fits_broadcast(left):
+        return _join(F.broadcast(left), right, keys, "inner", null_safe=False)
+    return _join_on_grid(left, right, keys, hot_keys(right, keys), null_safe=False)
 
 
 def join_left_enrich(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

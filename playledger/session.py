@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": False,
-    # Noting the Python line of every expression makes plans several times slower to build.
+    # Noting the Python line of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
     # One build generates more classes than the 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": 2000,

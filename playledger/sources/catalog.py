@@ -156,7 +156,7 @@ class Sources:
         """The sources that lie in one folder as Parquet or headed CSV.
 
         Given a published warehouse instead, its tables stand in for them. They are typed already,
-        which makes reports several times faster, but they have no arrival times.
+        which saves reports the parsing, but they have no arrival times.
         """
         warehouse = Warehouse(spark, folder)
 

@@ -64,26 +64,25 @@ def plays_after_profile(profiles: DataFrame, sessions: DataFrame, out_dir: str,
         new_plays = rows.where(F.isnotnull("start_datetime")).select(*_PLAY)
         old_deliveries = deliveries.read(nearby)
         new_deliveries = materialize(except_rows(rows.select(*_DELIVERY).dropna(), old_deliveries))
+        found = union_all([
+            _match(new_plays, old_deliveries.unionByName(new_deliveries), days),
+            _match(plays.read(nearby), new_deliveries, days),
+        ])
         # Matches are committed first: a batch that is run again must not find itself remembered.
-        matches.append(_new_matches(plays.read(nearby), new_plays, old_deliveries, new_deliveries, days), batch)
+        matches.append(found, batch)
         plays.append(new_plays, batch)
         deliveries.append(new_deliveries, batch)
 
     return StreamJob(for_each_batch(both, out_dir, store), matches.read)
 
 
-def _new_matches(
-    old_plays: DataFrame, new_plays: DataFrame, old_deliveries: DataFrame, new_deliveries: DataFrame, days: int
-) -> DataFrame:
-    """Join on user and a slot of ``days`` days, so that only rows close in time are compared."""
+def _match(plays: DataFrame, deliveries: DataFrame, days: int) -> DataFrame:
+    """Join on the user and a slot of ``days`` days, so that only rows close in time are compared."""
     start, received = F.col("start_datetime"), F.col("profile_received_at")
-    plays = union_all([
-        old_plays.withColumn("new_play", F.lit(False)),
-        new_plays.withColumn("new_play", F.lit(True)),
-    ]).withColumn("slot", day_range(start, days))
-    deliveries = union_all([
-        old_deliveries.withColumn("new_play", F.lit(True)),
-        new_deliveries.withColumn("new_play", F.explode(F.lit([False, True]))),
-    ]).withColumn("slot", F.explode(F.array(day_range(received, days), day_range(received, days) + 1)))
-    pairs = join_many(plays, deliveries, ["user_id", "slot", "new_play"])
+    this_and_next_slot = F.explode(F.array(day_range(received, days), day_range(received, days) + 1))
+    pairs = join_many(
+        plays.withColumn("slot", day_range(start, days)),
+        deliveries.withColumn("slot", this_and_next_slot),
+        ["user_id", "slot"],
+    )
     return pairs.where((start >= received) & (start < received + interval(timedelta(days=days))))
