@@ -103,7 +103,7 @@ def overlapping_sessions(sessions: DataFrame) -> DataFrame:
     start, end, reach = F.col("start_datetime"), F.col("end_datetime"), F.col("reach")
     order = ["start_datetime", "end_datetime"]
     intervals = sessions.where(F.isnotnull("user_id") & (start < end)).select("user_id", *order).distinct()
-    timeline = Timeline.of(intervals, ["user_id"], order, hot=hot_keys(sessions, ["user_id"]), piece=hour_index(start))
+    timeline = Timeline.of(intervals, ["user_id"], order, hot_keys(sessions, ["user_id"]))
     newly_covered = exact_seconds(F.greatest(start, reach), F.greatest(end, reach))
     return (
         timeline.measure(reach=max_before(end), next_start=next_value(start))

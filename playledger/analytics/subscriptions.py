@@ -9,7 +9,7 @@ from playledger.analytics.common import bit, play_seconds
 from playledger.functions.keywords import BILLING_TYPES
 from playledger.functions.numbers import clip
 from playledger.functions.periods import Year, fill_open_interval
-from playledger.functions.timestamps import ALWAYS, FOREVER, day_of, hour_index, instant, month_of, whole_days
+from playledger.functions.timestamps import ALWAYS, FOREVER, day_of, instant, month_of, whole_days
 from playledger.operators.aggregates import grid, sum_or_zero, union_all
 from playledger.operators.intervals import join_as_of, number_spans, top_priority_changes
 from playledger.operators.skew import either_hot, hot_keys
@@ -78,8 +78,7 @@ def plan_transitions(subscriptions: DataFrame) -> DataFrame:
         .select(_REGISTRATION, *order)
         .distinct()
     )
-    hot = hot_keys(subscriptions, [_REGISTRATION])
-    timeline = Timeline.of(held, [_REGISTRATION], order, hot=hot, piece=hour_index("start_date"))
+    timeline = Timeline.of(held, [_REGISTRATION], order, hot_keys(subscriptions, [_REGISTRATION]))
     start, previous_end = F.col("start_date"), F.col("previous.end")
     return (
         timeline.measure(previous=last_before(F.struct("plan_id", "end")))

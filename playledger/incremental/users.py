@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import hour_index, instant
+from playledger.functions.timestamps import instant
 from playledger.operators.aggregates import dedupe_by_key, greatest_by_key, union_all
 from playledger.operators.keys import append_stub_members
 from playledger.operators.skew import hot_keys
@@ -23,9 +23,8 @@ def profile_history(profiles: DataFrame) -> DataFrame:
     """One row per user and period in which the attributes stayed the same."""
     attributes = F.struct(*PROFILE_ATTRIBUTES)
     deliveries = greatest_by_key(profiles.where(F.isnotnull("user_id")), ["user_id", RECEIVED_AT], PROFILE_ATTRIBUTES)
-    hot = hot_keys(profiles, ["user_id"])
     return (
-        Timeline.of(deliveries, ["user_id"], [RECEIVED_AT], hot=hot, piece=hour_index(RECEIVED_AT))
+        Timeline.of(deliveries, ["user_id"], [RECEIVED_AT], hot_keys(profiles, ["user_id"]))
         .measure(previous=last_before(attributes))
         .then(lambda rows: rows.where(~attributes.eqNullSafe(F.col("previous"))))
         .measure(earlier_versions=sum_before(F.lit(1)), valid_to=next_value(RECEIVED_AT))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import clip
-from playledger.functions.timestamps import duration_seconds, hour_index
+from playledger.functions.timestamps import duration_seconds
 from playledger.operators.aggregates import greatest_by_key
 from playledger.operators.joins import join_skewed
 from playledger.operators.skew import hot_keys
@@ -32,7 +32,6 @@ _NIGHT_HOURS = (1, 2, 3, 4, 5)
 _FULL_PACE_RATIO = 10.0
 # Every player is credited with this many games of perfectly human play.
 _BENEFIT_OF_DOUBT = 3
-_RANK_PIECES = 100_000
 
 
 def rank_players(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -64,8 +63,7 @@ def _habits(sessions: DataFrame) -> DataFrame:
         .agg(F.max("end_datetime").alias("end"), F.max("total_score").alias("score"))
         .withColumn("seconds", duration_seconds(start, end))
     )
-    hot = hot_keys(sessions, ["user_id"])
-    timeline = Timeline.of(games, ["user_id"], ["start_datetime"], hot=hot, piece=hour_index(start))
+    timeline = Timeline.of(games, ["user_id"], ["start_datetime"], hot_keys(sessions, ["user_id"]))
     before, after = F.col("since_last"), F.col("until_next")
     is_mid_sitting = (before <= _SITTING_SECONDS) & (after <= _SITTING_SECONDS)
     return (
@@ -88,8 +86,7 @@ def _with_place(scored: DataFrame) -> DataFrame:
     """Rank by score, highest first, with equal scores sharing a place. No task sees all players."""
     levels = scored.groupBy("automation_score").agg(F.count("*").alias("players"))
     levels = levels.withColumns({"board": F.lit(0), "descending": -F.col("automation_score")})
-    piece = F.floor(F.col("descending") * _RANK_PIECES)
-    ranked = Timeline.of(levels, ["board"], ["descending"], hot=F.lit(True), piece=piece)
+    ranked = Timeline.of(levels, ["board"], ["descending"], hot=F.lit(True))
     places = ranked.measure(ahead=sum_before("players")).rows.withColumn("place", F.col("ahead") + 1)
     return join_skewed(scored, places.select("automation_score", "place"), ["automation_score"])
 

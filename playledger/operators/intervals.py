@@ -5,16 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import FOREVER, hour_index, instant, interval, microsecond_index
+from playledger.functions.timestamps import FOREVER, instant, interval, microsecond_index
 from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_skewed
 from playledger.operators.skew import hot_keys
 from playledger.operators.timeline import Timeline, last_before, max_before, sum_before
 from playledger.sources.scratch import materialize
 
-# 2^32 microseconds are about an hour.
-_PIECE_BITS = 32
-
 
 def number_spans(
     intervals: DataFrame, key: str, start: str, end: str, *, hot: Column | None, gap: timedelta = timedelta(0)
@@ -26,7 +23,7 @@ def number_spans(
     """
     opens = F.coalesce(F.col(start) - F.col("_reach") > interval(gap), F.lit(True))
     return (
-        Timeline.of(intervals, [key], [start], hot=hot, piece=hour_index(start))
+        Timeline.of(intervals, [key], [start], hot)
         .measure(_reach=max_before(end))
         .then(lambda rows: rows.withColumn("_opens", opens.cast("int")))
         .measure(_opened=sum_before("_opens"))
@@ -46,7 +43,7 @@ def join_as_of(events: DataFrame, changes: DataFrame, key: str, at: str, *, hot:
         changes.where(F.col(key).isNotNull()).select(key, at, F.struct(*values).alias("_change")),
         events.withColumn("_is_event", F.lit(True)),
     ])
-    timeline = Timeline.of(merged, [key], [at, "_is_event"], hot=hot, piece=hour_index(at))
+    timeline = Timeline.of(merged, [key], [at, "_is_event"], hot)
     matched = timeline.measure(_last=last_before("_change")).rows
     return matched.where("_is_event").select(*events.columns, "_last.*")
 
@@ -81,9 +78,8 @@ def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "position", "level", "block")
         .agg(F.max("at").alias("at"), F.max("priority").alias("priority"))
     )
-    piece = F.shiftright("position", _PIECE_BITS)
     return (
-        Timeline.of(points, [key, "level", "block"], ["position"], hot=hot_keys(placed, [key]), piece=piece)
+        Timeline.of(points, [key, "level", "block"], ["position"], hot_keys(placed, [key]))
         .measure(best_before=max_before("priority"))
         .rows.where(F.isnotnull("at"))
         .groupBy(key, "at")

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from playledger.operators.timeline import Timeline, sum_before, sum_of_key
 
-# Values within a thousandth of each other share a piece, which gives under 90,000 pieces in all.
-_PIECES_PER_LOG_UNIT = 1000
-
 
 def exact_quantiles(table: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Decimal]) -> DataFrame:
     """One row per group with a decimal column for each named fraction, interpolated linearly.
@@ -20,9 +17,8 @@ def exact_quantiles(table: DataFrame, keys: Sequence[str], value: str, fractions
     Keys and values must not be null.
     """
     counts = table.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    piece = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _PIECES_PER_LOG_UNIT)
     ranked = (
-        Timeline.of(counts, keys, [value], hot=F.lit(True), piece=piece)
+        Timeline.of(counts, keys, [value], hot=F.lit(True))
         .measure(below=sum_before("rows"), total=sum_of_key("rows"))
         .rows
     )

@@ -1,7 +1,7 @@
 """Look back and ahead along the ordered rows of a key, without putting a hot key into one task.
 
 A window partitioned by key sends all rows of that key to a single task. A :class:`Timeline` cuts
-the rows of hot keys into consecutive *pieces*, such as hours, and runs the window on each piece.
+the rows of hot keys into consecutive *pieces* and runs the window on each piece.
 A second window runs over one summary row per piece and carries its result into the neighbouring
 pieces. The outcome is exactly that of the single window, which all other keys still use.
 """
@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import join_lookup
 from playledger.operators.skew import shuffle_partitions
 from playledger.sources.scratch import materialize
 
@@ -91,26 +92,24 @@ class Timeline:
     _hot: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot: Column | None, piece: Column
-    ) -> "Timeline":
-        """Cut the keys that are ``hot`` into pieces. Their rows are read repeatedly, so they are stored.
+    def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Column | None) -> "Timeline":
+        """Cut the keys that are ``hot`` into pieces of about equal size; see ``skew.hot_keys``.
 
-        ``piece`` must be non-null and never decrease along ``order``, and it must have few enough
-        values for one task to take a row for each. ``hot`` comes from ``skew.hot_keys``.
+        Rows that tie in ``order`` stay in one piece, so aggregate large groups of ties first.
         """
         if hot is None:
             return cls(keys, order, table)
-        pieces = materialize(table.where(hot).withColumn(_PIECE, piece))
-        # A hot key compresses well, so adaptive execution would put its pieces back into few tasks.
-        return cls(keys, order, table.where(~hot), pieces.repartition(shuffle_partitions(table), *keys, _PIECE))
+        in_ranges = table.where(hot).repartitionByRange(*keys, *order)
+        # Storing the pieces fixes their borders, which Spark draws from a sample, for all later reads.
+        pieces = materialize(in_ranges.withColumn(_PIECE, F.spark_partition_id()))
+        return cls(keys, order, table.where(~hot), pieces)
 
     @property
     def rows(self) -> DataFrame:
         return self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_PIECE))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Filter rows or add columns between two calls of :meth:`measure`, at no further shuffle."""
+        """Filter rows or add columns between two calls of :meth:`measure`."""
         return replace(self, _ordinary=step(self._ordinary), _hot=None if self._hot is None else step(self._hot))
 
     def measure(self, **measures: Measure) -> "Timeline":
@@ -120,7 +119,8 @@ class Timeline:
             return replace(self, _ordinary=ordinary)
         pieces = [*self.keys, _PIECE]
         combined = {name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()}
-        hot = self._look(self._hot, pieces, measures).join(self._carried(measures), pieces, "left")
+        one_piece_per_task = self._hot.repartitionById(shuffle_partitions(self._hot), _PIECE)
+        hot = join_lookup(self._look(one_piece_per_task, pieces, measures), self._carried(measures), pieces)
         return replace(self, _ordinary=ordinary, _hot=hot.withColumns(combined).drop("_carried"))
 
     def _look(self, table: DataFrame, groups: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

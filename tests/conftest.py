@@ -30,9 +30,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats tiny tables as huge: nothing is broadcast and keys soon count as hot."""
+    """A session that treats tiny tables as huge: nothing is broadcast or coalesced, and keys soon count as hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set(settings.HOT_KEY_ROWS, 8)
     session.conf.set(settings.PARTITION_DAYS, 30)
     session.conf.set(settings.PARTITION_IDS, 10)

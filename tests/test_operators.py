@@ -116,13 +116,14 @@ def test_top_rows_per_group(spark, size):
 
 @pytest.mark.parametrize("cut", [False, True])
 def test_timeline_measures_equal_a_walk_through_the_rows(spark, cut):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
     rng = random.Random(5)
     times = [*range(35), *range(50, 85), *range(150, 200)]
     data = [(rng.choice([1, 1, 2, 3]), at, rng.choice([None, rng.randrange(-3, 30)])) for at in times]
-    table = spark.createDataFrame(data, "key long, at long, value long")
-    measured = timeline.Timeline.of(
-        table, ["key"], ["at"], hot=F.col("key") < 3 if cut else None, piece=F.floor(F.col("at") / 5)
-    ).measure(
+    table = session.createDataFrame(data, "key long, at long, value long")
+    measured = timeline.Timeline.of(table, ["key"], ["at"], F.col("key") < 3 if cut else None).measure(
         last=timeline.last_before("value"),
         following=timeline.next_value("at"),
         highest=timeline.max_before("value"),
@@ -139,6 +140,15 @@ def test_timeline_measures_equal_a_walk_through_the_rows(spark, cut):
     assert rows(measured.rows) == rows(expected)
 
 
+def test_a_timeline_spreads_one_key_evenly(strained):
+    table = strained.range(40_000).withColumn("key", F.lit(1))
+    counted = timeline.Timeline.of(table, ["key"], ["id"], hot_keys(table, ["key"]))
+    counted = counted.measure(before=timeline.sum_before(F.lit(1))).rows
+    assert counted.where(F.col("before") != F.col("id")).isEmpty()
+    tasks = Counter(task for task, _ in counted.select(F.spark_partition_id(), "before").collect())
+    assert max(tasks.values()) < 15_000
+
+
 def test_events_find_the_best_interval_that_is_running(strained):
     rng = random.Random(11)
     steps = [timedelta(microseconds=1), timedelta(minutes=20), timedelta(days=3), timedelta(days=4000)]
