@@ -46,6 +46,7 @@ def daily_active_subscriptions(subscriptions: DataFrame, terms: DataFrame, year:
         .withColumn("offset", F.explode(F.sequence(first - first % _DAYS_PER_MASK, stop - 1, F.lit(_DAYS_PER_MASK))))
         .withColumn("mask", bits_below("stop") - bits_below("first"))
     )
+    # One grouping counts the subscriptions with each mask; the other gives each registration one mask.
     slot = ("billing_type", "offset")
     days = (
         masks.groupingSets([(*slot, "mask"), (*slot, _REGISTRATION)], *slot, "mask", _REGISTRATION)

@@ -1,15 +1,19 @@
-"""The cases of the three classifiers. Features use only what had been reported by the cutoff."""
+"""The cases of the three classifiers. Features use only what had been reported by a case's ``cutoff``.
 
+The cases of several cutoffs are built together, so that training and scoring share one scan.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.analytics.common import active_on, dated_plays
+from playledger.analytics.common import dated_plays
 from playledger.analytics.players import first_subscriptions
 from playledger.functions.keywords import MOBILE_APP, ONLINE
-from playledger.functions.periods import add_months, fill_open_interval
-from playledger.functions.timestamps import instant, whole_days
+from playledger.functions.periods import fill_open_interval, is_active
+from playledger.functions.timestamps import whole_days
 from playledger.models.classifier import band
 from playledger.operators.aggregates import named
 from playledger.operators.joins import join_skewed
@@ -20,17 +24,18 @@ HORIZON_MONTHS = 3
 
 
 def churn_cases(
-    subscriptions: DataFrame, terms: DataFrame, registrations: DataFrame, sessions: DataFrame, cutoff: date
+    subscriptions: DataFrame, terms: DataFrame, registrations: DataFrame, sessions: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
     """The registrations with a running subscription; ``churned`` if none runs a quarter later."""
-    now, running = instant(cutoff), active_on(cutoff)
     start, end = fill_open_interval(F.col("start_date"), F.col("end_date"))
+    now = _cutoff()
+    running = is_active(start, end, now)
     newest = F.max(F.when(running, F.struct("start_date", "plan_id", "billing_type")))
     accounts = (
-        billing.with_terms(subscriptions.where(F.isnotnull("user_registration_id")), terms)
-        .groupBy("user_registration_id")
+        _at_each(billing.with_terms(subscriptions.where(F.isnotnull("user_registration_id")), terms), cutoffs)
+        .groupBy("user_registration_id", "cutoff")
         .agg(
-            (~F.bool_or(active_on(add_months(cutoff, HORIZON_MONTHS)))).alias("churned"),
+            (~F.bool_or(is_active(start, end, _horizon()))).alias("churned"),
             F.count_if(running).alias("running"),
             newest["plan_id"].cast("string").alias("f_plan"),
             newest["billing_type"].alias("f_billing_type"),
@@ -41,23 +46,24 @@ def churn_cases(
         .withColumn("f_several_plans", F.col("running") > 1)
     )
     owned = accounts.join(billing.owners(registrations), "user_registration_id", "left")
-    return join_skewed(owned, _play_features(sessions, cutoff), ["user_id"], "left").drop("user_id", "running")
+    play = _play_features(sessions, cutoffs)
+    return join_skewed(owned, play, ["user_id", "cutoff"], "left").drop("user_id", "running")
 
 
 def conversion_cases(
-    sessions: DataFrame, registrations: DataFrame, subscriptions: DataFrame, cutoff: date
+    sessions: DataFrame, registrations: DataFrame, subscriptions: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
     """The players who have never subscribed; ``converted`` if they do so within a quarter."""
     shares = {
-        f"f_share_{name}": F.avg(F.when(_is_reported(cutoff), (F.col("channel_group") == group).cast("int")))
-        for name, group in (("mobile", MOBILE_APP), ("online", ONLINE))
+        "f_share_mobile": _reported_share(F.col("channel_group") == MOBILE_APP),
+        "f_share_online": _reported_share(F.col("channel_group") == ONLINE),
     }
     subscribed_at = F.col("subscribed_at")
     return (
-        _play_features(sessions, cutoff, **shares)
+        _play_features(sessions, cutoffs, **shares)
         .join(first_subscriptions(subscriptions, registrations), "user_id", "left")
-        .where(subscribed_at.isNull() | (subscribed_at >= instant(cutoff)))
-        .withColumn("converted", (subscribed_at < instant(add_months(cutoff, HORIZON_MONTHS))).eqNullSafe(True))
+        .where(subscribed_at.isNull() | (subscribed_at >= _cutoff()))
+        .withColumn("converted", (subscribed_at < _horizon()).eqNullSafe(True))
         .drop("subscribed_at")
     )
 
@@ -76,26 +82,41 @@ def outcome_cases(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _is_reported(cutoff: date) -> Column:
-    return F.col(RECEIVED_AT) < instant(cutoff)
-
-
-def _play_features(sessions: DataFrame, cutoff: date, **more: Column) -> DataFrame:
-    """How much, how recently and how well each player had played before the cutoff."""
-    now, reported = instant(cutoff), _is_reported(cutoff)
-    age = F.col("age")
+def _play_features(sessions: DataFrame, cutoffs: Sequence[date], **more: Column) -> DataFrame:
+    """How much, how recently and how well each player had played before each cutoff."""
+    start, age = F.col("start_datetime"), F.col("age")
     features = {
         "f_sessions": F.log1p(F.count(age)),
         **{f"f_sessions_{days}_days": F.log1p(F.count_if(age < days)) for days in (7, 30, 90)},
         "f_days_since_last": F.log1p(F.min(age)),
         "f_days_since_first": F.log1p(F.max(age)),
-        "f_share_finished": F.avg(F.when(reported, (F.col("status_code") == FINISHED).cast("int"))),
+        "f_share_finished": _reported_share(F.col("status_code") == FINISHED),
         **more,
     }
     return (
-        dated_plays(sessions)
-        .where(F.col("start_datetime") < now)
-        .withColumn("age", F.when(reported, whole_days(F.col("start_datetime"), now)))
-        .groupBy("user_id")
+        _at_each(dated_plays(sessions), cutoffs)
+        .where(start < _cutoff())
+        .withColumn("age", F.when(_is_reported(), whole_days(start, _cutoff())))
+        .groupBy("user_id", "cutoff")
         .agg(*named(features))
     )
+
+
+def _at_each(table: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    return table.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+
+
+def _cutoff() -> Column:
+    return F.col("cutoff").cast("timestamp_ntz")
+
+
+def _horizon() -> Column:
+    return F.add_months("cutoff", HORIZON_MONTHS).cast("timestamp_ntz")
+
+
+def _is_reported() -> Column:
+    return F.col(RECEIVED_AT) < _cutoff()
+
+
+def _reported_share(condition: Column) -> Column:
+    return F.avg(F.when(_is_reported(), condition.cast("int")))

@@ -4,9 +4,7 @@ Given the ``model_dir`` of an earlier run, a job scores with that model and does
 """
 
 import logging
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +34,8 @@ def churn_model(
     """Predict which subscribing accounts will have no running subscription a quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
     tables = (sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS], sources[SESSIONS])
-    earlier = partial(cases.churn_cases, *tables, add_months(cutoff, -cases.HORIZON_MONTHS))
-    return _predict(earlier, cases.churn_cases(*tables, cutoff), "churned", out_dir, model_dir)
+    both = cases.churn_cases(*tables, _with_quarter_before(cutoff))
+    return _predict(*_split_at(both, cutoff), "churned", out_dir, model_dir)
 
 
 def conversion_model(
@@ -50,8 +48,8 @@ def conversion_model(
     """Predict which free players will start their first subscription in the quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
     tables = (sessions_of(sources), sources[REGISTRATIONS], sources[SUBSCRIPTIONS])
-    earlier = partial(cases.conversion_cases, *tables, add_months(cutoff, -cases.HORIZON_MONTHS))
-    return _predict(earlier, cases.conversion_cases(*tables, cutoff), "converted", out_dir, model_dir)
+    both = cases.conversion_cases(*tables, _with_quarter_before(cutoff))
+    return _predict(*_split_at(both, cutoff), "converted", out_dir, model_dir)
 
 
 def session_outcome_model(
@@ -64,7 +62,7 @@ def session_outcome_model(
     """Predict from duration, score and channel whether a game was finished, for games from the cutoff on."""
     sessions = cases.outcome_cases(with_duration(Sources.at(spark, source_dir)[SESSIONS]))
     is_earlier = F.col("start_datetime") < instant(cutoff)
-    return _predict(lambda: sessions.where(is_earlier), sessions.where(~is_earlier), "finished", out_dir, model_dir)
+    return _predict(sessions.where(is_earlier), sessions.where(~is_earlier), "finished", out_dir, model_dir)
 
 
 def player_segments(
@@ -96,9 +94,19 @@ def detect_automated_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return automation.rank_players(sources[SESSIONS], sources[PROFILES])
 
 
+def _with_quarter_before(cutoff: date) -> list[date]:
+    """Training uses the last cutoff whose outcomes are all known by the one that is scored."""
+    return [add_months(cutoff, -cases.HORIZON_MONTHS), cutoff]
+
+
+def _split_at(both: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    both, is_later = materialize(both), F.col("cutoff") == cutoff
+    return both.where(~is_later).drop("cutoff"), both.where(is_later).drop("cutoff")
+
+
 def _predict(
-    earlier: Callable[[], DataFrame], later: DataFrame, outcome: str, out_dir: str | None, model_dir: str | None
+    earlier: DataFrame, later: DataFrame, outcome: str, out_dir: str | None, model_dir: str | None
 ) -> DataFrame:
     out_dir = output_dir(later.sparkSession, out_dir)
-    model = PipelineModel.load(model_dir) if model_dir else classifier.train(earlier(), outcome, f"{out_dir}/model")
+    model = PipelineModel.load(model_dir) if model_dir else classifier.train(earlier, outcome, f"{out_dir}/model")
     return classifier.evaluate(model, later, outcome, out_dir)

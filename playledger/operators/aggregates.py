@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.skew import scatter
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its key."""
@@ -74,8 +76,8 @@ def top_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def sort_by_key(table: DataFrame, key: str) -> DataFrame:
-    """Order by a key, nulls last. Ties are broken by input partition, so a hot key spans tasks."""
-    return table.withColumn("_task", F.spark_partition_id()).orderBy(F.asc_nulls_last(key), "_task").drop("_task")
+    """Order by a key, nulls last. Ties are broken, so that a hot key can span tasks."""
+    return table.withColumn("_tie", scatter(table)).orderBy(F.asc_nulls_last(key), "_tie").drop("_tie")
 
 
 def sort_by_measure_desc(table: DataFrame, measure: str) -> DataFrame:

@@ -67,6 +67,7 @@ def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
         .agg(F.max("priority").alias("priority"))
         .withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
     )
+    # Marks say where an interval appears in its two blocks; probes ask at every start and end.
     marks = placed.select(key, "level", F.explode(F.array(first, last)).alias("microsecond"), "priority")
     instants = placed.select(key, F.explode(F.array("start", "end")).alias("at")).where(F.col("at") < instant(FOREVER))
     instants = instants.distinct().withColumn("microsecond", microsecond_index(F.col("at")))

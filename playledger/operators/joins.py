@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.aggregates import named
-from playledger.operators.skew import fits_broadcast, hot_keys, is_small_lookup, shuffle_partitions
+from playledger.operators.skew import fits_broadcast, hot_keys, is_small_lookup, scatter, shuffle_partitions
 from playledger.sources.scratch import materialize
 
 
@@ -57,10 +57,8 @@ def join_left_enrich(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def join_left_suffixed(left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str]) -> DataFrame:
     """:func:`join_left_enrich`, giving the other columns that both sides have a suffix per side."""
     shared = (set(left.columns) & set(right.columns)) - {key}
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((left, right), suffixes)
-    )
+    left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
+    right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
     return join_left_enrich(left, right, key)
 
 
@@ -110,13 +108,9 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
 
 
 def _salt(spread: DataFrame, copied: DataFrame, hot: Column, ways: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Spread the hot rows of one side over ``ways`` salts, and copy those of the other to each.
-
-    The salt is the number of the input partition. Unlike a random number it is the same when a lost
-    task runs again, and unlike a hash of the row it also separates identical rows.
-    """
+    """Spread the hot rows of one side over ``ways`` salts, and copy those of the other to each."""
     return (
-        spread.withColumn(name, F.when(hot, F.spark_partition_id() % ways).otherwise(0)),
+        spread.withColumn(name, F.when(hot, F.pmod(scatter(spread), ways)).otherwise(0)),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0)))),
     )
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger import settings
+from playledger.functions.text import column
 
 MAX_HOT_KEYS = 1024
 
+_EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp_ntz")
 _MIN_SHARES = 200
 _SAMPLE_BYTES_PER_SHARE = 4096
 _MIN_ROW_BYTES = 8
@@ -66,6 +68,17 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
+def scatter(table: DataFrame) -> Column:
+    """A number by which to spread the rows of one key.
+
+    It hashes the row together with its input partition, which also separates identical rows. Unlike
+    a random number it is the same when a lost task runs again; floating-point columns, which may
+    not be, are left out. Drop the columns that are not needed first, because this reads them all.
+    """
+    exact = (column(name) for name, data_type in table.dtypes if data_type in _EXACT_TYPES)
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def either_hot(first: Column | None, second: Column | None) -> Column | None:
     """Combine two results of :func:`hot_keys` for the same key columns."""
     if first is None or second is None:

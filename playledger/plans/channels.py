@@ -70,7 +70,8 @@ def describe_sessions(
 ) -> DataFrame:
     """Each session with its channel and status spelled out, and whether its player has an account."""
     registered = union_keys([registrations], "user_id").withColumn("has_account", F.lit(True))
-    described = join_skewed(sessions, registered, ["user_id"], "left")
+    coded = sessions.select("play_session_id", "user_id", "start_datetime", "channel_code", "status_code")
+    described = join_skewed(coded, registered, ["user_id"], "left")
     described = with_channel_group(described, channels, channel_description=description_of(channels))
     described = lookup_code(described, statuses, "status_code", status_description=description_of(statuses))
     return described.select(

@@ -54,14 +54,34 @@ def test_features_are_the_same_when_the_future_is_erased(spark, awkward_dir):
         return past.withColumn(end, F.when(F.col(end) <= cutoff, F.col(end)))
 
     def features(sessions, subscriptions):
-        churn = cases.churn_cases(subscriptions, terms, registrations, sessions, jobs.CUTOFF).drop("churned")
-        return churn, cases.conversion_cases(sessions, registrations, subscriptions, jobs.CUTOFF).drop("converted")
+        churn = cases.churn_cases(subscriptions, terms, registrations, sessions, [jobs.CUTOFF]).drop("churned")
+        return churn, cases.conversion_cases(sessions, registrations, subscriptions, [jobs.CUTOFF]).drop("converted")
 
     past = features(erased(sessions, "start_datetime", "end_datetime"), erased(subscriptions, "start_date", "end_date"))
     for with_future, without in zip(features(sessions, subscriptions), past):
         assert_same_rows(with_future, without)
 
 
+def test_cases_and_outcomes_equal_brute_force(strained, awkward_dir):
+    sources, cutoff, horizon = Sources.at(strained, awkward_dir), datetime(2024, 10, 1), datetime(2025, 1, 1)
+    held = sources[SUBSCRIPTIONS].dropna(subset="user_registration_id").collect()
+
+    def subscribed_on(day):
+        return {s.user_registration_id for s in held if (s.start_date or day) <= day < (s.end_date or datetime.max)}
+
+    churn = [(account, account not in subscribed_on(horizon)) for account in subscribed_on(cutoff)]
+    assert_same_rows(jobs.churn_model(strained, awkward_dir).drop("probability"), churn)
+
+    owner = dict(reversed(rows(sources[REGISTRATIONS].select("user_registration_id", "user_id").dropna())))
+
+    def paying_before(day):
+        return {owner.get(s.user_registration_id) for s in held if s.start_date and s.start_date < day}
+
+    players = {s.user_id for s in sessions_of(sources).collect() if s.start_datetime and s.start_datetime < cutoff}
+    conversion = [(user, user in paying_before(horizon)) for user in players - paying_before(cutoff) - {None}]
+    assert_same_rows(jobs.conversion_model(strained, awkward_dir).drop("probability"), conversion)
+
+
 @pytest.mark.parametrize("known", [[], [(True, "a")] * 3])
 def test_a_classifier_copes_with_one_class_or_none(spark, known):
     schema = "won boolean, f_kind string"

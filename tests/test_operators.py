@@ -39,12 +39,13 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert rows(joined) == rows(left.join(right, "key", how).select(*joined.columns))
 
 
-def test_a_salted_join_spreads_even_identical_rows(spark):
+@pytest.mark.parametrize("identical, partitions", [(True, 64), (False, 1)])
+def test_a_salted_join_spreads_one_key(spark, identical, partitions):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    copies = session.range(160_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
-    joined = joins.join_skewed(copies, session.range(10).toDF("key"), ["key"])
+    left = session.range(160_000, numPartitions=partitions).withColumn("key", F.col("id") * 0)
+    joined = joins.join_skewed(left.drop("id") if identical else left, session.range(10).toDF("key"), ["key"])
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 50_000
 
 
