@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so matching takes linear time and no stack on very long fields.
-_QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_CONTENT}"|[^",\r\n]*+)'
+QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{QUOTED_CONTENT}"|[^",\r\n]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_BEFORE_COMMA = rf'"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?,'
+_CONTENT_BEFORE_COMMA = rf'"?+((?<="){QUOTED_CONTENT}|[^,]*+)"?,'
 
 
 def split_line(line: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.text import column
-from playledger.sources.files import Location
+from playledger.sources import large_csv
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -20,11 +20,9 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
-# A file above this size is worth a parallel check for whether it can be read by several tasks.
+# A file above this size is too much for one task.
 SPLIT_BYTES = 256 << 20
-
-# A line that ends inside a quoted field.
-_CONTINUED_LINE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
+_CUT_FACTOR = 8
 
 # The types that can be inferred, narrowest first, each with the bit that stands for it.
 _INTEGER, _REAL, _TIME = 1, 2, 4
@@ -36,10 +34,15 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or a folder of files with equal headers. Without a schema all columns are text.
 
-    Spark cannot split a file in which values may hold line breaks. So large files are first
-    searched for such values, and are split if they have none.
+    A small file is read by one task. Large ones are split if their values hold no line breaks.
+    Otherwise they are first cut into smaller files, once they are large enough to repay the copy.
     """
-    options = {**READ_OPTIONS, "multiLine": not _can_split(spark, path, split_bytes)}
+    options = dict(READ_OPTIONS)
+    if large_csv.has_file_above(spark, path, split_bytes):
+        if not large_csv.has_quoted_line_break(spark, path):
+            options["multiLine"] = False
+        elif large_csv.has_file_above(spark, path, split_bytes * _CUT_FACTOR):
+            path, options["recursiveFileLookup"] = large_csv.cut_between_records(spark, path), True
     return spark.read.csv(path, schema=schema, **options)
 
 
@@ -71,11 +74,3 @@ def _possible_types(value: Column) -> Column:
         .when(value.rlike(r"^-?[1-9]\d*\z"), if_readable("bigint"))
         .when(value.isNotNull(), 0)
     )
-
-
-def _can_split(spark: SparkSession, path: str, split_bytes: int) -> bool:
-    if Location(spark, path).size() <= split_bytes:
-        return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes).isEmpty():
-        return False
-    return spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_CONTINUED_LINE)).isEmpty()

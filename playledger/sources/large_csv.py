@@ -1,0 +1,93 @@
+"""Let many tasks read one large CSV file.
+
+Spark gives a whole file to one task if its values may hold line breaks, because a task that starts
+in the middle cannot tell whether it is inside quotes. Reading the file as plain lines, which is
+parallel, answers that.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from playledger.functions.csv_lines import QUOTED_CONTENT
+from playledger.operators.aggregates import union_all
+from playledger.operators.joins import join_lookup
+from playledger.sources.files import Location
+from playledger.sources.scratch import materialize, scratch_dir
+
+_CLOSED_FIELD = rf'(?:"{QUOTED_CONTENT}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:{_CLOSED_FIELD},)*+"{QUOTED_CONTENT}\z'
+
+
+def has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether this file, or any file in this folder, has more than ``size`` bytes."""
+    if Location(spark, path).size() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
+def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any record spans several lines. If none does, Spark can split the files by itself."""
+    return not spark.read.text(path).where(_opens_quotes(F.col("value"))).isEmpty()
+
+
+def cut_between_records(spark: SparkSession, path: str) -> str:
+    """Copy the files into scratch space as smaller headed files, and return the folder of those."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        "value",
+    )
+    blocks, folder = _blocks_with_part(lines), f"{scratch_dir(spark)}/parts"
+    headers = blocks.where(F.col("cut") > 0).select("part", F.col("header").alias("value")).distinct()
+    placed = join_lookup(lines, blocks.select("file", "block", "part"), ["file", "block"])
+    (
+        union_all([placed, headers])
+        .repartition("part")
+        .sortWithinPartitions("part", "block", "number")  # The added headers have no block, and come first.
+        .select("part", "value")
+        .write.partitionBy("part")
+        .text(folder, lineSep="\n")
+    )
+    return folder
+
+
+def _blocks_with_part(lines: DataFrame) -> DataFrame:
+    """Begin a new part at each block that starts outside quotes; the others join the part before."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    toggles_before = F.col("toggles_before")
+    last_reset = F.zeroifnull(F.last(F.col("reset_to") - toggles_before, ignorenulls=True).over(earlier))
+    return materialize(
+        _summarize_blocks(lines)
+        .withColumn("toggles_before", F.zeroifnull(F.sum("toggles").over(earlier)))
+        .withColumn("starts_outside", (last_reset + toggles_before) % 2 == 0)
+        .withColumn("cut", F.max(F.when(F.col("starts_outside"), F.col("block"))).over(in_file))
+        .withColumn("header", F.first("first_line").over(in_file))
+        .withColumn("part", F.concat_ws("-", F.md5("file"), "cut"))
+    )
+
+
+def _summarize_blocks(lines: DataFrame) -> DataFrame:
+    """What each block does to the state "inside quotes", which is 0 or 1.
+
+    A line keeps the state, toggles it, or resets it to a value whatever it was. So a block comes
+    down to its last reset, if any, and the number of toggles after that.
+    """
+    line, number = F.col("value"), F.col("number")
+    from_outside = _opens_quotes(line)
+    from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
+    reset = F.when(from_outside == from_inside, F.struct(number, from_outside.cast("int").alias("state")))
+    blocks = lines.groupBy("file", "block").agg(
+        F.min_by(line, number).alias("first_line"),
+        F.max(reset).alias("reset"),
+        F.collect_list(F.when(from_outside & ~from_inside, number)).alias("toggling_lines"),
+    )
+    after_reset = F.filter("toggling_lines", lambda each: each > F.coalesce("reset.number", F.lit(-1)))
+    return blocks.select(
+        "file", "block", "first_line", F.col("reset.state").alias("reset_to"), F.size(after_reset).alias("toggles")
+    )
+
+
+def _opens_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -71,13 +72,19 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("odd_value, is_split", [('5" disk', True), ('"a,""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, odd_value, is_split):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    (tmp_path / "file.csv").write_text("n,text\n" + "1,plain\n" * 500 + f"2,{odd_value}\n" + "3,plain\n" * 499)
-    table = read_csv(session, str(tmp_path / "file.csv"), split_bytes=1000)
-    assert (table.rdd.getNumPartitions() > 1, table.count()) == (is_split, 1000)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ['"a\nb"', '"\n"', '"x,\n,"', '"""\n\n1,""\n"', '"' + "long\n" * 300 + '"']])
+def test_many_tasks_read_a_large_file_as_one_task_would(spark, tmp_path, line_end, breaks):
+    session, rng = spark.newSession(), random.Random(2)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    values = ["plain"] * 30 + ["", '""', "é", '5" disk', '"a,""b"""', *breaks]
+    records = [",".join([str(number), *rng.choices(values, k=2)]) for number in range(500)]
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_bytes(line_end.join(["\ufeffn,a,b", *records]).encode())
+    split = read_csv(session, str(tmp_path), split_bytes=1000)
+    assert split.rdd.getNumPartitions() > 10
+    assert (split.columns, split.count()) == (["n", "a", "b"], 1000)
+    assert rows(split) == rows(read_csv(session, str(tmp_path)))
 
 
 def test_types_are_inferred_without_losing_anything(spark):
