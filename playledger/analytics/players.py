@@ -92,7 +92,7 @@ def linked_accounts(
     as linking all pairs would, with one edge per holder.
     """
     payment = "payment_detail_id"
-    used = subscriptions.select("user_registration_id", payment)
+    used = subscriptions.select("user_registration_id", payment).distinct()
     payers = materialize(billing.with_owner(used, registrations).select("user_id", payment).distinct())
     cards = _tokens(payments, payment, "payment_method_value")
     # Likewise a payment id gives one token to all its payers, and all its tokens to one payer.
