@@ -1,4 +1,4 @@
-"""Stored session tables that take batches in any order and any number of times."""
+"""Stored session tables that can be given the same rows any number of times."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -93,6 +93,13 @@ def test_the_session_fact_is_the_same_however_batches_are_cut_and_repeated(strai
     assert rows(fact.unidentified.read().select(*sessions.columns)) == rows(set_aside)
 
 
+def test_the_upsert_job_continues_the_table_of_an_earlier_run(spark, awkward_dir, tmp_path):
+    cutoff = date(2024, 7, 1)
+    later = rows(jobs.upsert_fact_sessions(spark, awkward_dir, str(tmp_path), since=cutoff))
+    both = rows(jobs.upsert_fact_sessions(spark, awkward_dir, str(tmp_path), until=cutoff))
+    assert later != both == rows(jobs.upsert_fact_sessions(spark, awkward_dir))
+
+
 def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(strained, awkward_dir, tmp_path):
     first = rows(jobs.backfill_late_sessions(strained, awkward_dir, str(tmp_path), date(2025, 4, 8)))
     files = set(tmp_path.rglob("*"))

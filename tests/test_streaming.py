@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow.csv
@@ -163,6 +163,22 @@ def test_revenue_adds_up_and_holders_count_once(strained, awkward_dir, replay):
     assert_same_rows(replay(partial(jobs.stream_revenue_by_plan, strained, awkward_dir)), expected)
 
 
+def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, tmp_path):
+    reports = [(number, 1, None, None, "W", "FIN", "5", datetime(2024, 1, 1)) for number in range(3)]
+    inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
+    job = jobs.stream_dedupe_sessions(spark, inbox, str(tmp_path / "out"))
+    query = job.start(every="1 second")
+    try:
+        for number, delivery in enumerate([reports[:2], reports[1:]]):
+            pyarrow.csv.write_csv(source_table(SESSIONS.name, delivery), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "inbox" / SESSIONS.name / f"{number}.csv")
+        query.processAllAvailable()
+        assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 2]
+    finally:
+        query.stop()
+    assert rows(job.read()) == [(number, 1, None, None, "W", "FIN", 5) for number in range(3)]
+
+
 def test_a_file_with_another_header_stops_the_stream(spark, tmp_path):
     header = ",".join([*reversed(SESSIONS.columns), "received_at"])
     (tmp_path / SESSIONS.name).mkdir()
