@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,14 +14,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
-def scratch_dir(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    folder = TemporaryFolder(spark, shared)
+    return TemporaryFolder(spark, shared)
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new, empty folder that lasts to the end of the enclosing :func:`scratch_scope`, or of the application."""
+    folder = lasting_folder(spark)
     _scoped_folders.get([]).append(folder)
     return folder.uri
 
@@ -53,3 +58,10 @@ def save(table: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and return a copy that has no lineage and whose size is known."""
     return save(table, f"{scratch_dir(table.sparkSession)}/rows", mode="error")
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation of many steps, and remove the scratch copies of those steps."""
+    path = f"{scratch_dir(spark)}/rows"
+    with scratch_scope():
+        return save(compute(), path, mode="error")
