@@ -6,34 +6,31 @@ passes rank by a new hash each, which shrinks any graph, even one long chain, by
 average (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
-from playledger.sources.scratch import materialize
-
-# Once this few edges are left (under 1 MB), one task finishes faster than further passes would.
-FINISH_EDGES = 50_000
+from playledger.operators.joins import join_lookup
+from playledger.sources.scratch import materialize, materialize_result
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the edges ``(a, b)`` between different bigint nodes.
 
     Returns ``node`` and ``component``, which is the id of some node of the same component.
     """
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     passes = []
-    while edges.count() > finish_edges:
+    while not passes or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = _simple_graph(_follow(materialize(_follow(edges, "a", leaders)), "b", leaders))
-    labels = materialize(_label_small_graph(edges))
-    for leaders in reversed(passes):
-        labels = materialize(_follow(leaders, "component", labels))
+        edges = _simple_graph(_follow(_follow(edges, "a", leaders), "b", leaders))
+    labels = passes.pop()
+    while passes:
+        labels = _follow(passes.pop(), "component", labels)
     return labels
 
 
@@ -54,24 +51,4 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(table: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their labels; nodes without a label stay."""
     labels = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    return join_skewed(table, labels, [name], "left").withColumn(name, F.coalesce("_label", name)).drop("_label")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Hook the larger root of each edge to the smaller and flatten the trees, until all ends agree."""
-
-    # A nested function is shipped by value, so executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = numbered.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return join_lookup(table, labels, [name]).withColumn(name, F.coalesce("_label", name)).drop("_label")

@@ -177,11 +177,10 @@ def test_quantiles_are_exact_even_for_huge_values(spark):
     ])
 
 
-@pytest.mark.parametrize("finish_edges", [20, 1_000_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = random.Random(17).sample(range(1000), 150)
     edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(1000, 1100))]
     edges += [(2000, 2001), (2001, 2000), (5000, 5000)]
-    labels = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), finish_edges).collect())
+    labels = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert all(labels[a] == labels[b] for a, b in edges if a != b)
     assert sorted(Counter(labels.values()).values()) == [2, 101, 150]
