@@ -17,6 +17,7 @@ OUTSIDE, UNOBSERVED = 0, -1
 SWEEPS = 16
 
 _CERTAINTY = 50.0
+_FIRST_STRENGTHS = (4.0, 4.0, 4.0)
 _MIN_OCCURRENCES = 5
 _MIN_CUE_PRECISION = 0.7
 _STEPS, _RATE, _PENALTY, _TRAINING_SWEEPS = 80, 0.6, 0.003, 6
@@ -54,7 +55,7 @@ class SkipChainModel:
         """
         shared = _frequent(graph.shared_features)
         known = np.concatenate([shared, _telling(graph.cues, labels, observed)])
-        model = cls(HashIndex.of(known), np.zeros((label_count, len(known) + 1)), np.full(2, 4.0))
+        model = cls(HashIndex.of(known), np.zeros((label_count, len(known) + 1)), np.array(_FIRST_STRENGTHS))
         truth, edges = np.arange(label_count)[:, None] == labels, model._edges(graph)
         truly_equal = np.array([(labels[first] == labels[second]).sum() for first, second in edges])
         active = list(model._active_features(graph))
@@ -83,10 +84,14 @@ class SkipChainModel:
         scores = self._scores(list(self._active_features(graph)), observed)
         return _Beliefs(scores, self._edges(graph), self.strengths, sweeps).marginals()
 
-    def _edges(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """A cue is no part of the entity that it announces, so the chain is cut after it."""
+    def _edges(self, graph: Graph) -> tuple[np.ndarray, ...]:
+        """The kinds of edges: chain edges from a node with a cue, other chain edges, and skips.
+
+        A cue is no part of the entity that it announces, so no chain edge leads into such a node.
+        """
         cued = np.logical_or.reduce([self.features.find(keys) != ABSENT for keys in graph.cues])
-        return graph.chain[:, ~cued[graph.chain[1]]], graph.skips
+        chain = graph.chain[:, ~cued[graph.chain[1]]]
+        return chain[:, cued[chain[0]]], chain[:, ~cued[chain[0]]], graph.skips
 
     def _active_features(self, graph: Graph) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield from ((self.features.find(keys), 1 / graph.repeats) for keys in graph.shared_features)
