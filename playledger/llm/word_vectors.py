@@ -18,7 +18,7 @@ from playledger.llm.arrays import WHITE_SPACE, classify_bytes, combine, hash_spa
 from playledger.llm.batches import ship_package, text_slices
 
 DIMENSIONS = 32
-POOLED_SIZE = 2 * DIMENSIONS + 3
+POOLED_SIZE = 2 * DIMENSIONS + 4
 
 _SPACE, _WORD, _SIGNS = range(3)
 _TOKEN_KINDS = bytes(
@@ -31,6 +31,7 @@ _HASH_BITS = 13
 _VOCABULARY = (len(_SHAPES) + 1) << _HASH_BITS
 _INDEX_SIGNS = (1, -1, 1, -1)
 _TOKENS_AT_ONCE = 1 << 14
+_SAME_DIRECTION = 0.9999
 
 
 def token_ids(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,22 +79,24 @@ def pool(vectors: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
     """:data:`POOLED_SIZE` numbers per text, all zero if it has no token.
 
     They are the mean and the deviation of its word vectors, their total variance, the mean cosine of
-    neighbours (high where words stutter) and the logarithm of the number of tokens.
+    neighbours, the share of neighbours that point the same way (high where words stutter) and the
+    logarithm of the number of tokens.
     """
     ids, bounds = token_ids(texts)
     sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-    cosines = np.zeros(len(texts))
+    likeness = np.zeros((len(texts), 2))
     for row, (start, end) in enumerate(pairwise(bounds.tolist())):
         for first in range(start, end, _TOKENS_AT_ONCE):
             with_next = vectors.take(ids[first : min(end, first + _TOKENS_AT_ONCE + 1)], axis=0)
             own = with_next[:_TOKENS_AT_ONCE]
             sums[row] += np.einsum("td->d", own)
             squares[row] += np.einsum("td,td->d", own, own)
-            cosines[row] += np.einsum("i,i->", with_next[1:].ravel(), with_next[:-1].ravel())
+            cosines = np.einsum("td,td->t", with_next[1:], with_next[:-1])
+            likeness[row] += cosines.sum(), np.count_nonzero(cosines > _SAME_DIRECTION)
     counts = np.diff(bounds)
-    means = sums / np.maximum(1, counts)[:, None]
-    variances = np.maximum(0, squares / np.maximum(1, counts)[:, None] - means**2)
-    return np.c_[means, np.sqrt(variances), variances.sum(axis=1), cosines / np.maximum(1, counts), np.log1p(counts)]
+    means, mean_squares, likeness = (total / np.maximum(1, counts)[:, None] for total in (sums, squares, likeness))
+    variances = np.maximum(0, mean_squares - means**2)
+    return np.c_[means, np.sqrt(variances), variances.sum(axis=1), likeness, np.log1p(counts)]
 
 
 def _add_neighbours(sums: np.ndarray, places: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
