@@ -77,11 +77,12 @@ def compute_once(table: DataFrame, names: Sequence[str]) -> DataFrame:
 def type_columns(table: DataFrame, declared: Mapping[str, Kind] | None = None) -> DataFrame:
     """Parse every text column as the kind that its name implies, unless one is declared for it.
 
-    Columns that are not text are taken to be typed already.
+    Columns that are not text are taken to be typed already, but narrow integers are widened.
     """
-    declared = declared or {}
-    kinds = {name: declared.get(name) or Kind.of(name) for name, dtype in table.dtypes if dtype == "string"}
-    typed = table.withColumns({name: _parsed(table.sparkSession, name, kind) for name, kind in kinds.items()})
+    declared, types = declared or {}, dict(table.dtypes)
+    kinds = {name: declared.get(name) or Kind.of(name) for name in types if types[name] == "string"}
+    widened = {name: column(name).cast("bigint") for name in types if types[name] in ("tinyint", "smallint", "int")}
+    typed = table.withColumns({name: _parsed(table.sparkSession, name, kind) for name, kind in kinds.items()} | widened)
     return compute_once(typed, [name for name, kind in kinds.items() if kind is not Kind.TEXT])
 
 

@@ -25,7 +25,7 @@ def join_skewed(
     """
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), keys, how, null_safe)
-    hot = hot_keys(left, keys)
+    hot = hot_keys(left, keys, right)
     if hot is None:
         return _join(left, right, keys, how, null_safe)
     left, right = _salt(left, right, hot, 2 * shuffle_partitions(left), "_salt")
@@ -38,7 +38,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         return _join(left, F.broadcast(right), keys, "inner", null_safe=False)
     if fits_broadcast(left):
         return _join(F.broadcast(left), right, keys, "inner", null_safe=False)
-    return _join_on_grid(left, right, keys, hot_keys(right, keys), null_safe=False)
+    return _join_on_grid(left, right, keys, hot_keys(right, keys, left), null_safe=False)
 
 
 def join_left_enrich(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -46,7 +46,7 @@ def join_left_enrich(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Rows without a match stay, with nulls. A null key matches a null key. Either side may be skewed.
     """
-    hot_right = hot_keys(right, [key])
+    hot_right = hot_keys(right, [key], left)
     if hot_right is None:
         return join_skewed(left, right, [key], "left", null_safe=True)
     # Splitting the right side copies left rows, so the unmatched ones are found apart.
@@ -121,7 +121,7 @@ def _join_on_grid(
     """Inner join in which a key that is hot on both sides is cut into a square grid of tasks."""
     if hot_right is None:
         return join_skewed(left, right, keys, null_safe=null_safe)
-    hot_left = hot_keys(left, keys)
+    hot_left = hot_keys(left, keys, right)
     ways, salts = 2 * shuffle_partitions(left), ["_column"]
     if hot_left is not None:
         ways, salts = math.ceil(math.sqrt(ways)), ["_row", "_column"]

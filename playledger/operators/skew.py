@@ -44,12 +44,14 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(table: DataFrame, keys: Sequence[str], other_side: DataFrame | None = None) -> Column | None:
     """A predicate for the keys that would overload a shuffle task, or None if there are none.
 
     Runs one job that reads only the key columns and counts a sample of them. Pass the table before
     any costly filter. At most :data:`MAX_HOT_KEYS` hashes are collected. A table whose files are
     too small to hold a hot key is not read.
+
+    The predicate holds for the same keys in ``other_side``, even if they have other types there.
     """
     if table.isStreaming:
         return None
@@ -60,7 +62,8 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
     shares = max(_MIN_SHARES, 2 * shuffle_partitions(table))
     sample_bytes = shares * _SAMPLE_BYTES_PER_SHARE
     fraction = sample_bytes / size if sample_bytes < size < _UNKNOWN_SIZE else 1.0
-    key_hash = F.xxhash64(*keys)
+    both_sides = table.select(*keys).union((table if other_side is None else other_side).select(*keys))
+    key_hash = F.xxhash64(*(column(key.name).cast(key.dataType) for key in both_sides.schema))
     counts = table.select(key_hash.alias("key")).sample(fraction, seed=1).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     limit = max(hot_rows * fraction, heaviest.pop(None, 0) / shares)

@@ -39,6 +39,17 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert rows(joined) == rows(left.join(right, "key", how).select(*joined.columns))
 
 
+@pytest.mark.parametrize("types", [("bigint", "int"), ("smallint", "decimal(9,1)")])
+@pytest.mark.parametrize("join", [joins.join_skewed, joins.join_many])
+def test_a_salted_join_of_keys_of_different_types_equals_a_plain_one(strained, join, types):
+    left, right = (
+        strained.createDataFrame(list(enumerate(skewed_keys(1, 100, [0, 1]))), f"{name} long, key long")
+        .withColumn("key", F.col("key").cast(key_type))
+        for name, key_type in zip("ab", types)
+    )
+    assert rows(join(left, right, ["key"]).drop("key")) == rows(left.join(right, "key").drop("key"))
+
+
 @pytest.mark.parametrize("identical, partitions", [(True, 64), (False, 1)])
 def test_a_salted_join_spreads_one_key(spark, identical, partitions):
     session = spark.newSession()
