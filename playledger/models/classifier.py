@@ -21,6 +21,7 @@ from playledger.sources.scratch import materialize, save
 FEATURE_PREFIX = "f_"
 
 _HASH_SLOTS = 1 << 14
+_MAX_ITERATIONS = 60
 _ROC_STEPS = 100_000
 
 _log = logging.getLogger(__name__)
@@ -44,8 +45,11 @@ def fit(cases: DataFrame, outcome: str) -> PipelineModel:
     prior = grid(cases.sparkSession, {outcome: [False, True], "weight": [1]})
     examples = materialize(union_all([known, prior]).withColumn("label", F.col(outcome).cast("double")))
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=60, tol=1e-6, family="binomial")
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    regression = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=_MAX_ITERATIONS, family="binomial")
+    fitted = regression.fit(hasher.transform(examples))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        _log.warning("The model of %s had not converged after %d iterations", outcome, _MAX_ITERATIONS)
+    return PipelineModel([hasher, fitted])
 
 
 def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:

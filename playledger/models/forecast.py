@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger.functions.timestamps import day_of
 
-HISTORY_WEEKS = 26
 SMOOTHING_FACTORS = [0.2, 0.3, 0.4, 0.6, 0.8, 1.0]
 
 
@@ -20,17 +19,19 @@ def daily_counts(sessions: DataFrame, cutoff: date) -> DataFrame:
 def fit(counts: DataFrame) -> DataFrame:
     """For each channel group with a history: ``weekday_shares``, ``smoothing`` and ``weekly_level``.
 
-    A week's level leaves out its best and its worst day, so one outage or promotion does not move
-    it. Levels are smoothed exponentially, by the factor that best predicted the group's own past.
+    The history runs from the week of the group's first session to the cutoff. A week's level leaves
+    out its best and its worst day, so one outage or promotion does not move it. Levels are smoothed
+    exponentially, by the factor that best predicted the group's own past.
     """
     group = Window.partitionBy("channel_group")
     weekday = Window.partitionBy("channel_group", "weekday")
     # One session is added to each weekday to steady small groups.
     share = (F.sum("sessions").over(weekday) + 1) / (F.sum("sessions").over(group) + 7)
     middle_days = F.slice(F.sort_array(F.collect_list(F.col("sessions") / F.col("share"))), 2, 5)
-    groups = counts.where(F.col("offset") < 0).select("channel_group").distinct()
+    first_week = F.floor(F.min("offset") / 7).alias("first_week")
+    groups = counts.where(F.col("offset") < 0).groupBy("channel_group").agg(first_week)
     histories = (
-        _every_day(groups, counts, -7 * HISTORY_WEEKS, -1)
+        _every_day(groups, counts, 7 * F.col("first_week"), -1)
         .withColumn("share", share)
         .groupBy("channel_group", F.floor(F.col("offset") / 7).alias("week"))
         .agg(
@@ -68,7 +69,7 @@ def errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _every_day(groups: DataFrame, counts: DataFrame, first: int, last: int) -> DataFrame:
+def _every_day(groups: DataFrame, counts: DataFrame, first: Column | int, last: int) -> DataFrame:
     return (
         groups.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .join(counts, ["channel_group", "offset"], "left")

@@ -1,4 +1,4 @@
-"""Jobs that fit a model, save it as ``<out_dir>/model`` and report its quality in ``<out_dir>/metrics``.
+"""Jobs that fit a model. Each saves its ``model`` and reports its ``metrics`` in ``<out_dir>/<job name>``.
 
 Given the ``model_dir`` of an earlier run, a job scores with that model and does not train.
 """
@@ -16,7 +16,7 @@ from playledger.models import automation, cases, classifier, forecast, segments
 from playledger.plans.billing import terms_of
 from playledger.plans.channels import sessions_of
 from playledger.plans.star import with_duration
-from playledger.sources.catalog import PROFILES, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS, Sources
+from playledger.sources.catalog import PROFILES, SESSIONS, SUBSCRIPTIONS, Sources
 from playledger.sources.scratch import materialize, output_dir, save
 
 CUTOFF = date(2024, 10, 1)
@@ -33,9 +33,9 @@ def churn_model(
 ) -> DataFrame:
     """Predict which subscribing accounts will have no running subscription a quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
-    tables = (sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS], sources[SESSIONS])
+    tables = (sources[SUBSCRIPTIONS], terms_of(sources), sources.accounts(), sources[SESSIONS])
     both = cases.churn_cases(*tables, _with_quarter_before(cutoff))
-    return _predict(*_split_at(both, cutoff), "churned", out_dir, model_dir)
+    return _predict(*_split_at(both, cutoff), "churned", _folder(spark, out_dir, "churn_model"), model_dir)
 
 
 def conversion_model(
@@ -47,9 +47,9 @@ def conversion_model(
 ) -> DataFrame:
     """Predict which free players will start their first subscription in the quarter after the cutoff."""
     sources = Sources.at(spark, source_dir)
-    tables = (sessions_of(sources), sources[REGISTRATIONS], sources[SUBSCRIPTIONS])
+    tables = (sessions_of(sources), sources.accounts(), sources[SUBSCRIPTIONS])
     both = cases.conversion_cases(*tables, _with_quarter_before(cutoff))
-    return _predict(*_split_at(both, cutoff), "converted", out_dir, model_dir)
+    return _predict(*_split_at(both, cutoff), "converted", _folder(spark, out_dir, "conversion_model"), model_dir)
 
 
 def session_outcome_model(
@@ -61,7 +61,7 @@ def session_outcome_model(
 ) -> DataFrame:
     """Predict from duration, score and channel whether a game was finished, for games from the cutoff on."""
     sessions = cases.outcome_cases(with_duration(Sources.at(spark, source_dir)[SESSIONS]))
-    is_earlier = F.col("start_datetime") < instant(cutoff)
+    is_earlier, out_dir = F.col("start_datetime") < instant(cutoff), _folder(spark, out_dir, "session_outcome_model")
     return _predict(sessions.where(is_earlier), sessions.where(~is_earlier), "finished", out_dir, model_dir)
 
 
@@ -72,14 +72,15 @@ def player_segments(
     players = materialize(segments.player_features(sessions_of(Sources.at(spark, source_dir))))
     if model_dir:
         return segments.assign(players, spark.read.parquet(model_dir))
-    return segments.assign(players, save(segments.fit(players, count), f"{output_dir(spark, out_dir)}/model"))
+    out_dir = _folder(spark, out_dir, "player_segments")
+    return segments.assign(players, save(segments.fit(players, count), f"{out_dir}/model"))
 
 
 def forecast_daily_sessions(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 3, 1), days: int = 28
 ) -> DataFrame:
     """Forecast daily sessions per channel group from the cutoff on, beside what really happened."""
-    out_dir = output_dir(spark, out_dir)
+    out_dir = _folder(spark, out_dir, "forecast_daily_sessions")
     counts = materialize(forecast.daily_counts(sessions_of(Sources.at(spark, source_dir)), cutoff))
     predictions = forecast.predict(save(forecast.fit(counts), f"{out_dir}/model"), counts, cutoff, days)
     metrics = save(forecast.errors(predictions), f"{out_dir}/metrics")
@@ -104,9 +105,10 @@ def _split_at(both: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return both.where(~is_later).drop("cutoff"), both.where(is_later).drop("cutoff")
 
 
-def _predict(
-    earlier: DataFrame, later: DataFrame, outcome: str, out_dir: str | None, model_dir: str | None
-) -> DataFrame:
-    out_dir = output_dir(later.sparkSession, out_dir)
+def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    return f"{output_dir(spark, out_dir)}/{job}"
+
+
+def _predict(earlier: DataFrame, later: DataFrame, outcome: str, out_dir: str, model_dir: str | None) -> DataFrame:
     model = PipelineModel.load(model_dir) if model_dir else classifier.train(earlier, outcome, f"{out_dir}/model")
     return classifier.evaluate(model, later, outcome, out_dir)

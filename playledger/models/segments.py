@@ -1,5 +1,7 @@
 """Cluster players by how often, how long and where they play."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -11,6 +13,10 @@ from playledger.sources.scratch import materialize
 FEATURES = ("log_sessions", "log_duration", "mobile_share")
 MODEL_SCHEMA = "segment int, centre array<double>, mean array<double>, scale array<double>"
 
+_MAX_ITERATIONS = 100
+
+_log = logging.getLogger(__name__)
+
 
 def player_features(sessions: DataFrame) -> DataFrame:
     """The :data:`FEATURES` of each player, from their sessions that do not end before they start."""
@@ -35,8 +41,11 @@ def fit(players: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     points = distinct.select(array_to_vector(F.array(*_standardized(scaling))).alias("features"), "weight")
     centres = [row.features.toArray() for row in points.take(segments + 1)]
     if len(centres) > segments:  # Otherwise every distinct point is a centre.
-        kmeans = KMeans(k=segments, weightCol="weight", seed=seed, initSteps=segments, maxIter=100, tol=2e-3)
-        centres = kmeans.fit(points).clusterCenters()
+        kmeans = KMeans(k=segments, weightCol="weight", seed=seed, initSteps=segments, tol=2e-3)
+        fitted = kmeans.setMaxIter(_MAX_ITERATIONS).fit(points)
+        if fitted.summary.numIter >= _MAX_ITERATIONS:
+            _log.warning("The segments had not settled after %d iterations", _MAX_ITERATIONS)
+        centres = fitted.clusterCenters()
     ordered = sorted(centre.tolist() for centre in centres)
     rows = [(number, centre, scaling.mean, scaling.scale) for number, centre in enumerate(ordered)]
     return players.sparkSession.createDataFrame(rows, MODEL_SCHEMA).coalesce(1)

@@ -40,8 +40,9 @@ def test_classifiers_rank_later_cases_and_score_again_once_saved(spark, data_dir
     area = pairwise_area(scored, outcome)
     assert area >= least
     assert all(0 <= row.probability <= 1 for row in scored)
-    assert spark.read.parquet(str(tmp_path / "metrics")).first().area_under_roc == pytest.approx(area, abs=1e-3)
-    assert_same_rows(run(model_dir=str(tmp_path / "model")), scored)
+    metrics = spark.read.parquet(str(tmp_path / job.__name__ / "metrics"))
+    assert metrics.first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert_same_rows(run(model_dir=str(tmp_path / job.__name__ / "model")), scored)
 
 
 def test_features_are_the_same_when_the_future_is_erased(spark, awkward_dir):
@@ -99,7 +100,8 @@ def test_segments_are_compact_and_stable(spark, data_dir, tmp_path):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == players.segment).mean() >= 0.98
     assert distances[np.arange(len(points)), players.segment].sum() <= 0.55 * (points**2).sum()
-    assert_same_rows(jobs.player_segments(spark, str(data_dir / "sf0.01"), model_dir=str(tmp_path / "model")), found)
+    model_dir = str(tmp_path / "player_segments/model")
+    assert_same_rows(jobs.player_segments(spark, str(data_dir / "sf0.01"), model_dir=model_dir), found)
 
 
 @pytest.mark.parametrize("lengths, used", [([], 0), ([5, 5], 1), ([5] * 40 + [6, 7, 9000], 4)])
@@ -111,7 +113,8 @@ def test_segments_of_very_few_distinct_players(spark, tmp_path, lengths, used):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, tmp_path):
     predictions = jobs.forecast_daily_sessions(spark, str(data_dir / "sf0.01"), str(tmp_path)).toPandas()
-    total = spark.read.parquet(str(tmp_path / "metrics")).where(F.isnull("channel_group")).first()
+    metrics = spark.read.parquet(str(tmp_path / "forecast_daily_sessions/metrics"))
+    total = metrics.where(F.isnull("channel_group")).first()
     assert len(predictions) == 4 * 28
     assert total.forecast_error == pytest.approx((predictions.forecast - predictions.actual).abs().mean())
     assert total.forecast_error < total.last_week_error
@@ -131,6 +134,14 @@ def test_the_forecast_learns_weekends_and_ignores_an_outage_and_the_future(spark
     ]
 
 
+def test_play_of_long_ago_reaches_the_forecast_model(spark, tmp_path):
+    saturdays = [datetime(2025, 3, 1) - timedelta(weeks=back) for back in range(60, 70)]
+    source_dir = write_sources(tmp_path, user_play_session=[session(1, day) for day in saturdays * 10])
+    jobs.forecast_daily_sessions(spark, source_dir, str(tmp_path / "out"))
+    model = spark.read.parquet(str(tmp_path / "out/forecast_daily_sessions/model")).first()
+    assert model.weekday_shares == pytest.approx([101 / 107] + [1 / 107] * 6)
+
+
 def test_planted_scripts_outrank_people_and_a_shared_account(strained, tmp_path):
     rng, opening, games = random.Random(4), datetime(2024, 5, 1), []
     scripts = {101, 102, 103}
