@@ -1,4 +1,7 @@
-"""Jobs over the ``extract_record`` table. Those that load data write bad records to ``rejected_records``."""
+"""Jobs over the ``extract_record`` table.
+
+Those that load data write bad records to a folder of their own below ``<out_dir>/rejected_records``.
+"""
 
 from collections.abc import Iterable
 
@@ -11,7 +14,7 @@ from playledger.sources.scratch import output_dir, save
 
 def scan_csv_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read extracts of any layout as text, one row per record and column."""
-    good = _set_bad_aside(_parse(spark, source_dir), output_dir(spark, out_dir))
+    good = _set_bad_aside(_parse(spark, source_dir), out_dir, "all")
     return records.cells(good).drop("source_name")
 
 
@@ -33,18 +36,18 @@ def detect_temporal_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_session_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load session files with differing headers into one typed table."""
     out_dir = output_dir(spark, out_dir)
-    good = _set_bad_aside(_parse(spark, source_dir, [SESSIONS]), out_dir)
+    good = _set_bad_aside(_parse(spark, source_dir, [SESSIONS]), out_dir, "sessions")
     return save(tables.sessions(good), f"{out_dir}/extract_sessions")
 
 
 def dim_user_from_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the user dimension from extracts that may lack the id or some profile columns."""
-    return tables.users(_set_bad_aside(_parse(spark, source_dir, tables.USER_SOURCES), output_dir(spark, out_dir)))
+    return tables.users(_set_bad_aside(_parse(spark, source_dir, tables.USER_SOURCES), out_dir, "users"))
 
 
 def ingest_price_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load price lists with aliased headers and free-style currency text."""
-    good = _set_bad_aside(_parse(spark, source_dir, [PLANS]), output_dir(spark, out_dir))
+    good = _set_bad_aside(_parse(spark, source_dir, [PLANS]), out_dir, "prices")
     return tables.prices(good, Sources.at(spark, source_dir)[FREQUENCIES])
 
 
@@ -67,6 +70,6 @@ def _parse(spark: SparkSession, source_dir: str, specs: Iterable[SourceSpec] | N
     return records.parse_records(records.from_sources(delivered, specs) if specs else delivered)
 
 
-def _set_bad_aside(parsed: DataFrame, out_dir: str) -> DataFrame:
-    save(records.bad_records(parsed), f"{out_dir}/rejected_records")
+def _set_bad_aside(parsed: DataFrame, out_dir: str | None, subject: str) -> DataFrame:
+    save(records.bad_records(parsed), f"{output_dir(parsed.sparkSession, out_dir)}/rejected_records/{subject}")
     return records.good_records(parsed)

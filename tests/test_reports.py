@@ -112,9 +112,17 @@ def test_bad_records_are_set_aside_with_their_reason(spark, run, tmp_path):
     records = [(number, "file.csv", "user_profile", *pair) for number, pair in enumerate(lines)]
     cells = run(extracts.scan_csv_extracts, str(tmp_path / "out"), extract_record=records)
     assert cells == [(0, 1, "user_id", "007"), (0, 2, "note", None)]
-    assert rows(spark.read.parquet(str(tmp_path / "out/rejected_records")).select("record_id", "reason")) == [
+    assert rows(spark.read.parquet(str(tmp_path / "out/rejected_records/all")).select("record_id", "reason")) == [
         (1, "broken quoting in header"),
         (2, "two columns with one name"),
         (3, "broken quoting in record"),
         (4, "more fields than header"),
     ]
+
+
+def test_extract_jobs_that_share_a_folder_keep_their_own_rejects(spark, run, tmp_path):
+    # The overlong lines are made up for the test.
+    records = [(1, "games.csv", "user_play_session", "a", "1,2"), (2, "prices.csv", "plan_price", "a", "1,2")]
+    for job in (extracts.ingest_session_extracts, extracts.ingest_price_extracts):
+        run(job, str(tmp_path / "out"), extract_record=records)
+    assert rows(spark.read.parquet(f"{tmp_path}/out/rejected_records/*").select("record_id")) == [(1,), (2,)]
