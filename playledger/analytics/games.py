@@ -2,16 +2,16 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import bit, dated_plays, play_seconds
-from playledger.functions.timestamps import day_of, exact_seconds, hour_index, month_of
+from playledger.functions.timestamps import day_of, exact_seconds, month_of
 from playledger.operators.aggregates import named, sum_or_zero, top_per_group
 from playledger.operators.joins import join_lookup
 from playledger.operators.quantiles import exact_quantiles
 from playledger.operators.skew import hot_keys
-from playledger.operators.timeline import Timeline, max_before, next_value
+from playledger.operators.timeline import Timeline, max_before, next_value, sum_before
 from playledger.sources.catalog import FINISHED
 
 
@@ -66,8 +66,7 @@ def monthly_leaderboard(sessions: DataFrame, size: int = 10) -> DataFrame:
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """For each day on which a game starts, the most games running at any of that day's starts.
 
-    The running count is taken within each hour, in parallel. Only one row per hour then passes
-    through the single window that adds the games carried over from earlier hours.
+    The running count is taken in ranges of equally many instants, however these crowd in time.
     """
     start, end = F.col("start_datetime"), F.col("end_datetime")
     instants = (
@@ -75,26 +74,17 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
         .select(F.posexplode(F.array(end, start)).alias("is_start", "at"))
         .groupBy("at")
         .agg(F.sum("is_start").alias("started"), F.sum(F.col("is_start") * 2 - 1).alias("change"))
-        .withColumn("hour", hour_index("at"))
     )
-    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    started, running = F.col("started"), F.col("running")
-    peak_at_a_start = (
-        F.sum(started).alias("started"),
-        F.max(F.when(started > 0, running)).alias("peak"),
-        F.min_by("at", F.when(started > 0, F.struct(-running, "at"))).alias("peak_at"),
-    )
-    hours = (
-        instants.withColumn("running", F.sum("change").over(so_far))
-        .groupBy("hour")
-        .agg(F.sum("change").alias("change"), *peak_at_a_start)
-    )
-    carried_over = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    counted = Timeline.of(instants, [], ["at"], hot=F.lit(True)).measure(before=sum_before("change")).rows
+    running = F.col("before") + F.col("change")
     return (
-        hours.withColumns({"running": carried_over + F.col("peak"), "at": F.col("peak_at")})
-        .where(started > 0)
+        counted.where(F.col("started") > 0)
         .groupBy(day_of("at").alias("day"))
-        .agg(*peak_at_a_start)
+        .agg(
+            F.sum("started").alias("started"),
+            F.max(running).alias("peak"),
+            F.min_by("at", F.struct(-running, "at")).alias("peak_at"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from playledger.functions.periods import DEFAULT_YEAR, Year
 from playledger.operators.aggregates import union_labelled
 from playledger.plans.billing import terms_of
 from playledger.plans.channels import sessions_of
-from playledger.sources.catalog import CHANNELS, PAYMENTS, PROFILES, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS, Sources
+from playledger.sources.catalog import CHANNELS, PAYMENTS, PROFILES, SESSIONS, SUBSCRIPTIONS, Sources
 from playledger.sources.scratch import output_dir, save
 
 
@@ -84,7 +84,7 @@ def sessions_by_billing_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare play on each channel group by the kind of plan that the player held at the time."""
     sources = Sources.at(spark, source_dir)
     return subscriptions.sessions_by_billing_type(
-        sessions_of(sources), sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS]
+        sessions_of(sources), sources[SUBSCRIPTIONS], terms_of(sources), sources.accounts()
     )
 
 
@@ -137,20 +137,20 @@ def player_summary(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEA
     """Bring each player's play, accounts and revenue together in one row."""
     sources = Sources.at(spark, source_dir)
     return players.player_summary(
-        sessions_of(sources), sources[PROFILES], sources[REGISTRATIONS], _accrual_by_owner(sources, year), Year(year)
+        sessions_of(sources), sources[PROFILES], sources.accounts(), _accrual_by_owner(sources, year), Year(year)
     )
 
 
 def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many new players register and subscribe, and how fast."""
     sources = Sources.at(spark, source_dir)
-    return players.conversion_funnel(sessions_of(sources), sources[REGISTRATIONS], sources[SUBSCRIPTIONS])
+    return players.conversion_funnel(sessions_of(sources), sources.accounts(), sources[SUBSCRIPTIONS])
 
 
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group users who share an e-mail address or a payment card, to count real customers."""
     sources = Sources.at(spark, source_dir)
-    return players.linked_accounts(sources[PROFILES], sources[REGISTRATIONS], sources[SUBSCRIPTIONS], sources[PAYMENTS])
+    return players.linked_accounts(sources[PROFILES], sources.accounts(), sources[SUBSCRIPTIONS], sources[PAYMENTS])
 
 
 def approx_active_players(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,4 +196,4 @@ def sample_sessions_for_review(spark: SparkSession, source_dir: str, size: int =
 
 
 def _accrual_by_owner(sources: Sources, year: int) -> DataFrame:
-    return revenue.accrual_by_owner(sources[SUBSCRIPTIONS], terms_of(sources), sources[REGISTRATIONS], Year(year))
+    return revenue.accrual_by_owner(sources[SUBSCRIPTIONS], terms_of(sources), sources.accounts(), Year(year))

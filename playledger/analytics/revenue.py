@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.analytics.common import active_on, dated_plays, per_channel_group
 from playledger.functions.keywords import CHANNEL_GROUPS, ONE_TIME, UNKNOWN
 from playledger.functions.numbers import MONEY_TOTAL
-from playledger.functions.periods import Year, is_active
+from playledger.functions.periods import Year
 from playledger.functions.timestamps import FOREVER, day_of, instant, month_of
 from playledger.operators.aggregates import dedupe_by_key, grid, sum_or_zero, union_all
 from playledger.plans import billing
@@ -114,20 +114,17 @@ def revenue_by_channel(accruals: DataFrame, sessions: DataFrame, year: Year) ->
 def recurring_revenue_movements(subscriptions: DataFrame, terms: DataFrame, year: Year) -> DataFrame:
     """Explain each month's change in annual recurring revenue, registration by registration."""
     months = {"month": year.month_starts[:-1]}
-    month, before, after = F.col("month"), F.col("before"), F.col("after")
-
-    def price_on(day: Column) -> Column:
-        running = is_active(F.col("start_date"), F.col("end_date"), day.cast("timestamp_ntz"))
-        return F.when(running, F.col("yearly_price"))
-
+    before, after = F.col("before"), F.col("after")
+    on_month_starts = F.array(*(sum_or_zero(F.when(active_on(day), F.col("yearly_price"))) for day in year.month_starts))
+    steps = F.arrays_zip(
+        F.lit(months["month"]).alias("month"), F.slice("rates", 1, 12).alias("before"), F.slice("rates", 2, 12).alias("after")
+    )
     rates = (
         billing.with_terms(subscriptions, terms, "inner")
         .where(F.isnotnull("user_registration_id") & F.isnotnull("yearly_price"))
-        .withColumn("month", F.explode(F.lit(months["month"])))
-        .withColumns({"before": price_on(month), "after": price_on(F.add_months(month, 1))})
-        .dropna(how="all", subset=["before", "after"])
-        .groupBy("user_registration_id", "month")
-        .agg(sum_or_zero(before).alias("before"), sum_or_zero(after).alias("after"))
+        .groupBy("user_registration_id")
+        .agg(on_month_starts.alias("rates"))
+        .select(F.inline(steps))
     )
     stays = (before != 0) & (after != 0)
     amounts = {
