@@ -1,18 +1,14 @@
 """Declarative data-quality rules, evaluated together in one plan."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.periods import is_reversed
-from playledger.operators.aggregates import grid, union_all
-from playledger.operators.keys import missing_keys
+from playledger.operators.aggregates import grid, sum_or_zero, union_all
 
 PASS, FAIL = "PASS", "FAIL"
 REPORT_SCHEMA = "position int, check string, status string, detail string"
@@ -94,19 +90,24 @@ def failed_checks(report: DataFrame) -> DataFrame:
 def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row of ``position, check, status, detail`` per rule, numbered in the order given.
 
-    A rule that needs a column which its table lacks is skipped. All rules share two shuffles: one
-    of distinct keys for the foreign keys, and one of counts.
+    A rule that needs a column which its table lacks is skipped. Each table is read once, and all
+    rules share two shuffles: one of distinct keys for the foreign keys, and one of counts.
     """
     spark = next(iter(tables.values())).sparkSession
     rules = [rule for rule in rules if all(name in tables[table].columns for table, name in rule.inputs)]
     if not rules:
         return spark.createDataFrame([], REPORT_SCHEMA)
     numbered = dict(enumerate(rules, start=1))
-    violations = union_all(_violations(tables, numbered)).withColumn("violation", F.lit(True))
+    findings = (
+        union_all(_findings(tables, numbered))
+        .groupBy("position", "number", "text")
+        .agg(F.min("weight").alias("lightest"), F.sum("weight").alias("rows"))
+    )
+    is_key = F.isnotnull("number") | F.isnotnull("text")
     counted = (
-        union_all([grid(spark, {"position": numbered}), violations])
+        union_all([grid(spark, {"position": numbered}), findings])
         .groupBy("position")
-        .agg(F.count("violation").alias("violations"))
+        .agg(sum_or_zero(F.when(is_key, F.col("lightest")).otherwise(F.col("rows"))).alias("violations"))
     )
     position = F.col("position")
     measure = F.element_at(F.lit([rule.measure for rule in rules]), position)
@@ -118,17 +119,36 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
     )
 
 
-def _violations(tables: Mapping[str, DataFrame], rules: Mapping[int, Rule]) -> Iterator[DataFrame]:
-    """Tables with the position of the broken rule for each offending row or key."""
-    links, row_rules = {}, defaultdict(dict)
-    for position, rule in rules.items():
-        if isinstance(rule, ForeignKey):
-            links[position] = (tables[rule.child], tables[rule.parent], rule.column)
-        else:
-            row_rules[rule.table][position] = rule.violated()
-    if links:
-        yield missing_keys(links).select(F.col("link").alias("position"))
-    for table, tests in row_rules.items():
-        broken = F.array(*(F.when(violated, position) for position, violated in tests.items()))
-        offending = tables[table].where(reduce(or_, tests.values()))
-        yield offending.select(F.explode(broken).alias("position")).dropna()
+def _findings(tables: Mapping[str, DataFrame], rules: Mapping[int, Rule]) -> Iterator[DataFrame]:
+    """From one pass over each table, the ``position`` of a rule for each offending row and each key.
+
+    A key is in ``number`` or ``text``. Its ``weight`` is 1 in the child and 0 in the parent, so its least
+    weight tells whether it is missing. An offending row has no key and the weight 1.
+    """
+    for name, table in tables.items():
+        findings = []
+        for position, rule in rules.items():
+            if isinstance(rule, ForeignKey):
+                weights = [weight for weight, side in enumerate((rule.parent, rule.child)) if side == name]
+                findings += [_key_finding(tables, position, rule, weight) for weight in weights]
+            elif rule.table == name:
+                findings.append(_finding(rule.violated(), position, 1))
+        if findings:
+            yield table.select(F.inline(F.array(*findings))).where(F.isnotnull("position"))
+
+
+def _key_finding(tables: Mapping[str, DataFrame], position: int, rule: ForeignKey, weight: int) -> Column:
+    key = F.col(rule.column)
+    is_number = all((rule.column, "bigint") in tables[side].dtypes for side in (rule.child, rule.parent))
+    return _finding(key.isNotNull(), position, weight, **{"number" if is_number else "text": key})
+
+
+def _finding(
+    applies: Column, position: int, weight: int, number: Column | None = None, text: Column | None = None
+) -> Column:
+    return F.struct(
+        F.when(applies, position).alias("position"),
+        F.lit(number).cast("bigint").alias("number"),
+        F.lit(text).cast("string").alias("text"),
+        F.lit(weight).alias("weight"),
+    )

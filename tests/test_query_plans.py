@@ -3,11 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from playledger.analytics import games
 from playledger.analytics import jobs as analytics
 from playledger.extracts import jobs as extracts
+from playledger.functions.timestamps import instant
+from playledger.operators.checks import run_checks
 from playledger.plans import jobs as plans
+from playledger.plans import star
+from playledger.plans.rules import WAREHOUSE_RULES
 from playledger.quality import jobs as quality
+from playledger.sources.catalog import Sources
 
 
 def plan_of(table):
@@ -54,3 +61,21 @@ def test_leaderboards_are_cut_down_before_the_shuffle(spark, awkward_dir):
 def test_growing_tables_are_salted_instead_of_broadcast(strained, awkward_dir):
     plan = plan_of(quality.enrich_subscriptions(strained, awkward_dir))
     assert "Broadcast" not in plan and "SPARK_PARTITION_ID" in plan
+
+
+def test_the_checks_read_each_source_once_and_once_more_for_the_users(spark, awkward_dir):
+    report = run_checks(star.star_schema(Sources.delivered(spark, awkward_dir)), WAREHOUSE_RULES)
+    leaves = report._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if leaves.apply(n).nodeName().startswith("Scan parquet")]
+    files = [scan.relation().inputFiles()[0].rsplit("/", 1)[1] for scan in scans]
+    assert files.count("user_play_session.parquet") == 2
+    assert files.count("user_plan.parquet") == 1
+
+
+def test_the_games_of_one_hour_are_counted_in_several_tasks(strained):
+    start, end = (instant("2024-05-01 12:00:00") + F.make_dt_interval(secs=F.col("id") + later) for later in (0, 100))
+    sessions = strained.range(3000).select(start.alias("start_datetime"), end.alias("end_datetime"))
+    peaks = games.peak_concurrent_sessions(sessions)
+    assert [(row.started, row.peak, str(row.peak_at)) for row in peaks.collect()] == [(3000, 100, "2024-05-01 12:01:39")]
+    pieces = spark.read.parquet(*peaks.inputFiles()).groupBy("_piece").count().collect()
+    assert len(pieces) >= 4 and max(piece["count"] for piece in pieces) < 1000
