@@ -159,16 +159,6 @@ def month_index(time: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def hour_index(time: Column | str) -> Column:
-    """Numbers the clock hours consecutively."""
-    return F.unix_date(day_of(time)) * 24 + F.hour(time)
-
-
 def microsecond_index(time: Column) -> Column:
     """Numbers all instants consecutively, from 0 at :data:`ALWAYS`."""
     return (exact_seconds(instant(ALWAYS), time) * 1_000_000).cast("bigint")
-
-
-def at_microsecond(index: int) -> Column:
-    """The instant with this :func:`microsecond_index`."""
-    return instant(ALWAYS) + interval(timedelta(microseconds=index))

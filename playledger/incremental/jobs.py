@@ -47,8 +47,9 @@ def backfill_late_sessions(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Store the daily summary as it stood at the cutoff, add the later arrivals and show what moved."""
-    sessions = sessions_of(Sources.at(spark, source_dir))
-    summary = DailySummary(spark, output_dir(spark, out_dir))
-    first = summary.refresh(received_between(sessions, None, cutoff))
+    sessions, out_dir = sessions_of(Sources.at(spark, source_dir)), output_dir(spark, out_dir)
+    at_cutoff, summary = DailySummary(spark, out_dir, "daily_summary_at_cutoff"), DailySummary(spark, out_dir)
+    first = at_cutoff.refresh(received_between(sessions, None, cutoff))
+    summary.start_from(at_cutoff)
     previous = first.select("day", "channel_group", F.col("session_count").alias("previous_count"))
     return summary.refresh(sessions).join(previous, ["day", "channel_group"], "left")

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import at_microsecond, day_of, microsecond_index
+from playledger.functions.timestamps import day_of
 from playledger.operators.aggregates import greatest_by_key
 from playledger.plans.star import with_duration
 from playledger.sources.catalog import RECEIVED_AT, SESSIONS
-from playledger.sources.scratch import materialize
-from playledger.sources.stored_table import Batch, Layout, StoredTable
+from playledger.sources.scratch import materialize, scratch_scope
+from playledger.sources.stored_table import Layout, StoredTable
 
 # Of several reports of one session, the one that is greatest in these columns counts.
 REPORT_ORDER = (RECEIVED_AT, "end_datetime", "total_score", "status_code", "channel_code", "start_datetime", "user_id")
 
-_ARRIVALS = "arrivals"
-
 
 class SessionFact:
     """The latest report of every session, and apart from them the reports that have no id."""
@@ -22,21 +20,22 @@ class SessionFact:
     def __init__(self, spark: SparkSession, folder: str):
         layout = Layout.of(spark, folder)
         report = f"{SESSIONS.schema}, duration_seconds double, {RECEIVED_AT} timestamp_ntz"
-        self.sessions = StoredTable(spark, f"{folder}/sessions", report, layout.by_id(SESSIONS.key))
+        self.sessions = StoredTable(spark, f"{folder}/latest_reports", report, layout.by_id(SESSIONS.key))
         self.unidentified = StoredTable(
             spark, f"{folder}/unidentified", f"{report}, copies bigint", layout.by_day(RECEIVED_AT)
         )
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new sessions and update known ones. Merging the same reports again changes nothing."""
-        reports = with_duration(reports)
         has_id = F.isnotnull(SESSIONS.key)
-        self.sessions.merge(reports.where(has_id), [SESSIONS.key], latest_reports)
-        self.unidentified.merge(
-            reports.where(~has_id).groupBy(*reports.columns).agg(F.count("*").alias("copies")),
-            reports.columns,
-            lambda rows: rows.groupBy(*reports.columns).agg(F.max("copies").alias("copies")),
-        )
+        with scratch_scope():
+            reports = materialize(with_duration(reports))  # Parsed once for the several reads below.
+            self.sessions.merge(reports.where(has_id), [SESSIONS.key], latest_reports)
+            self.unidentified.merge(
+                reports.where(~has_id).groupBy(*reports.columns).agg(F.count("*").alias("copies")),
+                reports.columns,
+                lambda rows: rows.groupBy(*reports.columns).agg(F.max("copies").alias("copies")),
+            )
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -47,49 +46,34 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 class DailySummary:
     """Sessions and distinct players per day and channel group.
 
-    Distinct counts cannot be added up, so each player's daily count is stored as well. A refresh
-    reads those, not the earlier sessions, and only for the days that it touches.
+    Each row carries a checksum of the sessions behind it. A refresh compares the checksums, which add up
+    on the map side, and counts distinct players only for the days that differ. So it notices every new,
+    changed or withdrawn session, whatever its arrival time says.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        partition = Layout.of(spark, folder).by_day("day")
-        counts = "day date, channel_group string, session_count bigint"
-        self._player_days = StoredTable(spark, f"{folder}/player_days", f"{counts}, user_id bigint", partition)
-        self._summary = StoredTable(spark, f"{folder}/summary", f"{counts}, players bigint", partition)
+    def __init__(self, spark: SparkSession, folder: str, name: str = "daily_summary"):
+        schema = "day date, channel_group string, session_count bigint, players bigint, checksum decimal(38,0)"
+        self._table = StoredTable(spark, f"{folder}/{name}", schema, Layout.of(spark, folder).by_day("day"))
 
     def read(self) -> DataFrame:
         """The summary as it stands now."""
-        return self._summary.read()
+        return self._table.read().drop("checksum")
+
+    def start_from(self, other: "DailySummary") -> None:
+        """Take over the rows of another summary, unless this one has rows already."""
+        if not self._table.partitions():
+            self._table.exchange(self._table.read(), other._table.read())
 
     def refresh(self, sessions: DataFrame) -> DataFrame:
-        """Add those of the sessions that arrived after the last refresh, and restate their days.
-
-        Returns the summary as of the last arrival among them. Sessions must be handed over in order
-        of arrival, but any of them may be handed over again.
-        """
-        arrival = F.col(RECEIVED_AT)
-        batch = Batch(_ARRIVALS, sessions.agg(F.zeroifnull(microsecond_index(F.max(arrival)))).first()[0])
-        if not self._summary.includes(batch):
-            # The two marks differ only if the last refresh stopped between its two commits.
-            summarized, stored = (table.last_number(_ARRIVALS) for table in (self._summary, self._player_days))
-            added = materialize(
-                sessions.where(F.isnotnull("start_datetime") & (arrival > at_microsecond(summarized)))
-                .withColumns({"day": day_of("start_datetime"), "is_new": arrival > at_microsecond(stored)})
-                .groupBy("day", "channel_group", "user_id", "is_new")
-                .agg(F.count("play_session_id").alias("session_count"))
-            )
-            self._player_days.append(added.where("is_new"), batch)
-            self._restate(added.select("day"), batch)
-        return self._summary.read_after(batch)
-
-    def _restate(self, days: DataFrame, batch: Batch) -> None:
-        partitions = self._summary.partitions_of(days)
-        days = F.broadcast(days.distinct())  # Readable times span under 214,000 days.
-        restated = (
-            self._player_days.read(partitions)
-            .join(days, "day", "left_semi")
-            .groupBy("day", "channel_group")
-            .agg(F.sum("session_count").alias("session_count"), F.count_distinct("user_id").alias("players"))
-        )
-        kept = self._summary.read(partitions).join(days, "day", "left_anti")
-        self._summary.replace(partitions, kept.unionByName(restated), batch)
+        """Make the summary equal to that of these sessions, restating only the days on which it is not."""
+        cell = ["day", "channel_group"]
+        dated = sessions.where(F.isnotnull("start_datetime")).withColumn("day", day_of("start_datetime"))
+        checksum = F.sum(F.xxhash64(F.isnull(SESSIONS.key), "user_id").cast("decimal(28,0)")).alias("checksum")
+        compared = dated.groupBy(*cell).agg(checksum.alias("current")).join(self._table.read(), cell, "full")
+        # Readable times span under 214,000 days, so these can be broadcast.
+        days = materialize(compared.where(~F.equal_null("current", "checksum")).select("day").distinct())
+        if partitions := self._table.partitions_of(days):
+            counts = F.count(SESSIONS.key).alias("session_count"), F.count_distinct("user_id").alias("players")
+            restated = dated.join(F.broadcast(days), "day", "left_semi").groupBy(*cell).agg(*counts, checksum)
+            self._table.exchange(self._table.read(partitions).join(F.broadcast(days), "day", "left_semi"), restated)
+        return self.read()

@@ -25,14 +25,9 @@ def union_keys(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return stack_keys(tables, key).distinct()
 
 
-def except_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that are not ``known``; nulls equal each other."""
-    return _without_parent(_tag_sides(rows, known, rows.columns)).select(*rows.columns)
-
-
 def except_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct non-null keys of ``child`` that ``parent`` lacks."""
-    return except_rows(stack_keys([child], key), parent)
+    return _without_parent(_tag_sides(stack_keys([child], key), parent, [key])).select(key)
 
 
 def missing_keys(links: Mapping[str | int, tuple[DataFrame, DataFrame, str]]) -> DataFrame:

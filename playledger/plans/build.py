@@ -5,6 +5,7 @@ stopped at any point is repaired by running it again.
 """
 
 from collections.abc import Iterable, Mapping
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from playledger.operators.aggregates import grid, sort_by_measure_desc, union_al
 from playledger.operators.checks import run_checks
 from playledger.plans import billing, channels, star
 from playledger.plans.rules import WAREHOUSE_RULES
-from playledger.sources.catalog import Sources
+from playledger.sources.catalog import PROFILES, Sources
 from playledger.sources.warehouse import CSV, FORMATS, Warehouse
 
 QUALITY_REPORT = "dq_results"
@@ -41,11 +42,27 @@ def build(sources: Sources, warehouse: Warehouse, year: Year) -> DataFrame:
 
 
 def publish_all(sources: Sources, warehouse: Warehouse) -> Tables:
-    """Publish dimensions, then facts, then reports. Failed quality checks do not stop it."""
+    """Publish all tables and reports. Failed quality checks do not stop it.
+
+    Each source is parsed once: the users and the reports are computed from the stored tables.
+    """
     sources.open_all()  # A missing source must fail the job before anything is replaced.
-    dimensions = publish_tables(sources, warehouse, star.DIMENSIONS)
-    facts = publish_tables(sources, warehouse, star.FACTS)
-    return dimensions | facts | publish_reports(dimensions | facts, warehouse)
+    tables = publish_tables(sources, warehouse, [name for name in star.TABLES if name != "dim_user"])
+
+    def users_and_checks() -> Tables:
+        users = star.dim_user(sources[PROFILES], tables["dim_user_registration"], tables["fact_play_session"])
+        stored = {"dim_user": warehouse.publish("dim_user", users, sort_key=star.SORT_KEYS["dim_user"])}
+        return stored | {QUALITY_REPORT: publish_quality_report(tables | stored, warehouse).drop("position")}
+
+    def insights() -> Tables:
+        computed = {
+            CHANNEL_INSIGHT: channels.sessions_by_channel(tables["fact_play_session"], tables["dim_channel"]),
+            ADOPTION_INSIGHT: billing.plan_adoption(tables["fact_user_plan"], _terms(tables)),
+        }
+        return {name: publish_insight(name, insight, warehouse) for name, insight in computed.items()}
+
+    published = concurrently(warehouse.spark, call, (users_and_checks, insights))
+    return tables | published[users_and_checks] | published[insights]
 
 
 def publish_tables(sources: Sources, warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -57,21 +74,6 @@ def publish_tables(sources: Sources, warehouse: Warehouse, names: Iterable[str])
     return concurrently(warehouse.spark, publish, names)
 
 
-def publish_reports(tables: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the quality report and both insights. Given stored tables, this parses no text again."""
-    insights = {
-        CHANNEL_INSIGHT: channels.sessions_by_channel(tables["fact_play_session"], tables["dim_channel"]),
-        ADOPTION_INSIGHT: billing.plan_adoption(tables["fact_user_plan"], _terms(tables)),
-    }
-
-    def publish(name: str) -> DataFrame:
-        if name in insights:
-            return publish_insight(name, insights[name], warehouse)
-        return publish_quality_report(tables, warehouse).drop("position")
-
-    return concurrently(warehouse.spark, publish, (QUALITY_REPORT, *insights))
-
-
 def publish_quality_report(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Run the checks, publish the results in rule order, and return them with their positions."""
     checks = run_checks(tables, WAREHOUSE_RULES)

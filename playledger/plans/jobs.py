@@ -1,5 +1,7 @@
 """Jobs that build, publish and audit the warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,21 @@ from playledger.functions.periods import DEFAULT_YEAR, Year
 from playledger.operators.aggregates import count_by_group, union_labelled
 from playledger.plans import billing, build, channels, star
 from playledger.plans.audit import audit
-from playledger.sources.catalog import CHANNELS, REGISTRATIONS, SESSIONS, STATUSES, SUBSCRIPTIONS, Sources
+from playledger.sources.catalog import CHANNELS, SESSIONS, STATUSES, SUBSCRIPTIONS, Sources
 from playledger.sources.scratch import output_dir
 from playledger.sources.warehouse import FORMATS, Warehouse
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Turn the nine extracts into a star schema, a quality report, two insights and a revenue figure."""
-    return build.build(Sources.delivered(spark, source_dir), Warehouse(spark, warehouse_dir), Year(year))
+def build_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, year: int = DEFAULT_YEAR, short_times: Sequence[str] = ()
+) -> DataFrame:
+    """Turn the nine extracts into a star schema, a quality report, two insights and a revenue figure.
+
+    The CSV copies of the tables named in ``short_times`` have bare dates, and no more digits than they need.
+    """
+    if unknown := set(short_times) - set(star.TABLES):
+        raise ValueError(f"The warehouse has no tables {sorted(unknown)}")
+    return build.build(Sources.delivered(spark, source_dir), Warehouse(spark, warehouse_dir, short_times), Year(year))
 
 
 def audit_warehouse(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +48,7 @@ def release_warehouse(
 
 def dq_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the 23 null, parent-key and date-order checks and publish the report."""
-    tables = star.star_schema(Sources.at(spark, source_dir).open_all())
+    tables = star.star_schema(Sources.delivered(spark, source_dir).open_all())
     return build.publish_quality_report(tables, _warehouse(spark, out_dir))
 
 
@@ -80,7 +89,7 @@ def plan_billing_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten sessions for reporting, with descriptions in place of codes."""
     sources = Sources.at(spark, source_dir)
-    return channels.describe_sessions(sources[SESSIONS], sources[CHANNELS], sources[STATUSES], sources[REGISTRATIONS])
+    return channels.describe_sessions(sources[SESSIONS], sources[CHANNELS], sources[STATUSES], sources.accounts())
 
 
 def dim_user(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

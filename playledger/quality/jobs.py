@@ -28,7 +28,7 @@ _SUBSCRIPTION_PARENTS = (PLANS, REGISTRATIONS, PAYMENTS)
 
 def load_source_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load and type all nine sources, and count the rows, nulls and distinct values of each column."""
-    sources = Sources.at(spark, source_dir).open_all()
+    sources = Sources.delivered(spark, source_dir).open_all()
     return profiling.profile_columns({spec.name: sources[spec].drop(RECEIVED_AT) for spec in SOURCE_SPECS})
 
 

@@ -1,4 +1,6 @@
-"""A Spark session for running the jobs from the command line."""
+"""Spark sessions: one for running the jobs from the command line, and copies with other settings."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +20,11 @@ def build_session(name: str = "playledger", master: str | None = None, settings:
     """
     builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that a job never changes its caller's."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

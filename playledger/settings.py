@@ -1,12 +1,17 @@
-"""The Spark settings that tune the jobs to the size of the data. None of them affects a result."""
+"""The Spark settings that fit the jobs to the data. All but the first only choose between plans."""
 
 from pyspark.sql import SparkSession
 
+SINGLE_LINE_SOURCES = "spark.playledger.singleLineSources"
 HOT_KEY_ROWS = "spark.playledger.hotKeyRows"
 LOOKUP_BYTES = "spark.playledger.lookupBytes"
 PARTITION_DAYS = "spark.playledger.partitionDays"
 PARTITION_IDS = "spark.playledger.partitionIds"
-MAX_ID_PARTITIONS = "spark.playledger.maxIdPartitions"
+
+
+def is_multi_line(spark: SparkSession, source: str) -> bool:
+    """Whether a source's CSV values may hold line breaks. They may, unless the source is listed as single-line."""
+    return source not in spark.conf.get(SINGLE_LINE_SOURCES, "").replace(",", " ").split()
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -25,13 +30,8 @@ def partition_days(spark: SparkSession) -> int:
 
 
 def partition_ids(spark: SparkSession) -> int:
-    """Consecutive ids per partition of a new stored table."""
-    return _setting(spark, PARTITION_IDS, 1 << 22)
-
-
-def max_id_partitions(spark: SparkSession) -> int:
-    """The number of partitions after which the id ranges of a new stored table wrap around."""
-    return _setting(spark, MAX_ID_PARTITIONS, 4 * spark.sparkContext.defaultParallelism)
+    """Consecutive ids per partition of a new stored table. A larger cluster is taken to have more ids."""
+    return _setting(spark, PARTITION_IDS, 4096 * spark.sparkContext.defaultParallelism)
 
 
 def _setting(spark: SparkSession, key: str, default: int) -> int:

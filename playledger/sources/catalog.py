@@ -3,10 +3,12 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger import settings
 from playledger.concurrency import concurrently
 from playledger.functions.kinds import Kind
 from playledger.functions.timestamps import instant
@@ -136,7 +138,7 @@ def read_table(spark: SparkSession, folder: str, *names: str) -> DataFrame:
         if Location(spark, f"{folder}/{name}.parquet").exists():
             return spark.read.parquet(f"{folder}/{name}.parquet")
         if Location(spark, f"{folder}/{name}.csv").exists():
-            return read_csv(spark, f"{folder}/{name}.csv")
+            return read_csv(spark, f"{folder}/{name}.csv", multi_line=settings.is_multi_line(spark, names[0]))
     raise FileNotFoundError(f"Source {names[0]} is missing from {folder}")
 
 
@@ -146,34 +148,28 @@ class Sources:
     A table is opened when it is first asked for, so a job needs only the sources that it uses.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[SourceSpec], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[SourceSpec], DataFrame], warehouse: Warehouse | None = None
+    ):
         self._spark = spark
         self._open_table = open_table
+        self._warehouse = warehouse
         self._typed: dict[SourceSpec, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Sources":
         """The sources that lie in one folder as Parquet or headed CSV.
 
-        Given a published warehouse instead, its tables stand in for them. They are typed already,
-        which saves reports the parsing, but they have no arrival times.
+        Given a published warehouse instead, those of its tables that give the same answers stand in for
+        them, which saves reports the parsing. A job that needs more is refused: profiles, which are mixed
+        with stubs there, repeated registrations, raw text or arrival times.
         """
-        warehouse = Warehouse(spark, folder)
-
-        def open_table(spec: SourceSpec) -> DataFrame:
-            try:
-                return read_table(spark, folder, spec.name, *spec.other_names)
-            except FileNotFoundError:
-                if not warehouse.has(spec.published_as):
-                    raise
-                return warehouse.read(spec.published_as)
-
-        return cls(spark, open_table)
+        return cls(spark, partial(_read_source, spark, folder), Warehouse(spark, folder))
 
     @classmethod
     def delivered(cls, spark: SparkSession, folder: str) -> "Sources":
         """Like :meth:`at`, but without stand-ins, so that a build never reads the tables it replaces."""
-        return cls(spark, lambda spec: read_table(spark, folder, spec.name, *spec.other_names))
+        return cls(spark, partial(_read_source, spark, folder))
 
     def open_all(self) -> "Sources":
         """Open all nine tables now, side by side. Raises if one is missing."""
@@ -185,9 +181,25 @@ class Sources:
         return spec.rename(self._open_table(spec))
 
     def __getitem__(self, spec: SourceSpec) -> DataFrame:
-        if spec not in self._typed:
-            self._typed[spec] = spec.conform(self._open_table(spec))
-        return self._typed[spec]
+        return self._typed_or_published(spec, may_stand_in=spec not in (PROFILES, REGISTRATIONS))
+
+    def accounts(self) -> DataFrame:
+        """The registrations, for a job to which repeated rows make no difference."""
+        return self._typed_or_published(REGISTRATIONS, may_stand_in=True)
+
+    def _typed_or_published(self, spec: SourceSpec, may_stand_in: bool) -> DataFrame:
+        try:
+            if spec not in self._typed:
+                self._typed[spec] = spec.conform(self._open_table(spec))
+            return self._typed[spec]
+        except FileNotFoundError:
+            if not (may_stand_in and self._warehouse and self._warehouse.has(spec.published_as)):
+                raise
+            return spec.rename(self._warehouse.read(spec.published_as))
+
+
+def _read_source(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
+    return read_table(spark, folder, spec.name, *spec.other_names)
 
 
 def received_between(table: DataFrame, since: date | None, until: date | None) -> DataFrame:

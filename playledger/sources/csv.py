@@ -1,17 +1,25 @@
 """Headed UTF-8 CSV with doubled quotes, in which values may hold commas, quotes and line breaks."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
+from playledger.functions.kinds import Kind
 from playledger.functions.text import column
-from playledger.sources import large_csv
+from playledger.operators.columns import normalize_headers, type_columns
+from playledger.operators.skew import shuffle_partitions, source_bytes
+from playledger.session import copy_session
+from playledger.sources.files import Location
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 # Without enforceSchema, a file whose header differs from the others fails instead of being misread.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_CHECKED = {**_DIALECT, "enforceSchema": False}
 # A reader takes one task per file, so files are kept short.
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -20,35 +28,126 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
-# A file above this size is too much for one task.
-SPLIT_BYTES = 256 << 20
-_CUT_FACTOR = 8
+_MISSHAPEN = "_misshapen_record"
+
+# The lengths of a time written to the day, the second, the millisecond and the microsecond.
+_DAY, _SECOND, _MILLISECOND, _MICROSECOND = 10, 19, 23, 26
 
 # The types that can be inferred, narrowest first, each with the bit that stands for it.
 _INTEGER, _REAL, _TIME = 1, 2, 4
 _TYPES = {"bigint": _INTEGER, "double": _REAL, "timestamp_ntz": _TIME}
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """Read a file, or a folder of files with equal headers. Without a schema all columns are text.
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a delivered file, or a folder of files with equal headers, as text.
 
-    A small file is read by one task. Large ones are split if their values hold no line breaks.
-    Otherwise they are first cut into smaller files, once they are large enough to repay the copy.
+    A record ends at LF or CRLF, also where one file has both. So a carriage return at the very end of
+    a record is never part of a value, even inside quotes.
+
+    Spark can split a file among tasks only without ``multi_line``, which promises that no value holds a
+    line break and no line only spaces. Otherwise the records of large files are dealt out as text, so
+    that typing them and all later work is still shared.
+    """
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"There is no CSV file or folder at {path}")
+    if not multi_line:
+        return spark.read.csv(path, **_CHECKED)
+    records = spark.read.csv(path, multiLine=True, lineSep="\n", **_DIALECT)
+    names = [name.removesuffix("\r") for name in records.columns]
+    if any("\r" in name.replace("\r\n", "") for name in names):
+        raise ValueError(f"The lines of {path} end in a bare carriage return")
+    if len(records.inputFiles()) > 1:
+        _check_headers(spark, path, names)
+    return _without_carriage_returns(_deal_out(records.toDF(*names), path)) if names else records
+
+
+def read_csv_stream(reader: DataStreamReader, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Like :func:`read_csv` for arriving files, whose headers must have these names.
+
+    A file whose header ends in CRLF and that has a record ending in LF stops the stream, and is named.
     """
-    options = dict(READ_OPTIONS)
-    if large_csv.has_file_above(spark, path, split_bytes):
-        if not large_csv.has_quoted_line_break(spark, path):
-            options["multiLine"] = False
-        elif large_csv.has_file_above(spark, path, split_bytes * _CUT_FACTOR):
-            path, options["recursiveFileLookup"] = large_csv.cut_between_records(spark, path), True
-    return spark.read.csv(path, schema=schema, **options)
+    if not multi_line:
+        return reader.csv(path, _text_schema(names), **_CHECKED)
+    schema = _text_schema([*names, _MISSHAPEN])
+    records = reader.csv(path, schema, multiLine=True, columnNameOfCorruptRecord=_MISSHAPEN, **_CHECKED)
+    # The parser takes the header's line end for the only one, and runs records that end otherwise together.
+    run_together = F.isnotnull(_MISSHAPEN) & F.concat_ws("", *names).contains("\n") | column(names[-1]).endswith("\n")
+    failure = F.raise_error(F.concat(F.lit("Mixed line ends in "), F.col("_metadata.file_path")))
+    sound = records.where(F.when(run_together, failure).otherwise(True)).select(*names)
+    return _without_carriage_returns(sound.repartition(shuffle_partitions(sound)))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read back exactly what :func:`write_csv` wrote. Without a schema all columns are text."""
+    return spark.read.csv(path, schema, multiLine=True, **_CHECKED)
+
 
+def load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read any headed CSV with normalized names. Columns named like times are parsed; the others stay text."""
+    text = normalize_headers(read_csv(spark, path))
+    return type_columns(text, {name: Kind.TEXT for name in text.columns if Kind.of(name) is not Kind.TIME})
 
-def write_csv(table: DataFrame, path: str, time_format: str = TIME_FORMAT) -> None:
+
+def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of headed files in place of its previous version. Nulls are empty fields."""
-    table.write.options(timestampNTZFormat=time_format, **WRITE_OPTIONS).csv(path, mode="overwrite")
+    table.write.options(timestampNTZFormat=TIME_FORMAT, **WRITE_OPTIONS).csv(path, mode="overwrite")
+
+
+def time_columns(table: DataFrame) -> list[str]:
+    return [name for name, data_type in table.dtypes if data_type == Kind.TIME.data_type]
+
+
+def shorten_times(table: DataFrame) -> DataFrame:
+    """Turn each time column into text of the shortest form that holds all its values exactly. Takes one scan.
+
+    The forms are the bare date, whole seconds, milliseconds and microseconds.
+    """
+    texts = {name: column(name).cast("string") for name in time_columns(table)}
+    if not texts:
+        return table
+
+    def needed(text: Column) -> Column:
+        fitting = (F.when(F.length(text) <= width, width) for width in (_SECOND, _MILLISECOND, _MICROSECOND))
+        return F.coalesce(F.when(text.endswith(" 00:00:00"), _DAY), *fitting)
+
+    def cut(text: Column, width: int) -> Column:
+        return F.rpad(F.when(F.length(text) == _SECOND, F.concat(text, F.lit("."))).otherwise(text), width, "0")
+
+    widths = table.agg(*(F.max(needed(text)) for text in texts.values())).first()
+    return table.withColumns({name: cut(texts[name], width or _DAY) for name, width in zip(texts, widths)})
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _check_headers(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Let one task per file read its first record. A file with another header fails, and is named."""
+    one_file_per_task = copy_session(spark, {"spark.sql.files.openCostInBytes": str(1 << 40)})
+    read_written_csv(one_file_per_task, path, _text_schema(names)).limit(1).count()
+
+
+def _without_carriage_returns(records: DataFrame) -> DataFrame:
+    """Records that were cut at LF keep the CR of a CRLF in their last field, and blank lines as their only one."""
+    names = records.columns
+    present = [F.when(column(name).isNotNull(), place) for place, name in enumerate(names)]
+    marked = records.withColumn("_last_field", F.coalesce(*reversed(present)))
+
+    def stripped(place: int, text: Column) -> Column:
+        shorter = F.nullif(text.substr(F.lit(1), F.length(text) - 1), F.lit(""))
+        return F.when((F.col("_last_field") == place) & text.endswith("\r"), shorter).otherwise(text)
+
+    is_blank = F.col("_last_field").eqNullSafe(0) & column(names[0]).eqNullSafe("\r")
+    return marked.where(~is_blank).select(*(stripped(n, column(name)).alias(name) for n, name in enumerate(names)))
+
+
+def _deal_out(records: DataFrame, path: str) -> DataFrame:
+    """Repartition the records if any one file is more than a task should get."""
+    spark, size = records.sparkSession, source_bytes(records)
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if size <= per_task or spark.read.load(path, "binaryFile").where(F.col("length") > per_task).isEmpty():
+        return records
+    return records.repartition(math.ceil(size / per_task))
 
 
 def infer_types(text: DataFrame) -> DataFrame:

@@ -40,19 +40,26 @@ class Location:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Replace the content of a small file. A writer that stops may leave it cut short."""
+        self._write(text.encode())
+
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 
     def create(self, content: bytes) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        draft._write(content)
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(self.uri)
+
+    def _write(self, content: bytes) -> None:
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
 
 
 class TemporaryFolder(Location):

@@ -1,223 +1,143 @@
 """A partitioned Parquet table that batches can be merged into safely.
 
-Overwriting partitions in place loses data if the job stops halfway. Here every change writes its
-partitions to a new folder and then creates one small commit file that lists the folders now in use::
-
-    <path>/data/<random name>/part=<n>/...
-    <path>/commits/<version>.json
-
-Readers follow the latest commit, so a stopped change is invisible and can simply be run again. A
-commit also records which batches it includes, so a replayed batch is skipped. One job at a time may
-write to a table.
+Overwriting partitions in place loses data if the job stops halfway. So each partition has two folders,
+``<path>/data/part=<n>/slot=<0 or 1>``. A change overwrites the idle one and then writes a small commit
+file that names the folders in use. A stopped change is invisible and can simply be run again, and no
+partition is ever stored more than twice. One job at a time may write to a table.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger import settings
-from playledger.functions.timestamps import day_range, interval
-from playledger.operators.keys import except_rows
-from playledger.operators.skew import fits_broadcast
+from playledger.functions.timestamps import day_range
+from playledger.operators.joins import join_skewed
 from playledger.sources.files import Location
+from playledger.sources.scratch import materialize, scratch_scope
 
-_PARTITION = "part"
-_FEW_PARTITIONS = 16
-_MAX_FOLDERS = 64
-
-
-class Batch(NamedTuple):
-    """Identifies a change. The numbers of one writer must ascend."""
-
-    writer: str
-    number: int = 0
+_FINE_ID_RANGES = 1 << 16
+_COARSE_ID_BITS = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the stored tables of one job are partitioned."""
+    """How the stored tables in one folder are partitioned."""
 
     days: int
     ids: int
-    id_partitions: int
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Layout":
-        """The layout noted in a job's folder. A new folder gets the session's settings, for good."""
+        """The layout noted in a folder. A new folder gets the session's settings, for good."""
         note = Location(spark, f"{folder}/layout.json")
         if not note.exists():
-            layout = cls(
-                settings.partition_days(spark), settings.partition_ids(spark), settings.max_id_partitions(spark)
-            )
-            note.create_text(json.dumps(asdict(layout)))
+            note.create_text(json.dumps(asdict(cls(settings.partition_days(spark), settings.partition_ids(spark)))))
         return cls(**json.loads(note.read_text()))
 
     def by_id(self, key: str) -> Column:
-        """Partition by ranges of an id, wrapping around.
+        """Partition by ranges of an id, so that ids handed out in sequence touch few partitions per batch.
 
-        Ids that are handed out in sequence land in few partitions per batch, so a merge leaves most
-        of the table alone. Scattered ids still give a bounded number of partitions.
+        Negative and very large ids share 256 wide ranges, which bounds the number of partitions.
         """
-        return F.pmod(F.floor(F.col(key) / self.ids), F.lit(self.id_partitions))
+        coarse = F.bitwise_not(F.shiftrightunsigned(key, 64 - _COARSE_ID_BITS))
+        return F.when(F.col(key).between(0, self.ids * _FINE_ID_RANGES), F.floor(F.col(key) / self.ids)).otherwise(coarse)
 
     def by_day(self, time: Column | str) -> Column:
         """Partition by ranges of calendar days."""
         return day_range(time, self.days)
 
-    def days_near(self, rows: DataFrame, time: Column, reach: timedelta) -> list[int]:
-        """The :meth:`by_day` partitions that hold any instant within ``reach`` of the time of a row."""
-        margin = interval(reach)
-        bounds = rows.select(self.by_day(time - margin), self.by_day(time + margin)).distinct().collect()
-        return sorted({part for first, last in bounds for part in range(first, last + 1)})
-
 
-@dataclass(frozen=True)
+@dataclass
 class _Commit:
-    version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+    number: int = 0
+    last_batch: int = -1
+    slots: dict[str, int] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """``partition`` maps each row to a non-null integer and must have a bounded number of values."""
+    """Distinct rows. ``partition`` maps each to a non-null integer and must have a bounded number of values."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+        self.path = path
         self._spark = spark
-        self._root = Location(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._partition = partition
-        self._last_seen = _Commit()
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later changes do not affect the result."""
-        return self._rows_of(self._latest(), partitions)
-
-    def read_after(self, batch: Batch) -> DataFrame:
-        """The rows as they stood right after a batch was committed."""
-        for version in range(1, self._latest().version + 1):
-            if (commit := self._commit(version)).includes(batch):
-                return self._rows_of(commit, None)
-        raise LookupError(f"{batch} is not part of {self._root.uri}")
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows."""
+        return [int(part) for part, rows in self._latest().row_counts.items() if rows]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which these rows fall."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct ones among these rows that the table does not hold yet."""
-        rows, held = rows.select(*self._schema.names), self.read(self.partitions_of(rows))
-        return except_rows(rows, _split_off_unaffected(held, rows, rows.columns)[0])
-
-    def last_number(self, writer: str) -> int:
-        """The number of a writer's last committed batch, or -1."""
-        return self._latest().batches.get(writer, -1)
-
-    def includes(self, batch: Batch | None) -> bool:
-        """Whether a batch has been committed."""
-        return self._latest().includes(batch)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. A partition that appends have spread over many folders is rewritten as one."""
-        self.replace((), rows, batch)
-        scattered = [int(part) for part, names in self._latest().folders.items() if len(names) > _MAX_FOLDERS]
-        if scattered:
-            self.replace(scattered, self.read(scattered).hint("rebalance"))
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all or some partitions. The result stays readable through the next change."""
+        commit = self._latest()
+        wanted = commit.slots if partitions is None else map(str, partitions)
+        filled = (part for part in wanted if commit.row_counts.get(part))
+        paths = [f"{self.path}/data/part={part}/slot={commit.slots[part]}" for part in filled]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def merge(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        batch: int | None = None,
         partitions: Sequence[int] | None = None,
     ) -> None:
         """Replace the stored rows of each key by what ``reduce`` makes of them and the new ones.
 
-        Only ``partitions`` are read and rewritten; by default those into which the new rows fall.
+        Only ``partitions`` are read; by default those into which the new rows fall. A numbered ``batch``
+        counts once, however often it is given. The numbers must ascend.
         """
-        if not self.includes(batch) and (touched := partitions or self.partitions_of(rows)):
-            affected, unaffected = _split_off_unaffected(self.read(touched), rows, keys)
-            self.replace(touched, unaffected.unionByName(reduce(affected.unionByName(rows))), batch)
-
-    def replace(self, partitions: Iterable[int], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Drop some partitions and add rows, in one step."""
-        before, dropped = self._latest(), set(map(str, partitions))
-        if before.includes(batch):
+        if batch is not None and batch <= self._latest().last_batch:
             return
-        name = uuid.uuid4().hex
-        target = self._root / f"data/{name}"
-        placed = rows.to(self._schema.toNullable()).withColumn(_PARTITION, self._partition)
-        if len(dropped | before.folders.keys()) > _FEW_PARTITIONS:
-            # Else each task would write a file per partition. Large partitions are still split.
-            placed = placed.hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(target.uri)
-
-        folders = {part: names for part, names in before.folders.items() if part not in dropped}
-        for part in _partitions_in(target):
-            folders[part] = [*folders.get(part, ()), name]
-        batches = {**before.batches, batch.writer: batch.number} if batch else before.batches
-        commit = _Commit(before.version + 1, folders, batches)
-        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
-
-    def unused_paths(self) -> list[str]:
-        """Folders of older versions and stopped changes, for a retention job to remove between runs."""
-        folders, data = self._latest().folders, self._root / "data"
-        return [
-            self._data_path(name, part)
-            for name in data.names()
-            for part in _partitions_in(data / name)
-            if name not in folders.get(part, ())
-        ]
-
-    def _data_path(self, folder: str, part: str) -> str:
-        return f"{self._root.uri}/data/{folder}/{_PARTITION}={part}"
-
-    def _rows_of(self, commit: _Commit, partitions: Iterable[int] | None) -> DataFrame:
-        wanted = commit.folders if partitions is None else map(str, partitions)
-        paths = [self._data_path(folder, part) for part in wanted for folder in commit.folders.get(part, ())]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit_file(self, version: int) -> Location:
-        return self._root / f"commits/{version:012}.json"
-
-    def _commit(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._commit_file(version).read_text()))
+        if partitions is None:
+            partitions = self.partitions() and self.partitions_of(rows)
+        affected = join_skewed(self.read(partitions), rows.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+        self.exchange(affected, reduce(affected.unionByName(rows)), batch)
+
+    def exchange(self, old: DataFrame, new: DataFrame, batch: int | None = None) -> None:
+        """Put ``new`` rows in the place of stored ones, rewriting only the partitions in which they differ."""
+        names, commit = self._schema.names, self._latest()
+        signed = new.to(self._schema).withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+        with scratch_scope():
+            changes = materialize(signed.groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+            growth = dict(changes.groupBy(self._partition.cast("string")).sum("_sign").collect())
+            if not growth:
+                return
+            added, removed = (changes.where(F.col("_sign") == sign).drop("_sign") for sign in (1, -1))
+            is_removed = F.struct(*names) == F.col("_removed")
+            kept = self.read(growth).join(removed.select(F.struct(*names).alias("_removed")), is_removed, "left_anti")
+            for part, rows in growth.items():
+                commit.slots[part] = 1 - commit.slots.get(part, 1)
+                commit.row_counts[part] = commit.row_counts.get(part, 0) + rows
+            self._write(kept.unionByName(added), [int(part) for part in growth if commit.slots[part]])
+        commit.number += 1
+        commit.last_batch = commit.last_batch if batch is None else batch
+        self._commit_file(commit.number).write_text(json.dumps(asdict(commit)))
+
+    def _write(self, rows: DataFrame, in_second_slot: list[int]) -> None:
+        placed = rows.withColumns({"part": self._partition, "slot": self._partition.isin(in_second_slot).cast("int")})
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/data", mode="overwrite", partitionBy=["part", "slot"])
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self._spark, f"{self.path}/commit-{number % 2}.json")
 
     def _latest(self) -> _Commit:
-        """Versions have no gaps, so the last is found in doubling steps without listing them all."""
-        version, step = self._last_seen.version, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._last_seen.version:
-            self._last_seen = self._commit(version)
-        return self._last_seen
-
-
-def _split_off_unaffected(held: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The held rows that may share a key with ``rows``, and those that surely do not.
-
-    This spares a large table the shuffle when the batch is small. Otherwise it is not worth a join.
-    """
-    if fits_broadcast(held) or not fits_broadcast(rows):
-        return held, held.limit(0)
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(rows.select(key_hash.alias("_hash")))
-    return tuple(held.join(hashes, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
-
-
-def _partitions_in(folder: Location) -> list[str]:
-    prefix = f"{_PARTITION}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+        """Commits alternate between two files, so one that was cut short leaves the one before it."""
+        commits = [_Commit()]
+        for file in filter(Location.exists, map(self._commit_file, (0, 1))):
+            with suppress(json.JSONDecodeError):
+                commits.append(_Commit(**json.loads(file.read_text())))
+        return max(commits, key=lambda commit: commit.number)

@@ -1,23 +1,33 @@
 """The published warehouse: ``<folder>/csv/<table>`` and ``<folder>/parquet/<table>``."""
 
+from collections.abc import Collection
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playledger.operators.aggregates import sort_by_key
-from playledger.sources.csv import TIME_FORMAT, infer_types, read_csv, write_csv
+from playledger.sources.csv import infer_types, read_written_csv, shorten_times, write_csv
 from playledger.sources.files import Location
 from playledger.sources.scratch import save
 
 CSV, PARQUET = "csv", "parquet"
 FORMATS = (CSV, PARQUET)
 
+_PENDING, _DONE = "pending", "done"
+
 
 class Warehouse:
-    """Publishes tables by name and reads them back. Every write replaces the table or raises."""
+    """Publishes tables by name and reads them back. Every write replaces the table or raises.
+
+    CSV times have microseconds, except in the tables named in ``short_times``. There each column takes
+    the shortest form that loses nothing, such as bare dates.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, short_times: Collection[str] = ()):
         self.spark = spark
         self.folder = str(folder)
+        self._short_times = short_times
 
     def path(self, name: str, file_format: str) -> str:
         return f"{self.folder}/{file_format}/{name}"
@@ -25,25 +35,43 @@ class Warehouse:
     def has(self, name: str, file_format: str = PARQUET) -> bool:
         return Location(self.spark, self.path(name, file_format)).exists()
 
-    def publish(
-        self, name: str, table: DataFrame, *, sort_key: str | None = None, time_format: str = TIME_FORMAT
-    ) -> DataFrame:
+    def publish(self, name: str, table: DataFrame, *, sort_key: str | None = None) -> DataFrame:
         """Write a table in both formats and return the Parquet copy.
 
-        The table is computed once: the CSV copy is made from the Parquet files. With ``sort_key``
-        the files of each copy, taken in name order, are in ascending key order.
+        The table is computed once, and sorted once. With ``sort_key`` the files of each copy, taken in
+        name order, are in ascending key order.
         """
-
-        def arranged(rows: DataFrame) -> DataFrame:
-            return sort_by_key(rows, sort_key) if sort_key else rows
-
-        stored = save(arranged(table), self.path(name, PARQUET))
-        self.publish_csv(name, arranged(stored), time_format=time_format)
+        if sort_key:
+            # Reading the Parquet copy back would lose the order of its files.
+            table = sort_by_key(table, sort_key).persist(StorageLevel.DISK_ONLY)
+        try:
+            stored = save(table, self.path(name, PARQUET))
+            self.publish_csv(name, table if sort_key else stored)
+        finally:
+            if sort_key:
+                table.unpersist()
+        if self._is_pending(name):
+            self._rewrite_state(name).write_text(_DONE)
+            save(stored.limit(0), self._draft_path(name))
         return stored
 
-    def publish_csv(self, name: str, table: DataFrame, *, time_format: str = TIME_FORMAT) -> None:
+    def publish_csv(self, name: str, table: DataFrame) -> None:
         """Write a table as CSV only, in the order that it has."""
-        write_csv(table, self.path(name, CSV), time_format)
+        write_csv(shorten_times(table) if name in self._short_times else table, self.path(name, CSV))
+
+    def rewrite(self, name: str, table: DataFrame, *, sort_key: str | None = None) -> None:
+        """Publish a table that is computed from its own published copy.
+
+        It goes through a draft, so that :meth:`resume_rewrite` can finish the work after a stop.
+        """
+        save(table, self._draft_path(name))
+        self._rewrite_state(name).write_text(_PENDING)
+        self.resume_rewrite(name, sort_key=sort_key)
+
+    def resume_rewrite(self, name: str, *, sort_key: str | None = None) -> None:
+        """Publish the table's draft, if a rewrite left one that no later publication has overtaken."""
+        if self._is_pending(name):
+            self.publish(name, self.spark.read.parquet(self._draft_path(name)), sort_key=sort_key)
 
     def read(self, name: str, file_format: str = PARQUET, schema: StructType | None = None) -> DataFrame:
         """Read one copy of a table. CSV columns are text unless a schema is given."""
@@ -51,9 +79,19 @@ class Warehouse:
         if not self.has(name, file_format):
             raise FileNotFoundError(f"Table {name} is not published as {file_format} in {self.folder}")
         if file_format == CSV:
-            return read_csv(self.spark, path, schema)
+            return read_written_csv(self.spark, path, schema)
         return self.spark.read.load(path, format=PARQUET, schema=schema)
 
     def read_inferred(self, name: str) -> DataFrame:
         """Read the CSV copy of a table with the types that its values suggest."""
         return infer_types(self.read(name, CSV))
+
+    def _draft_path(self, name: str) -> str:
+        return f"{self.folder}/drafts/{name}"
+
+    def _rewrite_state(self, name: str) -> Location:
+        return Location(self.spark, f"{self._draft_path(name)}.state")
+
+    def _is_pending(self, name: str) -> bool:
+        state = self._rewrite_state(name)
+        return state.exists() and state.read_text() == _PENDING

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Reports can be months late and must still count, so no watermark could ever release state. These
-jobs therefore keep their state in the partitioned tables that they maintain, not in executors. Each
-micro-batch is pre-aggregated, reads only the partitions it touches and commits exactly once.
+Reports can be months late and must still count, so there are no watermarks. Jobs that only append let
+Spark remember what they have seen, in its RocksDB state store, and write to the file sink. Jobs that
+update rows pre-aggregate each micro-batch and merge it into a stored table. Both count a row exactly once.
 """

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playledger import settings
+from playledger.session import copy_session
 from playledger.sources import csv
 from playledger.sources.catalog import PROFILES, RECEIVED_AT, SESSIONS, SourceSpec
 from playledger.sources.files import Location
 from playledger.sources.scratch import materialize, scratch_scope
-from playledger.sources.stored_table import Batch, StoredTable
+from playledger.sources.stored_table import StoredTable
+
+# State that no watermark releases outgrows the heap. RocksDB keeps it on disk and uploads only its changes.
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -29,17 +38,14 @@ class Inbox:
     def read(self, spark: SparkSession, spec: SourceSpec) -> DataFrame:
         """The stream of a source's typed rows."""
         names = (*spec.columns, RECEIVED_AT) if spec in (SESSIONS, PROFILES) else spec.columns
-        types = dict.fromkeys(names, "string")
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
-        if self.file_format == "csv":
-            options |= csv.READ_OPTIONS
-        else:
-            typed = (name for name in names if name.endswith("_id") or name == RECEIVED_AT)
-            types |= {name: spec.kind_of(name).data_type for name in typed}
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         watched = Location(spark, f"{self.folder}/{spec.name}")
         watched.create_folder()  # A stream may start before its first file arrives.
-        return spec.parse(spark.readStream.load(watched.uri, format=self.file_format, schema=schema, **options))
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        if self.file_format == "csv":
+            return spec.parse(csv.read_csv_stream(reader, watched.uri, names, settings.is_multi_line(spark, spec.name)))
+        typed = {name: spec.kind_of(name).data_type for name in names if name.endswith("_id") or name == RECEIVED_AT}
+        schema = ", ".join(f"{name} {typed.get(name, 'string')}" for name in names)
+        return spec.parse(reader.load(watched.uri, format=self.file_format, schema=schema))
 
 
 @dataclass(frozen=True)
@@ -60,33 +66,45 @@ class StreamJob:
         return self.read()
 
 
-def checkpointed(stream: DataFrame, out_dir: str) -> DataStreamWriter:
-    """A writer whose progress lies beside its tables, so that neither is moved without the other."""
-    return stream.writeStream.option("checkpointLocation", f"{out_dir}/progress")
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream with keyed state. State store settings that it has are kept."""
+    defaults = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_ON_DISK.items()}
+    return copy_session(spark, defaults | spark.conf.getAll)
+
+
+def append_to_files(stream: DataFrame, path: str) -> StreamJob:
+    """Append every row of the stream to a Parquet folder, exactly once."""
+    writer = _checkpointed(stream, path).format("parquet").option("path", path)
+    return StreamJob(writer, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
 def for_each_batch(
     stream: DataFrame,
-    out_dir: str,
-    store: Callable[[DataFrame, Batch], None],
+    table: StoredTable,
+    store: Callable[[DataFrame, int], None],
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
     """Pass each micro-batch through ``condense`` and on to ``store``, which may read it many times."""
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
-            store(materialize(condense(rows)), Batch("stream", number))
+            store(materialize(condense(rows)), batch)
 
-    return checkpointed(stream, out_dir).foreachBatch(handle)
+    return _checkpointed(stream, table.path).foreachBatch(handle)
 
 
 def merge_each_batch(
-    stream: DataFrame, out_dir: str, table: StoredTable, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    stream: DataFrame, table: StoredTable, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
     """Keep ``table`` equal to ``reduce`` of the whole stream. ``reduce`` must accept its own output."""
-    return for_each_batch(stream, out_dir, lambda rows, batch: table.merge(rows, keys, reduce, batch), condense=reduce)
+    return for_each_batch(stream, table, lambda rows, batch: table.merge(rows, keys, reduce, batch), condense=reduce)
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum partial counts into one row per key."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _checkpointed(stream: DataFrame, table_path: str) -> DataStreamWriter:
+    """A writer whose progress lies beside its table and is named after it, so that jobs can share a folder."""
+    return stream.writeStream.option("checkpointLocation", f"{table_path}_progress")

@@ -10,7 +10,7 @@ from playledger.functions.periods import DEFAULT_YEAR, Year
 from playledger.plans.billing import terms_of
 from playledger.sources.catalog import CHANNELS, PROFILES, SESSIONS, STATUSES, SUBSCRIPTIONS, Sources
 from playledger.streaming import revenue, sessions, users
-from playledger.streaming.core import Inbox, StreamJob
+from playledger.streaming.core import Inbox, StreamJob, with_state_on_disk
 
 
 def stream_ingest_sessions(spark: SparkSession, source_dir: str, inbox: Inbox, out_dir: str) -> StreamJob:
@@ -33,13 +33,14 @@ def stream_revenue_by_plan(
     spark: SparkSession, source_dir: str, inbox: Inbox, out_dir: str, year: int = DEFAULT_YEAR
 ) -> StreamJob:
     """Keep the year's revenue and the adoption of each plan up to date."""
+    spark = with_state_on_disk(spark)
     terms = terms_of(Sources.at(spark, source_dir))
     return revenue.revenue_by_plan(inbox.read(spark, SUBSCRIPTIONS), terms, out_dir, Year(year))
 
 
 def stream_dedupe_sessions(spark: SparkSession, inbox: Inbox, out_dir: str) -> StreamJob:
     """Drop session reports that are sent again, while letting corrections through."""
-    return sessions.dedupe_sessions(inbox.read(spark, SESSIONS), out_dir)
+    return sessions.dedupe_sessions(inbox.read(with_state_on_disk(spark), SESSIONS), out_dir)
 
 
 def stream_play_visits(spark: SparkSession, inbox: Inbox, out_dir: str) -> StreamJob:
@@ -52,6 +53,12 @@ def stream_upsert_dim_user(spark: SparkSession, inbox: Inbox, out_dir: str) -> S
     return users.upsert_dim_user(inbox.read(spark, PROFILES), inbox.read(spark, SESSIONS), out_dir)
 
 
-def stream_plays_after_profile(spark: SparkSession, inbox: Inbox, out_dir: str, days: int = 7) -> StreamJob:
-    """List the games played in the days after a profile is created or changed."""
-    return users.plays_after_profile(inbox.read(spark, PROFILES), inbox.read(spark, SESSIONS), out_dir, days)
+def stream_plays_after_profile(
+    spark: SparkSession, inbox: Inbox, out_dir: str, days: int = 7, salts: int = 8
+) -> StreamJob:
+    """List the games played in the days after a profile is created or changed.
+
+    The games of one player, such as a shared guest account, are spread over ``salts`` tasks.
+    """
+    spark = with_state_on_disk(spark)
+    return users.plays_after_profile(inbox.read(spark, PROFILES), inbox.read(spark, SESSIONS), out_dir, days, salts)

@@ -5,44 +5,34 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import MONEY_TOTAL
 from playledger.functions.periods import Year
-from playledger.operators.aggregates import union_all
+from playledger.operators.aggregates import sum_or_zero, union_all
 from playledger.plans import billing
-from playledger.sources.stored_table import Batch, Layout, StoredTable
-from playledger.streaming.core import StreamJob, add_up, for_each_batch
+from playledger.sources.stored_table import StoredTable
+from playledger.streaming.core import StreamJob, merge_each_batch
 
-_PLAN = ("plan_id", "billing_type")
-_REGISTRATION = "user_registration_id"
+_HOLDING = ["plan_id", "user_registration_id"]
+_MEASURES = ("subscriptions", "unique_users", "accrual")
 
 
 def revenue_by_plan(subscriptions: DataFrame, terms: DataFrame, out_dir: str, year: Year) -> StreamJob:
     """Keep the subscriptions, distinct registrations and the year's revenue of each known plan.
 
-    A second table remembers who has held which plan, so that each holder is counted once.
+    Spark's state remembers who has held which plan and passes each holder on once, so all totals add up.
     """
-    spark = subscriptions.sparkSession
-    partition = Layout.of(spark, out_dir).by_id(_REGISTRATION)
-    holders = StoredTable(spark, f"{out_dir}/holders", f"plan_id bigint, {_REGISTRATION} bigint", partition)
     schema = f"plan_id bigint, billing_type string, subscriptions bigint, unique_users bigint, accrual {MONEY_TOTAL}"
-    totals = StoredTable(spark, f"{out_dir}/totals", schema, F.lit(0))
-    priced = billing.with_terms(subscriptions, terms, "inner").select(
-        *_PLAN, _REGISTRATION, F.lit(1).alias("subscriptions"), billing.accrual(year).alias("accrual")
-    )
-
-    def per_holder(rows: DataFrame) -> DataFrame:
-        return add_up(rows, [*_PLAN, _REGISTRATION], ["subscriptions", "accrual"])
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        new_holders = holders.unseen(rows.select("plan_id", _REGISTRATION).dropna())
-        parts = union_all([totals.read(), rows, new_holders.withColumn("unique_users", F.lit(1))])
-        summed = parts.fillna(0, "unique_users").groupBy("plan_id").agg(
-            F.max("billing_type").alias("billing_type"),
-            *(F.sum(name).alias(name) for name in ("subscriptions", "unique_users", "accrual")),
-        )
-        # Totals are committed first: a batch that is run again must not find its holders remembered.
-        totals.replace([0], summed, batch)
-        holders.append(new_holders, batch)
+    totals = StoredTable(subscriptions.sparkSession, f"{out_dir}/totals", schema, F.lit(0))
+    known = billing.with_terms(subscriptions, terms, "inner")
+    one = F.lit(1).cast("bigint")
+    tallies = union_all([
+        known.select("plan_id", "billing_type", one.alias("subscriptions"), billing.accrual(year).alias("accrual")),
+        known.select(*_HOLDING).dropna().dropDuplicates().select("plan_id", one.alias("unique_users")),
+    ])
+
+    def per_plan(rows: DataFrame) -> DataFrame:
+        sums = (sum_or_zero(name).alias(name) for name in _MEASURES)
+        return rows.groupBy("plan_id").agg(F.max("billing_type").alias("billing_type"), *sums)
 
     def read() -> DataFrame:
         return totals.read().withColumn("revenue", year.revenue(F.col("accrual"))).drop("accrual")
 
-    return StreamJob(for_each_batch(priced, out_dir, store, condense=per_holder), read)
+    return StreamJob(merge_each_batch(tallies, totals, ["plan_id"], per_plan), read)

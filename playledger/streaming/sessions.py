@@ -1,5 +1,6 @@
 """Streams over session reports."""
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import dated_plays
-from playledger.functions.timestamps import day_of, hour_of
+from playledger.functions.timestamps import day_of, hour_of, interval
 from playledger.operators.checks import status_of
 from playledger.operators.intervals import number_spans
 from playledger.operators.skew import hot_keys
@@ -15,8 +16,8 @@ from playledger.plans.channels import with_channel_group
 from playledger.plans.star import with_duration
 from playledger.quality.screening import FAULTS, with_faults
 from playledger.sources.catalog import FINISHED, RECEIVED_AT, SESSIONS
-from playledger.sources.stored_table import Batch, Layout, StoredTable
-from playledger.streaming.core import StreamJob, add_up, checkpointed, for_each_batch, merge_each_batch
+from playledger.sources.stored_table import Layout, StoredTable
+from playledger.streaming.core import StreamJob, add_up, append_to_files, for_each_batch, merge_each_batch
 
 # The monitor's counters, in the order of the faults that they count.
 FAULT_COUNTERS = (
@@ -29,8 +30,8 @@ FAULT_COUNTERS = (
     "reversed_intervals",
 )
 
-# The partition of visits that begin in one range of days and end in another.
-_SPANNING = -(1 << 31)
+# No visit spans this many ranges of days.
+_MAX_SPAN = 1_000_000
 
 
 def ingest_sessions(sessions: DataFrame, channels: DataFrame, out_dir: str) -> StreamJob:
@@ -38,9 +39,7 @@ def ingest_sessions(sessions: DataFrame, channels: DataFrame, out_dir: str) -> S
     fact = with_channel_group(with_duration(sessions), channels).select(
         *SESSIONS.columns, "duration_seconds", "channel_group", RECEIVED_AT
     )
-    path = f"{out_dir}/sessions"
-    writer = checkpointed(fact, out_dir).format("parquet").option("path", path)
-    return StreamJob(writer, lambda: sessions.sparkSession.read.schema(fact.schema).parquet(path))
+    return append_to_files(fact, f"{out_dir}/sessions")
 
 
 def sessions_by_channel(sessions: DataFrame, channels: DataFrame, out_dir: str) -> StreamJob:
@@ -55,7 +54,7 @@ def sessions_by_channel(sessions: DataFrame, channels: DataFrame, out_dir: str)
     keys = ["hour_start", "channel_group"]
     totals = partial(add_up, keys=keys, measures=["session_count", "finished"])
     table = StoredTable(sessions.sparkSession, f"{out_dir}/counts", tallies.schema, F.year(day_of("hour_start")))
-    return StreamJob(merge_each_batch(tallies, out_dir, table, keys, totals), table.read)
+    return StreamJob(merge_each_batch(tallies, table, keys, totals), table.read)
 
 
 def dq_monitor(sessions: DataFrame, channels: DataFrame, statuses: DataFrame, out_dir: str) -> StreamJob:
@@ -72,23 +71,21 @@ def dq_monitor(sessions: DataFrame, channels: DataFrame, statuses: DataFrame, ou
 
     schema = totals(tallies).schema
     table = StoredTable(sessions.sparkSession, f"{out_dir}/report", schema, F.year("received_day"))
-    return StreamJob(merge_each_batch(tallies, out_dir, table, ["received_day"], totals), table.read)
+    return StreamJob(merge_each_batch(tallies, table, ["received_day"], totals), table.read)
 
 
 def dedupe_sessions(sessions: DataFrame, out_dir: str) -> StreamJob:
     """Append each distinct report with an id once, however much later a copy of it arrives."""
-    partition = Layout.of(sessions.sparkSession, out_dir).by_id(SESSIONS.key)
-    table = StoredTable(sessions.sparkSession, f"{out_dir}/reports", SESSIONS.schema, partition)
     reports = sessions.where(F.isnotnull(SESSIONS.key)).select(*SESSIONS.columns)
-    writer = for_each_batch(reports, out_dir, lambda rows, batch: table.append(table.unseen(rows), batch))
-    return StreamJob(writer, table.read)
+    return append_to_files(reports.dropDuplicates(), f"{out_dir}/distinct_reports")
 
 
 def play_visits(sessions: DataFrame, out_dir: str, gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Group each player's games into visits, which end after ``gap`` without a new start.
 
-    A new game is a visit of its own, merged with the stored visits near it in time. Visits that
-    cross the border of a partition are kept in one extra partition, which every batch reads.
+    A new game is a visit of its own, merged with the stored visits near it in time. A visit's
+    partition tells its first range of days and how many more it spans, so a batch reads only the
+    partitions that reach its own days.
     """
     start = F.col("start_datetime")
     games = dated_plays(sessions).select(
@@ -100,14 +97,19 @@ def play_visits(sessions: DataFrame, out_dir: str, gap: timedelta = timedelta(mi
     )
     layout = Layout.of(sessions.sparkSession, out_dir)
     first, last = layout.by_day("first_start"), layout.by_day("last_start")
-    partition = F.when(first == last, first).otherwise(_SPANNING)
-    table = StoredTable(sessions.sparkSession, f"{out_dir}/visits", games.schema, partition)
+    table = StoredTable(sessions.sparkSession, f"{out_dir}/visits", games.schema, first * _MAX_SPAN + last - first)
+    reach = F.sequence(*(layout.by_day(F.col("first_start") + interval(margin)) for margin in (-gap, gap)))
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        touched = [_SPANNING, *layout.days_near(rows, F.col("first_start"), gap)]
-        table.merge(rows, ["user_id"], partial(merge_visits, gap=gap), batch, touched)
+    def store(rows: DataFrame, batch: int) -> None:
+        near = sorted(row[0] for row in rows.select(F.explode(reach)).distinct().collect())
 
-    return StreamJob(for_each_batch(games, out_dir, store), table.read)
+        def is_near(partition: int) -> bool:
+            begins, span = divmod(partition, _MAX_SPAN)
+            return bisect_left(near, begins) < bisect_right(near, begins + span)
+
+        table.merge(rows, ["user_id"], partial(merge_visits, gap=gap), batch, list(filter(is_near, table.partitions())))
+
+    return StreamJob(for_each_batch(games, table, store), table.read)
 
 
 def merge_visits(visits: DataFrame, gap: timedelta) -> DataFrame:

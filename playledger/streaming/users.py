@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from playledger.analytics.common import dated_plays
 from playledger.functions.timestamps import day_range, interval
 from playledger.incremental.users import sightings
-from playledger.operators.aggregates import union_all
-from playledger.operators.joins import join_many
-from playledger.operators.keys import except_rows
 from playledger.sources.catalog import PROFILE_ATTRIBUTES, PROFILES, RECEIVED_AT
-from playledger.sources.scratch import materialize
-from playledger.sources.stored_table import Batch, Layout, StoredTable
-from playledger.streaming.core import StreamJob, for_each_batch, merge_each_batch
-
-_DELIVERY = ("user_id", "profile_received_at")
-_PLAY = ("user_id", "play_session_id", "start_datetime")
+from playledger.sources.stored_table import Layout, StoredTable
+from playledger.streaming.core import StreamJob, append_to_files, merge_each_batch
 
 
 def upsert_dim_user(profiles: DataFrame, sessions: DataFrame, out_dir: str) -> StreamJob:
@@ -37,52 +30,31 @@ def upsert_dim_user(profiles: DataFrame, sessions: DataFrame, out_dir: str) -> S
             F.col(RECEIVED_AT).alias("first_seen"),
         )
 
-    return StreamJob(merge_each_batch(seen, out_dir, table, ["user_id"], per_user), read)
+    return StreamJob(merge_each_batch(seen, table, ["user_id"], per_user), read)
 
 
-def plays_after_profile(profiles: DataFrame, sessions: DataFrame, out_dir: str, days: int = 7) -> StreamJob:
+def plays_after_profile(profiles: DataFrame, sessions: DataFrame, out_dir: str, days: int, salts: int) -> StreamJob:
     """Append a row for each game that starts within ``days`` of a delivery of its player's profile.
 
-    Both sides are remembered in tables. A batch emits the pairs of which at least one half is new.
+    Spark remembers both sides under the player and a slot of ``days`` days, so a new row meets only those
+    close to it in time. A player's games are spread over ``salts`` keys, and each delivery goes to all.
+    Neither number may change once the job has run.
     """
-    both = union_all([
-        profiles.where(F.isnotnull("user_id")).select("user_id", F.col(RECEIVED_AT).alias("profile_received_at")),
-        dated_plays(sessions).select(*_PLAY),
-    ])
-    layout = Layout.of(profiles.sparkSession, out_dir)
-
-    def stored(name: str, columns: tuple[str, ...]) -> StoredTable:
-        schema, partition = both.select(*columns).schema, layout.by_day(columns[-1])
-        return StoredTable(profiles.sparkSession, f"{out_dir}/{name}", schema, partition)
-
-    deliveries, plays = stored("deliveries", _DELIVERY), stored("plays", _PLAY)
-    matches = stored("matches", tuple(both.columns))
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        time = F.coalesce("start_datetime", "profile_received_at")
-        nearby = layout.days_near(rows, time, timedelta(days=days))
-        new_plays = rows.where(F.isnotnull("start_datetime")).select(*_PLAY)
-        old_deliveries = deliveries.read(nearby)
-        new_deliveries = materialize(except_rows(rows.select(*_DELIVERY).dropna(), old_deliveries))
-        found = union_all([
-            _match(new_plays, old_deliveries.unionByName(new_deliveries), days),
-            _match(plays.read(nearby), new_deliveries, days),
-        ])
-        # Matches are committed first: a batch that is run again must not find itself remembered.
-        matches.append(found, batch)
-        plays.append(new_plays, batch)
-        deliveries.append(new_deliveries, batch)
-
-    return StreamJob(for_each_batch(both, out_dir, store), matches.read)
-
-
-def _match(plays: DataFrame, deliveries: DataFrame, days: int) -> DataFrame:
-    """Join on the user and a slot of ``days`` days, so that only rows close in time are compared."""
     start, received = F.col("start_datetime"), F.col("profile_received_at")
-    this_and_next_slot = F.explode(F.array(day_range(received, days), day_range(received, days) + 1))
-    pairs = join_many(
-        plays.withColumn("slot", day_range(start, days)),
-        deliveries.withColumn("slot", this_and_next_slot),
-        ["user_id", "slot"],
+    plays = dated_plays(sessions).select(
+        "user_id",
+        "play_session_id",
+        start,
+        day_range(start, days).alias("slot"),
+        F.pmod(F.hash("play_session_id", start, RECEIVED_AT), F.lit(salts)).alias("salt"),
+    )
+    deliveries = (
+        profiles.where(F.isnotnull("user_id"))
+        .select("user_id", F.col(RECEIVED_AT).alias("profile_received_at"))
+        .dropDuplicates()
+        .withColumn("slot", F.explode(F.array(day_range(received, days), day_range(received, days) + 1)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    return pairs.where((start >= received) & (start < received + interval(timedelta(days=days))))
+    pairs = plays.join(deliveries, ["user_id", "slot", "salt"])
+    matches = pairs.where((start >= received) & (start < received + interval(timedelta(days=days))))
+    return append_to_files(matches.select("user_id", received, "play_session_id", start), f"{out_dir}/matches")

@@ -37,14 +37,15 @@ def strained(spark):
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set(settings.HOT_KEY_ROWS, 8)
     session.conf.set(settings.PARTITION_DAYS, 30)
-    session.conf.set(settings.PARTITION_IDS, 10)
-    session.conf.set(settings.MAX_ID_PARTITIONS, 4)
+    session.conf.set(settings.PARTITION_IDS, 50)
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample deliveries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,7 +5,9 @@ from importlib import import_module
 from importlib.resources import files
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from playledger.plans.jobs import build_warehouse
 from playledger.sql import statement
 from tests.support import assert_same_rows, run_duckdb
 
@@ -38,3 +40,22 @@ def test_job_matches_its_statement(outcomes, name):
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+def test_on_a_published_warehouse_a_job_gives_the_same_rows_or_refuses(spark, awkward_dir, tmp_path):
+    def accepts(name):
+        try:
+            result = getattr(import_module(f"{PACKAGE_OF[name]}.jobs"), name)(spark, str(tmp_path))
+        except FileNotFoundError:
+            return False
+        except AnalysisException as error:
+            assert "received_at" in str(error), name
+            return False
+        assert_same_rows(result, run_duckdb(awkward_dir, statement(PACKAGE_OF[name], name)))
+        return True
+
+    build_warehouse(spark, awkward_dir, str(tmp_path))
+    with ThreadPoolExecutor(5) as pool:
+        accepted = dict(zip(PACKAGE_OF, pool.map(accepts, PACKAGE_OF)))
+    assert accepted["gross_revenue"] and accepted["conversion_funnel"]
+    assert not any(accepted[name] for name in ("missing_parent_keys", "user_key_coverage", "key_conflicts"))

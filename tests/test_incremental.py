@@ -1,72 +1,89 @@
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from playledger.incremental import jobs
-from playledger.incremental.sessions import DailySummary, SessionFact
-from playledger.plans.channels import sessions_of
-from playledger.sources import stored_table
-from playledger.sources.catalog import SESSIONS, Sources, received_between
+from playledger.incremental.sessions import SessionFact
+from playledger.sources.catalog import SESSIONS, Sources
 from playledger.sources.files import Location
-from playledger.sources.stored_table import Batch, Layout, StoredTable
-from tests.support import rows
+from playledger.sources.stored_table import Layout, StoredTable
+from tests.support import rows, write_sources
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), "id bigint", F.floor(F.col("id") / 10))
+    return StoredTable(spark, str(tmp_path), "id bigint, value bigint", F.floor(F.col("id") / 10))
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
-    table.append(spark.range(30))
-    before, untouched = table.read(), sorted(table.read([0, 1]).inputFiles())
-    table.merge(spark.range(25, 35), ["id"], lambda both: both.distinct())
-    assert rows(table.read()) == rows(spark.range(35))
-    assert sorted(table.read([0, 1]).inputFiles()) == untouched
-    assert before.count() == 30
-    assert [path.rsplit("/", 1)[1] for path in table.unused_paths()] == ["part=2"]
+def put(spark, table, ids, value, batch=None):
+    """Merge rows into the table; the greatest value of an id wins."""
+    new = spark.range(ids.start, ids.stop).withColumn("value", F.lit(value).cast("bigint"))
+    table.merge(new, ["id"], lambda both: both.groupBy("id").agg(F.max("value").alias("value")), batch)
 
 
-def test_a_small_batch_is_merged_into_a_large_table(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
-    large = StoredTable(session, str(tmp_path), "id bigint", F.lit(0))
-    large.append(session.range(5000))
-    assert rows(large.unseen(session.range(4998, 5002))) == [(5000,), (5001,)]
-    large.merge(session.range(4998, 5002), ["id"], lambda both: both.distinct())
-    assert rows(large.read()) == rows(session.range(5002))
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
 
 
-def test_a_batch_counts_once_even_after_reopening(spark, table, tmp_path):
-    for number in range(5):
-        table.append(spark.range(1), Batch("feed", number))
-    reopened = StoredTable(spark, str(tmp_path / "table"), "id bigint", F.lit(0))
-    reopened.append(spark.range(1), Batch("feed", 4))
-    assert reopened.read().count() == 5
-    assert reopened.read_after(Batch("feed", 1)).count() == 2
+def test_a_merge_rewrites_only_the_partitions_that_it_changes(spark, table, tmp_path):
+    put(spark, table, range(25), None)
+    before, files = table.read(), data_files(tmp_path)
+    put(spark, table, range(35), None)
+    assert rows(table.read()) == [(number, None) for number in range(35)]
+    assert {path.parent.parent.name for path in data_files(tmp_path) ^ files} == {"part=2", "part=3"}
+    assert before.count() == 25
 
 
-def test_a_change_that_stops_before_its_commit_is_invisible(spark, table, monkeypatch):
-    def stop(*_):
+def test_a_replayed_batch_writes_no_data(spark, table, tmp_path):
+    put(spark, table, range(30), 1, batch=0)
+    files = data_files(tmp_path)
+    put(spark, table, range(30), 1)
+    put(spark, StoredTable(spark, str(tmp_path), "id bigint, value bigint", F.lit(0)), range(30), 2, batch=0)
+    assert data_files(tmp_path) == files
+    assert rows(table.read().select("value").distinct()) == [(1,)]
+
+
+def test_the_stored_size_stays_bounded_after_many_batches(spark, table, tmp_path):
+    for number in range(6):
+        put(spark, table, range(20), number, batch=number)
+    assert rows(table.read()) == [(number, 5) for number in range(20)]
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 2 * 20
+    assert len(list(tmp_path.glob("*.json"))) == 2
+
+
+def test_an_emptied_partition_stays_empty_and_can_be_filled_again(spark, table):
+    put(spark, table, range(12), 1)
+    put(spark, table, range(12), 2)
+    table.exchange(table.read([1]), table.read([]))
+    assert (table.partitions(), table.read().count()) == ([0], 10)
+    put(spark, table, range(15, 16), 3)
+    assert rows(table.read([1])) == [(15, 3)]
+
+
+def test_a_change_whose_commit_is_cut_short_is_invisible(spark, table, monkeypatch):
+    write = Location.write_text
+
+    def stop_halfway(location, text):
+        write(location, text[:20])
         raise ConnectionError
 
-    table.append(spark.range(5))
+    put(spark, table, range(5), 1)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Location, "create_text", stop)
-        table.merge(spark.range(3, 8), ["id"], lambda both: both.distinct(), Batch("feed"))
+        patch.setattr(Location, "write_text", stop_halfway)
+        put(spark, table, range(3, 8), 1, batch=0)
     assert table.read().count() == 5
-    table.merge(spark.range(3, 8), ["id"], lambda both: both.distinct(), Batch("feed"))
+    put(spark, table, range(3, 8), 1, batch=0)
     assert table.read().count() == 8
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MAX_FOLDERS", 2)
-    for _ in range(3):
-        table.append(spark.range(1))
-    assert rows(table.read()) == [(0,)] * 3
-    assert len(table.read().inputFiles()) == 1
+def test_id_ranges_do_not_wrap_and_scattered_ids_get_few_partitions(spark):
+    def partitions(ids):
+        return spark.range(50_000).select(ids.alias("id")).select(Layout(1, 10).by_id("id")).distinct().count()
+
+    assert partitions(F.col("id")) == 5000
+    assert partitions(F.xxhash64("id")) == 256
 
 
 def test_a_folder_keeps_the_layout_it_began_with(spark, strained, tmp_path):
@@ -109,14 +126,19 @@ def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(strained, awkwar
     assert any(moved) and not all(moved)
 
 
-def test_a_refresh_that_stopped_halfway_is_completed_by_a_later_one(spark, awkward_dir, tmp_path, monkeypatch):
-    def stop(*_):
-        raise ConnectionError
-
-    sessions = sessions_of(Sources.at(spark, awkward_dir))
-    summary = DailySummary(spark, str(tmp_path / "stepwise"))
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(DailySummary, "_restate", stop)
-        summary.refresh(received_between(sessions, None, date(2024, 7, 1)))
-    summary.refresh(sessions)
-    assert rows(summary.read()) == rows(DailySummary(spark, str(tmp_path / "at_once")).refresh(sessions))
+def test_a_second_backfill_counts_new_rows_whatever_their_arrival_time(strained, tmp_path):
+    def game(number, start, received):
+        return (number, number % 2, start, None, None, None, None, received)
+
+    last_arrival, out_dir = datetime(2025, 2, 1), tmp_path / "out"
+    earlier = [game(1, "2024-01-05", datetime(2024, 1, 5)), game(2, "2024-09-01", last_arrival)]
+    arrivals = (datetime(2024, 9, 1), last_arrival, datetime(2025, 3, 1))
+    later = [game(number, "2024-09-01", received) for number, received in enumerate(arrivals, 3)]
+    jobs.backfill_late_sessions(strained, write_sources(tmp_path / "earlier", user_play_session=earlier), str(out_dir))
+    files = data_files(out_dir / "daily_summary")
+    both = write_sources(tmp_path / "both", user_play_session=earlier + later)
+    assert rows(jobs.backfill_late_sessions(strained, both, str(out_dir))) == [
+        (date(2024, 1, 5), "Unknown", 1, 1, 1),
+        (date(2024, 9, 1), "Unknown", 4, 2, 1),
+    ]
+    assert len(data_files(out_dir / "daily_summary") ^ files) == 1

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from playledger import settings
 from playledger.functions.kinds import Kind
 from playledger.operators.columns import normalize_headers, resolve_column_aliases, type_columns
 from playledger.plans import star
-from playledger.sources.catalog import SESSIONS, STATUSES
-from playledger.sources.csv import infer_types, read_csv, write_csv
+from playledger.sources.catalog import SESSIONS, STATUSES, read_table
+from playledger.sources.csv import infer_types, load_csv, read_csv, read_written_csv, write_csv
 from playledger.sources.scratch import scratch_dir, scratch_scope
 from tests.support import rows
 
@@ -56,7 +57,7 @@ def test_csv_gives_back_every_value(spark, tmp_path):
         "first string, n bigint, at timestamp_ntz, last string",
     )
     write_csv(table, str(tmp_path / "table"))
-    assert rows(read_csv(spark, str(tmp_path / "table"), table.schema)) == rows(table)
+    assert rows(read_written_csv(spark, str(tmp_path / "table"), table.schema)) == rows(table)
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
@@ -72,19 +73,45 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("breaks", [[], ['"a\nb"', '"\n"', '"x,\n,"', '"""\n\n1,""\n"', '"' + "long\n" * 300 + '"']])
-def test_many_tasks_read_a_large_file_as_one_task_would(spark, tmp_path, line_end, breaks):
-    session, rng = spark.newSession(), random.Random(2)
-    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    values = ["plain"] * 30 + ["", '""', "é", '5" disk', '"a,""b"""', *breaks]
-    records = [",".join([str(number), *rng.choices(values, k=2)]) for number in range(500)]
-    for name in ("1.csv", "2.csv"):
-        (tmp_path / name).write_bytes(line_end.join(["\ufeffn,a,b", *records]).encode())
-    split = read_csv(session, str(tmp_path), split_bytes=1000)
-    assert split.rdd.getNumPartitions() > 10
-    assert (split.columns, split.count()) == (["n", "a", "b"], 1000)
-    assert rows(split) == rows(read_csv(session, str(tmp_path)))
+@pytest.mark.parametrize("record_ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n\r\n"]], ids=["LF", "CRLF", "mixed"])
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_every_record_is_read_whatever_the_line_ends_and_the_file_size(spark, tmp_path, record_ends, multi_line):
+    rng = random.Random(2)
+    values = {" plain ": " plain ", "": None, '""': None, "é": "é", '5" disk': '5" disk', '"a,""b"""': 'a,"b"'}
+    if multi_line:
+        values |= {f'"{text}"': text for text in ("a\nb", "\n", "x,\r\n,", "a\r\n", "long\n" * 300)}
+    records = [(str(number), *rng.choices(list(values), k=rng.choice([0, 1, 2, 2, 2]))) for number in range(300)]
+    body = "".join(",".join(record) + rng.choice(record_ends) for record in records)
+    (tmp_path / "table.csv").mkdir()
+    for name, header_end in (("1.csv", "\n"), ("2.csv", "\r\n")):
+        (tmp_path / "table.csv" / name).write_bytes(f"\ufeffn,a,b{header_end}{body}".encode())
+    expected = [(number, *map(values.get, fields), None, None)[:3] for number, *fields in records] * 2
+
+    session = spark.newSession()
+    session.conf.set(settings.SINGLE_LINE_SOURCES, "other" if multi_line else "other, table")
+    for bytes_per_task in (1 << 20, 500):
+        session.conf.set("spark.sql.files.maxPartitionBytes", bytes_per_task)
+        table = read_table(session, str(tmp_path), "table")
+        assert (table.columns, rows(table)) == (["n", "a", "b"], rows(expected))
+    assert table.rdd.getNumPartitions() > 10
+
+
+def test_a_file_that_cannot_be_read_is_named(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r")
+    for name, error in (("old.csv", ValueError), ("absent.csv", FileNotFoundError)):
+        with pytest.raises(error, match=name):
+            load_csv(spark, str(tmp_path / name))
+
+
+def test_any_headed_file_is_loaded_with_clean_names_and_only_its_times_parsed(spark, tmp_path):
+    (tmp_path / "any.csv").write_bytes(b" Player/ID ,cost amount,a.b,Last Updated\r\n007,$3,NA,3/5/2024\r\n, x,,junk\n")
+    table = load_csv(spark, str(tmp_path / "any.csv"))
+    assert table.columns == ["player_id", "cost_amount", "a.b", "last_updated"]
+    assert rows(table) == [("007", "$3", None, datetime(2024, 3, 5)), (None, " x", None, None)]
+
+
+def test_narrow_ids_are_widened(spark):
+    assert SESSIONS.conform(spark.createDataFrame([(1,)], "user_id int")).dtypes == [("user_id", "bigint")]
 
 
 def test_types_are_inferred_without_losing_anything(spark):

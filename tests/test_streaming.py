@@ -34,8 +34,8 @@ def profiles(spark, awkward_dir):
 
 @pytest.fixture
 def replay(tmp_path, monkeypatch):
-    """Runs a job after each delivery. In the last, it dies once after every commit that it makes."""
-    tables, commit = awkward_tables(seed=7), Location.create_text
+    """Runs a job after each delivery. In the last, it dies once between storing a batch and noting its progress."""
+    tables, commit = awkward_tables(seed=7), Location.write_text
 
     def commit_and_die(location, text):
         commit(location, text)
@@ -49,9 +49,14 @@ def replay(tmp_path, monkeypatch):
                 (tmp_path / name).mkdir(exist_ok=True)
                 pyarrow.csv.write_csv(delivery, tmp_path / name / f"{number}.csv")
             if number == DELIVERIES - 1:
-                monkeypatch.setattr(Location, "create_text", commit_and_die)
-            result = until_done(lambda: define(Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up())
-        return result
+                monkeypatch.setattr(Location, "write_text", commit_and_die)
+            until_done(lambda: define(Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up())
+        # Without its note that the last batch is done, Spark runs that batch again, as it would after a crash.
+        notes = list((tmp_path / "out").glob(f"*_progress/commits/*{DELIVERIES - 1}*"))
+        assert notes
+        for note in notes:
+            note.unlink()
+        return define(Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up()
 
     def until_done(attempt):
         for _ in range(3):
@@ -185,3 +190,19 @@ def test_a_file_with_another_header_stops_the_stream(spark, tmp_path):
     (tmp_path / SESSIONS.name / "swapped.csv").write_text(f"{header}\n1\n")
     with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
         jobs.stream_dedupe_sessions(spark, Inbox(str(tmp_path)), str(tmp_path / "out")).catch_up()
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_ingest_stores_every_record_or_names_the_file(spark, awkward_dir, tmp_path, header_end, record_end):
+    header = ",".join([*SESSIONS.columns, "received_at"]) + header_end
+    records = "".join(f'{number},1,,,"a\nb",FIN,5,2024-01-01{record_end}' for number in range(3))
+    (tmp_path / SESSIONS.name).mkdir()
+    (tmp_path / SESSIONS.name / "games.csv").write_bytes((header + records).encode())
+    job = jobs.stream_ingest_sessions(spark, awkward_dir, Inbox(str(tmp_path)), str(tmp_path / "out"))
+    if (header_end, record_end) == ("\r\n", "\n"):
+        with pytest.raises(StreamingQueryException, match=r"Mixed line ends in \S*games.csv"):
+            job.catch_up()
+    else:
+        stored = job.catch_up().select("play_session_id", "channel_code", "received_at")
+        assert rows(stored) == [(number, "a\nb", datetime(2024, 1, 1)) for number in range(3)]

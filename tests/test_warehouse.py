@@ -2,12 +2,13 @@
 
 import csv
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from playledger import cli
-from playledger.analytics.jobs import player_summary
+from playledger.analytics.jobs import revenue_by_channel
 from playledger.plans import build, jobs, star
 from playledger.plans.audit import audit
 from playledger.quality.jobs import load_source_catalog
@@ -95,11 +96,20 @@ def test_published_files_have_their_order_and_values(built):
 
 def test_reports_run_on_the_warehouse_but_a_build_does_not(spark, built, tmp_path):
     published, raw = str(built[0]), deliver(tmp_path / "raw")
-    assert rows(player_summary(spark, published)) == rows(player_summary(spark, raw))
+    assert rows(revenue_by_channel(spark, published)) == rows(revenue_by_channel(spark, raw))
     with pytest.raises(FileNotFoundError):
         jobs.build_warehouse(spark, published, published)
 
 
+@pytest.mark.parametrize("header_end, record_end", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_mixed_line_ends_change_neither_the_build_nor_the_catalog(spark, built, tmp_path, header_end, record_end):
+    header, *records = EXTRACTS["user_play_session.csv"].splitlines()
+    raw = deliver(tmp_path / "raw", user_play_session=header + header_end + record_end.join([*records, ""]))
+    assert rows(jobs.build_warehouse(spark, raw, str(tmp_path / "out"))) == rows(built[1])
+    assert csv_records(tmp_path / "out/csv/fact_play_session") == csv_records(built[0] / "csv/fact_play_session")
+    assert ("user_play_session", "total_score", "integer", 3, 1, 2) in rows(load_source_catalog(spark, raw))
+
+
 @pytest.mark.parametrize("job", [jobs.sessions_by_channel, jobs.describe_sessions])
 def test_a_channel_with_differing_rows_fails_the_job(spark, tmp_path, job):
     raw = deliver(tmp_path / "raw", channel_code=EXTRACTS["channel_code.csv"] + "WEB,Browser,Fureteur\n")
@@ -161,10 +171,26 @@ def test_a_failed_write_fails_the_job(spark, tmp_path, blocked):
         Warehouse(spark, tmp_path).publish("numbers", spark.range(3))
 
 
-def test_the_time_format_is_chosen_per_table(spark, tmp_path):
-    days = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-02' AS day")
-    Warehouse(spark, tmp_path).publish("days", days, time_format="yyyy-MM-dd")
-    assert csv_records(tmp_path / "csv/days") == [["2024-03-02"]]
+def test_the_build_shortens_the_times_of_the_chosen_tables(spark, built, tmp_path):
+    raw, out = deliver(tmp_path / "raw"), tmp_path / "out"
+    assert cli.main(["build_warehouse", raw, str(out), "--short-times", "fact_user_plan"]) == 0
+    assert [record[3:] for record in csv_records(out / "csv/fact_user_plan")] == [
+        ["2024-12-11", ""],
+        ["2024-03-31", "2024-10-06"],
+    ]
+    assert csv_records(out / "csv/fact_payment_detail") == csv_records(built[0] / "csv/fact_payment_detail")
+
+
+def test_each_time_column_takes_the_shortest_form_that_holds_all_its_values(spark, tmp_path):
+    midnight, skipped_hour = datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30)
+    finer = [skipped_hour.replace(microsecond=fraction) for fraction in (0, 500_000, 100)]
+    schema = ", ".join(f"{name} timestamp_ntz" for name in "abcde")
+    table = spark.createDataFrame([(None, *[midnight] * 4), (None, midnight, *finer)], schema)
+    Warehouse(spark, tmp_path, short_times=["times"]).publish("times", table)
+    assert sorted([text.removeprefix("2024-03-") for text in record] for record in csv_records(tmp_path / "csv/times")) == [
+        ["", "10", "10 00:00:00", "10 00:00:00.000", "10 00:00:00.000000"],
+        ["", "10", "10 02:30:00", "10 02:30:00.500", "10 02:30:00.000100"],
+    ]
 
 
 def test_the_catalog_profiles_every_column_even_of_an_empty_file(spark, tmp_path):
