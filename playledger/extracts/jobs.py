@@ -1,4 +1,4 @@
-"""Jobs over the ``extract_record`` table.
+"""Jobs over files of any layout, most of them over the records in the ``extract_record`` table.
 
 Those that load data write bad records to a folder of their own below ``<out_dir>/rejected_records``.
 """
@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.extracts import records, tables
 from playledger.sources.catalog import FREQUENCIES, PLANS, SESSIONS, Sources, SourceSpec, read_table
+from playledger.sources.csv import load_csv
 from playledger.sources.scratch import output_dir, save
 
 
+def load_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load any headed CSV file or folder with clean column names and parsed times."""
+    return load_csv(spark, path)
+
+
 def scan_csv_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read extracts of any layout as text, one row per record and column."""
     good = _set_bad_aside(_parse(spark, source_dir), out_dir, "all")

@@ -24,6 +24,13 @@ def dim_user_history(spark: SparkSession, source_dir: str, out_dir: str | None =
     return save(history, f"{output_dir(spark, out_dir)}/dim_user_history")
 
 
+def sessions_with_profile_as_of(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each session with the version of its player's profile that held when the game began."""
+    sources = Sources.at(spark, source_dir)
+    linked = users.with_profile_as_of(sources[SESSIONS], sources[PROFILES])
+    return save(linked, f"{output_dir(spark, out_dir)}/sessions_with_profile")
+
+
 def dim_user_snapshot_diff(spark: SparkSession, source_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Produce the change feed between the user dimension at the cutoff and now."""
     sources = Sources.at(spark, source_dir)

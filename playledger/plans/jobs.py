@@ -1,18 +1,22 @@
 """Jobs that build, publish and audit the warehouse."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.concurrency import concurrently
 from playledger.functions.numbers import MONEY_TOTAL
 from playledger.functions.periods import DEFAULT_YEAR, Year
 from playledger.operators.aggregates import count_by_group, union_labelled
-from playledger.plans import billing, build, channels, star
+from playledger.plans import billing, build, channels, ledger, retention, star
 from playledger.plans.audit import audit
+from playledger.plans.reconcile import reconcile
 from playledger.sources.catalog import CHANNELS, SESSIONS, STATUSES, SUBSCRIPTIONS, Sources
-from playledger.sources.scratch import output_dir
-from playledger.sources.warehouse import FORMATS, Warehouse
+from playledger.sources.csv import time_columns
+from playledger.sources.scratch import materialize, output_dir, save, scratch_scope
+from playledger.sources.warehouse import CSV, FORMATS, Warehouse
 
 
 def build_warehouse(
@@ -37,6 +41,22 @@ def warehouse_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return build.count_keys(Warehouse(spark, warehouse_dir))
 
 
+def reconcile_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare both copies of every published table with its sources, and write out the rows that differ."""
+    return reconcile(Sources.delivered(spark, source_dir), Warehouse(spark, warehouse_dir), output_dir(spark, out_dir))
+
+
+def erase_lapsed_players(
+    spark: SparkSession, warehouse_dir: str, cutoff: date, out_dir: str | None = None
+) -> DataFrame:
+    """Erase the personal data of players with no game or subscription since the cutoff, and count what is left."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    retention.erase_lapsed(warehouse, cutoff, output_dir(spark, out_dir))
+    return retention.count_personal_values(warehouse)
+
+
 def release_warehouse(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, findings_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +98,15 @@ def gross_revenue(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
     return billing.gross_revenue(sources[SUBSCRIPTIONS], billing.terms_of(sources), Year(year))
 
 
+def billing_ledger(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Store every charge that falls due in a year, with its number, time and amount."""
+    sources = Sources.at(spark, source_dir)
+    charges = ledger.charges(sources[SUBSCRIPTIONS], billing.terms_of(sources), Year(year))
+    return save(charges, f"{output_dir(spark, out_dir)}/billing_ledger/{year}")
+
+
 def plan_billing_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how each plan is classified and annualized, and how many subscriptions depend on that."""
     sources = Sources.at(spark, source_dir)
@@ -141,6 +170,21 @@ def publish_table_copies(
     return union_labelled("format", {each: warehouse.read(table, each, schema) for each in FORMATS})
 
 
+def publish_bare_dates(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the facts as CSV with times no longer than they need to be, and count the time texts written."""
+    sources = Sources.at(spark, source_dir)
+    warehouse = Warehouse(spark, output_dir(spark, out_dir), short_times=star.FACTS)
+
+    def export(name: str) -> DataFrame:
+        fact = star.FACTS[name](sources)
+        with scratch_scope():
+            warehouse.publish_csv(name, materialize(fact))  # Parsed once, to choose the forms and to write.
+        return warehouse.read(name, CSV).unpivot([], time_columns(fact), "column_name", "written")
+
+    written = union_labelled("table_name", concurrently(spark, export, star.FACTS))
+    return written.groupBy(*written.columns).agg(F.count("*").alias("row_count"))
+
+
 def scan_warehouse_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the session fact as CSV, and take control totals as a reader without the schema would."""
     warehouse, name = _warehouse(spark, out_dir), "fact_play_session"

@@ -77,5 +77,5 @@ def test_the_games_of_one_hour_are_counted_in_several_tasks(strained):
     sessions = strained.range(3000).select(start.alias("start_datetime"), end.alias("end_datetime"))
     peaks = games.peak_concurrent_sessions(sessions)
     assert [(row.started, row.peak, str(row.peak_at)) for row in peaks.collect()] == [(3000, 100, "2024-05-01 12:01:39")]
-    pieces = spark.read.parquet(*peaks.inputFiles()).groupBy("_piece").count().collect()
+    pieces = strained.read.parquet(*peaks.inputFiles()).groupBy("_piece").count().collect()
     assert len(pieces) >= 4 and max(piece["count"] for piece in pieces) < 1000

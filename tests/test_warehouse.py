@@ -2,7 +2,7 @@
 
 import csv
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -208,3 +208,47 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     raw, saved = deliver(tmp_path / "raw"), str(tmp_path / "result")
     assert cli.main(["revenue_by_payment_method", raw, "--years", "2023", "2025", "--save", saved]) == 0
     assert rows(spark.read.parquet(saved)) == [("CARD", 2023, 0, 0), ("CARD", 2025, 1, pytest.approx(36 * 364 / 365))]
+
+
+def test_reconciling_finds_lost_stale_and_doubled_rows_and_changes_nothing(spark, built, tmp_path):
+    warehouse = Warehouse(spark, shutil.copytree(built[0], tmp_path / "warehouse"), short_times=["fact_user_plan"])
+    subscriptions = warehouse.read("fact_user_plan")
+    warehouse.publish_csv("fact_user_plan", subscriptions.union(subscriptions.where("plan_id = 1")))
+    before = contents(tmp_path / "warehouse")
+    corrected = EXTRACTS["user_play_session.csv"].replace("1e3", "999") + ",9,,,,,\n"
+    raw = deliver(tmp_path / "raw", user_play_session=corrected)
+
+    totals = rows(jobs.reconcile_warehouse(spark, raw, warehouse.folder, str(tmp_path / "out")))
+    assert len(totals) == 18
+    assert [row for row in totals if row[4] or row[5]] == [
+        *(("dim_user", each, 4, 3, 1, 0, 1) for each in ("csv", "parquet")),
+        *(("fact_play_session", each, 4, 3, 2, 1, 1) for each in ("csv", "parquet")),
+        ("fact_user_plan", "csv", 2, 3, 0, 1, 1),
+    ]
+    listed = spark.read.parquet(str(tmp_path / "out/differences/fact_play_session")).where("format = 'csv'")
+    assert rows(listed.select("total_score", "missing", "surplus")) == [(999, 1, 0), (1000, 0, 1), (None, 1, 0)]
+    assert contents(tmp_path / "warehouse") == before
+    with pytest.raises(FileNotFoundError, match="dim_user is not published as csv"):
+        jobs.reconcile_warehouse(spark, raw, raw)
+
+
+def test_erasure_survives_a_stop_and_a_second_run_changes_nothing(spark, tmp_path, monkeypatch):
+    def lose_the_table_and_stop(warehouse, name, table, **_):
+        table.limit(0).write.parquet(warehouse.path(name, "parquet"), mode="overwrite")
+        raise ConnectionError
+
+    ended = EXTRACTS["user_plan.csv"].replace("9999-01-01", "2025-01-01")
+    folder, cutoff = tmp_path / "warehouse", date(2025, 1, 2)
+    jobs.build_warehouse(spark, deliver(tmp_path / "raw", user_plan=ended), str(folder))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "publish", lose_the_table_and_stop)
+        jobs.erase_lapsed_players(spark, str(folder), cutoff)
+
+    left = rows(jobs.erase_lapsed_players(spark, str(folder), cutoff, str(tmp_path / "out")))
+    assert rows(spark.read.parquet(str(tmp_path / "out/lapsed_players"))) == [(1,), (2,)]
+    for each in ("csv", "parquet"):
+        assert [row[2:] for row in left if row[1] == each] == [(1, 1, 0), (2, 1, 0), (3, 1, 2), (10, 1, 0), (20, 1, 0)]
+    erased = contents(folder)
+    assert not any(value in content for content in erased.values() for value in (b"a@mail.test", b"000011112222"))
+    assert rows(jobs.erase_lapsed_players(spark, str(folder), cutoff)) == left
+    assert contents(folder) == erased

@@ -253,3 +253,39 @@ def test_the_file_report_gives_each_outcome_its_share_of_the_file(run):
         ("a.csv", "more fields than header", 1, 1, 0.25),
         ("b.csv", "two columns with one name", 1, 4, 1.0),
     ]
+
+
+def test_charges_count_from_the_start_and_stop_at_the_end(run):
+    subscriptions = [
+        held(1, MONTHLY, "2023-12-31 02:30", "2024-04-30 02:30"),
+        held(2, ANNUAL, "2020-02-29"),
+        held(3, ONE_TIME, "2024-12-31 23:59:59.5", "2020-01-01"),
+        held(4, WEEKLY, "2023-12-18", "2024-01-09"),
+        *(held(5, *unbilled) for unbilled in [(MONTHLY,), (UNPRICED, "2024-01-01"), (ONE_TIME, "2023-06-01")]),
+    ]
+    assert [(row[0], *row[4:]) for row in run(plans.billing_ledger, user_plan=subscriptions)] == [
+        (1, 2, datetime(2024, 1, 31, 2, 30), 10),
+        (1, 3, datetime(2024, 2, 29, 2, 30), 10),
+        (1, 4, datetime(2024, 3, 31, 2, 30), 10),
+        (2, 5, datetime(2024, 2, 29), 100),
+        (3, 1, datetime(2024, 12, 31, 23, 59, 59, 500_000), 50),
+        (4, 3, datetime(2024, 1, 1), -2),
+        (4, 4, datetime(2024, 1, 8), -2),
+    ]
+    next_year = run(plans.billing_ledger, None, 2025, user_plan=subscriptions)
+    assert [(row[0], *row[4:]) for row in next_year] == [(2, 6, datetime(2025, 2, 28), 100)]
+
+
+def test_a_game_gets_the_profile_that_held_at_its_start_and_never_a_later_one(run):
+    february, march, april = (datetime(2024, month, 1) for month in (2, 3, 4))
+    profiles = [(1, "old", None, None, february), (1, "old", "", None, march), (1, "new", None, None, april)]
+    starts = [(1, "2024-01-31"), (1, "2024-03-15"), (1, "2024-04-01"), (1, None), (2, "2024-03-15")]
+    games = [game(user, start, number=number) for number, (user, start) in enumerate(starts)]
+    linked = run(incremental.sessions_with_profile_as_of, user_profile=profiles, user_play_session=games)
+    assert [(*row[3:6], row[-1]) for row in linked] == [
+        (None, None, None, "before_profile"),
+        (1, february, "old", "linked"),
+        (2, april, "new", "linked"),
+        (None, None, None, "unplaced"),
+        (None, None, None, "no_profile"),
+    ]
