@@ -67,5 +67,5 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
     target = lasting_folder(spark) / "playledger-workers.zip"
     target.create(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
+    spark.sparkContext.addPyFile(target.qualified())
     _shipped_to.add(spark.sparkContext)

@@ -3,24 +3,19 @@
 1. Every text is signed once. Documents with equal shingle sets go on as one representative.
 2. An LSH forest proposes neighbours, which are joined into clusters. A cluster is deliberately wider
    than a group of duplicates: a pair need only be connected, not proposed.
-3. Within each cluster, links are decided on the full shingle sets, in tiles of bounded size. A tile
-   returns one label per document, never its pairs.
-
-A cluster that fills several blocks gets its most central document into each of them. Those that link
-up with that pivot are settled in linear time. Only the others are compared with all blocks.
+3. Within each cluster, all links are decided exactly, on the full shingle sets.
 """
 
 import hashlib
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import lsh_forest
 from playledger.llm.batches import annotate
-from playledger.llm.shingles import shingle_sets, similar_groups
+from playledger.llm.cluster_links import confirm_links
+from playledger.llm.shingles import shingle_sets
 from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup
 from playledger.sources.scratch import materialize, materialize_result
@@ -29,8 +24,6 @@ MIN_PERCENT = 80
 SHINGLE_WORDS = 5
 BLOCK_DOCUMENTS = 512
 
-# A block is also cut when its documents have more than this many shingles on average.
-_SHINGLES_PER_DOCUMENT = 1000
 # Neighbours may look this much less similar than a link needs: seven standard errors of a signature.
 _SCREENING_MARGIN = 0.2
 
@@ -91,7 +84,7 @@ def _components(
 
     pairs = materialize(lsh_forest.neighbours(representatives, min_percent / 100 - _SCREENING_MARGIN))
     members = _cluster_members(documents, pairs, shingle_words)
-    links = _confirm_links(members, min_percent, block_documents)
+    links = confirm_links(members, min_percent, block_documents)
 
     labels = connected_components(links.union(copies.select("a", "b")))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -99,61 +92,14 @@ def _components(
 
 
 def _cluster_members(documents: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``cluster``, ``centrality`` and the full ``shingles`` of each document that has a neighbour."""
+    """``doc_id``, ``cluster``, ``centrality``, ``shingles`` and ``size`` of each document that has a neighbour."""
     clusters = connected_components(pairs.select("a", "b")).toDF("doc_id", "cluster")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "agreement")
     places = clusters.join(ends.groupBy("doc_id").agg(F.avg("agreement").alias("centrality")), "doc_id")
 
     def full_sets(texts: list[bytes]) -> dict:
-        return {"shingles": [shingles.tobytes() for shingles in shingle_sets(texts, shingle_words)]}
-
-    members = join_lookup(documents, places, ["doc_id"], "inner")
-    return materialize(annotate(members, full_sets, "shingles binary").drop("text").where(F.length("shingles") > 0))
-
-
-def _confirm_links(members: DataFrame, min_percent: int, block_documents: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly the members that the links within their cluster connect."""
-    weight = F.greatest(F.lit(1), F.length("shingles") / (8 * _SHINGLES_PER_DOCUMENT))
-    block_count = F.ceil(F.sum(weight) / block_documents)
-    pivot = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    large = members.groupBy("cluster").agg(block_count.alias("blocks"), pivot.alias("pivot")).where(F.col("blocks") > 1)
-    large = materialize(large)
-    members = join_lookup(members, large, ["cluster"]).fillna({"blocks": 1})
-
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
-    labels = _label_tiles(members.withColumn("block", F.explode(blocks)), ["block"], min_percent)
-    if large.isEmpty():
-        return labels.select("a", "b")
-    labels = materialize(labels)
-
-    loose = join_lookup(members, labels.where("loose").select(F.col("a").alias("doc_id")), ["doc_id"], "left_semi")
-    strips = materialize(loose.groupBy("cluster").agg(block_count.alias("strips")))
-    across = join_lookup(loose, strips, ["cluster"], "inner").withColumn("block", F.explode(_all_of("blocks")))
-    down = join_lookup(members, strips, ["cluster"], "inner").withColumn("strip", F.explode(_all_of("strips")))
-    tiles = across.withColumn("strip", _one_of("strips")).unionByName(down.withColumn("block", _one_of("blocks")))
-    return labels.union(_label_tiles(tiles, ["block", "strip"], min_percent)).select("a", "b")
-
-
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
-
-
-def _label_tiles(members: DataFrame, tile: list[str], min_percent: int) -> DataFrame:
-    """For each document ``a`` of each tile, the smallest id ``b`` that it reaches there.
-
-    It is ``loose`` if the tile holds a pivot that it does not reach.
-    """
-
-    def label(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        groups = similar_groups([np.frombuffer(own, np.uint64) for own in rows["shingles"].to_pylist()], min_percent)
-        pivot_groups = groups[ids == rows["pivot"][0].as_py()]
-        return pa.table({"a": ids, "b": ids[groups], "loose": (groups[:, None] != pivot_groups[:1]).any(axis=1)})
+        sets = shingle_sets(texts, shingle_words)
+        return {"shingles": [shingles.tobytes() for shingles in sets], "size": [len(shingles) for shingles in sets]}
 
-    tiles = members.select("cluster", *tile, "doc_id", "pivot", "shingles").groupBy("cluster", *tile)
-    return tiles.applyInArrow(label, "a bigint, b bigint, loose boolean")
+    members = annotate(join_lookup(documents, places, ["doc_id"], "inner"), full_sets, "shingles binary, size bigint")
+    return materialize(members.drop("text").where(F.col("size") > 0))

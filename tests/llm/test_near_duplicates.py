@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from playledger.llm import lsh_forest, near_duplicates
+from playledger.llm import cluster_links, lsh_forest, near_duplicates
 from playledger.llm.shingles import min_hashes, shingle_sets
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, lowered, prose, spaced_words
 
@@ -60,6 +60,21 @@ def test_groups_equal_brute_force(strained, block_documents):
     assert list(map(tuple, by_id(found))) == plain_groups(texts, 85)
 
 
+def test_pages_of_one_template_visit_only_the_blocks_of_their_own_copies(spark, monkeypatch):
+    def spy(*arguments):
+        planned = blocks_to_visit(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    visits, blocks_to_visit = [], cluster_links.blocks_to_visit
+    monkeypatch.setattr(cluster_links, "blocks_to_visit", spy)
+    pages = [f"{counting(0, 200)} {counting(1000 * page, 1000 * page + 25)}" for page in range(1, 301)]
+    texts = pages + [f"{page} updated" for page in pages[:30]]
+    found = near_duplicates.find_near_duplicates(documents(spark, texts), 85, block_documents=10)
+    assert [row.component_id for row in by_id(found)] == [*range(300), *range(30)]
+    assert 0 < visits[0] <= 4 * 30
+
+
 def test_rows_with_one_id_are_one_document(spark):
     rows = [(1, "a b", None, None), (5, "a b", None, None), (5, "c d", None, None), (3, "c d", None, None)]
     found = near_duplicates.find_near_duplicates(spark.createDataFrame([*rows, (None, "a b", None, None)], DOCUMENTS))
