@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences by Karmarkar-Karp multiway differencing.
 
 A document is cut only where it is longer than a sequence. The pieces are dealt by hash into groups
-of bounded size, and each group is divided into the fewest near-equal windows that are found to fit.
+of bounded size, and each group is divided into near-equal windows, with more where they overflow.
 """
 
 import heapq
@@ -112,14 +112,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY)
 
 
 def fit_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
-    """Start from the fewest windows that could hold the pieces, and add more while one overflows."""
-    count = math.ceil(sum(lengths) / capacity)
-    while True:
-        windows = difference_windows(lengths, count)
-        overflow = sum(max(0, load - capacity) for load, _ in windows)
-        if not overflow:
-            return windows
-        count += math.ceil(overflow / capacity)
+    """Divide pieces among the fewest windows that could hold them, and close the windows that do.
+
+    The pieces of those that exceed the capacity are divided again, which takes at least one window more.
+    """
+    closed, open_pieces = [], range(len(lengths))
+    while open_pieces:
+        open_lengths = [lengths[piece] for piece in open_pieces]
+        divided = difference_windows(open_lengths, math.ceil(sum(open_lengths) / capacity))
+        windows = [(load, tuple(open_pieces[member] for member in members)) for load, members in divided]
+        closed += [window for window in windows if _load(window) <= capacity]
+        open_pieces = [piece for load, members in windows if load > capacity for piece in members]
+    return closed
 
 
 def difference_windows(lengths: Sequence[int], count: int) -> list[Window]:

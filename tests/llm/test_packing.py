@@ -32,7 +32,7 @@ def test_every_piece_lies_in_one_window_within_the_capacity(lengths):
 
 def test_typical_lengths_leave_little_padding():
     lengths = np.minimum(4096, np.random.default_rng(0).lognormal(6.3, 1, 2000).astype(int) + 1).tolist()
-    assert sum(lengths) / (4096 * len(packing.fit_windows(lengths, 4096))) > 0.98
+    assert sum(lengths) / (4096 * len(packing.fit_windows(lengths, 4096))) > 0.99
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):
