@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.common import active_on, dated_plays, per_channel_group
@@ -115,15 +115,17 @@ def recurring_revenue_movements(subscriptions: DataFrame, terms: DataFrame, year
     """Explain each month's change in annual recurring revenue, registration by registration."""
     months = {"month": year.month_starts[:-1]}
     before, after = F.col("before"), F.col("after")
-    on_month_starts = F.array(*(sum_or_zero(F.when(active_on(day), F.col("yearly_price"))) for day in year.month_starts))
+    on_month_starts = (sum_or_zero(F.when(active_on(day), F.col("yearly_price"))) for day in year.month_starts)
     steps = F.arrays_zip(
-        F.lit(months["month"]).alias("month"), F.slice("rates", 1, 12).alias("before"), F.slice("rates", 2, 12).alias("after")
+        F.lit(months["month"]).alias("month"),
+        F.slice("rates", 1, 12).alias("before"),
+        F.slice("rates", 2, 12).alias("after"),
     )
     rates = (
         billing.with_terms(subscriptions, terms, "inner")
         .where(F.isnotnull("user_registration_id") & F.isnotnull("yearly_price"))
         .groupBy("user_registration_id")
-        .agg(on_month_starts.alias("rates"))
+        .agg(F.array(*on_month_starts).alias("rates"))
         .select(F.inline(steps))
     )
     stays = (before != 0) & (after != 0)

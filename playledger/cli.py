@@ -10,6 +10,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,26 +24,27 @@ from playledger.session import build_session
 from playledger.streaming import jobs as streaming
 from playledger.streaming.core import Inbox, StreamJob
 
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in (plans, extracts, quality, analytics, incremental, streaming, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+JOB_MODULES = (plans, extracts, quality, analytics, incremental, streaming, models)
 
 _CONVERTERS = {date: date.fromisoformat, Inbox: str}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it is an audit and a test failed."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Run one of the modules' jobs. The exit status is 1 if it is an audit and a test failed."""
+    jobs = {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+    options = vars(_parser(jobs).parse_args(arguments))
     job, save_to, show, every = (options.pop(name, None) for name in ("job", "save", "show", "every"))
     if "inbox" in options:
         options["inbox"] = Inbox(options["inbox"], options.pop("format"), options.pop("files_per_batch"))
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
-    result = JOBS[job](build_session(f"playledger {job}"), **options)
+    result = jobs[job](build_session(f"playledger {job}"), **options)
     if isinstance(result, StreamJob):
         if every:
             result.start(every).awaitTermination()
@@ -59,10 +61,10 @@ def _has_failed_test(result: DataFrame) -> bool:
     return "passed" in result.columns and not result.where(~result["passed"]).isEmpty()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playledger", description="Warehouse jobs for a subscription game.")
+def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playledger", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _spark, *parameters = inspect.signature(job).parameters.values()

@@ -24,12 +24,15 @@ def reconcile(sources: Sources, warehouse: Warehouse, out_dir: str) -> DataFrame
     The missing and surplus rows themselves go to ``<out_dir>/differences/<table>``.
     """
     expected = star.star_schema(sources.open_all())
-    copies = concurrently(warehouse.spark, lambda name: {each: warehouse.read(name, each) for each in FORMATS}, expected)
+
+    def both_copies(name: str) -> dict[str, DataFrame]:
+        return {file_format: warehouse.read(name, file_format) for file_format in FORMATS}
 
     def compare(name: str) -> DataFrame:
         differences = save(differing_rows(expected[name], copies[name]), f"{out_dir}/differences/{name}")
         return _totals(differences, parquet_rows=copies[name][PARQUET].count())
 
+    copies = concurrently(warehouse.spark, both_copies, expected)
     return union_labelled("table_name", concurrently(warehouse.spark, compare, expected))
 
 
@@ -43,13 +46,13 @@ def differing_rows(expected: DataFrame, copies: dict[str, DataFrame]) -> DataFra
 
     sides = {_EXPECTED: expected} | {file_format: typed(copy) for file_format, copy in copies.items()}
     counts = (F.count_if(F.col("_side") == side).alias(side) for side in sides)
-    excesses = (F.struct(F.lit(each).alias("format"), (F.col(each) - F.col(_EXPECTED)).alias("excess")) for each in copies)
+    excesses = F.create_map(*(part for each in copies for part in (F.lit(each), F.col(each) - F.col(_EXPECTED))))
     excess, zero = F.col("excess"), F.lit(0)
     return (
         union_labelled("_side", sides)
         .groupBy(*names)
         .agg(*counts)
-        .select(*names, F.inline(F.array(*excesses)))
+        .select(*names, F.explode(excesses).alias("format", "excess"))
         .where(excess != 0)
         .select(*names, "format", F.greatest(-excess, zero).alias("missing"), F.greatest(excess, zero).alias("surplus"))
     )

@@ -49,7 +49,7 @@ def erase_lapsed(warehouse: Warehouse, cutoff: date, out_dir: str) -> None:
 
 
 def lapsed_players(sessions: DataFrame, subscriptions: DataFrame, registrations: DataFrame, cutoff: date) -> DataFrame:
-    """The ``user_id`` of those who have played, but whose games all began and subscriptions all ended before the cutoff."""
+    """The ``user_id`` of the players whose last game began, and whose subscriptions all ended, before the cutoff."""
     games = sessions.select("user_id", F.col("start_datetime").alias("at"), F.lit(True).alias("is_game")).dropna()
     owned = billing.with_owner(subscriptions, registrations)
     ends = owned.select("user_id", F.coalesce("end_date", instant(FOREVER)), F.lit(False))

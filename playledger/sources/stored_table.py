@@ -46,7 +46,8 @@ class Layout:
         Negative and very large ids share 256 wide ranges, which bounds the number of partitions.
         """
         coarse = F.bitwise_not(F.shiftrightunsigned(key, 64 - _COARSE_ID_BITS))
-        return F.when(F.col(key).between(0, self.ids * _FINE_ID_RANGES), F.floor(F.col(key) / self.ids)).otherwise(coarse)
+        is_usual = F.col(key).between(0, self.ids * _FINE_ID_RANGES)
+        return F.when(is_usual, F.floor(F.col(key) / self.ids)).otherwise(coarse)
 
     def by_day(self, time: Column | str) -> Column:
         """Partition by ranges of calendar days."""

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,6 @@ def test_the_games_of_one_hour_are_counted_in_several_tasks(strained):
     start, end = (instant("2024-05-01 12:00:00") + F.make_dt_interval(secs=F.col("id") + later) for later in (0, 100))
     sessions = strained.range(3000).select(start.alias("start_datetime"), end.alias("end_datetime"))
     peaks = games.peak_concurrent_sessions(sessions)
-    assert [(row.started, row.peak, str(row.peak_at)) for row in peaks.collect()] == [(3000, 100, "2024-05-01 12:01:39")]
+    assert [row[1:] for row in peaks.collect()] == [(3000, 100, datetime(2024, 5, 1, 12, 1, 39))]
     pieces = strained.read.parquet(*peaks.inputFiles()).groupBy("_piece").count().collect()
     assert len(pieces) >= 4 and max(piece["count"] for piece in pieces) < 1000

@@ -187,7 +187,8 @@ def test_each_time_column_takes_the_shortest_form_that_holds_all_its_values(spar
     schema = ", ".join(f"{name} timestamp_ntz" for name in "abcde")
     table = spark.createDataFrame([(None, *[midnight] * 4), (None, midnight, *finer)], schema)
     Warehouse(spark, tmp_path, short_times=["times"]).publish("times", table)
-    assert sorted([text.removeprefix("2024-03-") for text in record] for record in csv_records(tmp_path / "csv/times")) == [
+    records = csv_records(tmp_path / "csv/times")
+    assert sorted([text.removeprefix("2024-03-") for text in record] for record in records) == [
         ["", "10", "10 00:00:00", "10 00:00:00.000", "10 00:00:00.000000"],
         ["", "10", "10 02:30:00", "10 02:30:00.500", "10 02:30:00.000100"],
     ]
