@@ -29,9 +29,8 @@ def confirm_links(members: DataFrame, min_percent: int, block_documents: int) ->
 
     ``members`` has ``doc_id``, ``cluster``, ``centrality``, the sorted ``shingles`` as bytes and their ``size``.
     """
-    tiles_needed = F.ceil(F.sum(F.greatest("size", F.lit(_SHINGLES_PER_DOCUMENT))) / (_SHINGLES_PER_DOCUMENT * block_documents))
     clusters = members.groupBy("cluster").agg(
-        tiles_needed.alias("blocks"),
+        _parts_needed(block_documents).alias("blocks"),
         F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"),
         F.min("size").alias("smallest"),
     )
@@ -42,11 +41,8 @@ def confirm_links(members: DataFrame, min_percent: int, block_documents: int) ->
     if not large.isEmpty():
         labels = materialize(labels)
         visits = materialize(blocks_to_visit(join_lookup(labels, large, ["cluster"], "inner"), min_percent))
-        strips = visits.groupBy(*_BLOCK).agg(tiles_needed.alias("strips"))
-        visitors = members.join(join_lookup(visits, strips, _BLOCK), ["cluster", "doc_id", "size"])
-        hosts = join_lookup(placed, strips, _BLOCK, "inner").select(*visitors.columns)
-        tiles = visitors.withColumn("strip", _one_of("strips")).union(hosts.withColumn("strip", F.explode(_all_of("strips"))))
-        labels = labels.union(_label_tiles(tiles.withColumn("pivot", F.lit(None).cast("bigint")), [*_BLOCK, "strip"], min_percent))
+        tiles = _visiting_tiles(placed, visits, block_documents)
+        labels = labels.union(_label_tiles(tiles, [*_BLOCK, "strip"], min_percent))
     return labels.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
 
@@ -65,9 +61,9 @@ def blocks_to_visit(labels: DataFrame, min_percent: int) -> DataFrame:
     holders = labels.select(*_BLOCK, F.explode("extras").alias("shingle")).groupBy(*_SHINGLE, "block").count()
     holders = materialize(holders)
     shared = holders.groupBy(*_SHINGLE).agg(F.sum("count").alias("holders")).where(F.col("holders") > 1)
-    own = labels.where(F.col("loose") & can_probe).select(
-        "cluster", "doc_id", "size", "may_lack", F.xxhash64("extras").alias("variant"), F.explode("extras").alias("shingle")
-    )
+    # Rows that share an id but differ in text are ranked apart.
+    own = labels.where(F.col("loose") & can_probe).withColumn("variant", F.xxhash64("extras"))
+    own = own.select("cluster", "doc_id", "size", "may_lack", "variant", F.explode("extras").alias("shingle"))
     rarity = F.dense_rank().over(Window.partitionBy("doc_id", "variant").orderBy("holders", "shingle"))
     ranked = join_lookup(own, shared, _SHINGLE).withColumn("rarity", rarity)
     probes = materialize(ranked.where((F.col("rarity") <= F.col("may_lack") + 1) & F.isnotnull("holders")))
@@ -75,6 +71,19 @@ def blocks_to_visit(labels: DataFrame, min_percent: int) -> DataFrame:
     return join_many(probes, holders, _SHINGLE).select(*visit).union(everywhere.select(*visit)).distinct()
 
 
+def _visiting_tiles(placed: DataFrame, visits: DataFrame, block_documents: int) -> DataFrame:
+    """The visitors of each block in strips of bounded size, each ``strip`` together with the whole block."""
+    strips = visits.groupBy(*_BLOCK).agg(_parts_needed(block_documents).alias("strips"))
+    visitors = placed.drop("block").join(join_lookup(visits, strips, _BLOCK), ["cluster", "doc_id", "size"])
+    hosts = join_lookup(placed, strips, _BLOCK, "inner").withColumn("strip", F.explode(_all_of("strips")))
+    tiles = visitors.withColumn("strip", _one_of("strips")).unionByName(hosts)
+    return tiles.withColumn("pivot", F.lit(None).cast("bigint"))
+
+
+def _parts_needed(block_documents: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(_SHINGLES_PER_DOCUMENT))) / (_SHINGLES_PER_DOCUMENT * block_documents))
+
+
 def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 

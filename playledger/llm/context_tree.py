@@ -64,7 +64,8 @@ def _mix_down(levels: list[DataFrame]) -> DataFrame:
             parents = above.withColumnRenamed("context", "parent")
             nodes = level.withColumn("parent", _shorter_context()).join(parents, ["parent", "decision"])
         share, seen = F.col("left") * F.col("stop"), F.col("zeros") + F.col("ones")
-        mixed = [(F.col(f"p_{bit}") + share * (F.col(bit) + 0.5) / (seen + 1)).alias(f"p_{bit}") for bit in ("zeros", "ones")]
+        estimates = {f"p_{bits}": (F.col(bits) + 0.5) / (seen + 1) for bits in ("zeros", "ones")}
+        mixed = [(F.col(name) + share * estimate).alias(name) for name, estimate in estimates.items()]
         above = nodes.select(*_NODE, *mixed, (F.col("left") - share).alias("left"))
     return above.drop("left")
 

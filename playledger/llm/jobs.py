@@ -19,9 +19,8 @@ from playledger.llm import (
     token_counts,
     url_filter,
 )
-from playledger.llm.text import fold
+from playledger.llm.tables import fold, label_is_held_out, read_table, training_labels
 from playledger.llm.tokenization import tokenizer_file
-from playledger.operators.skew import source_bytes
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -36,21 +35,6 @@ SITE_POLICY = (
     ("block", "com", "/de/"),
 )
 
-# Spark cannot split a Parquet row group, so a table of one file this large would otherwise use one core.
-_SPREAD_BYTES = range(4 << 20, 256 << 20)
-
-
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    table = spark.read.parquet(f"{corpus_dir}/{name}.parquet")
-    if len(table.inputFiles()) == 1 and source_bytes(table) in _SPREAD_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
-
-
-def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The labels to learn from. Those of a fifth of the documents are held out, to judge the classifier."""
-    return read_table(spark, corpus_dir, "labels").where(~_labels_held_out())
-
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Count each document's addresses, cards and phone numbers, and list all spans of personal data."""
@@ -111,7 +95,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str, min_score: float = qual
     model = quality_classifier.train_classifier(documents, training_labels(spark, corpus_dir))
     return quality_classifier.score_quality(documents, model).select(
         "doc_id",
-        _labels_held_out().alias("held_out"),
+        label_is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= min_score).cast("int").alias("predicted"),
     )
@@ -119,7 +103,8 @@ def quality_scores(spark: SparkSession, corpus_dir: str, min_score: float = qual
 
 def packing_layout(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences, one row per piece, with a checksum in place of its tokens."""
-    documents, vocabulary = read_table(spark, corpus_dir, "documents"), tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
+    documents = read_table(spark, corpus_dir, "documents")
+    vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
     return packing.pack_documents(documents, vocabulary, END_OF_DOCUMENT, keep_ids=False)
 
 
@@ -157,12 +142,10 @@ def language_model_scores(spark: SparkSession, corpus_dir: str, depth: int = lan
     )
 
 
-def token_lengths(spark: SparkSession, corpus_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, corpus_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count each document's bytes and tokens, and mark those with more tokens than ``limit``."""
-    documents, vocabulary = read_table(spark, corpus_dir, "documents"), tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
-    counted = token_counts.count_tokens(documents, vocabulary)
+    documents = read_table(spark, corpus_dir, "documents")
+    counted = token_counts.count_tokens(documents, tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
-
-
-def _labels_held_out() -> Column:
-    return fold(5) == 0

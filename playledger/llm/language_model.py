@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import context_tree
-from playledger.llm.arrays import FIRST_BYTES, blocks_at, bounds_of, join_texts, run_starts, split_words
+from playledger.llm.arrays import FIRST_BYTES, blocks_at, bounds_of, join_texts, split_words
 from playledger.llm.batches import annotate, ship_package, text_slices
 from playledger.llm.hash_index import ABSENT, HashIndex
 from playledger.sources.scratch import materialize, materialize_result

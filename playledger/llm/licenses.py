@@ -136,13 +136,14 @@ def _catalog(spark: SparkSession, entries: Catalog) -> DataFrame:
     columns = (F.lit(labels).cast("array<string>").alias("label"), F.lit(texts).cast("array<string>").alias("text"))
     rows = spark.range(0, 1, 1, 1).select(F.posexplode(F.arrays_zip(*columns)).alias("entry", "row"))
     worded = rows.select("entry", "row.label", _words("row.text").alias("words"))
-    return worded.select("entry", "label", F.array_compact(F.transform(_with_successors("words"), _token)).alias("tokens"))
+    tokens = F.array_compact(F.transform(_with_successors("words"), _token))
+    return worded.select("entry", "label", tokens.alias("tokens"))
 
 
 def _positional_index(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A row for each ``word`` at which a known ``token`` starts, and one for word 0 of every document."""
     worded = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
-    counted = worded.select(*_DOCUMENT, F.size("words").cast("bigint").alias("n_words"), _with_successors("words").alias("pairs"))
+    counted = worded.withColumns({"n_words": F.size("words").cast("bigint"), "pairs": _with_successors("words")})
     pairs = counted.select(*_DOCUMENT, "n_words", F.posexplode_outer("pairs").alias("word", "pair"))
     known = pairs.join(F.broadcast(vocabulary), _token(F.col("pair")) == F.col("token"), "left")
     placed = known.select(*_DOCUMENT, "n_words", F.coalesce("word", F.lit(0)).cast("bigint").alias("word"), "token")
@@ -151,7 +152,8 @@ def _positional_index(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _phrase_places(occurrences: DataFrame, phrases: DataFrame) -> DataFrame:
     """A phrase starts at a word if each of its tokens occurs at the right distance from there."""
-    parts = phrases.select("entry", "label", F.size("tokens").alias("size"), F.posexplode("tokens").alias("step", "token"))
+    sized = phrases.withColumn("size", F.size("tokens"))
+    parts = sized.select("entry", "label", "size", F.posexplode("tokens").alias("step", "token"))
     votes = occurrences.join(F.broadcast(parts), "token").withColumn("word", F.col("word") - F.col("step"))
     return votes.groupBy(*_DOCUMENT, "word", "entry", "label", "size").count().where(F.col("count") == F.col("size"))
 

@@ -26,6 +26,7 @@ BLOCK_DOCUMENTS = 512
 
 # Neighbours may look this much less similar than a link needs: seven standard errors of a signature.
 _SCREENING_MARGIN = 0.2
+_SIGNED = "n_shingles bigint, digest binary, signature array<bigint>"
 
 
 def find_near_duplicates(
@@ -45,8 +46,7 @@ def find_near_duplicates(
     table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    signed = annotate(documents, partial(_sign, shingle_words), "n_shingles bigint, digest binary, signature array<bigint>")
-    signed = materialize(signed.drop("text"))
+    signed = materialize(annotate(documents, partial(_sign, shingle_words), _SIGNED).drop("text"))
     components = materialize_result(
         documents.sparkSession, lambda: _components(documents, signed, min_percent, shingle_words, block_documents)
     )

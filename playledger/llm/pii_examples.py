@@ -87,7 +87,8 @@ class _Writer:
         return " ".join((self._word() + self._draw("aeilnors", 2)).title() for _ in range(self._random.randint(1, 2)))
 
     def _handle(self) -> str:
-        return self._word() + self._random.choice(("", "_", ".")) + self._draw(string.digits, self._random.randint(2, 4))
+        stem = self._word() + self._random.choice(("", "_", "."))
+        return stem + self._draw(string.digits, self._random.randint(2, 4))
 
     def _number(self) -> str:
         groups = self._random.choice(((3, 4), (3, 2, 4), (3, 3, 4), (9,), (12,)))

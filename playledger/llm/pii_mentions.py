@@ -26,56 +26,34 @@ _MIN_LINKED_LENGTH, _LINKED_DIGITS = 3, 7
 
 
 class Mentions:
-    """The mentions of a batch of texts. Positions are code points in ``joined``, where text ``i`` starts at ``offsets[i]``."""
+    """The mentions of a batch of texts: their ``text`` numbers, ``starts``, ``ends`` and ``graph``.
+
+    Positions are code points in ``joined``, where text ``i`` starts at ``offsets[i]``.
+    """
 
     def __init__(self, texts: Sequence[str]):
         self.joined = "".join(text + "\n" for text in texts)
         self.offsets = bounds_of([len(text) + 1 for text in texts])
-        characters = _character_table().take(np.frombuffer(self.joined.encode("utf-32-le"), np.uint32))
-        flags, folded = characters.astype(np.uint8), (characters >> 8).astype(np.uint8)
-        inside = flags & _IN_TOKEN > 0
-        inside[1:-1] |= (flags[1:-1] & _JOINER > 0) & inside[:-2] & inside[2:]
-        starts, ends = true_runs(inside)
-        words = hash_spans(folded.tobytes(), starts, ends)
-        texts_of_tokens = owners_of(np.searchsorted(starts, self.offsets))
-
-        marked = np.searchsorted(starts, np.flatnonzero(flags & (_CAPITAL | _DIGIT) > 0), side="right") - 1
-        token = marked[run_starts(marked)]
-        self.starts, self.ends, self.text = starts[token], ends[token], texts_of_tokens[token]
-        lengths = self.ends - self.starts
-        rest = np.where(lengths > 1, _union(flags, self.starts + 1, self.ends), 0) & (_IN_TOKEN | _JOINER)
-        shape = flags[self.starts] << 4 | rest
-
-        def word_before(distance: int) -> np.ndarray:
-            earlier = np.maximum(token - distance, 0)
-            return words[earlier] * ((token >= distance) & (texts_of_tokens[earlier] == self.text))
-
-        previous, gap_starts = word_before(1), ends[np.maximum(token - 1, 0)]
-        gap = np.take(_CLASS_OF_GAP, np.where(previous > 0, _union(flags, gap_starts, self.starts), _LINE_BREAK))
-        numeric = (flags[self.starts] | rest) & (_LETTER | _CAPITAL) == 0
+        tokens = _Tokens(self.joined, self.offsets)
+        own = tokens.with_capital_or_digit()
+        self.starts, self.ends, self.text = tokens.starts[own], tokens.ends[own], tokens.text[own]
+
+        shape, gap, previous = tokens.shapes(own), tokens.gaps_before(own), tokens.words_before(own, 1)
+        numeric = (shape | shape >> 4) & (_LETTER | _CAPITAL) == 0
         # Mentions form a chain where one blank parts two of the same shape, or two numbers.
         follows = (gap == 0) & (self.starts - np.roll(self.ends, 1) == 1)
         follows &= (shape == np.roll(shape, 1)) | (numeric & np.roll(numeric, 1))
         chained = np.flatnonzero(follows)
+        skips, repeats = _link_repeats(self._similarity_keys(tokens.words_in_text[own], numeric))
 
-        in_text = words + texts_of_tokens.astype(np.uint64)
-        plain = np.append(np.sort(np.delete(in_text, token)), np.uint64(0))
-        also_plain = plain[np.searchsorted(plain[:-1], in_text[token])] == in_text[token]
-        skips, repeats = _link_repeats(self._similarity_keys(in_text[token], numeric))
-        self.graph = Graph(
-            shared_features=np.stack(
-                [
-                    combine(shape, np.digitize(lengths, _LENGTH_CLASSES), 0),
-                    combine(shape, also_plain, 1),
-                    combine(shape, gap, follows, 2),
-                    combine(words[token], 3),
-                ]
-            ),
-            repeats=repeats,
-            cues=np.stack([combine(previous, gap, shape), combine(previous, word_before(2), gap, shape)]),
-            chain=np.stack([chained - 1, chained]),
-            skips=skips,
-        )
+        shared_features = [
+            combine(shape, np.digitize(self.ends - self.starts, _LENGTH_CLASSES), 0),
+            combine(shape, tokens.also_plain(own), 1),
+            combine(shape, gap, follows, 2),
+            combine(tokens.words[own], 3),
+        ]
+        cues = [combine(previous, gap, shape), combine(previous, tokens.words_before(own, 2), gap, shape)]
+        self.graph = Graph(np.stack(shared_features), repeats, np.stack(cues), np.stack([chained - 1, chained]), skips)
 
     def covered_by(self, text: int, span: Span) -> slice:
         """The mentions that overlap a span of one text."""
@@ -93,6 +71,49 @@ class Mentions:
         return keys
 
 
+class _Tokens:
+    """All tokens of joined texts. ``words`` are their hashes in lower case. The methods take token numbers."""
+
+    def __init__(self, joined: str, offsets: np.ndarray):
+        characters = _character_table().take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        self._flags, folded = characters.astype(np.uint8), (characters >> 8).astype(np.uint8)
+        inside = self._flags & _IN_TOKEN > 0
+        inside[1:-1] |= (self._flags[1:-1] & _JOINER > 0) & inside[:-2] & inside[2:]
+        self.starts, self.ends = true_runs(inside)
+        self.text = owners_of(np.searchsorted(self.starts, offsets))
+        self.words = hash_spans(folded.tobytes(), self.starts, self.ends)
+        self.words_in_text = self.words + self.text.astype(np.uint64)
+
+    def with_capital_or_digit(self) -> np.ndarray:
+        marked = np.searchsorted(self.starts, np.flatnonzero(self._flags & (_CAPITAL | _DIGIT) > 0), side="right") - 1
+        return marked[run_starts(marked)]
+
+    def shapes(self, tokens: np.ndarray) -> np.ndarray:
+        """The flags of the first character in the high four bits, and those of the others in the low four."""
+        starts, ends = self.starts[tokens], self.ends[tokens]
+        rest = np.where(ends - starts > 1, self._flags_between(starts + 1, ends), 0) & (_IN_TOKEN | _JOINER)
+        return self._flags[starts] << 4 | rest
+
+    def words_before(self, tokens: np.ndarray, distance: int) -> np.ndarray:
+        """The word so many places earlier in the same text, or 0."""
+        earlier = np.maximum(tokens - distance, 0)
+        return self.words[earlier] * ((tokens >= distance) & (self.text[earlier] == self.text[tokens]))
+
+    def gaps_before(self, tokens: np.ndarray) -> np.ndarray:
+        """The class of the strongest mark since the previous token; the start of a text counts as a line break."""
+        marks = self._flags_between(self.ends[np.maximum(tokens - 1, 0)], self.starts[tokens])
+        return np.take(_CLASS_OF_GAP, np.where(self.words_before(tokens, 1) > 0, marks, _LINE_BREAK))
+
+    def also_plain(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether the same text holds the word among the other tokens, which are in lower case."""
+        plain, wanted = np.sort(np.delete(self.words_in_text, tokens)), self.words_in_text[tokens]
+        return np.append(plain, np.uint64(0))[np.searchsorted(plain, wanted)] == wanted
+
+    def _flags_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The union of the flags in each range; meaningless for an empty one."""
+        return np.bitwise_or.reduceat(self._flags, np.c_[starts, ends].ravel())[::2]
+
+
 def _link_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges that join the mentions of each key as a binary tree, and the number of mentions with each one's key.
 
@@ -107,11 +128,6 @@ def _link_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([order[later - rank[later] + (rank[later] - 1) // 2], order[later]]), repeats
 
 
-def _union(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The union of the flags in each range; meaningless for an empty one."""
-    return np.bitwise_or.reduceat(flags, np.c_[starts, ends].ravel())[::2]
-
-
 @cache
 def _character_table() -> np.ndarray:
     """By code point: the flags in the low byte, and in the high one the lower-case form, folded into a byte."""

@@ -30,7 +30,7 @@ def pattern_spans(text: str) -> list[Span]:
     if _DIGIT.search(text):
         found += [Span("ip", *match.span()) for match in _IP.finditer(text) if match[1] and _is_address(match[0])]
         found += [Span("card", *match.span()) for match in _CARD.finditer(text) if _is_card(digits_of(match[0]))]
-        found += [Span("phone", *match.span()) for match in _PHONE.finditer(text) if 9 <= len(digits_of(match[0])) <= 15]
+        found += [Span("phone", *match.span()) for match in _PHONE.finditer(text) if _is_phone(digits_of(match[0]))]
     return found
 
 
@@ -43,6 +43,10 @@ def _is_address(text: str) -> bool:
     return all(len(part) == 3 and part <= "255" for part in parts)
 
 
+def _is_phone(digits: str) -> bool:
+    return 9 <= len(digits) <= 15
+
+
 def _is_card(digits: str) -> bool:
     """Thirteen to nineteen digits with a right Luhn check digit."""
     if not 13 <= len(digits) <= 19:

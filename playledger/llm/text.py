@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Text normalization as a column expression."""
 
 import string
 
@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, so that no result depends on a Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def fold(folds: int) -> Column:
-    """The document's fold for training and testing: the CRC-32 of its id as text, modulo ``folds``."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -127,7 +127,8 @@ class CachedTokenizer:
         entries[missing] = self._cache.index.size + number
         for offset in range(0, len(first_seen), _LIBRARY_BATCH):
             new = missing[first_seen[offset : offset + _LIBRARY_BATCH]]
-            strings = [data[start:end].decode(errors="replace") for start, end in np.c_[starts[new], ends[new]].tolist()]
+            places = zip(starts[new].tolist(), ends[new].tolist())
+            strings = [data[start:end].decode(errors="replace") for start, end in places]
             encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
             self._cache.add(keys[new], [encoding.ids for encoding in encodings])
         return entries

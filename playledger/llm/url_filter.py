@@ -44,11 +44,15 @@ class Rule:
 
 
 def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[Rule]:
-    """Rules from ``(verdict, host, path)``, longest first. Each fits subdomains too, and paths that start with its own."""
-    rules = [
-        Rule(host + path, "*." + re.sub(r"[*?\\]", r"\\\g<0>", host.encode().lower().decode() + (path or "/")) + "**", verdict)
-        for verdict, host, path in sites
-    ]
+    """Rules from ``(verdict, host, path)``, longest first.
+
+    Each fits its host, given in lower case, with all subdomains, and every path that starts with its own.
+    """
+
+    def literal(text: str) -> str:
+        return re.sub(r"[*?\\]", r"\\\g<0>", text)
+
+    rules = [Rule(host + path, f"*.{literal(host + (path or '/'))}**", verdict) for verdict, host, path in sites]
     return sorted(rules, key=lambda rule: -len(rule.name))
 
 

@@ -12,7 +12,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "one",
-    "ÉCOLE İstanbul Kelvin straße 日本語 🙂 é no break em\u0085next",
+    "ÉCOLE İstanbul \u212aelvin straße 日本語 🙂 e\u0301 no\u00a0break\u2003em\u0085next",
     "nul\x00byte\x1fand\x7fcontrols",
     "line\r\nline\r\n\n\nline\n",
     "x" * 70_000,

@@ -15,7 +15,7 @@ def test_the_search_finds_every_occurrence_once(data, patterns):
     text = b"".join(data.draw(st.lists(st.sampled_from([b"a", b"b", b"c" * 40, *patterns]), max_size=30)))
     source, bounds = join_texts(patterns)
     found = np.c_[PatternSet(source, bounds[:-1], bounds[1:]).search(text)].tolist()
-    expected = [[at, n] for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [[at, n] for at in range(len(text)) for n, each in enumerate(patterns) if text.startswith(each, at)]
     assert sorted(found) == expected
 
 
@@ -35,7 +35,8 @@ def plain_overlap(text, items):
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 300])
 def test_overlap_equals_brute_force_however_the_benchmark_is_cut(spark, block_bytes):
     first, second = prose(1, 40), prose(2, 25)
-    items = [(9, first), (10, first[60:]), (10, second), (9, first), (3, "Straße 日本語"), (None, "ONE"), (5, "?!"), (6, None)]
+    items = [(9, first), (10, first[60:]), (10, second), (9, first)]
+    items += [(3, "Straße 日本語"), (None, "ONE"), (5, "?!"), (6, None)]
     words = first.split()
     texts = [
         *ODD_TEXTS,

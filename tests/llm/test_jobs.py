@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playledger import cli
 from playledger.llm import jobs
 from playledger.llm.pii_patterns import KINDS, pattern_spans
+from playledger.llm.tables import read_table
 from playledger.sql import statement
 from tests.llm.corpus import DOCUMENTS, by_id, prose
 from tests.support import assert_same_rows
@@ -31,7 +33,7 @@ def test_jobs_equal_their_statements(spark, corpus_dir, name):
 
 
 def test_the_personal_data_report_digests_the_pattern_finds(spark, corpus_dir):
-    texts = by_id(jobs.read_table(spark, corpus_dir, "documents"))
+    texts = by_id(read_table(spark, corpus_dir, "documents"))
     for row, document in zip(by_id(jobs.personal_data(spark, corpus_dir)), texts, strict=True):
         spans = pattern_spans(document.text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
@@ -40,7 +42,7 @@ def test_the_personal_data_report_digests_the_pattern_finds(spark, corpus_dir):
 
 
 def test_both_quality_jobs_agree_with_labels_that_they_never_saw(spark, corpus_dir):
-    labels = jobs.read_table(spark, corpus_dir, "labels")
+    labels = read_table(spark, corpus_dir, "labels")
     scored = jobs.quality_scores(spark, corpus_dir).where("held_out")
     ruled = jobs.quality_verdicts(spark, corpus_dir).withColumn("predicted", F.col("kept").cast("int"))
     for verdicts in (scored, ruled):
@@ -59,7 +61,26 @@ def test_both_quality_jobs_agree_with_labels_that_they_never_saw(spark, corpus_d
 )
 def test_reports_have_a_row_for_every_input_row(spark, corpus_dir, name, table, some):
     rows, matching = getattr(jobs, name)(spark, corpus_dir).agg(F.count("*"), F.count_if(F.expr(some))).first()
-    assert 0 < matching < rows == jobs.read_table(spark, corpus_dir, table).count()
+    assert 0 < matching < rows == read_table(spark, corpus_dir, table).count()
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (jobs.url_verdicts, "page_id:bigint,url:string"),
+        (jobs.personal_data, "doc_id:bigint,text:string"),
+        (jobs.benchmark_overlap, "doc_id:bigint,text:string"),
+    ],
+)
+def test_map_side_jobs_read_two_columns_call_python_once_and_shuffle_nothing(spark, corpus_dir, job, columns):
+    plan = job(spark, corpus_dir)._jdf.queryExecution().executedPlan().toString()
+    assert f"ReadSchema: struct<{columns}>" in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_the_jobs_run_from_the_command_line(spark, corpus_dir, tmp_path):
+    assert cli.main(["token_lengths", corpus_dir, "--limit", "0", "--save", f"{tmp_path}/lengths"], [jobs]) == 0
+    assert spark.read.parquet(f"{tmp_path}/lengths").where("NOT over_limit").isEmpty()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -68,8 +89,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     junk = {doc_id: prose(doc_id, 120).replace(" ", "$$$ ") for doc_id in range(100, 130)}
     texts |= junk | {200: texts[0], 201: texts[1] + " Kalo.", 202: f"{prose(202, 90)} {prose(-999, 30)}", 203: None}
     texts[2] += " Write to ann@example.org."
+    documents = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in texts.items()]
     tables = {
-        "documents": ([(*row, "en", "web", len(row[1] or "")) for row in texts.items()], f"{DOCUMENTS}, n_chars bigint"),
+        "documents": (documents, f"{DOCUMENTS}, n_chars bigint"),
         "labels": ([(doc_id, int(doc_id < 100)) for doc_id in range(20, 125)], "doc_id bigint, quality int"),
         "benchmark": ([(1, prose(-999, 30))], "item_id bigint, text string"),
     }
@@ -86,5 +108,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_table_passes_through_the_pipeline(spark, corpus_dir):
-    docs = jobs.read_table(spark, corpus_dir, "documents").limit(0)
+    docs = read_table(spark, corpus_dir, "documents").limit(0)
     assert [stage(spark, docs, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

@@ -25,7 +25,8 @@ def log_weighted(events, level, depth):
         seen[bit] += 1
     if level == depth:
         return log_own
-    children = ([event for event in events if event[0][level] == byte] for byte in {context[level] for context, _ in events})
+    older_bytes = {context[level] for context, _ in events}
+    children = ([event for event in events if event[0][level] == byte] for byte in older_bytes)
     log_split = sum(log_weighted(child, level + 1, depth) for child in children)
     return max(log_own, log_split) + math.log((1 + math.exp(-abs(log_own - log_split))) / 2)
 
@@ -44,7 +45,8 @@ def test_scores_equal_the_definition_wherever_the_weights_are_looked_up(strained
     training = ["abracadabra Abracadabra", "abra cadabra", "banana bandana é", "banana bandana é", ""]
     texts = [*training, "ABRA banana", "zèbre 🙂", None]
     rows = by_id(score_texts(documents(strained, texts), F.col("doc_id") < len(training), depth, broadcast_events))
-    assert [row.score for row in rows] == pytest.approx([plain_score(text, training, depth) for text in texts], rel=1e-8)
+    expected = [plain_score(text, training, depth) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-8)
 
 
 def test_word_scores_equal_brute_force_and_familiar_text_is_cheaper(spark):

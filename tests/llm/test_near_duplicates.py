@@ -83,7 +83,8 @@ def test_rows_with_one_id_are_one_document(spark):
 
 
 def test_signatures_estimate_similarity_as_independent_hashes_would():
-    texts = [counting(1000 * pair + shift, 1000 * pair + shift + 184).encode() for pair in range(400) for shift in (0, 20)]
+    starts = [1000 * pair + shift for pair in range(400) for shift in (0, 20)]
+    texts = [counting(start, start + 184).encode() for start in starts]
     values = min_hashes(shingle_sets(texts, 5), 192)
     agreement = (values[0::2] == values[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)

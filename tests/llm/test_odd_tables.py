@@ -20,7 +20,8 @@ CLASHING = (
 
 
 def _benchmark(table):
-    return table.sparkSession.createDataFrame([(1, "absent words"), (None, None), (2, "")], "item_id bigint, text string")
+    items = [(1, "absent words"), (None, None), (2, "")]
+    return table.sparkSession.createDataFrame(items, "item_id bigint, text string")
 
 
 def _model(table):

@@ -59,7 +59,10 @@ def test_long_runs_that_lead_nowhere_take_linear_time():
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("Dr. Amara Okafor came. Later Okafor left; OKAFOR wrote.", "Dr. [NAME] came. Later [NAME] left; [NAME] wrote."),
+        (
+            "Dr. Amara Okafor came. Later Okafor left; OKAFOR wrote.",
+            "Dr. [NAME] came. Later [NAME] left; [NAME] wrote.",
+        ),
         ("We met Okafor in New York.", "We met Okafor in New York."),
         ("🙂 Dupont? My name is Élise Dupont.", "🙂 [NAME]? My name is [NAME]."),
         ("jo_88@example.com: ask jo_88, not al_77", "[EMAIL]: ask [HANDLE], not al_77"),

@@ -18,7 +18,8 @@ def spoiled(seed):
 
 def test_word_vectors_are_the_sums_of_their_neighbours_index_vectors(spark):
     texts = [prose(seed, 30) for seed in range(9)] + ["", "alone"]
-    places, sums = word_vectors.index_places(), np.zeros((word_vectors.index_places().shape[1], word_vectors.DIMENSIONS))
+    places = word_vectors.index_places()
+    sums = np.zeros((places.shape[1], word_vectors.DIMENSIONS))
     for text in texts:
         ids, _ = word_vectors.token_ids([text.encode()])
         for word, neighbour in [*zip(ids, ids[1:]), *zip(ids[1:], ids)]:

@@ -36,7 +36,8 @@ def test_counts_equal_brute_force(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.r_[np.zeros(300), np.random.default_rng(0).lognormal(0, 2, 1700)]
-    table = spark.createDataFrame([("all", n % 7, float(value)) for n, value in enumerate(values)], "k string, part int, v double")
+    rows = [("all", number % 7, float(value)) for number, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "k string, part int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(table, ["k", "part"], F.col("v")), ["k"])
     row = quantile_sketch.quantiles(merged, ["k"], low=0.1, middle=0.5, high=0.99).first()
     exact = np.quantile(values, [0.1, 0.5, 0.99], method="inverted_cdf")

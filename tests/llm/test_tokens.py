@@ -12,7 +12,8 @@ from playledger.llm.token_counts import count_tokens
 from playledger.llm.tokenization import CachedTokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [*"aZs7 \n\t\r\x0b\x1c\x00'.<=_", *"éΣİ日🙂²’ \u0085 　̸́", "ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZs7 \n\t\r\x0b\x1c\x00'.<=_", *"éΣİ日🙂²’\u00a0\u0085\u2003\u3000\u0301\u0338"]
+FRAGMENTS += ["ll", "  ", "<|endoftext|>"]
 
 
 @cache
@@ -41,6 +42,7 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, table_entries)
     texts = [*ODD_TEXTS, "it's  over <|endoftext|>\n\n 42", *(prose(seed, 200) for seed in range(20))]
     library, _ = both_tokenizers(COUNTING_VOCABULARY)
     counted = count_tokens(documents(spark, texts), tokenizer_file(COUNTING_VOCABULARY), table_entries)
-    expected = [(len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False))) for text in texts]
+    filled = [text or "" for text in texts]
+    expected = [(len(text.encode()), len(library.encode(text, add_special_tokens=False))) for text in filled]
     assert [(row.n_bytes, row.n_tokens) for row in by_id(counted)] == expected
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
