@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import decontamination, jobs, near_duplicates, packing, pii, quality_classifier
+from playledger.llm.tables import read_table, training_labels
 from playledger.llm.tokenization import tokenizer_file
 from playledger.sources.scratch import output_dir, save
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop those that it rejects."""
-    model = quality_classifier.train_classifier(docs, jobs.training_labels(spark, sf_dir))
+    model = quality_classifier.train_classifier(docs, training_labels(spark, sf_dir))
     return quality_classifier.keep_good(docs, model)
 
 
@@ -26,7 +27,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     The folders are named after the stages and lie in ``out_dir``, or in shared scratch space without one.
     """
     folder = output_dir(spark, out_dir)
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}", mode="error")
     return docs
