@@ -1,7 +1,7 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins its neighbour of the lowest rank, and the edges are renamed to those
-leaders. The first pass ranks by id, which collapses every star around a smallest id at once. Later
+In each pass every node picks its neighbour of the lowest rank, and the edges are renamed to the pick's
+own pick. The first pass ranks by id, which collapses every star around a smallest id at once. Later
 passes rank by a new hash each, which shrinks any graph, even one long chain, by a constant factor on
 average (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
@@ -25,7 +25,8 @@ def _contract(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        picks = materialize(_pick_neighbours(edges, seed=len(passes)))
+        leaders = materialize(_follow(picks, "component", picks))
         passes.append(leaders)
         edges = _simple_graph(_follow(_follow(edges, "a", leaders), "b", leaders))
     labels = passes.pop()
@@ -39,7 +40,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
