@@ -67,8 +67,10 @@ class StreamJob:
 
 
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream with keyed state. State store settings that it has are kept."""
+    """A copy of the session for a stream with keyed state. Settings that it has already are kept."""
     defaults = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_ON_DISK.items()}
+    # Each partition is a database of its own, so Spark's default of 200 would swamp a small cluster.
+    defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return copy_session(spark, defaults | spark.conf.getAll)
 
 
