@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.timestamps import instant
+from playledger.functions.timestamps import ALWAYS, instant
 from playledger.operators.aggregates import dedupe_by_key, greatest_by_key, union_all
+from playledger.operators.intervals import join_as_of
 from playledger.operators.keys import append_stub_members
-from playledger.operators.skew import either_hot, hot_keys, scatter
-from playledger.operators.timeline import Timeline, last_before, next_value, sum_before, sum_of_key
+from playledger.operators.skew import either_hot, hot_keys
+from playledger.operators.timeline import Timeline, last_before, next_value, sum_before
 from playledger.sources.catalog import PROFILE_ATTRIBUTES, RECEIVED_AT
 from playledger.sources.scratch import materialize
 
@@ -46,29 +47,18 @@ def with_profile_as_of(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
     Games and versions are laid on one timeline per player, so no game is paired with more than one
     version. ``link_state`` tells why a session has none.
     """
-    versions = materialize(profile_history(profiles))
-    games = sessions.select("play_session_id", "user_id", F.col("start_datetime").alias("at"))
-    is_placed = F.isnotnull("user_id") & F.isnotnull("at")
-    version = F.struct("version_no", "valid_from", *PROFILE_ATTRIBUTES).alias("version")
-    # A version has no tie-break, so it sorts before the games of its instant.
-    events = union_all([
-        games.where(is_placed).withColumn("tie_break", scatter(games)),
-        versions.select("user_id", F.col("valid_from").alias("at"), version),
-    ])
-    hot = either_hot(hot_keys(sessions, ["user_id"], versions), hot_keys(versions, ["user_id"], sessions))
-    placed = (
-        Timeline.of(events, ["user_id"], ["at", "tie_break"], hot)
-        .measure(held=last_before("version"), versions=sum_of_key(F.isnotnull("version").cast("int")))
-        .rows.where(F.isnull("version"))
-    )
-    state = (
-        F.when(~is_placed, "unplaced")
-        .when(F.col("versions") == 0, "no_profile")
-        .when(F.isnull("held"), "before_profile")
-        .otherwise("linked")
+    versions = materialize(profile_history(profiles).drop("valid_to", "is_current"))
+    linked = versions.withColumns({"start_datetime": F.col("valid_from"), "link_state": F.lit("linked")})
+    awaited = versions.where(F.col("version_no") == 1).select(
+        "user_id", instant(ALWAYS).alias("start_datetime"), F.lit("before_profile").alias("link_state")
     )
-    return union_all([placed, games.where(~is_placed)]).select(
-        "play_session_id", "user_id", F.col("at").alias("start_datetime"), "held.*", state.alias("link_state")
+    games = sessions.select("play_session_id", "user_id", "start_datetime")
+    is_placed = F.isnotnull("user_id") & F.isnotnull("start_datetime")
+    hot = either_hot(hot_keys(sessions, ["user_id"], versions), hot_keys(versions, ["user_id"], sessions))
+    placed = join_as_of(games.where(is_placed), union_all([linked, awaited]), "user_id", "start_datetime", hot=hot)
+    unplaced = games.where(~is_placed).withColumn("link_state", F.lit("unplaced"))
+    return union_all([placed.fillna({"link_state": "no_profile"}), unplaced]).select(
+        *games.columns, "version_no", "valid_from", *PROFILE_ATTRIBUTES, "link_state"
     )
 
 

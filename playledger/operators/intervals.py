@@ -9,6 +9,7 @@ from playledger.functions.timestamps import FOREVER, instant, interval, microsec
 from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_skewed
 from playledger.operators.skew import hot_keys
+from playledger.operators.skew import scatter
 from playledger.operators.timeline import Timeline, last_before, max_before, sum_before
 from playledger.sources.scratch import materialize
 
@@ -35,17 +36,17 @@ def join_as_of(events: DataFrame, changes: DataFrame, key: str, at: str, *, hot:
     """Add to each event the values of its key's last change at or before it, or nulls.
 
     Both tables have the columns ``key`` and a non-null ``at``; a key changes once per instant at
-    most. Events with a null key match nothing. The events of one key and instant stay together, so
-    aggregate repeated ones first.
+    most. Events with a null key match nothing.
     """
     values = [name for name in changes.columns if name not in (key, at)]
     merged = union_all([
         changes.where(F.col(key).isNotNull()).select(key, at, F.struct(*values).alias("_change")),
-        events.withColumn("_is_event", F.lit(True)),
+        # Events sort after the change of their instant, and even equal ones can go to different tasks.
+        events.withColumn("_event", scatter(events)),
     ])
-    timeline = Timeline.of(merged, [key], [at, "_is_event"], hot)
+    timeline = Timeline.of(merged, [key], [at, "_event"], hot)
     matched = timeline.measure(_last=last_before("_change")).rows
-    return matched.where("_is_event").select(*events.columns, "_last.*")
+    return matched.where(F.isnotnull("_event")).select(*events.columns, "_last.*")
 
 
 def top_priority_changes(intervals: DataFrame, key: str) -> DataFrame:
