@@ -28,7 +28,8 @@ def outcomes(request, spark, strained, data_dir, awkward_dir, empty_dir):
         job = getattr(import_module(f"{PACKAGE_OF[name]}.jobs"), name)
         return job(session, folder).toArrow(), run_duckdb(folder, statement(PACKAGE_OF[name], name))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = (item for item in request.session.items if item.function is test_job_matches_its_statement)
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(5)
     yield {case["name"]: pool.submit(run, case["name"]) for case in selected if case["outcomes"] == request.param}
     pool.shutdown(cancel_futures=True)
