@@ -22,7 +22,10 @@ from playledger.sources.scratch import lasting_folder
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# Each batch is held several times outside the heap, so Spark's default of 64 MB is too much for texts.
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RESULT = "_playledger_annotations"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -42,7 +45,7 @@ def annotate(
 
     Only the text goes to Python, and nothing is shuffled. Columns of the same names are replaced.
     """
-    ship_package(table.sparkSession)
+    prepare_workers(table.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -56,7 +59,14 @@ def annotate(
     return annotated.withColumns({name: F.col(_RESULT)[name] for name in schema.names}).drop(_RESULT)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package available to Python workers, and limit their batches unless the session does already."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, unless it runs from an archive that was submitted with the job."""
     root = Path(playledger.__file__).parent
     if spark.sparkContext in _shipped_to or not root.is_dir():

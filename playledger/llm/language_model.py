@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import context_tree
 from playledger.llm.arrays import FIRST_BYTES, blocks_at, bounds_of, join_texts, split_words
-from playledger.llm.batches import annotate, ship_package, text_slices
+from playledger.llm.batches import annotate, prepare_workers, text_slices
 from playledger.llm.hash_index import ABSENT, HashIndex
 from playledger.sources.scratch import materialize, materialize_result
 
@@ -56,7 +56,7 @@ def score_texts(
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    ship_package(spark)
+    prepare_workers(spark)
     tallies = documents.drop("doc_id").mapInArrow(partial(_tally, depth), "event bigint, seen bigint, trained bigint")
     counts = materialize(tallies.groupBy("event").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")))
     weights = materialize_result(spark, lambda: _weigh(counts, depth))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from playledger.llm.batches import annotate, ship_package, text_slices
+from playledger.llm.batches import annotate, prepare_workers, text_slices
 from playledger.llm.hash_index import ABSENT, HashIndex
 from playledger.llm.tokenization import CachedTokenizer
 
@@ -76,7 +76,7 @@ def frequent_lengths(sample: DataFrame, tokenizer: Broadcast, entries: int) -> L
         if tallies:
             yield from _most_frequent(pa.concat_tables(tallies), entries).to_batches()
 
-    ship_package(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     proposals = sample.repartition(_SAMPLING_TASKS).mapInArrow(propose, "key bigint, length bigint, count bigint")
     chosen = _most_frequent(proposals.toArrow(), entries)
     # The length after the last is what absent keys read until the second tier answers for them.

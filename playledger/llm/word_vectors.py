@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import WHITE_SPACE, classify_bytes, combine, hash_spans, join_texts, run_starts
-from playledger.llm.batches import ship_package, text_slices
+from playledger.llm.batches import prepare_workers, text_slices
 
 DIMENSIONS = 32
 POOLED_SIZE = 2 * DIMENSIONS + 4
@@ -61,7 +61,7 @@ def train_word_vectors(documents: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([seen, *sums[seen].T], ["entry", *names])
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = documents.select("text").mapInArrow(accumulate, ", ".join(f"{name} bigint" for name in ["entry", *names]))
     totals = partial.groupBy("entry").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     vectors = np.zeros((_VOCABULARY, DIMENSIONS))
