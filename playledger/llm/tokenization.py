@@ -16,7 +16,7 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from playledger.llm.arrays import WHITE_SPACE, Spans, bounds_of, classify_bytes, join_texts, ranges
 from playledger.llm.hash_index import ABSENT, HashIndex
@@ -61,12 +61,13 @@ class _Cache:
         size, capacity = self.index.size, self.index.capacity
         return size + entries <= capacity and self.bounds[size] <= capacity * _IDS_PER_ENTRY
 
-    def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
+    def add(self, keys: np.ndarray, encoding: Encoding) -> None:
+        """Add the pre-tokens that were encoded together, as the words of one input."""
         first = self.index.size
-        bounds = self.bounds[first] + bounds_of([len(ids) for ids in encoded])
+        bounds = self.bounds[first] + np.searchsorted(encoding.word_ids, np.arange(len(keys) + 1))
         if bounds[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(bounds[-1], "<u4")])
-        self.ids[bounds[0] : bounds[-1]] = list(chain.from_iterable(encoded))
+        self.ids[bounds[0] : bounds[-1]] = encoding.ids
         self.bounds[first : first + len(bounds)] = bounds
         self.index.add(keys)
 
@@ -129,8 +130,7 @@ class CachedTokenizer:
             new = missing[first_seen[offset : offset + _LIBRARY_BATCH]]
             places = zip(starts[new].tolist(), ends[new].tolist())
             strings = [data[start:end].decode(errors="replace") for start, end in places]
-            encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
-            self._cache.add(keys[new], [encoding.ids for encoding in encodings])
+            self._cache.add(keys[new], self._library.encode(strings, is_pretokenized=True, add_special_tokens=False))
         return entries
 
     @cached_property
