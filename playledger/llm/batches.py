@@ -1,6 +1,8 @@
 """Run NumPy code over the texts of a DataFrame, in slices of bounded size."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -50,15 +52,25 @@ def annotate(
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def annotations(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(compute(part), arrow_schema) for _, part in text_slices(texts)]
-        return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
+    def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for texts in batches:
+            parts = [pa.RecordBatch.from_pydict(compute(part), arrow_schema) for _, part in text_slices(texts)]
+            yield pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
+        release_memory()
 
     # Otherwise the optimizer would copy the call into every filter on its result.
     annotated = table.withColumn(_RESULT, annotations.asNondeterministic()(text))
     return annotated.withColumns({name: F.col(_RESULT)[name] for name in schema.names}).drop(_RESULT)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its job, and would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package available to Python workers, and limit their batches unless the session does already."""
     _ship_package(spark)

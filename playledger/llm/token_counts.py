@@ -77,7 +77,7 @@ def frequent_lengths(sample: DataFrame, tokenizer: Broadcast, entries: int) -> L
             yield from _most_frequent(pa.concat_tables(tallies), entries).to_batches()
 
     prepare_workers(sample.sparkSession)
-    proposals = sample.repartition(_SAMPLING_TASKS).mapInArrow(propose, "key bigint, length bigint, count bigint")
+    proposals = sample.repartition(_SAMPLING_TASKS).mapInArrow(propose, "key bigint, length int, count bigint")
     chosen = _most_frequent(proposals.toArrow(), entries)
     # The length after the last is what absent keys read until the second tier answers for them.
     lengths = np.append(chosen["length"].to_numpy(), 0).astype(np.int32)

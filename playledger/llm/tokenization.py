@@ -19,6 +19,7 @@ import numpy as np
 from tokenizers import Encoding, Tokenizer
 
 from playledger.llm.arrays import WHITE_SPACE, Spans, bounds_of, classify_bytes, join_texts, ranges
+from playledger.llm.batches import release_memory
 from playledger.llm.hash_index import ABSENT, HashIndex
 
 CACHE_ENTRIES = 1 << 21
@@ -28,7 +29,7 @@ _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which a white-space character outside ASCII can begin.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _LETTER, _DIGIT, _SIGN, _OTHER_VISIBLE, _SPACE, _UNKNOWN = range(6)
-_IDS_PER_ENTRY = 6
+_IDS_PER_ENTRY = 5
 _LIBRARY_BATCH = 4096
 
 
@@ -52,10 +53,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class _Cache:
     """The ids of pre-tokens, back to back: entry ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, vocabulary_size: int):
         self.index = HashIndex(capacity)
-        self.bounds = np.zeros(capacity + 1, np.int64)
-        self.ids = np.zeros(capacity, "<u4")
+        self.bounds = np.zeros(capacity + 1, np.int32)
+        self.ids = np.zeros(capacity * (_IDS_PER_ENTRY + 1), np.min_scalar_type(vocabulary_size))
 
     def has_room(self, entries: int) -> bool:
         size, capacity = self.index.size, self.index.capacity
@@ -66,7 +67,7 @@ class _Cache:
         first = self.index.size
         bounds = self.bounds[first] + np.searchsorted(encoding.word_ids, np.arange(len(keys) + 1))
         if bounds[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(bounds[-1], "<u4")])
+            self.ids = np.pad(self.ids, (0, bounds[-1]))
         self.ids[bounds[0] : bounds[-1]] = encoding.ids
         self.bounds[first : first + len(bounds)] = bounds
         self.index.add(keys)
@@ -84,6 +85,7 @@ class CachedTokenizer:
         settings = json.loads(self._definition)
         if not _splits_by_character_class(settings):
             raise ValueError(f"{path} does not split texts into words, numbers and punctuation")
+        self._vocabulary_size = max(settings["model"]["vocab"].values()) + 1 + len(settings["added_tokens"])
         self._specials = [re.compile(re.escape(token["content"].encode())) for token in settings["added_tokens"]]
 
     def pre_tokens(self, texts: Sequence[bytes]) -> Spans:
@@ -115,14 +117,15 @@ class CachedTokenizer:
         entries = self._entries(parts.data, parts.starts, parts.ends, parts.hashes())
         first = self._cache.bounds[entries]
         lengths = self._cache.bounds[entries + 1] - first
-        return np.split(self._cache.ids[ranges(first, lengths)], bounds_of(lengths)[parts.bounds[1:-1]])
+        ids = self._cache.ids[ranges(first, lengths)].astype("<u4")
+        return np.split(ids, bounds_of(lengths)[parts.bounds[1:-1]])
 
     def _entries(self, data: bytes, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The cache entry of each pre-token, after encoding those that had none."""
         entries = self._cache.index.find(keys)
         missing = np.flatnonzero(entries == ABSENT)
         if not self._cache.has_room(len(missing)):
-            self._cache = _Cache(max(self._cache_entries, len(keys)))
+            self._cache = _Cache(max(self._cache_entries, len(keys)), self._vocabulary_size)
             missing = np.arange(len(keys))
         _, first_seen, number = np.unique(keys[missing], return_index=True, return_inverse=True)
         entries[missing] = self._cache.index.size + number
@@ -135,7 +138,7 @@ class CachedTokenizer:
 
     @cached_property
     def _cache(self) -> _Cache:
-        return _Cache(self._cache_entries)
+        return _Cache(self._cache_entries, self._vocabulary_size)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -143,6 +146,7 @@ class CachedTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        release_memory()  # Parsing the vocabulary takes several times its final size.
         return tokenizer
 
 
