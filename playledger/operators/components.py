@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_lookup
-from playledger.sources.scratch import materialize, materialize_result
+from playledger.operators.skew import materialize_compact
+from playledger.sources.scratch import materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def _contract(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     passes = []
     while not passes or not edges.isEmpty():
-        picks = materialize(_pick_neighbours(edges, seed=len(passes)))
-        leaders = materialize(_follow(picks, "component", picks))
+        picks = materialize_compact(_pick_neighbours(edges, seed=len(passes)))
+        leaders = materialize_compact(_follow(picks, "component", picks))
         passes.append(leaders)
         edges = _simple_graph(_follow(_follow(edges, "a", leaders), "b", leaders))
     labels = passes.pop()
@@ -37,7 +38,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_compact(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:

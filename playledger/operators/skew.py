@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger import settings
 from playledger.functions.text import column
+from playledger.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1024
 
@@ -44,6 +45,15 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def materialize_compact(table: DataFrame) -> DataFrame:
+    """Materialize a table in one file per core, or more if its inputs have more megabytes than that.
+
+    The steps of an iteration soon get small, and a file per shuffle partition then costs more than the work.
+    """
+    files = max(table.sparkSession.sparkContext.defaultParallelism, source_bytes(table) >> 20)
+    return materialize(table.coalesce(files) if files < shuffle_partitions(table) else table)
+
+
 def hot_keys(table: DataFrame, keys: Sequence[str], other_side: DataFrame | None = None) -> Column | None:
     """A predicate for the keys that would overload a shuffle task, or None if there are none.
 
