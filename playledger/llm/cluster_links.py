@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.shingles import similar_groups
 from playledger.operators.joins import join_lookup, join_many
+from playledger.operators.skew import materialize_compact
 from playledger.sources.scratch import materialize
 
 # A document with more shingles takes the room of several in a block.
@@ -34,13 +35,13 @@ def confirm_links(members: DataFrame, min_percent: int, block_documents: int) ->
         F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"),
         F.min("size").alias("smallest"),
     )
-    large = materialize(clusters.where(F.col("blocks") > 1))
+    large = materialize_compact(clusters.where(F.col("blocks") > 1))
     placed = join_lookup(members, large, ["cluster"]).withColumn("block", F.coalesce(_one_of("blocks"), F.lit(0)))
     blocks = F.when(F.col("doc_id") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
     labels = _label_tiles(placed.withColumn("block", F.explode(blocks)), _BLOCK, min_percent)
     if not large.isEmpty():
         labels = materialize(labels)
-        visits = materialize(blocks_to_visit(join_lookup(labels, large, ["cluster"], "inner"), min_percent))
+        visits = materialize_compact(blocks_to_visit(join_lookup(labels, large, ["cluster"], "inner"), min_percent))
         tiles = _visiting_tiles(placed, visits, block_documents)
         labels = labels.union(_label_tiles(tiles, [*_BLOCK, "strip"], min_percent))
     return labels.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
@@ -59,14 +60,14 @@ def blocks_to_visit(labels: DataFrame, min_percent: int) -> DataFrame:
     visit = [*_BLOCK, "doc_id", "size"]
 
     holders = labels.select(*_BLOCK, F.explode("extras").alias("shingle")).groupBy(*_SHINGLE, "block").count()
-    holders = materialize(holders)
+    holders = materialize_compact(holders)
     shared = holders.groupBy(*_SHINGLE).agg(F.sum("count").alias("holders")).where(F.col("holders") > 1)
     # Rows that share an id but differ in text are ranked apart.
     own = labels.where(F.col("loose") & can_probe).withColumn("variant", F.xxhash64("extras"))
     own = own.select("cluster", "doc_id", "size", "may_lack", "variant", F.explode("extras").alias("shingle"))
     rarity = F.dense_rank().over(Window.partitionBy("doc_id", "variant").orderBy("holders", "shingle"))
     ranked = join_lookup(own, shared, _SHINGLE).withColumn("rarity", rarity)
-    probes = materialize(ranked.where((F.col("rarity") <= F.col("may_lack") + 1) & F.isnotnull("holders")))
+    probes = materialize_compact(ranked.where((F.col("rarity") <= F.col("may_lack") + 1) & F.isnotnull("holders")))
     everywhere = labels.where(F.col("loose") & ~can_probe).withColumn("block", F.explode(_all_of("blocks")))
     return join_many(probes, holders, _SHINGLE).select(*visit).union(everywhere.select(*visit)).distinct()
 

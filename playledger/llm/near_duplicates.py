@@ -18,6 +18,7 @@ from playledger.llm.cluster_links import confirm_links
 from playledger.llm.shingles import shingle_sets
 from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup
+from playledger.operators.skew import materialize_compact
 from playledger.sources.scratch import materialize, materialize_result
 
 MIN_PERCENT = 80
@@ -79,10 +80,10 @@ def _components(
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     repeated = firsts.where(F.col("b") != F.col("last")).drop("last")
     copies = join_lookup(signed.select(F.col("doc_id").alias("a"), "digest"), repeated, ["digest"], "inner")
-    copies = materialize(copies.where(F.col("a") != F.col("b")))
+    copies = materialize_compact(copies.where(F.col("a") != F.col("b")))
     representatives = join_lookup(signed, copies.withColumnRenamed("a", "doc_id"), ["doc_id", "digest"], "left_anti")
 
-    pairs = materialize(lsh_forest.neighbours(representatives, min_percent / 100 - _SCREENING_MARGIN))
+    pairs = materialize_compact(lsh_forest.neighbours(representatives, min_percent / 100 - _SCREENING_MARGIN))
     members = _cluster_members(documents, pairs, shingle_words)
     links = confirm_links(members, min_percent, block_documents)
 
@@ -102,4 +103,4 @@ def _cluster_members(documents: DataFrame, pairs: DataFrame, shingle_words: int)
         return {"shingles": [shingles.tobytes() for shingles in sets], "size": [len(shingles) for shingles in sets]}
 
     members = annotate(join_lookup(documents, places, ["doc_id"], "inner"), full_sets, "shingles binary, size bigint")
-    return materialize(members.drop("text").where(F.col("size") > 0))
+    return materialize_compact(members.drop("text").where(F.col("size") > 0))
