@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from playledger.llm.arrays import bounds_of, owners_of
 from playledger.llm.batches import annotate
 from playledger.llm.tokenization import CachedTokenizer
+from playledger.sources.scratch import materialize
 
 CAPACITY = 4096
 GROUP_PIECES = 2048
+# Each group numbers its sequences in a range of this size.
+SEQUENCES_PER_GROUP = 1 << 24
 
 # A window's load and the positions of its pieces.
 Window = tuple[int, tuple[int, ...]]
 
 _ID_BYTES = 4
-_SEQUENCES_PER_GROUP = 1 << 24
 _load = itemgetter(0)
 
 
@@ -44,12 +46,9 @@ def pack_documents(
     is returned, and no token is shuffled.
 
     A null or empty text is the end token alone. Repeated rows and rows without an id are packed like
-    any other, and ties between pieces are broken by id. Other columns are dropped, and an empty table
-    gives no pieces.
+    any other, however many there are, and ties between pieces are broken by id. Other columns are
+    dropped, and an empty table gives no pieces.
     """
-    # No token is shorter than a byte, so this bounds the number of pieces without tokenizing.
-    most_pieces = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity + 1)).first()[0]
-    groups = math.ceil((most_pieces or 1) / group_pieces)
     pieces = cut_pieces(documents, tokenizer_path, end_id, capacity)
     if not keep_ids:
         pieces = pieces.drop("ids")
@@ -60,13 +59,25 @@ def pack_documents(
         group = group.take([piece for _, members in windows for piece in members])
         first_piece = bounds_of([len(members) for _, members in windows])
         window, position = owners_of(first_piece), bounds_of(group["length"].to_numpy())
-        group = group.append_column("sequence_id", pa.array(key[0].as_py() * _SEQUENCES_PER_GROUP + window))
+        group = group.append_column("sequence_id", pa.array(key[0].as_py() * SEQUENCES_PER_GROUP + window))
         group = group.append_column("offset", pa.array(position[:-1] - position[first_piece[window]]))
         return group.append_column("sequence_tokens", pa.array(np.diff(position[first_piece])[window]))
 
     placed = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint, sequence_tokens bigint"
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    return grouped.groupBy("group").applyInArrow(place, placed)
+    return _deal_pieces(pieces, documents, capacity, group_pieces).groupBy("group").applyInArrow(place, placed)
+
+
+def _deal_pieces(pieces: DataFrame, documents: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
+    """Add a ``group`` of at most about ``group_pieces``: by content, or by position if an id alone would fill one."""
+    # No token is shorter than a byte, so this bounds the number of pieces without tokenizing.
+    own_pieces = F.coalesce(F.octet_length("text"), F.lit(0)) / capacity + 1
+    per_id = documents.groupBy("doc_id").agg(F.sum(own_pieces).alias("pieces"), F.count("*").alias("rows"))
+    most_pieces, most_rows = per_id.agg(F.sum("pieces"), F.max("rows")).fillna(1).first()
+    groups = F.lit(math.ceil(most_pieces / group_pieces))
+    if most_rows <= group_pieces:
+        return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), groups))
+    # Equal rows hash alike, so only their positions tell them apart. Storing those fixes them for retried tasks.
+    return materialize(pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), groups)))
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -1,8 +1,10 @@
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from playledger.llm import packing
 from playledger.llm.jobs import PACKING_VOCABULARY
 from playledger.llm.tokenization import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 
 
 def test_differencing_gives_the_loads_worked_out_by_hand():
@@ -65,3 +67,13 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark):
     layouts = (packing.pack_documents(documents(spark, texts, parts), path, 2, 256, keep_ids=False) for parts in (1, 4))
     first, second = (sorted(layout.collect()) for layout in layouts)
     assert first == second
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_repeats_very_often_is_spread_over_the_groups(spark, doc_id):
+    rows = [(doc_id, prose(0, 5), "en", "web")] * 600 + [(100 + n, prose(n, 5), "en", "web") for n in range(600)]
+    table, path = spark.createDataFrame(rows, DOCUMENTS).coalesce(2), tokenizer_file(PACKING_VOCABULARY)
+    pieces = packing.pack_documents(table, path, 2, 256, keep_ids=False, group_pieces=50).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(row[0] for row in rows)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
+    assert max(Counter(piece.sequence_id // packing.SEQUENCES_PER_GROUP for piece in pieces).values()) <= 2 * 50
