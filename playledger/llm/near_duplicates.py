@@ -58,9 +58,22 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The documents that :func:`find_near_duplicates` keeps, with their columns unchanged."""
-    copies = find_near_duplicates(documents, min_percent).where(~F.col("kept")).select("doc_id")
-    return join_lookup(documents, copies, ["doc_id"], "left_anti")
+    """The documents that :func:`find_near_duplicates` keeps, with their columns unchanged.
+
+    Rows that repeat both an id and its text are copies too. The one that sorts first as JSON stays.
+    """
+    verdicts = find_near_duplicates(documents, min_percent).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    affected = materialize_compact(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    single = join_lookup(documents, affected.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = affected.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.union(_each_text_once(join_lookup(documents, repeated, ["doc_id"], "left_semi")))
+
+
+def _each_text_once(documents: DataFrame) -> DataFrame:
+    rows = documents.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    return rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def _sign(shingle_words: int, texts: list[bytes]) -> dict:

@@ -82,6 +82,13 @@ def test_rows_with_one_id_are_one_document(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
+def test_a_row_that_was_delivered_several_times_stays_once(spark):
+    kept = [(1, "a b", "de", "web"), (1, "c d", "en", "web"), (4, None, None, None), (None, "a b", "en", "web")]
+    copies = [(1, "a b", "en", "web"), kept[0], kept[2], (3, "a b", "en", "web"), (3, "a b", "en", "web")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(copies + kept, DOCUMENTS).coalesce(2))
+    assert sorted(map(tuple, left.collect()), key=str) == kept
+
+
 def test_signatures_estimate_similarity_as_independent_hashes_would():
     starts = [1000 * pair + shift for pair in range(400) for shift in (0, 20)]
     texts = [counting(start, start + 184).encode() for start in starts]

@@ -61,7 +61,7 @@ FILTERS = {
     "rules": (lambda table: quality_rules.keep_by_rules(table, quality_rules.judge_quality(table)), [2, 2]),
     "decontamination": (lambda table: decontamination.drop_contaminated(table, _benchmark(table)), [0, 1, 2, 2]),
     "classifier": (lambda table: quality_classifier.keep_good(table, _model(table)), [2, 2]),
-    "duplicates": (near_duplicates.drop_near_duplicates, [0, 1, 2, 2]),
+    "duplicates": (near_duplicates.drop_near_duplicates, [0, 1, 2]),
 }
 
 
