@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.concurrency import concurrently
 from playledger.functions.timestamps import day_of
 from playledger.operators.aggregates import greatest_by_key
 from playledger.plans.star import with_duration
@@ -27,15 +28,19 @@ class SessionFact:
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new sessions and update known ones. Merging the same reports again changes nothing."""
-        has_id = F.isnotnull(SESSIONS.key)
         with scratch_scope():
-            reports = materialize(with_duration(reports))  # Parsed once for the several reads below.
-            self.sessions.merge(reports.where(has_id), [SESSIONS.key], latest_reports)
-            self.unidentified.merge(
-                reports.where(~has_id).groupBy(*reports.columns).agg(F.count("*").alias("copies")),
-                reports.columns,
-                lambda rows: rows.groupBy(*reports.columns).agg(F.max("copies").alias("copies")),
-            )
+            parsed = materialize(with_duration(reports))  # Parsed once for the several reads below.
+            concurrently(parsed.sparkSession, lambda step: step(parsed), (self._merge_latest, self._merge_unidentified))
+
+    def _merge_latest(self, reports: DataFrame) -> None:
+        self.sessions.merge(reports.where(F.isnotnull(SESSIONS.key)), [SESSIONS.key], latest_reports)
+
+    def _merge_unidentified(self, reports: DataFrame) -> None:
+        self.unidentified.merge(
+            reports.where(F.isnull(SESSIONS.key)).groupBy(*reports.columns).agg(F.count("*").alias("copies")),
+            reports.columns,
+            lambda rows: rows.groupBy(*reports.columns).agg(F.max("copies").alias("copies")),
+        )
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ class StoredTable:
         wanted = commit.slots if partitions is None else map(str, partitions)
         filled = (part for part in wanted if commit.row_counts.get(part))
         paths = [f"{self.path}/data/part={part}/slot={commit.slots[part]}" for part in filled]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if paths else rows.limit(0)  # The optimizer drops joins with a table that it knows to be empty.
 
     def merge(
         self,
@@ -104,7 +105,9 @@ class StoredTable:
             return
         if partitions is None:
             partitions = self.partitions() and self.partitions_of(rows)
-        affected = join_skewed(self.read(partitions), rows.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+        affected = self.read(partitions)
+        if set(partitions) & set(self.partitions()):
+            affected = join_skewed(affected, rows.select(*keys).distinct(), keys, "left_semi", null_safe=True)
         self.exchange(affected, reduce(affected.unionByName(rows)), batch)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch: int | None = None) -> None:
