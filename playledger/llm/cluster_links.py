@@ -22,22 +22,27 @@ from playledger.sources.scratch import materialize
 _SHINGLES_PER_DOCUMENT = 1000
 _BLOCK = ["cluster", "block"]
 _SHINGLE = ["cluster", "shingle"]
-_LABELS = "cluster bigint, block bigint, doc_id bigint, size bigint, first bigint, loose boolean, extras array<bigint>"
+_MEMBER = ["set_id", "doc_id"]
+_LABELS = (
+    "cluster bigint, block bigint, set_id bigint, doc_id bigint, size bigint, "
+    "first bigint, loose boolean, extras array<bigint>"
+)
 
 
 def confirm_links(members: DataFrame, min_percent: int, block_documents: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the same members as all links within their cluster would.
+    """Edges ``(a, b)`` of ``doc_id`` that connect the same members as all links within their cluster would.
 
-    ``members`` has ``doc_id``, ``cluster``, ``centrality``, the sorted ``shingles`` as bytes and their ``size``.
+    ``members`` has one row per distinct set: ``set_id``, ``doc_id``, ``cluster``, ``centrality``, the sorted
+    ``shingles`` as bytes and their ``size``. Work is dealt by ``set_id``, so a ``doc_id`` may have many sets.
     """
     clusters = members.groupBy("cluster").agg(
         _parts_needed(block_documents).alias("blocks"),
-        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"),
+        F.max_by("set_id", F.struct("centrality", "set_id")).alias("pivot"),
         F.min("size").alias("smallest"),
     )
     large = materialize_compact(clusters.where(F.col("blocks") > 1))
     placed = join_lookup(members, large, ["cluster"]).withColumn("block", F.coalesce(_one_of("blocks"), F.lit(0)))
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
+    blocks = F.when(F.col("set_id") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
     labels = _label_tiles(placed.withColumn("block", F.explode(blocks)), _BLOCK, min_percent)
     if not large.isEmpty():
         labels = materialize(labels)
@@ -57,15 +62,14 @@ def blocks_to_visit(labels: DataFrame, min_percent: int) -> DataFrame:
     needed = F.greatest(size * min_percent / 100, (size + F.col("smallest")) * min_percent / (100 + min_percent))
     labels = labels.withColumn("may_lack", size - F.ceil(needed))
     can_probe = F.size("extras") > F.col("may_lack")
-    visit = [*_BLOCK, "doc_id", "size"]
+    visit = [*_BLOCK, "set_id", "size"]
 
     holders = labels.select(*_BLOCK, F.explode("extras").alias("shingle")).groupBy(*_SHINGLE, "block").count()
     holders = materialize_compact(holders)
     shared = holders.groupBy(*_SHINGLE).agg(F.sum("count").alias("holders")).where(F.col("holders") > 1)
-    # Rows that share an id but differ in text are ranked apart.
-    own = labels.where(F.col("loose") & can_probe).withColumn("variant", F.xxhash64("extras"))
-    own = own.select("cluster", "doc_id", "size", "may_lack", "variant", F.explode("extras").alias("shingle"))
-    rarity = F.dense_rank().over(Window.partitionBy("doc_id", "variant").orderBy("holders", "shingle"))
+    own = labels.where(F.col("loose") & can_probe)
+    own = own.select("cluster", *_MEMBER, "size", "may_lack", F.explode("extras").alias("shingle"))
+    rarity = F.dense_rank().over(Window.partitionBy(*_MEMBER).orderBy("holders", "shingle"))
     ranked = join_lookup(own, shared, _SHINGLE).withColumn("rarity", rarity)
     probes = materialize_compact(ranked.where((F.col("rarity") <= F.col("may_lack") + 1) & F.isnotnull("holders")))
     everywhere = labels.where(F.col("loose") & ~can_probe).withColumn("block", F.explode(_all_of("blocks")))
@@ -75,7 +79,7 @@ def blocks_to_visit(labels: DataFrame, min_percent: int) -> DataFrame:
 def _visiting_tiles(placed: DataFrame, visits: DataFrame, block_documents: int) -> DataFrame:
     """The visitors of each block in strips of bounded size, each ``strip`` together with the whole block."""
     strips = visits.groupBy(*_BLOCK).agg(_parts_needed(block_documents).alias("strips"))
-    visitors = placed.drop("block").join(join_lookup(visits, strips, _BLOCK), ["cluster", "doc_id", "size"])
+    visitors = placed.drop("block").join(join_lookup(visits, strips, _BLOCK), ["cluster", "set_id", "size"])
     hosts = join_lookup(placed, strips, _BLOCK, "inner").withColumn("strip", F.explode(_all_of("strips")))
     tiles = visitors.withColumn("strip", _one_of("strips")).unionByName(hosts)
     return tiles.withColumn("pivot", F.lit(None).cast("bigint"))
@@ -90,7 +94,7 @@ def _all_of(count: str) -> Column:
 
 
 def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(count)), F.col(count))
+    return F.pmod(F.xxhash64("set_id", F.lit(count)), F.col(count))
 
 
 def _label_tiles(members: DataFrame, tile: list[str], min_percent: int) -> DataFrame:
@@ -102,10 +106,10 @@ def _label_tiles(members: DataFrame, tile: list[str], min_percent: int) -> DataF
         groups = similar_groups(sets, min_percent)
         loose, extras = np.zeros(len(ids), bool), [None] * len(ids)
         if rows["pivot"][0].is_valid:
-            pivot = np.searchsorted(ids, rows["pivot"][0].as_py())
+            pivot = rows["set_id"].index(rows["pivot"][0]).as_py()
             loose = groups != groups[pivot]
             extras = [np.setdiff1d(own, sets[pivot], assume_unique=True) for own in sets]
         found = {"first": ids[groups], "loose": loose, "extras": pa.array(extras, pa.list_(pa.int64()))}
-        return pa.table({name: rows[name] for name in (*_BLOCK, "doc_id", "size")} | found)
+        return pa.table({name: rows[name] for name in (*_BLOCK, *_MEMBER, "size")} | found)
 
-    return members.select(*tile, "doc_id", "size", "pivot", "shingles").groupBy(*tile).applyInArrow(label, _LABELS)
+    return members.select(*tile, *_MEMBER, "size", "pivot", "shingles").groupBy(*tile).applyInArrow(label, _LABELS)

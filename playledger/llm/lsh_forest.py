@@ -34,9 +34,10 @@ def signatures(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def neighbours(signed: DataFrame, min_share: float, run_documents: int = RUN_DOCUMENTS) -> DataFrame:
-    """The pairs ``(a, b)`` of ``doc_id`` that are neighbours in some tree, with their ``agreement``.
+    """The pairs ``(a, b)`` of ``set_id`` that are neighbours in some tree, with their ``agreement``.
 
-    That is the number of equal values in their ``signature``; pairs with less than ``min_share`` are left out.
+    ``signed`` has one row per ``set_id``. The agreement is the number of equal values in the ``signature``
+    of both; pairs with less than ``min_share`` are left out.
 
     A document's neighbours are the next one in the order, which shares the longest prefix with it among
     all that follow, and the rest of its leaf. The leaf is at the least depth at which fewer than
@@ -44,18 +45,18 @@ def neighbours(signed: DataFrame, min_share: float, run_documents: int = RUN_DOC
     that is linear in its size.
     """
     order = Window.partitionBy("root", "run").orderBy("tail", "shuffled_id")
-    followers = F.collect_list(F.struct("doc_id", "tail")).over(order.rowsBetween(1, LEAF_SIZE))
-    rows = _forest(signed, run_documents).select("doc_id", "tail", followers.alias("followers"))
+    followers = F.collect_list(F.struct("set_id", "tail")).over(order.rowsBetween(1, LEAF_SIZE))
+    rows = _forest(signed, run_documents).select("set_id", "tail", followers.alias("followers"))
 
     def depth(follower: Column) -> Column:
         return _common_prefix(F.col("tail"), follower["tail"])
 
     crowded_depth = F.coalesce(depth(F.get("followers", LEAF_SIZE - 1)), F.lit(-1))
     leaf = F.filter("followers", lambda follower, step: (step == 0) | (depth(follower) > crowded_depth))
-    pairs = rows.select("doc_id", F.explode(leaf["doc_id"]).alias("other"))
-    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    pairs = rows.select("set_id", F.explode(leaf["set_id"]).alias("other"))
+    pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
     for end in "ab":
-        pairs = pairs.join(signed.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}")), end)
+        pairs = pairs.join(signed.select(F.col("set_id").alias(end), F.col("signature").alias(f"of_{end}")), end)
     differing = F.aggregate(F.zip_with("of_a", "of_b", _differing_values), F.lit(0), lambda total, more: total + more)
     scored = pairs.select("a", "b", (TREES * SEGMENT - differing).alias("agreement"))
     return scored.where(F.col("agreement") >= min_share * TREES * SEGMENT)
@@ -68,9 +69,9 @@ def _forest(signed: DataFrame, run_documents: int) -> DataFrame:
         F.struct((segments[tree] + (tree << 8 * SEGMENT)).alias("root"), segments[(tree + 1) % TREES].alias("tail"))
         for tree in range(TREES)
     ]
-    entries = signed.select("doc_id", F.inline(F.array(*labels)))
+    entries = signed.select("set_id", F.inline(F.array(*labels)))
     crowded = entries.groupBy("root").agg(F.ceil(F.count("*") / run_documents).alias("runs")).where(F.col("runs") > 1)
-    shuffled_id = F.xxhash64("root", "doc_id")
+    shuffled_id = F.xxhash64("root", "set_id")
     run = F.pmod(shuffled_id, F.coalesce("runs", F.lit(1)))
     return join_lookup(entries, crowded, ["root"]).withColumns({"run": run, "shuffled_id": shuffled_id})
 

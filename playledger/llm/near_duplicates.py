@@ -1,14 +1,16 @@
 """Group documents whose word shingles are nearly the same.
 
-1. Every text is signed once. Documents with equal shingle sets go on as one representative.
+1. Every text is signed once. Equal shingle sets go on as one, however many rows and ids have them.
 2. An LSH forest proposes neighbours, which are joined into clusters. A cluster is deliberately wider
    than a group of duplicates: a pair need only be connected, not proposed.
 3. Within each cluster, all links are decided exactly, on the full shingle sets.
 """
 
 import hashlib
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ BLOCK_DOCUMENTS = 512
 # Neighbours may look this much less similar than a link needs: seven standard errors of a signature.
 _SCREENING_MARGIN = 0.2
 _SIGNED = "n_shingles bigint, digest binary, signature array<bigint>"
+_FULL_SETS = "size bigint, digest binary, shingles binary"
 
 
 def find_near_duplicates(
@@ -43,8 +46,8 @@ def find_near_duplicates(
 
     A null, empty or blank text has no shingles and is linked with nothing. Texts of any length are read
     whole. A row without an id is linked with nothing, has no component and is kept. Rows that repeat an
-    id are one document: all are returned, in the same component. Other columns are dropped, and an empty
-    table gives no rows.
+    id are one document, however many there are: all are returned, in the same component. Other columns
+    are dropped, and an empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     signed = materialize(annotate(documents, partial(_sign, shingle_words), _SIGNED).drop("text"))
@@ -80,24 +83,35 @@ def _sign(shingle_words: int, texts: list[bytes]) -> dict:
     sets = shingle_sets(texts, shingle_words)
     return {
         "n_shingles": [len(shingles) for shingles in sets],
-        "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
+        "digest": _digests(sets),
         "signature": list(lsh_forest.signatures(sets)),
     }
 
 
+def _full_sets(shingle_words: int, texts: list[bytes]) -> dict:
+    sets = shingle_sets(texts, shingle_words)
+    return {
+        "size": [len(shingles) for shingles in sets],
+        "digest": _digests(sets),
+        "shingles": [shingles.tobytes() for shingles in sets],
+    }
+
+
+def _digests(sets: Sequence[np.ndarray]) -> list[bytes]:
+    return [hashlib.sha256(shingles).digest()[:16] for shingles in sets]
+
+
 def _components(
     documents: DataFrame, signed: DataFrame, min_percent: int, shingle_words: int, block_documents: int
 ) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that have a link."""
     signed = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    repeated = firsts.where(F.col("b") != F.col("last")).drop("last")
-    copies = join_lookup(signed.select(F.col("doc_id").alias("a"), "digest"), repeated, ["digest"], "inner")
-    copies = materialize_compact(copies.where(F.col("a") != F.col("b")))
-    representatives = join_lookup(signed, copies.withColumnRenamed("a", "doc_id"), ["doc_id", "digest"], "left_anti")
-
-    pairs = materialize_compact(lsh_forest.neighbours(representatives, min_percent / 100 - _SCREENING_MARGIN))
-    members = _cluster_members(documents, pairs, shingle_words)
+    sets = materialize_compact(_distinct_sets(signed))
+    shared = sets.where("shared").select("digest", F.col("doc_id").alias("b"))
+    copies = join_lookup(signed.select(F.col("doc_id").alias("a"), "digest"), shared, ["digest"], "inner")
+
+    pairs = materialize_compact(lsh_forest.neighbours(sets, min_percent / 100 - _SCREENING_MARGIN))
+    members = _cluster_members(documents, sets, pairs, shingle_words)
     links = confirm_links(members, min_percent, block_documents)
 
     labels = connected_components(links.union(copies.select("a", "b")))
@@ -105,15 +119,27 @@ def _components(
     return join_lookup(labels, smallest, ["component"]).select(F.col("node").alias("doc_id"), "component_id")
 
 
-def _cluster_members(documents: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``cluster``, ``centrality``, ``shingles`` and ``size`` of each document that has a neighbour."""
-    clusters = connected_components(pairs.select("a", "b")).toDF("doc_id", "cluster")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "agreement")
-    places = clusters.join(ends.groupBy("doc_id").agg(F.avg("agreement").alias("centrality")), "doc_id")
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """One row per ``digest``: its ``set_id``, ``signature``, smallest ``doc_id`` and whether it is ``shared``.
+
+    Two sets whose ids collide fall into one cluster, where they are compared in full like any others.
+    """
+    sets = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        (F.min("doc_id") != F.max("doc_id")).alias("shared"),
+        F.any_value("signature").alias("signature"),
+    )
+    return sets.withColumn("set_id", F.xxhash64("digest"))
+
 
-    def full_sets(texts: list[bytes]) -> dict:
-        sets = shingle_sets(texts, shingle_words)
-        return {"shingles": [shingles.tobytes() for shingles in sets], "size": [len(shingles) for shingles in sets]}
+def _cluster_members(documents: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each set that has a neighbour, with the columns that :func:`confirm_links` takes."""
+    clusters = connected_components(pairs.select("a", "b")).toDF("set_id", "cluster")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"), "agreement")
+    centralities = ends.groupBy("set_id").agg(F.avg("agreement").alias("centrality"))
+    places = sets.select("set_id", "digest", "doc_id").join(clusters, "set_id").join(centralities, "set_id")
+    places = materialize_compact(places)
 
-    members = annotate(join_lookup(documents, places, ["doc_id"], "inner"), full_sets, "shingles binary, size bigint")
-    return materialize_compact(members.drop("text").where(F.col("size") > 0))
+    texts = join_lookup(documents, places.select("doc_id").distinct(), ["doc_id"], "left_semi").select("text")
+    full_sets = annotate(texts, partial(_full_sets, shingle_words), _FULL_SETS).drop("text").dropDuplicates(["digest"])
+    return materialize_compact(full_sets.join(places, "digest").drop("digest"))

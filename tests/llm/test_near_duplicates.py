@@ -82,6 +82,24 @@ def test_rows_with_one_id_are_one_document(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
+def test_ids_with_very_many_rows_cost_no_more_than_their_distinct_texts(spark, monkeypatch):
+    def spy(members, tile, min_percent):
+        tile_sizes.extend(row["count"] for row in members.groupBy(*tile).count().collect())
+        return label_tiles(members, tile, min_percent)
+
+    tile_sizes, label_tiles = [], cluster_links._label_tiles
+    monkeypatch.setattr(cluster_links, "_label_tiles", spy)
+    page = counting(0, 200)
+    one_text = [(7, page)] * 3000
+    many_texts = [(8, f"{page} version{number}") for number in range(200)]
+    rows = [*one_text, *many_texts, (3, f"{page} updated"), (9, counting(500, 700))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
+    found = near_duplicates.find_near_duplicates(table, block_documents=20)
+    groups = found.groupBy("doc_id", "component_id").count()
+    assert list(map(tuple, by_id(groups))) == [(3, 3, 1), (7, 3, 3000), (8, 3, 200), (9, 9, 1)]
+    assert max(tile_sizes) <= 2 * 20
+
+
 def test_a_row_that_was_delivered_several_times_stays_once(spark):
     kept = [(1, "a b", "de", "web"), (1, "c d", "en", "web"), (4, None, None, None), (None, "a b", "en", "web")]
     copies = [(1, "a b", "en", "web"), kept[0], kept[2], (3, "a b", "en", "web"), (3, "a b", "en", "web")]
@@ -101,7 +119,7 @@ def test_signatures_estimate_similarity_as_independent_hashes_would():
 def test_a_crowded_region_is_split_and_stays_connected_by_linearly_many_pairs(spark):
     texts = [edited(prose(1, 400), 1, seed).encode() for seed in range(1000)] + [prose(2, 400).encode()]
     rows = list(enumerate(lsh_forest.signatures(shingle_sets(texts, 5)).tolist()))
-    signed = spark.createDataFrame(rows, "doc_id bigint, signature array<bigint>")
+    signed = spark.createDataFrame(rows, "set_id bigint, signature array<bigint>")
     pairs = lsh_forest.neighbours(signed, 0.6, run_documents=100).select("a", "b").collect()
     assert len(pairs) <= len(texts) * lsh_forest.TREES * (lsh_forest.LEAF_SIZE - 1)
     assert components(len(texts), pairs[:: len(pairs) // 9000]) == [0] * 1000 + [1000]
