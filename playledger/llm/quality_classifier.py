@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playledger.llm.batches import annotate
 from playledger.llm.training import descend, sample_ids
 from playledger.llm.word_vectors import POOLED_SIZE, pool, train_word_vectors
+from playledger.operators.skew import materialize_compact
 
 MAX_EXAMPLES = 20_000
 MIN_SCORE = 0.3
@@ -68,9 +69,9 @@ def train_classifier(documents: DataFrame, labels: DataFrame, max_examples: int
     """
     vectors = train_word_vectors(documents)
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
-    usable = labels.where(F.col("quality").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.join(F.broadcast(sample_ids(usable, max_examples)), "doc_id")
-    targets = chosen.groupBy("doc_id").agg(F.avg("quality").alias("target"))
+    averaged = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("target"))
+    usable = materialize_compact(averaged.join(documents.select("doc_id").distinct(), "doc_id"))
+    targets = usable.join(F.broadcast(sample_ids(usable, max_examples)), "doc_id")
     texts = documents.select("doc_id", "text").join(F.broadcast(targets), "doc_id")
     pooled = annotate(texts, lambda part: {"features": list(pool(shared.value, part))}, "features array<double>")
     examples = pooled.groupBy("doc_id", "target").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")

@@ -72,7 +72,7 @@ def judge_quality(
 
 def keep_by_rules(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose id :func:`judge_quality` kept, with their columns unchanged."""
-    return join_lookup(documents, verdicts.where("kept").select("doc_id"), ["doc_id"], "left_semi")
+    return join_lookup(documents, verdicts.where("kept").select("doc_id").distinct(), ["doc_id"], "left_semi")
 
 
 def measure(documents: DataFrame) -> DataFrame:
