@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.text import lower_ascii
+from playledger.operators.joins import join_skewed
 from playledger.sources.scratch import materialize
 
 MIN_PERCENT = 85
@@ -110,7 +111,7 @@ def scan_licenses(
     rows = index.where(F.col("word") == 0).select(F.struct(*_DOCUMENT).alias("document"), "doc_id", "n_words")
     lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("places", "matches")]
     return (
-        rows.join(findings, "document", "left")
+        join_skewed(rows, findings, ["document"], "left")
         .select("doc_id", "n_words", *lists)
         .withColumn("labels", F.sort_array(F.array_union("places.label", "matches.label")))
         .withColumn("score", F.greatest((F.size("places") > 0).cast("double"), F.array_max("matches.containment")))

@@ -3,6 +3,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.llm import licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose
@@ -59,3 +60,12 @@ def test_usual_notices_get_their_labels_without_any_python(spark, tmp_path):
     assert [row.labels for row in rows] == list(notices.values())
     assert rows[3].score == 0 and 0.85 <= rows[4].score < 1 == rows[5].score
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", scanned._jdf.queryExecution().toString())
+
+
+def test_a_row_that_repeats_very_often_is_spread_over_tasks(strained):
+    rows = [(1, "All rights reserved")] * 400 + [(None, None)] * 400 + [(2, "CC BY-SA")]
+    scanned = licenses.scan_licenses(strained.createDataFrame(rows, "doc_id bigint, text string").repartition(8))
+    tasks = F.count_distinct("task").alias("tasks")
+    found = scanned.withColumn("task", F.spark_partition_id()).groupBy("labels").agg(F.count("*").alias("rows"), tasks)
+    summary = [(row.labels, row.rows, row.tasks > 1) for row in by_id(found, "labels")]
+    assert summary == [([], 400, True), (["all-rights-reserved"], 400, True), (["cc-by-sa"], 1, False)]
