@@ -7,6 +7,7 @@ from playledger.functions.periods import is_reversed
 from playledger.operators.joins import lookup_code
 from playledger.plans.star import with_duration
 from playledger.sources.catalog import SESSIONS
+from playledger.sources.scratch import materialize
 
 FAULTS = (
     "null_session_id",
@@ -37,7 +38,9 @@ def with_faults(sessions: DataFrame, channels: DataFrame, statuses: DataFrame) -
 def screen_sessions(raw: DataFrame, channels: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw sessions into the accepted ones, typed, and the rest, raw and with their ``reasons``."""
     flagged = with_faults(SESSIONS.parse(raw.withColumn("raw", F.struct("*"))), channels, statuses)
-    is_faulty = F.greatest(*FAULTS)
     reasons = F.concat_ws(",", *(F.when(F.col(fault), fault) for fault in FAULTS))
-    accepted = with_duration(flagged.where(~is_faulty).select(*raw.columns))
-    return accepted, flagged.where(is_faulty).select("raw.*", reasons.alias("reasons"))
+    rejection = F.when(F.greatest(*FAULTS), F.col("raw").withField("reasons", reasons))
+    # Both results read this copy, so the source is parsed once. Only faulty rows keep their raw text.
+    screened = materialize(flagged.select(*raw.columns, rejection.alias("rejection")))
+    accepted = with_duration(screened.where(F.isnull("rejection")).drop("rejection"))
+    return accepted, screened.where(F.isnotnull("rejection")).select("rejection.*")

@@ -15,7 +15,8 @@ from playledger.plans import jobs as plans
 from playledger.plans import star
 from playledger.plans.rules import WAREHOUSE_RULES
 from playledger.quality import jobs as quality
-from playledger.sources.catalog import Sources
+from playledger.quality.screening import screen_sessions
+from playledger.sources.catalog import CHANNELS, SESSIONS, STATUSES, Sources
 
 
 def plan_of(table):
@@ -73,6 +74,13 @@ def test_the_checks_read_each_source_once_and_once_more_for_the_users(spark, awk
     assert files.count("user_plan.parquet") == 1
 
 
+def test_accepted_and_rejected_sessions_come_from_one_parse(spark, awkward_dir):
+    sources = Sources.delivered(spark, awkward_dir)
+    parts = screen_sessions(sources.raw(SESSIONS), sources[CHANNELS], sources[STATUSES])
+    assert not any("regexp_extract" in plan_of(part) for part in parts)
+    assert sum(part.count() for part in parts) == sources.raw(SESSIONS).count()
+
+
 def test_the_games_of_one_hour_are_counted_in_several_tasks(strained):
     start, end = (instant("2024-05-01 12:00:00") + F.make_dt_interval(secs=F.col("id") + later) for later in (0, 100))
     sessions = strained.range(3000).select(start.alias("start_datetime"), end.alias("end_datetime"))
