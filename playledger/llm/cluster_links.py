@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.llm.batches import annotate
 from playledger.llm.shingles import similar_groups
+from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup, join_many
 from playledger.operators.skew import materialize_compact
 from playledger.sources.scratch import materialize
@@ -29,6 +31,35 @@ _LABELS = (
 )
 
 
+def merge_clusters(members: DataFrame, min_percent: int) -> DataFrame:
+    """Merge clusters so that no link between two ``parted`` members crosses them, and drop members left alone.
+
+    Rank a set's shingles from the most frequent on. The rarest one that two linked sets have in common comes
+    after all their other common ones, so in both its rank is at least ``min_percent`` of the size. All sets
+    that hold one shingle so late go into one cluster, which takes an edge per set and lists no pairs.
+    """
+
+    def unpack(sets: list[bytes]) -> dict:
+        return {"shingles": [np.frombuffer(own, np.int64) for own in sets]}
+
+    parted = members.where("parted")
+    if parted.isEmpty():
+        return members
+    own = annotate(parted, unpack, "shingles array<bigint>", "shingles")
+    own = own.select("cluster", *_MEMBER, "size", F.explode("shingles").alias("shingle"))
+    # Shingles of a single set would come last, so leaving them out changes no other rank.
+    shared = own.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    rank = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy(F.desc("holders"), "shingle"))
+    ranked = join_lookup(own, materialize_compact(shared), ["shingle"], "inner").withColumn("rank", rank)
+    rarest = materialize_compact(ranked.where(F.col("rank") >= F.col("size") * min_percent / 100).select(*_SHINGLE))
+
+    ends = rarest.groupBy("shingle").agg(F.min("cluster").alias("b"), F.max("cluster").alias("last"))
+    bridges = join_lookup(rarest, ends.where(F.col("b") != F.col("last")), ["shingle"], "inner")
+    merged = connected_components(bridges.select(F.col("cluster").alias("a"), "b").distinct()).toDF("cluster", "merged")
+    members = join_lookup(members, merged, ["cluster"]).where(F.isnotnull("centrality") | F.isnotnull("merged"))
+    return members.withColumn("cluster", F.coalesce("merged", "cluster")).drop("merged")
+
+
 def confirm_links(members: DataFrame, min_percent: int, block_documents: int) -> DataFrame:
     """Edges ``(a, b)`` of ``doc_id`` that connect the same members as all links within their cluster would.
 

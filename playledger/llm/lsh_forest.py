@@ -41,8 +41,8 @@ def neighbours(signed: DataFrame, min_share: float, run_documents: int = RUN_DOC
 
     A document's neighbours are the next one in the order, which shares the longest prefix with it among
     all that follow, and the rest of its leaf. The leaf is at the least depth at which fewer than
-    :data:`LEAF_SIZE` followers share the prefix. So every region is connected, with a number of pairs
-    that is linear in its size.
+    :data:`LEAF_SIZE` followers share the prefix. So the number of pairs is linear in a region's size. They
+    need not connect all of a root: :func:`parted_sets` finds the sets for which they do not.
     """
     order = Window.partitionBy("root", "run").orderBy("tail", "shuffled_id")
     followers = F.collect_list(F.struct("set_id", "tail")).over(order.rowsBetween(1, LEAF_SIZE))
@@ -62,14 +62,26 @@ def neighbours(signed: DataFrame, min_share: float, run_documents: int = RUN_DOC
     return scored.where(F.col("agreement") >= min_share * TREES * SEGMENT)
 
 
-def _forest(signed: DataFrame, run_documents: int) -> DataFrame:
+def parted_sets(clustered: DataFrame) -> DataFrame:
+    """The ``set_id`` of each set whose ``signature`` shares a root with that of a set in another ``cluster``."""
+    entries = _entries(clustered)
+    roots = entries.groupBy("root").agg((F.min("cluster") != F.max("cluster")).alias("parted"))
+    return join_lookup(entries, roots.where("parted").select("root"), ["root"], "left_semi").select("set_id").distinct()
+
+
+def _entries(signed: DataFrame) -> DataFrame:
     """One row per document and tree. The ``root`` includes the tree's number, and ``tail`` is the next segment."""
     segments = F.col("signature")
     labels = [
         F.struct((segments[tree] + (tree << 8 * SEGMENT)).alias("root"), segments[(tree + 1) % TREES].alias("tail"))
         for tree in range(TREES)
     ]
-    entries = signed.select("set_id", F.inline(F.array(*labels)))
+    return signed.select("*", F.inline(F.array(*labels))).drop("signature")
+
+
+def _forest(signed: DataFrame, run_documents: int) -> DataFrame:
+    """The entries of all trees, each with its ``run`` within the root and a ``shuffled_id`` that breaks ties."""
+    entries = _entries(signed.select("set_id", "signature"))
     crowded = entries.groupBy("root").agg(F.ceil(F.count("*") / run_documents).alias("runs")).where(F.col("runs") > 1)
     shuffled_id = F.xxhash64("root", "set_id")
     run = F.pmod(shuffled_id, F.coalesce("runs", F.lit(1)))

@@ -3,7 +3,9 @@
 1. Every text is signed once. Equal shingle sets go on as one, however many rows and ids have them.
 2. An LSH forest proposes neighbours, which are joined into clusters. A cluster is deliberately wider
    than a group of duplicates: a pair need only be connected, not proposed.
-3. Within each cluster, all links are decided exactly, on the full shingle sets.
+3. Where a root of the forest spans several clusters, a prefix filter on the full shingle sets merges all
+   that a link could join. So a link is missed only if its two sets share no root, however crowded they are.
+4. Within each cluster, all links are decided exactly, on the full shingle sets.
 """
 
 import hashlib
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import lsh_forest
 from playledger.llm.batches import annotate
-from playledger.llm.cluster_links import confirm_links
+from playledger.llm.cluster_links import confirm_links, merge_clusters
 from playledger.llm.shingles import shingle_sets
 from playledger.operators.components import connected_components
 from playledger.operators.joins import join_lookup
@@ -112,7 +114,7 @@ def _components(
 
     pairs = materialize_compact(lsh_forest.neighbours(sets, min_percent / 100 - _SCREENING_MARGIN))
     members = _cluster_members(documents, sets, pairs, shingle_words)
-    links = confirm_links(members, min_percent, block_documents)
+    links = confirm_links(merge_clusters(members, min_percent), min_percent, block_documents)
 
     labels = connected_components(links.union(copies.select("a", "b")))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -133,12 +135,17 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _cluster_members(documents: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each set that has a neighbour, with the columns that :func:`confirm_links` takes."""
+    """Each set that has a neighbour or is ``parted``, with the columns that :func:`confirm_links` takes.
+
+    A set without a neighbour is a cluster of its own and has no ``centrality``.
+    """
     clusters = connected_components(pairs.select("a", "b")).toDF("set_id", "cluster")
+    clustered = join_lookup(sets, clusters, ["set_id"]).withColumn("cluster", F.coalesce("cluster", "set_id"))
+    parted = lsh_forest.parted_sets(clustered).withColumn("parted", F.lit(True))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"), "agreement")
     centralities = ends.groupBy("set_id").agg(F.avg("agreement").alias("centrality"))
-    places = sets.select("set_id", "digest", "doc_id").join(clusters, "set_id").join(centralities, "set_id")
-    places = materialize_compact(places)
+    wanted = centralities.join(parted, "set_id", "full")
+    places = materialize_compact(clustered.select("set_id", "digest", "doc_id", "cluster").join(wanted, "set_id"))
 
     texts = join_lookup(documents, places.select("doc_id").distinct(), ["doc_id"], "left_semi").select("text")
     full_sets = annotate(texts, partial(_full_sets, shingle_words), _FULL_SETS).drop("text").dropDuplicates(["digest"])

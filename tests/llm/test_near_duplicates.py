@@ -1,3 +1,4 @@
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -75,6 +76,22 @@ def test_pages_of_one_template_visit_only_the_blocks_of_their_own_copies(spark,
     assert 0 < visits[0] <= 4 * 30
 
 
+@pytest.mark.parametrize("run_documents", [lsh_forest.RUN_DOCUMENTS, 20], ids=["whole roots", "split roots"])
+def test_near_copies_are_found_in_a_crowd_that_shares_their_passage(spark, monkeypatch, run_documents):
+    def signatures(texts):
+        return lsh_forest.signatures(shingle_sets([text.encode() for text in texts], 5))
+
+    monkeypatch.setattr(lsh_forest, "neighbours", partial(lsh_forest.neighbours, run_documents=run_documents))
+    passage = counting(0, 38)
+    crowd = [f"{passage} {counting(100 * page, 100 * page + 22)}" for page in range(1, 4001)]
+    # Any two of these share exactly 85%. Those with the fewest of the passage's roots are the hardest to find.
+    copies = [f"{passage} {counting(-100 * page, -100 * page + 3)}" for page in range(1, 301)]
+    hardest = np.argsort((signatures(copies) == signatures([passage])).sum(axis=1), kind="stable")[:2]
+    texts = [*(copies[number] for number in hardest), *crowd]
+    found = near_duplicates.find_near_duplicates(documents(spark, texts), 85)
+    assert [(row.doc_id, row.component_id) for row in by_id(found) if not row.kept] == [(1, 0)]
+
+
 def test_rows_with_one_id_are_one_document(spark):
     rows = [(1, "a b", None, None), (5, "a b", None, None), (5, "c d", None, None), (3, "c d", None, None)]
     found = near_duplicates.find_near_duplicates(spark.createDataFrame([*rows, (None, "a b", None, None)], DOCUMENTS))
