@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm import pii_patterns
 from playledger.llm.batches import annotate
-from playledger.llm.pii_examples import annotated_examples
+from playledger.llm.pii_examples import annotated_examples, lower_case_examples
 from playledger.llm.pii_mentions import Mentions
 from playledger.llm.pii_patterns import Span, pattern_spans
 from playledger.llm.skip_chain import OUTSIDE, UNOBSERVED, SkipChainModel
@@ -57,8 +57,9 @@ def redact_personal_data(documents: DataFrame, tagger: SkipChainModel | None = N
 def train_tagger(examples: Iterable[tuple[str, Sequence[Span]]]) -> SkipChainModel:
     """Fit a tagger to texts whose spans have the kinds in :data:`LABELS`. They must fit in memory."""
     texts, annotations = zip(*examples)
-    mentions = Mentions(texts)
-    observed = _observe(mentions, [pattern_spans(text) for text in texts])
+    found = [pattern_spans(text) for text in texts]
+    mentions = Mentions(texts, [[*own, *annotated] for own, annotated in zip(found, annotations)])
+    observed = _observe(mentions, found)
     labels = np.full(len(observed), OUTSIDE)
     for text, spans in enumerate(annotations):
         for span in spans:
@@ -69,13 +70,13 @@ def train_tagger(examples: Iterable[tuple[str, Sequence[Span]]]) -> SkipChainMod
 @cache
 def default_tagger() -> SkipChainModel:
     """A tagger trained on generated examples of the usual English cues."""
-    return train_tagger(annotated_examples(GENERATED_EXAMPLES))
+    return train_tagger([*annotated_examples(GENERATED_EXAMPLES), *lower_case_examples(GENERATED_EXAMPLES)])
 
 
 def find_spans(tagger: SkipChainModel, texts: Sequence[str]) -> list[list[Span]]:
     """The finds of the patterns and of the tagger in each text."""
     spans = [pattern_spans(text) for text in texts]
-    mentions = Mentions(texts)
+    mentions = Mentions(texts, spans, tagger.features)
     observed = _observe(mentions, spans)
     labels = np.where(observed == UNOBSERVED, tagger.marginals(mentions.graph, observed).argmax(axis=0), OUTSIDE)
     before, after = mentions.graph.chain

@@ -20,6 +20,15 @@ CUES = {
     "number": ("Phone: ", "Tel: ", "phone number is ", "SSN: ", "SSN ", "account number ", "passport number "),
     "secret": ("password: ", "password is ", 'token = "', "secret: ", "api_key=", "API key: ", "Bearer "),
 }
+# The cues that assign a value, which may then be in lower case. After the others, such a word is prose.
+ASSIGNING_CUES = [
+    (kind, cue)
+    for kind in ("name", "handle", "secret")
+    for cue in CUES[kind]
+    if any(mark in cue for mark in (":", "=", " is "))
+]
+# Words that go on with the sentence after a cue that ends in "is".
+_NO_VALUES = ("not", "the", "too", "required", "invalid", "incorrect", "wrong", "missing")
 # Words that follow a cue for a name without being one.
 _NO_NAMES = ("Sir", "Madam", "Team", "Customer", "Reader", "Friends", "All", "The")
 _COMMON_WORDS = ("the", "and", "of", "to", "is", "by", "in", "was", "for", "with", "number", "key", "name")
@@ -30,13 +39,22 @@ Piece = tuple[str, str | None]
 def annotated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """``count`` texts, each with the spans of its personal data other than the fixed forms."""
     writer = _Writer(Random(seed))
-    for _ in range(count):
-        text, spans = "", []
-        for piece, kind in writer.document():
-            if kind:
-                spans.append(Span(kind, len(text), len(text) + len(piece)))
-            text += piece
-        yield text, spans
+    return (_annotated(writer.document()) for _ in range(count))
+
+
+def lower_case_examples(count: int, seed: int = 1) -> Iterator[tuple[str, list[Span]]]:
+    """Like :func:`annotated_examples`, for values that have neither a capital nor a digit."""
+    writer = _Writer(Random(seed))
+    return (_annotated(writer.lower_case_document()) for _ in range(count))
+
+
+def _annotated(pieces: Iterator[Piece]) -> tuple[str, list[Span]]:
+    text, spans = "", []
+    for piece, kind in pieces:
+        if kind:
+            spans.append(Span(kind, len(text), len(text) + len(piece)))
+        text += piece
+    return text, spans
 
 
 class _Writer:
@@ -56,6 +74,27 @@ class _Writer:
         if random.random() < 0.2:
             mentions.append([(random.choice(CUES["name"]) + random.choice(_NO_NAMES), None)])
         mentions.append([(str(random.randrange(10 ** random.randint(1, 6))), None)])
+        return self._in_prose(mentions)
+
+    def lower_case_document(self) -> Iterator[Piece]:
+        random, mentions = self._random, []
+        for kind, cue in random.choices(ASSIGNING_CUES, k=4):
+            value = random.choice(("", ".", "-", "_")).join(self._name().lower().split())
+            mentions.append([(cue, None), (value, kind)])
+            repeats = random.choices((value, value.capitalize()), k=random.choice((0, 0, 1, 2)))
+            mentions += [[(repeat, kind)] for repeat in repeats]
+            if kind == "handle" and random.random() < 0.3:
+                mentions.append([(f"{value}@{self._word()}.example.com", None)])
+            if cue.endswith(" is ") and random.random() < 0.15:
+                mentions.append([(cue + random.choice(_NO_VALUES), None)])
+        if random.random() < 0.5:
+            name = self._name()
+            mentions += [self._introduction("name", name), [(name.split()[-1].lower(), "name")]]
+        mentions.append([(f"{self._word()} is {random.choice(_NO_VALUES)}", None)])
+        return self._in_prose(mentions)
+
+    def _in_prose(self, mentions: list[list[Piece]]) -> Iterator[Piece]:
+        random = self._random
         random.shuffle(mentions)
         for pieces in mentions:
             yield self._prose().capitalize() + random.choice((" ", " ", " ", ", ", ". ", ": ", "\n")), None

@@ -1,8 +1,9 @@
 """Turn texts into the graph on which personal data is labelled.
 
 A token is a run of letters, digits and underscores, with single dots and hyphens inside. Those with a
-capital or a digit are *mentions* and become nodes. Plain words are fixed as "no entity", which cuts the
-chain there, and serve as the context of the mentions after them.
+capital or a digit are *mentions* and become nodes. So are the plain, lower-case words that follow a cue,
+lie in a known span or repeat a mention of their text. The other words are fixed as "no entity", which cuts
+the chain there, and serve as the context of the mentions after them.
 """
 
 import sys
@@ -12,6 +13,7 @@ from functools import cache
 import numpy as np
 
 from playledger.llm.arrays import bounds_of, combine, hash_spans, owners_of, ranges, run_starts, true_runs
+from playledger.llm.hash_index import ABSENT, HashIndex
 from playledger.llm.pii_patterns import Span, digits_of
 from playledger.llm.skip_chain import Graph
 
@@ -28,20 +30,23 @@ _MIN_LINKED_LENGTH, _LINKED_DIGITS = 3, 7
 class Mentions:
     """The mentions of a batch of texts: their ``text`` numbers, ``starts``, ``ends`` and ``graph``.
 
-    Positions are code points in ``joined``, where text ``i`` starts at ``offsets[i]``.
+    Positions are code points in ``joined``, where text ``i`` starts at ``offsets[i]``. ``spans`` are the known
+    finds of each text, and ``features`` those of a tagger. Without them, as in training, any context of a
+    plain word in a span counts as a cue.
     """
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], features: HashIndex | None = None):
         self.joined = "".join(text + "\n" for text in texts)
         self.offsets = bounds_of([len(text) + 1 for text in texts])
         tokens = _Tokens(self.joined, self.offsets)
-        own = tokens.with_capital_or_digit()
+        own = self._choose(tokens, spans, features)
         self.starts, self.ends, self.text = tokens.starts[own], tokens.ends[own], tokens.text[own]
 
-        shape, gap, previous = tokens.shapes(own), tokens.gaps_before(own), tokens.words_before(own, 1)
+        shape, gap, cues = tokens.shapes(own), tokens.gaps_before(own), tokens.cues(own)
         numeric = (shape | shape >> 4) & (_LETTER | _CAPITAL) == 0
-        # Mentions form a chain where one blank parts two of the same shape, or two numbers.
-        follows = (gap == 0) & (self.starts - np.roll(self.ends, 1) == 1)
+        # Mentions form a chain where one blank parts two of the same shape, or two numbers. Plain words form
+        # none, as their shape does not tell where a value ends and the prose goes on.
+        follows = (gap == 0) & (self.starts - np.roll(self.ends, 1) == 1) & ~tokens.plain[own]
         follows &= (shape == np.roll(shape, 1)) | (numeric & np.roll(numeric, 1))
         chained = np.flatnonzero(follows)
         skips, repeats = _link_repeats(self._similarity_keys(tokens.words_in_text[own], numeric))
@@ -52,7 +57,6 @@ class Mentions:
             combine(shape, gap, follows, 2),
             combine(tokens.words[own], 3),
         ]
-        cues = [combine(previous, gap, shape), combine(previous, tokens.words_before(own, 2), gap, shape)]
         self.graph = Graph(np.stack(shared_features), repeats, np.stack(cues), np.stack([chained - 1, chained]), skips)
 
     def covered_by(self, text: int, span: Span) -> slice:
@@ -60,6 +64,22 @@ class Mentions:
         start, end = self.offsets[text] + span.start, self.offsets[text] + span.end
         return slice(np.searchsorted(self.ends, start, side="right"), np.searchsorted(self.starts, end))
 
+    def _choose(self, tokens: "_Tokens", spans: Sequence[Sequence[Span]], features: HashIndex | None) -> np.ndarray:
+        """The numbers of the tokens that are mentions."""
+        chosen, plain = ~tokens.plain, np.flatnonzero(tokens.plain)
+        for offset, own in zip(self.offsets, spans):
+            for span in own:
+                first = np.searchsorted(tokens.ends, offset + span.start, side="right")
+                chosen[first : np.searchsorted(tokens.starts, offset + span.end)] = True
+        cues = np.stack(tokens.cues(plain))
+        if features is None:
+            features = HashIndex.of(np.unique(cues[:, chosen[plain]]))
+        for keys in cues:
+            chosen[plain] |= features.find(keys) != ABSENT
+        linked = chosen & (tokens.ends - tokens.starts >= _MIN_LINKED_LENGTH)
+        repeated = HashIndex.of(np.unique(tokens.words_in_text[linked])).find(tokens.words_in_text) != ABSENT
+        return np.flatnonzero(chosen | repeated)
+
     def _similarity_keys(self, keys: np.ndarray, numeric: np.ndarray) -> np.ndarray:
         """Keys that are equal for alike mentions of one text: words in any case, and numbers in any grouping."""
         unlinked = self.ends - self.starts < np.where(numeric, _LINKED_DIGITS, _MIN_LINKED_LENGTH)
@@ -83,10 +103,14 @@ class _Tokens:
         self.text = owners_of(np.searchsorted(self.starts, offsets))
         self.words = hash_spans(folded.tobytes(), self.starts, self.ends)
         self.words_in_text = self.words + self.text.astype(np.uint64)
-
-    def with_capital_or_digit(self) -> np.ndarray:
         marked = np.searchsorted(self.starts, np.flatnonzero(self._flags & (_CAPITAL | _DIGIT) > 0), side="right") - 1
-        return marked[run_starts(marked)]
+        self.plain = np.bincount(marked, minlength=len(self.starts)) == 0
+
+    def cues(self, tokens: np.ndarray) -> list[np.ndarray]:
+        """The contexts of one, two and three words, each with the gap and the shape that follow it."""
+        shape, gap = np.where(self.plain[tokens], _LETTER, self.shapes(tokens)), self.gaps_before(tokens)
+        before = [self.words_before(tokens, distance) for distance in (1, 2, 3)]
+        return [combine(*before[:length], gap, shape) for length in (1, 2, 3)]
 
     def shapes(self, tokens: np.ndarray) -> np.ndarray:
         """The flags of the first character in the high four bits, and those of the others in the low four."""
@@ -105,8 +129,8 @@ class _Tokens:
         return np.take(_CLASS_OF_GAP, np.where(self.words_before(tokens, 1) > 0, marks, _LINE_BREAK))
 
     def also_plain(self, tokens: np.ndarray) -> np.ndarray:
-        """Whether the same text holds the word among the other tokens, which are in lower case."""
-        plain, wanted = np.sort(np.delete(self.words_in_text, tokens)), self.words_in_text[tokens]
+        """Whether the same text holds the word in lower case."""
+        plain, wanted = np.sort(self.words_in_text[self.plain]), self.words_in_text[tokens]
         return np.append(plain, np.uint64(0))[np.searchsorted(plain, wanted)] == wanted
 
     def _flags_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from playledger.llm import pii
 from playledger.llm.hash_index import HashIndex
-from playledger.llm.pii_examples import annotated_examples
+from playledger.llm.pii_examples import ASSIGNING_CUES, annotated_examples
 from playledger.llm.pii_patterns import KINDS, Span, pattern_spans
 from playledger.llm.skip_chain import UNOBSERVED, Graph, SkipChainModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -68,6 +68,7 @@ def test_long_runs_that_lead_nowhere_take_linear_time():
         ("jo_88@example.com: ask jo_88, not al_77", "[EMAIL]: ask [HANDLE], not al_77"),
         ("+1 (407) 555-7710 or 4075557710 but 4075551234", "[PHONE] or [NUMBER] but 4075551234"),
         ('token = "3e3a2fc1175ddce81e12b0dbe88ca7be"', 'token = "[SECRET]"'),
+        ('token = "fe3a2fc1175ddce81e12b0dbe88ca7be"', 'token = "[SECRET]"'),
         ("commit 3e3a2fc1175ddce81e12b0dbe88ca7be of 2024", "commit 3e3a2fc1175ddce81e12b0dbe88ca7be of 2024"),
         ("Dear Sir, thank you.", "Dear Sir, thank you."),
         ("root@10.0.0.1 left", "[EMAIL] left"),
@@ -77,6 +78,30 @@ def test_labels_spread_from_cues_and_from_nothing_else(text, expected):
     assert redacted(text) == expected
 
 
+# The passwords, names and addresses are made up for the test.
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("password: letmein", "password: [SECRET]"),
+        ("username: alice and later alice, not bob", "username: [HANDLE] and later [HANDLE], not bob"),
+        ("john.smith@example.com or john.smith, not jane.doe", "[EMAIL] or [HANDLE], not jane.doe"),
+        ("Dr. Okafor came, and okafor left.", "Dr. [NAME] came, and [NAME] left."),
+        ("The password is letmein the whole day.", "The password is [SECRET] the whole day."),
+        ("The note is short and was written by the team.", "The note is short and was written by the team."),
+        ("A password is required, and the username is not.", "A password is required, and the username is not."),
+    ],
+)
+def test_lower_case_values_are_found_after_cues_and_as_repeats(text, expected):
+    assert redacted(text) == expected
+
+
+@pytest.mark.parametrize("kind, cue", ASSIGNING_CUES)
+def test_every_assigning_cue_exposes_a_lower_case_value(kind, cue):
+    # Made-up values.
+    for value in ("bob", "letmein", "john.smith", "correcthorsebatterystaple"):
+        assert redacted(f"See, {cue}{value}") == f"See, {cue}[{kind.upper()}]"
+
+
 def test_one_cue_reaches_hundreds_of_distant_mentions_but_no_other_document():
     mentions = " ".join(f"{prose(seed, 9)[:-1]} with Okafor there." for seed in range(300))
     spans = pii.find_spans(pii.default_tagger(), [mentions, f"{mentions} Ask Mrs. Okafor.", "ask Mrs.", mentions])
