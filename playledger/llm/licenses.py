@@ -84,9 +84,10 @@ def scan_licenses(
 
     ``places`` lists the first ``word`` and the ``label`` wherever a phrase's words stand in a row.
     ``matches`` lists the first ``word``, ``template`` number, ``label`` and ``containment`` of every block
-    that holds at least ``min_percent`` of a template's tokens; a notice of up to half ``block_words`` words
-    lies whole in some block. ``labels`` are those of both, sorted, and ``score`` is the highest containment,
-    1 with a phrase and 0 with nothing. Templates and phrases need at least two words.
+    that holds at least ``min_percent`` of a template's tokens. A template's blocks have ``block_words`` words,
+    doubled until a notice of its length lies whole in one of them wherever it starts. ``labels`` are those of
+    both, sorted, and ``score`` is the highest containment, 1 with a phrase and 0 with nothing. Templates and
+    phrases need at least two words.
 
     A null or empty text has no words and no findings. Texts of any length are read whole, and tied
     templates are all listed. Every row stays, repeated ones and those without an id too. Other columns
@@ -165,28 +166,31 @@ def _containment_join(occurrences: DataFrame, templates: DataFrame, min_percent:
     Both sides are sorted from the rarest token in the corpus to the most frequent. A pair can reach the
     ``needed`` overlap only if its first common token leaves that many tokens on each side.
     """
-    template_tokens = templates.select("entry", "label", F.explode("tokens").alias("token"))
+    strided = templates.withColumn("stride", _stride(F.size("tokens"), block_words // 2))
+    template_tokens = strided.select("entry", "label", "stride", F.explode("tokens").alias("token"))
     ranks = F.broadcast(materialize(_rank_by_frequency(template_tokens, occurrences)))
     rank_set = F.sort_array(F.collect_set("rank"))
 
-    sets = template_tokens.join(ranks, "token").groupBy("entry", "label").agg(rank_set.alias("wanted"))
+    ranked_tokens = template_tokens.join(ranks, "token")
+    sets = ranked_tokens.groupBy("entry", "label", "stride").agg(rank_set.alias("wanted"))
     sets = sets.withColumn("needed", F.ceil(F.size("wanted") * min_percent / 100).cast("int"))
     prefix = F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)
-    prefixes = sets.select("entry", "needed", F.explode(prefix).alias("rank"))
+    prefixes = sets.select("entry", "stride", "needed", F.explode(prefix).alias("rank"))
 
-    stride = block_words // 2
+    stride = F.col("stride")
     latest = F.col("word") - F.col("word") % stride
     starts = F.array_distinct(F.array(F.greatest(latest - stride, F.lit(0)), latest))
-    members = occurrences.join(ranks, "token").select(*_DOCUMENT, "rank", F.explode(starts).alias("word"))
-    blocks = members.groupBy(*_DOCUMENT, "word").agg(rank_set.alias("held"))
+    sought = F.broadcast(ranked_tokens.select("token", "rank", "stride").distinct())
+    members = occurrences.join(sought, "token").select(*_DOCUMENT, "stride", "rank", F.explode(starts).alias("word"))
+    blocks = members.groupBy(*_DOCUMENT, "stride", "word").agg(rank_set.alias("held"))
 
     candidates = (
         blocks.select("*", F.posexplode("held").alias("position", "rank"))
-        .join(F.broadcast(prefixes), "rank")  # Prefix filter.
+        .join(F.broadcast(prefixes), ["stride", "rank"])  # Prefix filter.
         .where(F.size("held") >= F.col("needed"))  # Length filter.
         .where(F.size("held") - F.col("position") >= F.col("needed"))  # Positional filter.
     )
-    verified = candidates.join(F.broadcast(sets.drop("needed")), "entry")
+    verified = candidates.join(F.broadcast(sets.drop("stride", "needed")), "entry")
     common = F.array_intersect("held", "wanted")
     # A pair may meet at several tokens; it counts at the first.
     return verified.where((common[0] == F.col("rank")) & (F.size(common) >= F.col("needed"))).select(
@@ -198,6 +202,12 @@ def _containment_join(occurrences: DataFrame, templates: DataFrame, min_percent:
     )
 
 
+def _stride(tokens: Column, least: int) -> Column:
+    """Half the length of a template's blocks. Any ``stride + 1`` tokens in a row lie in one block."""
+    doublings = F.ceil(F.log2(F.greatest((tokens - 1) / least, F.lit(1))))
+    return (least * F.pow(2, doublings)).cast("bigint")
+
+
 def _rank_by_frequency(template_tokens: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Number the tokens from the rarest on. There are no more of them than the catalog has."""
     frequencies = occurrences.select("token").union(template_tokens.select("token")).groupBy("token").count()

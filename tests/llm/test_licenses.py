@@ -62,6 +62,15 @@ def test_usual_notices_get_their_labels_without_any_python(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", scanned._jdf.queryExecution().toString())
 
 
+def test_long_templates_are_found_at_any_alignment_and_do_not_loosen_short_ones(spark):
+    # Made-up licenses, in which no word repeats.
+    long = [(f"long-{size}", " ".join(f"term{size}x{word}" for word in range(size))) for size in (100, 130, 700)]
+    placed = [(label, "filler " * start + text) for label, text in long for start in (0, 40, 63, 127, 1023)]
+    texts = [*(text for _, text in placed), "all rights " + "filler " * 200 + "rights reserved"]
+    rows = by_id(licenses.scan_licenses(documents(spark, texts), [*long, ("short", "All rights reserved")]))
+    assert [(row.labels, row.score) for row in rows] == [*(([label], 1) for label, _ in placed), ([], 0)]
+
+
 def test_a_row_that_repeats_very_often_is_spread_over_tasks(strained):
     rows = [(1, "All rights reserved")] * 400 + [(None, None)] * 400 + [(2, "CC BY-SA")]
     scanned = licenses.scan_licenses(strained.createDataFrame(rows, "doc_id bigint, text string").repartition(8))
