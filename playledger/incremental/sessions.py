@@ -33,7 +33,7 @@ class SessionFact:
             concurrently(parsed.sparkSession, lambda step: step(parsed), (self._merge_latest, self._merge_unidentified))
 
     def _merge_latest(self, reports: DataFrame) -> None:
-        self.sessions.merge(reports.where(F.isnotnull(SESSIONS.key)), [SESSIONS.key], latest_reports)
+        self.sessions.upsert(reports.where(F.isnotnull(SESSIONS.key)), SESSIONS.key, latest_reports)
 
     def _merge_unidentified(self, reports: DataFrame) -> None:
         self.unidentified.merge(
@@ -43,9 +43,9 @@ class SessionFact:
         )
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """The one report that counts for each session id."""
-    return with_duration(greatest_by_key(reports, [SESSIONS.key], REPORT_ORDER))
+def latest_reports(reports: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The one report that counts for each session id. Of equal reports, it is the greatest in ``tie_breakers``."""
+    return with_duration(greatest_by_key(reports, [SESSIONS.key], (*REPORT_ORDER, *tie_breakers)))
 
 
 class DailySummary:

@@ -7,6 +7,7 @@ partition is ever stored more than twice. One job at a time may write to a table
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -17,12 +18,15 @@ from pyspark.sql.types import StructType
 
 from playledger import settings
 from playledger.functions.timestamps import day_range
+from playledger.operators.aggregates import union_all
 from playledger.operators.joins import join_skewed
+from playledger.operators.skew import fits_broadcast, is_small_lookup, source_bytes
 from playledger.sources.files import Location
 from playledger.sources.scratch import materialize, scratch_scope
 
 _FINE_ID_RANGES = 1 << 16
 _COARSE_ID_BITS = 8
+_SMALL_FILE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -106,33 +110,75 @@ class StoredTable:
         if partitions is None:
             partitions = self.partitions() and self.partitions_of(rows)
         affected = self.read(partitions)
-        if set(partitions) & set(self.partitions()):
-            affected = join_skewed(affected, rows.select(*keys).distinct(), keys, "left_semi", null_safe=True)
-        self.exchange(affected, reduce(affected.unionByName(rows)), batch)
+        with scratch_scope():
+            if set(partitions) & set(self.partitions()):
+                affected = join_skewed(affected, rows.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+                if not fits_broadcast(rows):
+                    affected = materialize(affected)  # Otherwise each of its two uses shuffles the partitions.
+            self.exchange(affected, reduce(affected.unionByName(rows)), batch)
+
+    def upsert(self, rows: DataFrame, key: str, pick: Callable[[DataFrame, str], DataFrame]) -> None:
+        """:meth:`merge` for a table with one row per non-null id, which ``pick`` chooses among stored and new rows.
+
+        ``pick`` also gets the name of a column that is true in the stored rows. It must keep that column and
+        prefer the stored row to an equal new one. Its result then shows what changed, without a comparison.
+        The partition of a row must follow from its id.
+        """
+        spans = rows.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
+        if not spans:
+            return
+        partitions, lowest, highest = zip(*spans)
+        stored = self.read(partitions).where(F.col(key).between(min(lowest), max(highest)))
+        both = stored.withColumn("_stored", F.lit(True)).unionByName(rows.withColumn("_stored", F.lit(False)))
+        with scratch_scope():
+            added = materialize(pick(both, "_stored").where(~F.col("_stored")).to(self._schema))
+            if growth := self._count_by_partition(added):
+                replaced = materialize(stored.select(key).join(added.select(key), key, "left_semi"))
+                growth.subtract(self._count_by_partition(replaced))
+                self._replace(replaced, added, F.col(key), growth)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch: int | None = None) -> None:
         """Put ``new`` rows in the place of stored ones, rewriting only the partitions in which they differ."""
-        names, commit = self._schema.names, self._latest()
+        names = self._schema.names
         signed = new.to(self._schema).withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
         with scratch_scope():
             changes = materialize(signed.groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
-            growth = dict(changes.groupBy(self._partition.cast("string")).sum("_sign").collect())
-            if not growth:
-                return
-            added, removed = (changes.where(F.col("_sign") == sign).drop("_sign") for sign in (1, -1))
-            is_removed = F.struct(*names) == F.col("_removed")
-            kept = self.read(growth).join(removed.select(F.struct(*names).alias("_removed")), is_removed, "left_anti")
-            for part, rows in growth.items():
-                commit.slots[part] = 1 - commit.slots.get(part, 1)
-                commit.row_counts[part] = commit.row_counts.get(part, 0) + rows
-            self._write(kept.unionByName(added), [int(part) for part in growth if commit.slots[part]])
+            if growth := dict(changes.groupBy(self._partition.cast("string")).sum("_sign").collect()):
+                added, removed = (changes.where(F.col("_sign") == sign).drop("_sign") for sign in (1, -1))
+                if not is_small_lookup(removed):
+                    removed = materialize(removed)  # Reveals its size apart from the added rows.
+                self._replace(removed, added, F.struct(*names), growth, batch)
+
+    def _count_by_partition(self, rows: DataFrame) -> Counter[str]:
+        return Counter(dict(rows.groupBy(self._partition.cast("string")).count().collect()))
+
+    def _replace(
+        self, removed: DataFrame, added: DataFrame, identity: Column, growth: dict[str, int], batch: int | None = None
+    ) -> None:
+        """Rewrite and commit the partitions in ``growth``. Removed rows are recognized by ``identity``.
+
+        Rows are shuffled to their partitions only if they would otherwise be written to many small files.
+        """
+        commit, stored, few_removed = self._latest(), self.read(growth), is_small_lookup(removed)
+        removed = removed.select(identity.alias("_removed"))
+        kept = stored.join(F.broadcast(removed) if few_removed else removed, identity == F.col("_removed"), "left_anti")
+        gathered, scattered = [], []
+        (gathered if few_removed and _fills_files(stored, 1) else scattered).append(kept)
+        (gathered if few_removed and _fills_files(added, len(growth)) else scattered).append(added)
+        for part, rows in growth.items():
+            commit.slots[part] = 1 - commit.slots.get(part, 1)
+            commit.row_counts[part] = commit.row_counts.get(part, 0) + rows
+        self._write(gathered, scattered, [int(part) for part in growth if commit.slots[part]])
         commit.number += 1
         commit.last_batch = commit.last_batch if batch is None else batch
         self._commit_file(commit.number).write_text(json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, in_second_slot: list[int]) -> None:
-        placed = rows.withColumns({"part": self._partition, "slot": self._partition.isin(in_second_slot).cast("int")})
-        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+    def _write(self, gathered: list[DataFrame], scattered: list[DataFrame], in_second_slot: list[int]) -> None:
+        place = {"part": self._partition, "slot": self._partition.isin(in_second_slot).cast("int")}
+        placed = [rows.withColumns(place) for rows in gathered]
+        if scattered:
+            placed.append(union_all(scattered).withColumns(place).hint("rebalance", "part"))
+        writer = union_all(placed).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.path}/data", mode="overwrite", partitionBy=["part", "slot"])
 
     def _commit_file(self, number: int) -> Location:
@@ -145,3 +191,8 @@ class StoredTable:
             with suppress(json.JSONDecodeError):
                 commits.append(_Commit(**json.loads(file.read_text())))
         return max(commits, key=lambda commit: commit.number)
+
+
+def _fills_files(rows: DataFrame, pieces: int) -> bool:
+    """Whether the files that the rows come from are still large on average when each is cut into so many pieces."""
+    return source_bytes(rows) >= len(rows.inputFiles()) * pieces * _SMALL_FILE_BYTES

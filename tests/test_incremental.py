@@ -1,11 +1,16 @@
 import random
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from playledger import settings
 from playledger.incremental import jobs
 from playledger.incremental.sessions import SessionFact
+from playledger.session import copy_session
+from playledger.sources import stored_table
 from playledger.sources.catalog import SESSIONS, Sources
 from playledger.sources.files import Location
 from playledger.sources.stored_table import Layout, StoredTable
@@ -27,6 +32,27 @@ def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
 
+def reports_of(spark, ids, score):
+    """Made-up reports that arrived together, so that the greatest score of an id wins."""
+    reports = [(number, 1, None, None, "WWW", None, score, datetime(2024, 1, 1)) for number in ids]
+    return spark.createDataFrame(reports, f"{SESSIONS.schema}, received_at timestamp_ntz")
+
+
+@pytest.fixture
+def row_shuffles(monkeypatch):
+    """The columns of every shuffle in a write that carries more than a key."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        table = writer._df
+        plan = table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+        shuffles.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*,.*)", plan))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return shuffles
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_changes(spark, table, tmp_path):
     put(spark, table, range(25), None)
     before, files = table.read(), data_files(tmp_path)
@@ -110,6 +136,42 @@ def test_the_session_fact_is_the_same_however_batches_are_cut_and_repeated(strai
     assert rows(fact.unidentified.read().select(*sessions.columns)) == rows(set_aside)
 
 
+def test_reports_are_shuffled_once_to_be_picked_and_once_to_be_stored(strained, tmp_path, row_shuffles):
+    fact = SessionFact(strained, str(tmp_path))
+    fact.merge(reports_of(strained, range(120), 1))
+    for expected in (2, 1):  # The second time, the batch is a replay and nothing is stored.
+        row_shuffles.clear()
+        files = data_files(tmp_path)
+        fact._merge_latest(reports_of(strained, range(90, 160), 2).withColumn("duration_seconds", F.lit(None)))
+        assert len(row_shuffles) == expected
+    assert data_files(tmp_path) == files
+    scores = fact.sessions.read().select("play_session_id", "total_score")
+    assert rows(scores) == [(number, 1 if number < 90 else 2) for number in range(160)]
+
+
+def test_rows_in_large_files_are_rewritten_without_a_shuffle(strained, tmp_path, row_shuffles, monkeypatch):
+    monkeypatch.setattr(stored_table, "_SMALL_FILE_BYTES", 1, raising=False)
+    table = StoredTable(strained, str(tmp_path), "id bigint, value bigint", F.floor(F.col("id") / 10))
+    put(strained, table, range(25), None)
+    row_shuffles.clear()
+    put(strained, table, range(15, 35), 1)
+    assert len(row_shuffles) == 3  # To find the affected rows, to reduce them and to compare.
+    assert rows(table.read()) == [(number, None if number < 15 else 1) for number in range(35)]
+
+
+@pytest.mark.parametrize("lookup_bytes", [0, 1 << 20])
+def test_corrections_rewrite_only_their_partitions_to_one_file_each(strained, tmp_path, lookup_bytes):
+    session = copy_session(strained, {settings.LOOKUP_BYTES: str(lookup_bytes)})
+    fact = SessionFact(session, str(tmp_path))
+    fact.merge(reports_of(session, range(120), 1))
+    files = data_files(tmp_path)
+    fact.merge(reports_of(session, range(10, 60), None).union(reports_of(session, range(90, 130), 2)))
+    assert sorted(path.parent.parent.name for path in data_files(tmp_path) ^ files) == ["part=1", "part=2"]
+    assert fact.sessions._latest().row_counts == {"0": 50, "1": 50, "2": 30}
+    scores = fact.sessions.read().select("play_session_id", "total_score")
+    assert rows(scores) == [(number, 1 if number < 90 else 2) for number in range(130)]
+
+
 def test_the_upsert_job_continues_the_table_of_an_earlier_run(spark, awkward_dir, tmp_path):
     cutoff = date(2024, 7, 1)
     later = rows(jobs.upsert_fact_sessions(spark, awkward_dir, str(tmp_path), since=cutoff))
